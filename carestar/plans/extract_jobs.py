@@ -272,3 +272,97 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return audits.redelivered_files(
         src.landed_files(extract), _line_counts(extract), read_table(spark, folder, "loaded_files")
     )
+
+
+# Reference SQL (DuckDB) over extract_lines, used by the tests.
+_WS = "chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)"
+_WS_CLASS = r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}]"
+
+JUDGED_LINES_SQL = f"""
+WITH lines AS (
+  SELECT * EXCLUDE (copy_no) FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name, line_no) AS copy_no
+    FROM extract_lines WHERE line_no > 1) WHERE copy_no = 1
+), cleaned AS (
+  SELECT file_name, line_no, received_at, year_month, facility_raw, quantity_raw,
+    CASE WHEN regexp_full_match(year_month, '[0-9]{{4}}(0[1-9]|1[0-2])')
+         THEN make_date(CAST(substr(year_month, 1, 4) AS INT), CAST(substr(year_month, 5, 2) AS INT), 1) END AS period,
+    CASE WHEN regexp_full_match(trim(quantity_raw, {_WS}), '[+-]?[0-9]+')
+         THEN TRY_CAST(trim(quantity_raw, {_WS}) AS INTEGER) END AS quantity,
+    NULLIF(regexp_extract(facility_raw, '(?s)^([0-9]{{7}}){_WS_CLASS}+(.*)$', 1), '') AS facility_code,
+    CASE WHEN regexp_extract(facility_raw, '(?s)^([0-9]{{7}}){_WS_CLASS}+(.*)$', 1) <> ''
+         THEN regexp_extract(facility_raw, '(?s)^([0-9]{{7}}){_WS_CLASS}+(.*)$', 2) END AS facility_name,
+    trim(complexity, {_WS}) AS complexity, group_code, trim(group_name, {_WS}) AS group_name, subgroup_code,
+    procedure_code, trim(procedure_name, {_WS}) AS procedure_name,
+    trim(care_type_code, {_WS}) AS care_type_code, trim(org_form_code, {_WS}) AS org_form_code
+  FROM lines
+), ruled AS (
+  SELECT *, {{'r': received_at, 'f': file_name, 'l': line_no}} AS pos,
+    CASE
+      WHEN year_month IS NOT NULL AND year_month <> '' AND period IS NULL THEN 'bad_month'
+      WHEN quantity IS NULL THEN 'bad_quantity'
+      WHEN facility_code IS NULL THEN NULL
+      WHEN year_month IS NULL OR year_month = '' THEN 'missing_month'
+      WHEN quantity < 0 THEN 'negative_quantity'
+      WHEN care_type_code IS NULL OR care_type_code NOT IN ('01','02','03','04','05','06','99') THEN 'unknown_care_type'
+      WHEN complexity IS NULL OR org_form_code IS NULL OR procedure_code IS NULL THEN 'missing_value'
+      WHEN length(complexity) > 30 OR length(org_form_code) > 10 THEN 'too_long'
+    END AS line_reason
+  FROM cleaned
+), firsts AS (
+  SELECT *,
+    min(CASE WHEN facility_code IS NOT NULL AND line_reason IS NULL AND length(facility_name) <= 200 THEN pos END)
+      OVER (PARTITION BY facility_code) AS fac_first,
+    min(CASE WHEN facility_code IS NOT NULL AND line_reason IS NULL AND procedure_name <> ''
+                  AND length(procedure_name) <= 250 THEN pos END)
+      OVER (PARTITION BY procedure_code) AS proc_first
+  FROM ruled
+)
+SELECT *,
+  coalesce(line_reason,
+    CASE WHEN facility_code IS NOT NULL AND (fac_first IS NULL OR pos < fac_first
+                                             OR proc_first IS NULL OR pos < proc_first)
+         THEN 'bad_member' END) AS reason,
+  CASE WHEN coalesce(line_reason,
+         CASE WHEN facility_code IS NOT NULL AND (fac_first IS NULL OR pos < fac_first
+                                                  OR proc_first IS NULL OR pos < proc_first)
+              THEN 'bad_member' END) IS NOT NULL THEN 'quarantined'
+       WHEN facility_code IS NULL THEN 'dropped' ELSE 'loaded' END AS status
+FROM firsts
+"""
+
+EXTRACT_MONTHLY_SERIES_SQL = f"""
+SELECT period, CASE WHEN care_type_code = '01' THEN 'Ambulatorial' ELSE 'Emergencia' END AS category,
+       CAST(sum(quantity) AS BIGINT) AS total
+FROM ({JUDGED_LINES_SQL}) j WHERE status = 'loaded' GROUP BY 1, 2
+"""
+
+QUARANTINE_ROWS_SQL = f"""
+SELECT file_name, line_no, reason FROM ({JUDGED_LINES_SQL}) j WHERE status = 'quarantined'
+"""
+
+DROPPED_ROWS_SQL = f"""
+SELECT file_name, line_no, facility_raw, CASE WHEN facility_raw IS NULL THEN 'null' ELSE 'format' END AS reason
+FROM ({JUDGED_LINES_SQL}) j WHERE status = 'dropped'
+"""
+
+FIRST_SEEN_FACILITIES_SQL = f"""
+WITH loaded AS (SELECT * FROM ({JUDGED_LINES_SQL}) j WHERE status = 'loaded'),
+m AS (SELECT facility_code, arg_min(facility_name, pos) AS facility_name, min(pos) AS p FROM loaded GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY p) AS BIGINT) AS facility_id, facility_code, facility_name,
+       p.f AS first_file, p.l AS first_line
+FROM m
+"""
+
+LOAD_STAR_SQL = f"""
+WITH loaded AS (SELECT * FROM ({JUDGED_LINES_SQL}) j WHERE status = 'loaded'),
+fac AS (SELECT facility_code, arg_min(facility_name, pos) AS dim_name FROM loaded GROUP BY 1),
+proc AS (SELECT procedure_code, arg_min(procedure_name, pos) AS dim_proc, arg_min(group_name, pos) AS specialty
+         FROM loaded GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY pos) AS BIGINT) AS visit_id, period, l.facility_code,
+       fac.dim_name AS facility_name, l.procedure_code, proc.dim_proc AS procedure_name, proc.specialty,
+       complexity, org_form_code, care_type_code,
+       CASE WHEN care_type_code = '01' THEN 'Ambulatorial' ELSE 'Emergencia' END AS category,
+       quantity, file_name, line_no
+FROM loaded l JOIN fac USING (facility_code) JOIN proc USING (procedure_code)
+"""

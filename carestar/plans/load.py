@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,26 @@ LEDGER = "ledger"
 LOAD_REPORT = "load_report"
 
 
+EMPTY_SCHEMAS = {
+    DIM_FACILITY: "facility_id long, facility_code string, facility_name string",
+    DIM_PROCEDURE: "procedure_id long, procedure_code string, procedure_name string, group_code string, "
+    "group_name string, subgroup_code string",
+    DIM_CARE_TYPE: "care_type_id long, care_type_code string, care_type_name string, category string",
+    LEDGER: "file_name string, committed_at timestamp, run_id string",
+}
+FACT_SCHEMA = (
+    "visit_id long, facility_id long, procedure_id long, care_type_id long, complexity string, "
+    "org_form_code string, quantity int, file_name string, line_no long, period date"
+)
+
+
+
+def read_store_table(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """One table of a store, read with its declared schema (so empty tables read too)."""
+    schema = FACT_SCHEMA if table == FACT_VISIT else EMPTY_SCHEMAS[table]
+    return spark.read.schema(schema).parquet(os.path.join(store, table))
+
+
 class MissingFilesError(FileNotFoundError):
     """Raised before anything is loaded when a listed file has not landed."""
 
@@ -112,10 +133,10 @@ def quarantine_rows(lines: DataFrame) -> DataFrame:
 
 def read_store_visits(spark: SparkSession, store: str) -> DataFrame:
     """The loaded visit view of a written store: facts joined to their dimensions."""
-    fact = spark.read.parquet(os.path.join(store, FACT_VISIT))
-    fac = spark.read.parquet(os.path.join(store, DIM_FACILITY))
-    proc = spark.read.parquet(os.path.join(store, DIM_PROCEDURE))
-    care = spark.read.parquet(os.path.join(store, DIM_CARE_TYPE))
+    fact = read_store_table(spark, store, FACT_VISIT)
+    fac = read_store_table(spark, store, DIM_FACILITY)
+    proc = read_store_table(spark, store, DIM_PROCEDURE)
+    care = read_store_table(spark, store, DIM_CARE_TYPE)
     return (
         fact.join(fac, "facility_id")
         .join(proc, "procedure_id")
@@ -232,10 +253,10 @@ def listed_file_load(
 def read_store_star(spark: SparkSession, store: str) -> Star:
     """The star of a written store, in the stored-table column layout."""
     return Star(
-        facilities=spark.read.parquet(os.path.join(store, DIM_FACILITY)),
-        procedures=spark.read.parquet(os.path.join(store, DIM_PROCEDURE)),
-        care_types=spark.read.parquet(os.path.join(store, DIM_CARE_TYPE)),
-        visits=spark.read.parquet(os.path.join(store, FACT_VISIT)),
+        facilities=read_store_table(spark, store, DIM_FACILITY),
+        procedures=read_store_table(spark, store, DIM_PROCEDURE),
+        care_types=read_store_table(spark, store, DIM_CARE_TYPE),
+        visits=read_store_table(spark, store, FACT_VISIT),
     )
 
 
@@ -257,7 +278,7 @@ def incremental_load(spark: SparkSession, extract: DataFrame, store: str, run_id
     with their source file and line.
     """
     star = read_store_star(spark, store)
-    ledger = spark.read.parquet(os.path.join(store, LEDGER))
+    ledger = read_store_table(spark, store, LEDGER)
     lines = judge_lines(pending_lines(extract, ledger), star.facilities, star.procedures).persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -307,13 +328,14 @@ def incremental_load(spark: SparkSession, extract: DataFrame, store: str, run_id
             visits=facts,
         )
         require_valid(batch_star, references)
-        files = landed_files(extract.join(lines.select("file_name").distinct(), "file_name"))
+        # Every pending landed file is committed, header-only ones included.
+        files = landed_files(extract).join(ledger.select("file_name"), "file_name", "left_anti")
         _write_batch(frames, store, files, run_id, "append", new_fac, new_proc, new_care)
     finally:
         lines.unpersist()
-    ledger_after = spark.read.parquet(os.path.join(store, LEDGER)).filter(F.col("run_id") == run_id)
+    ledger_after = read_store_table(spark, store, LEDGER).filter(F.col("run_id") == run_id)
     return (
-        spark.read.parquet(os.path.join(store, FACT_VISIT))
+        read_store_table(spark, store, FACT_VISIT)
         .join(ledger_after.select("file_name").distinct(), "file_name", "left_semi")
         .select("visit_id", "period", "facility_id", "procedure_id", "care_type_id",
                 "complexity", "org_form_code", "quantity", "file_name", "line_no")
@@ -334,3 +356,21 @@ def create_store(star: Star, ledger: DataFrame, store: str) -> None:
     ledger.select("file_name", "committed_at", "run_id").write.mode("errorifexists").parquet(
         os.path.join(store, LEDGER)
     )
+
+
+def store_exists(spark: SparkSession, store: str) -> bool:
+    """Whether ``store`` already holds a ledger (on any file system Spark can read)."""
+    try:
+        read_store_table(spark, store, LEDGER).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def create_empty_store(spark: SparkSession, store: str) -> None:
+    """Start an empty store: empty dimensions, fact table and ledger."""
+    for table, schema in EMPTY_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(os.path.join(store, table))
+    spark.createDataFrame([], FACT_SCHEMA).write.mode("errorifexists").partitionBy("period").parquet(
+        os.path.join(store, FACT_VISIT)
+    )
