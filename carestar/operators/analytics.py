@@ -79,17 +79,19 @@ def facility_totals(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summary.groupBy(*by, "facility_name").agg(F.sum("total").cast("long").alias("total"))
 
 
-RANK_ORDER = [F.col("total").desc_nulls_last(), F.col("facility_name").asc_nulls_first()]
+def rank_order() -> list[Column]:
+    """Ranking order: total descending, then facility name in code-point order."""
+    return [F.col("total").desc_nulls_last(), F.col("facility_name").asc_nulls_first()]
 
 
 def top_facilities(summary: DataFrame, n: int = TOP_N) -> DataFrame:
     """The ``n`` facility names with the largest totals; ties by name."""
-    return top_n(facility_totals(summary), n, RANK_ORDER).select("rank", "facility_name", "total")
+    return top_n(facility_totals(summary), n, rank_order()).select("rank", "facility_name", "total")
 
 
 def top_facilities_by(summary: DataFrame, by: str, n: int = TOP_N) -> DataFrame:
     """The top ``n`` facility names within every value of ``by`` (for example each specialty)."""
-    return top_n_per_group(facility_totals(summary, [by]), [by], n, RANK_ORDER).select(
+    return top_n_per_group(facility_totals(summary, [by]), [by], n, rank_order()).select(
         by, "rank", "facility_name", "total"
     )
 

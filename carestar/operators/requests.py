@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestar.operators.analytics import RANK_ORDER, TOP_N, kpi_sums, with_rates
+from carestar.operators.analytics import TOP_N, kpi_sums, rank_order, with_rates
 from carestar.operators.ordering import top_n_per_group
 
 
@@ -85,7 +85,7 @@ def request_series(sels: DataFrame, selected: DataFrame) -> DataFrame:
 def request_top_facilities(sels: DataFrame, selected: DataFrame, n: int = TOP_N) -> DataFrame:
     """Per request: the ``n`` facility names with the largest selected totals."""
     per_name = selected.groupBy("sel_key", "facility_name").agg(F.sum("total").cast("long").alias("total"))
-    ranked = top_n_per_group(per_name, ["sel_key"], n, RANK_ORDER)
+    ranked = top_n_per_group(per_name, ["sel_key"], n, rank_order())
     return sels.select("request_id", "sel_key").join(ranked, "sel_key").select(
         "request_id", "rank", "facility_name", "total"
     )
