@@ -119,6 +119,28 @@ def build_fresh(lines: DataFrame, spark: SparkSession) -> LoadFrames:
     )
 
 
+def _materialise(frames: LoadFrames) -> LoadFrames:
+    """Persist the built star so that validation and writing share one computation.
+
+    Persisted blocks lost with an executor are recomputed from the same
+    deterministic plan, so a retry yields the same ids.
+    """
+    level = StorageLevel.MEMORY_AND_DISK
+    return LoadFrames(
+        lines=frames.lines,
+        facilities=frames.facilities.persist(level),
+        procedures=frames.procedures.persist(level),
+        care_types=frames.care_types,
+        facts=frames.facts.persist(level),
+        visits=frames.visits,
+    )
+
+
+def _release(frames: LoadFrames) -> None:
+    for df in (frames.facts, frames.facilities, frames.procedures, frames.lines):
+        df.unpersist()
+
+
 def fresh_load_frames(extract: DataFrame) -> LoadFrames:
     """All frames of a fresh load of the whole extract in arrival order."""
     return build_fresh(judged_arrival_lines(extract), extract.sparkSession)
@@ -195,8 +217,8 @@ def load_star(spark: SparkSession, extract: DataFrame, store: str, run_id: str =
     written; a failed gate raises and leaves no table behind.
     """
     lines = judged_arrival_lines(extract).persist(StorageLevel.MEMORY_AND_DISK)
+    frames = _materialise(build_fresh(lines, spark))
     try:
-        frames = build_fresh(lines, spark)
         require_valid(frames.star())
         files = landed_files(extract)
         _write_batch(
@@ -204,7 +226,7 @@ def load_star(spark: SparkSession, extract: DataFrame, store: str, run_id: str =
             frames.facilities, frames.procedures, frames.care_types,
         )
     finally:
-        lines.unpersist()
+        _release(frames)
     return read_store_visits(spark, store)
 
 
@@ -237,8 +259,8 @@ def listed_file_load(
     """Fresh load of the listed files in list order; loads nothing if one is missing."""
     check_listed_files(extract, file_names)
     lines = judge_lines(listed_lines(extract, file_names)).persist(StorageLevel.MEMORY_AND_DISK)
+    frames = _materialise(build_fresh(lines, spark))
     try:
-        frames = build_fresh(lines, spark)
         require_valid(frames.star())
         files = landed_files(extract.join(F.broadcast(spark.createDataFrame([(n,) for n in dict.fromkeys(file_names)], "file_name string")), "file_name"))
         _write_batch(
@@ -246,7 +268,7 @@ def listed_file_load(
             frames.facilities, frames.procedures, frames.care_types,
         )
     finally:
-        lines.unpersist()
+        _release(frames)
     return read_store_visits(spark, store)
 
 
@@ -282,6 +304,7 @@ def incremental_load(spark: SparkSession, extract: DataFrame, store: str, run_id
     lines = judge_lines(pending_lines(extract, ledger), star.facilities, star.procedures).persist(
         StorageLevel.MEMORY_AND_DISK
     )
+    held = [lines]
     try:
         loaded = lines.filter(F.col("status") == "loaded")
         fresh_fac = first_seen(loaded.join(star.facilities.select("facility_code"), "facility_code", "left_anti"),
@@ -311,14 +334,11 @@ def incremental_load(spark: SparkSession, extract: DataFrame, store: str, run_id
                 "complexity", "org_form_code", "quantity", "file_name", "line_no",
             )
         )
-        frames = LoadFrames(
-            lines=lines,
-            facilities=new_fac,
-            procedures=new_proc,
-            care_types=new_care,
-            facts=facts,
-            visits=facts,
-        )
+        level = StorageLevel.MEMORY_AND_DISK
+        new_fac, new_proc, facts = new_fac.persist(level), new_proc.persist(level), facts.persist(level)
+        held += [new_fac, new_proc, facts]
+        frames = LoadFrames(lines=lines, facilities=new_fac, procedures=new_proc, care_types=new_care,
+                            facts=facts, visits=facts)
         # The batch is gated on its own rows; keys may point at stored members.
         batch_star = Star(facilities=new_fac, procedures=new_proc, care_types=new_care, visits=facts)
         references = Star(
@@ -332,7 +352,8 @@ def incremental_load(spark: SparkSession, extract: DataFrame, store: str, run_id
         files = landed_files(extract).join(ledger.select("file_name"), "file_name", "left_anti")
         _write_batch(frames, store, files, run_id, "append", new_fac, new_proc, new_care)
     finally:
-        lines.unpersist()
+        for df in held:
+            df.unpersist()
     ledger_after = read_store_table(spark, store, LEDGER).filter(F.col("run_id") == run_id)
     return (
         read_store_table(spark, store, FACT_VISIT)

@@ -19,12 +19,14 @@ EXTRACT_COLUMNS = ["file_name", "line_no", "received_at", *RAW_COLUMNS]
 
 
 def data_lines(extract: DataFrame) -> DataFrame:
-    """Every data line (line_no > 1) of every distinct file, one copy each."""
-    return (
-        extract.select(*EXTRACT_COLUMNS)
-        .filter(F.col("line_no") > 1)
-        .dropDuplicates(["file_name", "line_no"])
-    )
+    """Every data line (line_no > 1) of every distinct file, one copy each.
+
+    Copies of a line are identical rows, so a distinct over the whole row is
+    exact; unlike keeping the first row per key, it runs as a hash aggregate
+    (string columns are grouping keys, not buffers), and every job that reads
+    the lines shares one identical exchange.
+    """
+    return extract.select(*EXTRACT_COLUMNS).filter(F.col("line_no") > 1).distinct()
 
 
 def landed_files(extract: DataFrame) -> DataFrame:
