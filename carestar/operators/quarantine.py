@@ -75,26 +75,12 @@ def _first_acceptable(
     candidates: DataFrame, key: str, acceptable: Column, known: DataFrame | None, prefix: str
 ) -> DataFrame:
     """Per code: position of its first acceptable line and whether the target dimension has it."""
-    first = (
-        candidates.filter(acceptable)
-        .groupBy(key)
-        .agg(F.min("pos").alias(f"{prefix}_first_ok"))
-        .withColumn(f"{prefix}_known", F.lit(False))
-    )
+    first = candidates.filter(acceptable).groupBy(key).agg(F.min("pos").alias(f"{prefix}_first_ok"))
     if known is None:
-        return first
-    stored = (
-        known.select(key)
-        .filter(F.col(key).isNotNull())
-        .distinct()
-        .withColumn(f"{prefix}_known", F.lit(True))
-        .withColumn(f"{prefix}_first_ok", F.lit(None).cast(first.schema[f"{prefix}_first_ok"].dataType))
-        .select(key, f"{prefix}_first_ok", f"{prefix}_known")
-    )
-    return (
-        first.unionByName(stored)
-        .groupBy(key)
-        .agg(F.min(f"{prefix}_first_ok").alias(f"{prefix}_first_ok"), F.max(f"{prefix}_known").alias(f"{prefix}_known"))
+        return first.withColumn(f"{prefix}_known", F.lit(False))
+    stored = known.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(f"{prefix}_known", F.lit(True))
+    return first.join(stored, key, "full").withColumn(
+        f"{prefix}_known", F.coalesce(F.col(f"{prefix}_known"), F.lit(False))
     )
 
 

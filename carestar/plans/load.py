@@ -301,59 +301,59 @@ def incremental_load(spark: SparkSession, extract: DataFrame, store: str, run_id
     """
     star = read_store_star(spark, store)
     ledger = read_store_table(spark, store, LEDGER)
-    lines = judge_lines(pending_lines(extract, ledger), star.facilities, star.procedures).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    held = [lines]
-    try:
-        loaded = lines.filter(F.col("status") == "loaded")
-        fresh_fac = first_seen(loaded.join(star.facilities.select("facility_code"), "facility_code", "left_anti"),
-                               "facility_code", FACILITY_ATTRIBUTES)
-        fresh_proc = first_seen(loaded.join(star.procedures.select("procedure_code"), "procedure_code", "left_anti"),
-                                "procedure_code", PROCEDURE_ATTRIBUTES)
-        new_fac = number_members(fresh_fac, "facility_id", start=max_id(star.facilities, "facility_id")).select(
-            "facility_id", "facility_code", *FACILITY_ATTRIBUTES)
-        new_proc = number_members(fresh_proc, "procedure_id", start=max_id(star.procedures, "procedure_id")).select(
-            "procedure_id", "procedure_code", *PROCEDURE_ATTRIBUTES)
-        care_all = upsert_care_types(star.care_types)
-        new_care = care_all.join(star.care_types.select("care_type_id"), "care_type_id", "left_anti")
-
-        fac_ids = resolve_ids(star.facilities.select("facility_id", "facility_code").unionByName(
-            new_fac.select("facility_id", "facility_code")), "facility_code", "facility_id")
-        proc_ids = resolve_ids(star.procedures.select("procedure_id", "procedure_code").unionByName(
-            new_proc.select("procedure_id", "procedure_code")), "procedure_code", "procedure_id")
-        care_ids = resolve_ids(care_all, "care_type_code", "care_type_id")
-
-        numbered = number_visits(loaded, start=max_id(star.visits, "visit_id"))
-        facts = (
-            numbered.join(fac_ids, "facility_code")
-            .join(proc_ids, "procedure_code")
-            .join(care_ids, "care_type_code")
-            .select(
-                "visit_id", "period", "facility_id", "procedure_id", "care_type_id",
-                "complexity", "org_form_code", "quantity", "file_name", "line_no",
-            )
-        )
-        level = StorageLevel.MEMORY_AND_DISK
-        new_fac, new_proc, facts = new_fac.persist(level), new_proc.persist(level), facts.persist(level)
-        held += [new_fac, new_proc, facts]
-        frames = LoadFrames(lines=lines, facilities=new_fac, procedures=new_proc, care_types=new_care,
-                            facts=facts, visits=facts)
-        # The batch is gated on its own rows; keys may point at stored members.
-        batch_star = Star(facilities=new_fac, procedures=new_proc, care_types=new_care, visits=facts)
-        references = Star(
-            facilities=star.facilities.select("facility_id").unionByName(new_fac.select("facility_id")),
-            procedures=star.procedures.select("procedure_id").unionByName(new_proc.select("procedure_id")),
-            care_types=care_all,
-            visits=facts,
+    # The batch is checkpointed (written to the shared checkpoint folder) before
+    # anything is appended: appending to a table this job reads would otherwise
+    # make Spark recompute the batch against the grown dimensions.
+    lines = judge_lines(pending_lines(extract, ledger), star.facilities, star.procedures).checkpoint(eager=True)
+    loaded = lines.filter(F.col("status") == "loaded")
+    fresh_fac = first_seen(loaded.join(star.facilities.select("facility_code"), "facility_code", "left_anti"),
+                           "facility_code", FACILITY_ATTRIBUTES)
+    fresh_proc = first_seen(loaded.join(star.procedures.select("procedure_code"), "procedure_code", "left_anti"),
+                            "procedure_code", PROCEDURE_ATTRIBUTES)
+    new_fac = number_members(fresh_fac, "facility_id", start=max_id(star.facilities, "facility_id")).select(
+        "facility_id", "facility_code", *FACILITY_ATTRIBUTES)
+    new_proc = number_members(fresh_proc, "procedure_id", start=max_id(star.procedures, "procedure_id")).select(
+        "procedure_id", "procedure_code", *PROCEDURE_ATTRIBUTES)
+    care_all = upsert_care_types(star.care_types)
+    new_care = care_all.join(star.care_types.select("care_type_id"), "care_type_id", "left_anti")
+
+    fac_ids = resolve_ids(star.facilities.select("facility_id", "facility_code").unionByName(
+        new_fac.select("facility_id", "facility_code")), "facility_code", "facility_id")
+    proc_ids = resolve_ids(star.procedures.select("procedure_id", "procedure_code").unionByName(
+        new_proc.select("procedure_id", "procedure_code")), "procedure_code", "procedure_id")
+    care_ids = resolve_ids(care_all, "care_type_code", "care_type_id")
+
+    numbered = number_visits(loaded, start=max_id(star.visits, "visit_id"))
+    facts = (
+        numbered.join(fac_ids, "facility_code")
+        .join(proc_ids, "procedure_code")
+        .join(care_ids, "care_type_code")
+        .select(
+            "visit_id", "period", "facility_id", "procedure_id", "care_type_id",
+            "complexity", "org_form_code", "quantity", "file_name", "line_no",
         )
-        require_valid(batch_star, references)
-        # Every pending landed file is committed, header-only ones included.
-        files = landed_files(extract).join(ledger.select("file_name"), "file_name", "left_anti")
-        _write_batch(frames, store, files, run_id, "append", new_fac, new_proc, new_care)
-    finally:
-        for df in held:
-            df.unpersist()
+    )
+    new_fac = new_fac.checkpoint(eager=True)
+    new_proc = new_proc.checkpoint(eager=True)
+    new_care = new_care.checkpoint(eager=True)
+    care_all = care_all.checkpoint(eager=True)
+    facts = facts.checkpoint(eager=True)
+    frames = LoadFrames(lines=lines, facilities=new_fac, procedures=new_proc, care_types=new_care,
+                        facts=facts, visits=facts)
+    # The batch is gated on its own rows; keys may point at stored members.
+    batch_star = Star(facilities=new_fac, procedures=new_proc, care_types=new_care, visits=facts)
+    references = Star(
+        facilities=star.facilities.select("facility_id").unionByName(new_fac.select("facility_id")),
+        procedures=star.procedures.select("procedure_id").unionByName(new_proc.select("procedure_id")),
+        care_types=care_all,
+        visits=facts,
+    )
+    require_valid(batch_star, references)
+    # Every pending landed file is committed, header-only ones included.
+    files = landed_files(extract).join(ledger.select("file_name"), "file_name", "left_anti")
+    files = files.checkpoint(eager=True)
+    _write_batch(frames, store, files, run_id, "append", new_fac, new_proc, new_care)
+
     ledger_after = read_store_table(spark, store, LEDGER).filter(F.col("run_id") == run_id)
     return (
         read_store_table(spark, store, FACT_VISIT)
