@@ -245,3 +245,15 @@ def redelivered_files(files: DataFrame, line_counts: DataFrame, ledger: DataFram
             F.coalesce(F.col("in_ledger"), F.lit(False)).alias("in_ledger"),
         )
     )
+
+
+def quarantine_summary(lines: DataFrame) -> DataFrame:
+    """Per file and reason: quarantined lines and the quantity they carry (unparsed counts as 0)."""
+    return (
+        lines.filter(F.col("status") == "quarantined")
+        .groupBy("file_name", "reason")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
+        )
+    )

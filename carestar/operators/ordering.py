@@ -43,26 +43,36 @@ def sequence_ids(
     The order columns must identify rows uniquely. ``start`` may be a number or
     a literal column (for example the largest id already stored).
     """
-    batch_cols = list(batch_cols)
     keyed = df.withColumn(_BUCKET, F.floor(F.col(line_col) / F.lit(bucket_size)).cast("long"))
-    bucket_keys = [*batch_cols, _BUCKET]
+    return sequence_in_buckets(keyed, batch_cols, _BUCKET, line_col, id_col, start).drop(_BUCKET)
 
-    counts = keyed.groupBy(*bucket_keys).agg(F.count(F.lit(1)).alias(_COUNT))
-    # One row per non-empty bucket: ordering this summary in one partition is cheap.
-    before = Window.orderBy(*bucket_keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *bucket_keys, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET)
-    )
 
-    within = Window.partitionBy(*bucket_keys).orderBy(line_col)
+def sequence_in_buckets(
+    df: DataFrame,
+    batch_cols: Sequence[str],
+    bucket_col: str,
+    order_col: str,
+    id_col: str,
+    start: int | Column = 0,
+    restart_by: Sequence[str] = (),
+) -> DataFrame:
+    """Number rows in order of (batch_cols..., bucket_col, order_col), given bounded buckets.
+
+    Each bucket must hold a bounded number of rows (it is numbered in one task);
+    one summary row per bucket gives its offset. Numbering starts again for
+    every value of ``restart_by`` (a prefix of ``batch_cols``) when given.
+    """
+    bucket_keys = [*batch_cols, bucket_col]
+    counts = df.groupBy(*bucket_keys).agg(F.count(F.lit(1)).alias(_COUNT))
+    # One row per non-empty bucket: ordering this summary is cheap.
+    before = Window.partitionBy(*restart_by).orderBy(*bucket_keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*bucket_keys, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
+    within = Window.partitionBy(*bucket_keys).orderBy(order_col)
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
-        keyed.join(offsets, bucket_keys)
-        .withColumn(
-            id_col,
-            (start_col + F.col(_OFFSET) + F.row_number().over(within)).cast("long"),
-        )
-        .drop(_BUCKET, _OFFSET)
+        df.join(offsets, bucket_keys)
+        .withColumn(id_col, (start_col + F.col(_OFFSET) + F.row_number().over(within)).cast("long"))
+        .drop(_OFFSET)
     )
 
 

@@ -96,6 +96,11 @@ def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     return lines.filter(F.col("status") == "quarantined").select("file_name", "line_no", "reason")
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined lines and their quantity per file and reason, for review before a reload."""
+    return audits.quarantine_summary(load.judged_arrival_lines(_extract(spark, folder)))
+
+
 def dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Lines a fresh load drops silently for lack of a facility code."""
     return audits.dropped_rows(load.judged_arrival_lines(_extract(spark, folder)))
@@ -337,6 +342,11 @@ SELECT period, CASE WHEN care_type_code = '01' THEN 'Ambulatorial' ELSE 'Emergen
 FROM ({JUDGED_LINES_SQL}) j WHERE status = 'loaded' GROUP BY 1, 2
 """
 
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT file_name, reason, count(*) AS lines, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity
+FROM ({JUDGED_LINES_SQL}) j WHERE status = 'quarantined' GROUP BY 1, 2
+"""
+
 QUARANTINE_ROWS_SQL = f"""
 SELECT file_name, line_no, reason FROM ({JUDGED_LINES_SQL}) j WHERE status = 'quarantined'
 """

@@ -23,6 +23,7 @@ CASES = [
     (star_jobs.request_series, star_jobs.REQUEST_SERIES_SQL),
     (extract_jobs.extract_monthly_series, extract_jobs.EXTRACT_MONTHLY_SERIES_SQL),
     (extract_jobs.quarantine_rows, extract_jobs.QUARANTINE_ROWS_SQL),
+    (extract_jobs.quarantine_summary, extract_jobs.QUARANTINE_SUMMARY_SQL),
     (extract_jobs.dropped_rows, extract_jobs.DROPPED_ROWS_SQL),
     (extract_jobs.first_seen_facilities, extract_jobs.FIRST_SEEN_FACILITIES_SQL),
 ]
