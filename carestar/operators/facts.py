@@ -19,11 +19,14 @@ def number_visits(loaded: DataFrame, start: int = 0) -> DataFrame:
     return sequence_ids(loaded, ["batch_key", "file_name"], "line_no", "visit_id", start=start)
 
 
-def build_facts(numbered: DataFrame, facilities: DataFrame, procedures: DataFrame) -> DataFrame:
+def build_facts(
+    numbered: DataFrame, facilities: DataFrame, procedures: DataFrame, lineage: bool = False
+) -> DataFrame:
     """Fact rows of numbered loaded lines, with seed care-type ids.
 
     ``facilities`` and ``procedures`` map codes to ids (the dimension the lines
-    were loaded into). Every loaded line resolves by construction.
+    were loaded into). Every loaded line resolves by construction. With
+    ``lineage`` each fact keeps the file name and line number it came from.
     """
     fac = facilities.select("facility_code", "facility_id")
     proc = procedures.select("procedure_code", "procedure_id")
@@ -36,6 +39,7 @@ def build_facts(numbered: DataFrame, facilities: DataFrame, procedures: DataFram
         "complexity",
         "org_form_code",
         "quantity",
+        *(["file_name", "line_no"] if lineage else []),
     )
 
 

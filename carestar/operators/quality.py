@@ -8,6 +8,7 @@ one a load is about to publish.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -115,8 +116,13 @@ def check_unique(star: Star) -> DataFrame:
 
 
 def distinct_visits(visits: DataFrame) -> DataFrame:
-    """Each stored visit once: repeated rows share their visit_id and are identical."""
-    return visits.dropDuplicates(["visit_id"])
+    """Each stored visit once.
+
+    Repeated rows of a visit are identical copies, so a distinct over the row
+    is exact; it runs as a hash aggregate with a map-side partial step, and
+    every check of one job shares the same exchange.
+    """
+    return visits.distinct()
 
 
 def check_foreign_keys(star: Star, references: Star | None = None) -> DataFrame:
@@ -125,7 +131,7 @@ def check_foreign_keys(star: Star, references: Star | None = None) -> DataFrame:
     ``references`` supplies the dimensions to look keys up in when they are
     wider than the star being checked (a batch appended to a stored star).
     """
-    facts = distinct_visits(star.visits)
+    facts = distinct_visits(star.visits.select("visit_id", *[column for column, _ in FOREIGN_KEYS]))
     ref = references or star
     dims = {"facilities": ref.facilities, "procedures": ref.procedures, "care_types": ref.care_types}
     parts = []
@@ -143,7 +149,7 @@ def check_foreign_keys(star: Star, references: Star | None = None) -> DataFrame:
 def check_domain(star: Star) -> DataFrame:
     """Negative quantities and categories outside the two allowed values."""
     negative = (
-        distinct_visits(star.visits)
+        distinct_visits(star.visits.select("visit_id", "quantity"))
         .filter(F.col("quantity") < 0)
         .select(
             F.lit("stored_visits").alias("table_name"),
@@ -172,9 +178,9 @@ def check_widths(star: Star) -> DataFrame:
     parts = []
     for table, df in _tables(star).items():
         id_col = ID_COLUMNS[table]
-        if table == "stored_visits":
-            df = distinct_visits(df)
         limits = WIDTHS[table]
+        if table == "stored_visits":
+            df = distinct_visits(df.select(id_col, *limits))
         entries = F.array(
             *[
                 F.struct(
@@ -217,8 +223,21 @@ class StarValidationError(RuntimeError):
 
 
 def require_valid(star: Star, references: Star | None = None) -> list[tuple[str, int]]:
-    """Run the gate; raise :class:`StarValidationError` listing failed rules, else return the counts."""
-    rows = [(r["rule"], int(r["violations"])) for r in star_validation(star, references).collect()]
+    """Run the gate; raise :class:`StarValidationError` listing failed rules, else return the counts.
+
+    The five rules are counted as concurrent Spark jobs, so small stages of
+    one rule overlap with those of the others.
+    """
+    checks = {
+        "not_null": lambda: check_not_null(star),
+        "unique": lambda: check_unique(star),
+        "foreign_key": lambda: check_foreign_keys(star, references),
+        "domain": lambda: check_domain(star),
+        "width": lambda: check_widths(star),
+    }
+    with ThreadPoolExecutor(max_workers=len(checks)) as pool:
+        futures = {rule: pool.submit(lambda build=build: build().count()) for rule, build in checks.items()}
+        rows = [(rule, int(future.result())) for rule, future in futures.items()]
     failed = [(rule, n) for rule, n in rows if n > 0]
     if failed:
         raise StarValidationError(f"star failed validation: {failed}")

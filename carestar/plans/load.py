@@ -106,9 +106,7 @@ def build_fresh(lines: DataFrame, spark: SparkSession) -> LoadFrames:
     facilities = number_members(first_seen(loaded, "facility_code", FACILITY_ATTRIBUTES), "facility_id")
     procedures = number_members(first_seen(loaded, "procedure_code", PROCEDURE_ATTRIBUTES), "procedure_id")
     numbered = number_visits(loaded)
-    facts = build_facts(numbered, facilities, procedures).join(
-        numbered.select("visit_id", "file_name", "line_no"), "visit_id"
-    )
+    facts = build_facts(numbered, facilities, procedures, lineage=True)
     return LoadFrames(
         lines=lines,
         facilities=facilities.select("facility_id", "facility_code", *FACILITY_ATTRIBUTES),
@@ -198,12 +196,14 @@ def _write_batch(
     new_procedures.write.mode(mode).parquet(os.path.join(store, DIM_PROCEDURE))
     if new_care_types is not None:
         new_care_types.write.mode(mode).parquet(os.path.join(store, DIM_CARE_TYPE))
-    frames.facts.write.mode(mode).partitionBy("period").parquet(os.path.join(store, FACT_VISIT))
+    # Sorting inside each task (no shuffle) keeps one open file per month per task.
+    frames.facts.sortWithinPartitions("period").write.mode(mode).partitionBy("period").parquet(
+        os.path.join(store, FACT_VISIT)
+    )
     quarantine_rows(frames.lines).write.mode(mode).parquet(os.path.join(store, QUARANTINE))
-    report = reconciliation(frames.lines, files)
-    report.write.mode(mode).parquet(os.path.join(store, LOAD_REPORT))
+    reconciliation(frames.lines, files).write.mode(mode).parquet(os.path.join(store, LOAD_REPORT))
     committed = datetime.now(timezone.utc)
-    report.select(
+    files.select(
         "file_name",
         F.lit(committed).cast("timestamp").alias("committed_at"),
         F.lit(run_id).alias("run_id"),
