@@ -71,15 +71,35 @@ def line_rule_reason() -> Column:
     )
 
 
-def _first_acceptable(
-    candidates: DataFrame, key: str, acceptable: Column, known: DataFrame | None, prefix: str
-) -> DataFrame:
-    """Per code: position of its first acceptable line and whether the target dimension has it."""
-    first = candidates.filter(acceptable).groupBy(key).agg(F.min("pos").alias(f"{prefix}_first_ok"))
+def _first_acceptable(candidates: DataFrame, fac_ok: Column, proc_ok: Column) -> DataFrame:
+    """Per (kind, code): position of the code's first acceptable line.
+
+    Both dimensions are found in one aggregate: every candidate line yields a
+    facility entry and a procedure entry, so the lines are read once.
+    """
+    entries = F.explode(
+        F.array(
+            F.struct(F.lit("fac").alias("kind"), F.col("facility_code").alias("code"), fac_ok.alias("ok")),
+            F.struct(F.lit("proc").alias("kind"), F.col("procedure_code").alias("code"), proc_ok.alias("ok")),
+        )
+    )
+    return (
+        candidates.select("pos", entries.alias("e"))
+        .filter(F.col("e.ok") & F.col("e.code").isNotNull())
+        .groupBy(F.col("e.kind").alias("kind"), F.col("e.code").alias("code"))
+        .agg(F.min("pos").alias("first_ok"))
+    )
+
+
+def _per_code(first: DataFrame, kind: str, key: str, known: DataFrame | None, prefix: str) -> DataFrame:
+    """First acceptable position per code of one dimension, and whether the target dimension has the code."""
+    per_code = first.filter(F.col("kind") == kind).select(
+        F.col("code").alias(key), F.col("first_ok").alias(f"{prefix}_first_ok")
+    )
     if known is None:
-        return first.withColumn(f"{prefix}_known", F.lit(False))
+        return per_code.withColumn(f"{prefix}_known", F.lit(False))
     stored = known.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(f"{prefix}_known", F.lit(True))
-    return first.join(stored, key, "full").withColumn(
+    return per_code.join(stored, key, "full").withColumn(
         f"{prefix}_known", F.coalesce(F.col(f"{prefix}_known"), F.lit(False))
     )
 
@@ -109,13 +129,14 @@ def judge_lines(
         & (F.col("procedure_name") != "")
         & (F.length("procedure_name") <= PROCEDURE_NAME_WIDTH)
     )
-    fac_first = _first_acceptable(candidates, "facility_code", fac_ok, facility_dim, "fac")
-    proc_first = _first_acceptable(candidates, "procedure_code", proc_ok, procedure_dim, "proc")
+    first = _first_acceptable(candidates, fac_ok, proc_ok)
+    fac_first = _per_code(first, "fac", "facility_code", facility_dim, "fac")
+    proc_first = _per_code(first, "proc", "procedure_code", procedure_dim, "proc")
 
     def early(prefix: str) -> Column:
-        first = F.col(f"{prefix}_first_ok")
+        first_ok = F.col(f"{prefix}_first_ok")
         is_new = ~F.coalesce(F.col(f"{prefix}_known"), F.lit(False))
-        return is_new & (first.isNull() | (F.col("pos") < first))
+        return is_new & (first_ok.isNull() | (F.col("pos") < first_ok))
 
     judged = (
         rules.join(fac_first, "facility_code", "left")

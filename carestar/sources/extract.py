@@ -18,15 +18,40 @@ from carestar.schemas import RAW_COLUMNS
 EXTRACT_COLUMNS = ["file_name", "line_no", "received_at", *RAW_COLUMNS]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the input has fewer splits than cores.
+
+    A large input already arrives in many more splits than there are cores
+    and is left as it is; a small one (a single Parquet row group, say) would
+    otherwise run all the per-line work in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def data_lines(extract: DataFrame) -> DataFrame:
     """Every data line (line_no > 1) of every distinct file, one copy each.
 
-    Copies of a line are identical rows, so a distinct over the whole row is
-    exact; unlike keeping the first row per key, it runs as a hash aggregate
-    (string columns are grouping keys, not buffers), and every job that reads
-    the lines shares one identical exchange.
+    Copies of a line are identical rows. Files holding a repeated
+    ``(file_name, line_no)`` are found with a narrow two-column aggregate
+    (partially aggregated on each task, so even a huge group of copies is
+    reduced before the shuffle); only those files' rows go through a
+    whole-row ``distinct``. Lines of every other file pass straight through,
+    without a shuffle.
     """
-    return extract.select(*EXTRACT_COLUMNS).filter(F.col("line_no") > 1).distinct()
+    lines = spread(extract.select(*EXTRACT_COLUMNS).filter(F.col("line_no") > 1))
+    repeated = (
+        lines.groupBy("file_name", "line_no")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") > 1)
+        .select("file_name")
+        .distinct()
+    )
+    once = lines.join(repeated, "file_name", "left_anti")
+    copied = lines.join(repeated, "file_name", "left_semi").distinct()
+    return once.unionByName(copied)
 
 
 def landed_files(extract: DataFrame) -> DataFrame:
