@@ -18,30 +18,29 @@ from carestar.schemas import RAW_COLUMNS
 EXTRACT_COLUMNS = ["file_name", "line_no", "received_at", *RAW_COLUMNS]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the input has fewer splits than cores.
-
-    A large input already arrives in many more splits than there are cores
-    and is left as it is; a small one (a single Parquet row group, say) would
-    otherwise run all the per-line work in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def _few_splits(df: DataFrame) -> bool:
+    """Whether the input arrives in fewer splits than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
 
 
 def data_lines(extract: DataFrame) -> DataFrame:
     """Every data line (line_no > 1) of every distinct file, one copy each.
 
-    Copies of a line are identical rows. Files holding a repeated
-    ``(file_name, line_no)`` are found with a narrow two-column aggregate
-    (partially aggregated on each task, so even a huge group of copies is
-    reduced before the shuffle); only those files' rows go through a
-    whole-row ``distinct``. Lines of every other file pass straight through,
-    without a shuffle.
+    Copies of a line are identical rows, so deduplication is exact either way:
+
+    * A large input (many more splits than cores) is not shuffled whole.
+      Files holding a repeated ``(file_name, line_no)`` are found with a
+      narrow two-column aggregate (partially aggregated on each task, so even
+      a huge group of copies is reduced before the shuffle); only those
+      files' rows go through a whole-row ``distinct``, and every other line
+      passes straight through.
+    * A small input (fewer splits than cores, say one Parquet row group)
+      would otherwise be worked on by one task; one whole-row hash
+      ``distinct`` both spreads it over all cores and removes the copies.
     """
-    lines = spread(extract.select(*EXTRACT_COLUMNS).filter(F.col("line_no") > 1))
+    lines = extract.select(*EXTRACT_COLUMNS).filter(F.col("line_no") > 1)
+    if _few_splits(lines):
+        return lines.distinct()
     repeated = (
         lines.groupBy("file_name", "line_no")
         .agg(F.count(F.lit(1)).alias("copies"))

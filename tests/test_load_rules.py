@@ -134,3 +134,15 @@ def test_listed_load_checks_every_file_first(extract, spark, tmp_path):
     visits = load.listed_file_load(spark, extract, ["mar.csv", "jan.csv", "mar.csv"], store)
     got = sorted((r.visit_id, r.file_name, r.line_no) for r in visits.collect())
     assert got == [(1, "mar.csv", 2), (2, "mar.csv", 3), (3, "jan.csv", 2), (4, "jan.csv", 3), (5, "jan.csv", 5)]
+
+
+def _line_key(row):
+    return row.file_name, row.line_no
+
+
+def test_both_deduplication_paths_agree(extract, spark):
+    cores = spark.sparkContext.defaultParallelism
+    few = data_lines(extract.coalesce(1))
+    many = data_lines(extract.repartition(cores * 4))
+    assert sorted(few.collect(), key=_line_key) == sorted(many.collect(), key=_line_key)
+    assert many.count() == 19
