@@ -35,12 +35,15 @@ def data_lines(extract: DataFrame) -> DataFrame:
       files' rows go through a whole-row ``distinct``, and every other line
       passes straight through.
     * A small input (fewer splits than cores, say one Parquet row group)
-      would otherwise be worked on by one task; one whole-row hash
-      ``distinct`` both spreads it over all cores and removes the copies.
+      is spread round-robin over all cores and deduplicated by key. Keeping
+      one row per key (rather than a whole-row distinct) also keeps later
+      per-line filters above the deduplication, so they run on all cores
+      instead of being pushed into the single scan task.
     """
     lines = extract.select(*EXTRACT_COLUMNS).filter(F.col("line_no") > 1)
     if _few_splits(lines):
-        return lines.distinct()
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        return lines.repartition(cores).dropDuplicates(["file_name", "line_no"])
     repeated = (
         lines.groupBy("file_name", "line_no")
         .agg(F.count(F.lit(1)).alias("copies"))
