@@ -99,8 +99,21 @@ def judge_lines(
 
     Adds ``pos``, ``reason`` and ``status`` (loaded, dropped, quarantined).
     """
+    return judge_prepared(prepare_lines(lines), facility_dim, procedure_dim)
+
+
+def prepare_lines(lines: DataFrame) -> DataFrame:
+    """Per-line work of judging: clean values, line position and first failing line rule."""
     cleaned = with_clean_values(lines).withColumn("pos", F.struct(*POSITION_FIELDS))
-    rules = cleaned.withColumn("line_reason", line_rule_reason())
+    return cleaned.withColumn("line_reason", line_rule_reason())
+
+
+def judge_prepared(
+    rules: DataFrame,
+    facility_dim: DataFrame | None = None,
+    procedure_dim: DataFrame | None = None,
+) -> DataFrame:
+    """Apply the member rule to prepared lines (see :func:`prepare_lines`) and set the status."""
     candidates = rules.filter(F.col("parsed") & F.col("line_reason").isNull())
 
     fac_ok = F.length("facility_name") <= FACILITY_NAME_WIDTH

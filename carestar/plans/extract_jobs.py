@@ -24,7 +24,7 @@ from carestar.operators.dimensions import (
     upsert_care_types,
 )
 from carestar.operators.facts import key_resolution as _key_resolution
-from carestar.operators.quarantine import judge_lines
+from carestar.operators.quarantine import judge_prepared
 from carestar.plans import load
 from carestar.sources import extract as src
 from carestar.sources.tables import read_table
@@ -49,7 +49,7 @@ def extract_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_period(spark: SparkSession, folder: str) -> DataFrame:
     """Month text parsed to its first day, with status."""
-    lines = with_clean_values(src.data_lines(_extract(spark, folder)))
+    lines = src.data_lines(_extract(spark, folder), with_clean_values)
     return lines.select(
         "file_name", "line_no", F.col("raw.year_month").alias("year_month"), "period", F.col("period_status").alias("status")
     )
@@ -57,7 +57,7 @@ def parse_period(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_quantity(spark: SparkSession, folder: str) -> DataFrame:
     """Quantity text parsed to an integer, with status."""
-    lines = with_clean_values(src.data_lines(_extract(spark, folder)))
+    lines = src.data_lines(_extract(spark, folder), with_clean_values)
     return lines.select(
         "file_name", "line_no", F.col("raw.quantity_raw").alias("quantity_raw"), "quantity",
         F.col("quantity_status").alias("status"),
@@ -66,13 +66,13 @@ def parse_quantity(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_facility(spark: SparkSession, folder: str) -> DataFrame:
     """Facility field split into code and untrimmed name."""
-    lines = with_clean_values(src.data_lines(_extract(spark, folder)))
+    lines = src.data_lines(_extract(spark, folder), with_clean_values)
     return lines.select("file_name", "line_no", "facility_code", "facility_name", "parsed")
 
 
 def trim_text(spark: SparkSession, folder: str) -> DataFrame:
     """The five trimmed text columns next to the untouched code columns."""
-    return _trim_text(src.data_lines(_extract(spark, folder))).select(
+    return src.data_lines(_extract(spark, folder), _trim_text).select(
         "file_name", "line_no", "complexity", "group_name", "procedure_name", "care_type_code",
         "org_form_code", "group_code", "subgroup_code", "procedure_code",
     )
@@ -82,7 +82,7 @@ def clean_records(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned lines whose facility field splits."""
     extract = _extract(spark, folder)
     ranks = src.file_ranks(extract).select("file_name", "file_rank")
-    cleaned = with_clean_values(src.data_lines(extract)).filter(F.col("parsed"))
+    cleaned = src.data_lines(extract, with_clean_values).filter(F.col("parsed"))
     return cleaned.join(ranks, "file_name").select(
         F.col("file_rank").cast("int"), "file_name", "line_no", "period", "facility_code", "facility_name",
         "complexity", "group_code", "group_name", "subgroup_code", "procedure_code", "procedure_name",
@@ -157,7 +157,7 @@ def _stored_judged(spark: SparkSession, folder: str) -> DataFrame:
     """Lines judged against the stored dimensions (new means not stored)."""
     facilities = read_table(spark, folder, "stored_facilities")
     procedures = read_table(spark, folder, "stored_procedures")
-    return judge_lines(load.arrival_lines(_extract(spark, folder)), facilities, procedures)
+    return judge_prepared(load.prepared_arrival_lines(_extract(spark, folder)), facilities, procedures)
 
 
 def new_facility_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +199,7 @@ def care_type_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Stored ids of each cleaned line's codes, with misses listed."""
-    cleaned = with_clean_values(src.data_lines(_extract(spark, folder))).filter(F.col("parsed"))
+    cleaned = src.data_lines(_extract(spark, folder), with_clean_values).filter(F.col("parsed"))
     return _key_resolution(
         cleaned,
         read_table(spark, folder, "stored_facilities"),
@@ -234,7 +234,7 @@ def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 def source_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file profile before loading."""
     extract = _extract(spark, folder)
-    return audits.source_profile(src.landed_files(extract), with_clean_values(src.data_lines(extract)))
+    return audits.source_profile(src.landed_files(extract), src.data_lines(extract, with_clean_values))
 
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,9 +37,9 @@ from carestar.operators.dimensions import (
 )
 from carestar.operators.facts import build_facts, loaded_visits, number_visits
 from carestar.operators.quality import require_valid
-from carestar.operators.quarantine import judge_lines
+from carestar.operators.quarantine import judge_prepared, prepare_lines
 from carestar.schemas import LOADED_VISIT_COLUMNS, RAW_COLUMNS
-from carestar.sources.extract import data_lines, landed_files
+from carestar.sources.extract import EXTRACT_COLUMNS, data_lines, landed_files
 from carestar.sources.tables import Star
 
 DIM_FACILITY = "dim_facility"
@@ -77,12 +77,21 @@ class MissingFilesError(FileNotFoundError):
 
 def arrival_lines(extract: DataFrame) -> DataFrame:
     """Data lines, one copy each, ordered by arrival: files by received_at then name."""
-    return data_lines(extract).withColumn("batch_key", F.col("received_at"))
+    return data_lines(_with_arrival(extract))
+
+
+def _with_arrival(extract: DataFrame) -> DataFrame:
+    return extract.select(*EXTRACT_COLUMNS).withColumn("batch_key", F.col("received_at"))
+
+
+def prepared_arrival_lines(extract: DataFrame) -> DataFrame:
+    """Data lines, one copy each, cleaned and checked against the line rules, in arrival order."""
+    return data_lines(_with_arrival(extract), prepare_lines)
 
 
 def judged_arrival_lines(extract: DataFrame) -> DataFrame:
     """Every data line of a fresh load in arrival order, with its status and reason."""
-    return judge_lines(arrival_lines(extract))
+    return judge_prepared(prepared_arrival_lines(extract))
 
 
 @dataclass
@@ -231,16 +240,15 @@ def load_star(spark: SparkSession, extract: DataFrame, store: str, run_id: str =
 
 
 def listed_lines(extract: DataFrame, file_names: Sequence[str]) -> DataFrame:
-    """Data lines of the listed files only, ordered by list position (first occurrence wins)."""
+    """Prepared data lines of the listed files only, ordered by list position (first occurrence wins)."""
     spark = extract.sparkSession
     order: dict[str, int] = {}
     for name in file_names:
         order.setdefault(name, len(order) + 1)
     listed = spark.createDataFrame(list(order.items()), "file_name string, list_index int")
     # The list is given by the caller and held by the driver already: broadcasting it is bounded by it.
-    return data_lines(extract.join(F.broadcast(listed.select("file_name")), "file_name")).join(
-        F.broadcast(listed), "file_name"
-    ).withColumn("batch_key", F.col("list_index")).drop("list_index")
+    chosen = extract.select(*EXTRACT_COLUMNS).join(F.broadcast(listed), "file_name")
+    return data_lines(chosen.withColumnRenamed("list_index", "batch_key"), prepare_lines)
 
 
 def check_listed_files(extract: DataFrame, file_names: Sequence[str]) -> None:
@@ -258,7 +266,7 @@ def listed_file_load(
 ) -> DataFrame:
     """Fresh load of the listed files in list order; loads nothing if one is missing."""
     check_listed_files(extract, file_names)
-    lines = judge_lines(listed_lines(extract, file_names)).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = judge_prepared(listed_lines(extract, file_names)).persist(StorageLevel.MEMORY_AND_DISK)
     frames = _materialise(build_fresh(lines, spark))
     try:
         require_valid(frames.star())
@@ -283,9 +291,9 @@ def read_store_star(spark: SparkSession, store: str) -> Star:
 
 
 def pending_lines(extract: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Data lines of files that the ledger does not list, in arrival order."""
+    """Prepared data lines of files that the ledger does not list, in arrival order."""
     committed = ledger.select("file_name").distinct()
-    return arrival_lines(extract.join(committed, "file_name", "left_anti"))
+    return prepared_arrival_lines(extract.join(committed, "file_name", "left_anti"))
 
 
 def incremental_load(spark: SparkSession, extract: DataFrame, store: str, run_id: str = "incremental") -> DataFrame:
@@ -304,7 +312,7 @@ def incremental_load(spark: SparkSession, extract: DataFrame, store: str, run_id
     # The batch is checkpointed (written to the shared checkpoint folder) before
     # anything is appended: appending to a table this job reads would otherwise
     # make Spark recompute the batch against the grown dimensions.
-    lines = judge_lines(pending_lines(extract, ledger), star.facilities, star.procedures).checkpoint(eager=True)
+    lines = judge_prepared(pending_lines(extract, ledger), star.facilities, star.procedures).checkpoint(eager=True)
     loaded = lines.filter(F.col("status") == "loaded")
     fresh_fac = first_seen(loaded.join(star.facilities.select("facility_code"), "facility_code", "left_anti"),
                            "facility_code", FACILITY_ATTRIBUTES)

@@ -9,6 +9,8 @@ group of many copies is reduced before it is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,27 +25,33 @@ def _few_splits(df: DataFrame) -> bool:
     return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
 
 
-def data_lines(extract: DataFrame) -> DataFrame:
+def data_lines(
+    extract: DataFrame, transform: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Every data line (line_no > 1) of every distinct file, one copy each.
 
-    Copies of a line are identical rows, so deduplication is exact either way:
+    ``transform`` is per-line work (parsing, say) applied before copies are
+    removed: it then runs once per landed line, and the deduplication keeps
+    its results, so later filters read stored values instead of re-running it.
+
+    Copies of a line are identical rows, so keeping one row per
+    ``(file_name, line_no)`` is exact either way:
 
     * A large input (many more splits than cores) is not shuffled whole.
       Files holding a repeated ``(file_name, line_no)`` are found with a
       narrow two-column aggregate (partially aggregated on each task, so even
       a huge group of copies is reduced before the shuffle); only those
-      files' rows go through a whole-row ``distinct``, and every other line
-      passes straight through.
-    * A small input (fewer splits than cores, say one Parquet row group)
-      is spread round-robin over all cores and deduplicated by key. Keeping
-      one row per key (rather than a whole-row distinct) also keeps later
-      per-line filters above the deduplication, so they run on all cores
-      instead of being pushed into the single scan task.
+      files' lines are deduplicated, and every other line passes straight
+      through.
+    * A small input (fewer splits than cores, say one Parquet row group) is
+      first spread round-robin over all cores, so the per-line work does not
+      run in the single scan task.
     """
-    lines = extract.select(*EXTRACT_COLUMNS).filter(F.col("line_no") > 1)
+    transform = transform or (lambda df: df)
+    lines = extract.filter(F.col("line_no") > 1)
     if _few_splits(lines):
         cores = lines.sparkSession.sparkContext.defaultParallelism
-        return lines.repartition(cores).dropDuplicates(["file_name", "line_no"])
+        return transform(lines.repartition(cores)).dropDuplicates(["file_name", "line_no"])
     repeated = (
         lines.groupBy("file_name", "line_no")
         .agg(F.count(F.lit(1)).alias("copies"))
@@ -51,8 +59,9 @@ def data_lines(extract: DataFrame) -> DataFrame:
         .select("file_name")
         .distinct()
     )
-    once = lines.join(repeated, "file_name", "left_anti")
-    copied = lines.join(repeated, "file_name", "left_semi").distinct()
+    prepared = transform(lines)
+    once = prepared.join(repeated, "file_name", "left_anti")
+    copied = prepared.join(repeated, "file_name", "left_semi").dropDuplicates(["file_name", "line_no"])
     return once.unionByName(copied)
 
 
@@ -77,6 +86,6 @@ def file_ranks(extract: DataFrame) -> DataFrame:
 def scan(extract: DataFrame) -> DataFrame:
     """The extract as landed: data lines once, twelve raw strings, with file rank."""
     ranks = file_ranks(extract).select("file_name", "file_rank")
-    return data_lines(extract).join(ranks, "file_name").select(
+    return data_lines(extract.select(*EXTRACT_COLUMNS)).join(ranks, "file_name").select(
         "file_rank", "file_name", "line_no", "received_at", *RAW_COLUMNS
     )
