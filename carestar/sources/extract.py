@@ -50,8 +50,8 @@ def data_lines(
     transform = transform or (lambda df: df)
     lines = extract.filter(F.col("line_no") > 1)
     if _few_splits(lines):
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        return transform(lines.repartition(cores)).dropDuplicates(["file_name", "line_no"])
+        width = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return transform(lines.repartition(width)).dropDuplicates(["file_name", "line_no"])
     repeated = (
         lines.groupBy("file_name", "line_no")
         .agg(F.count(F.lit(1)).alias("copies"))
