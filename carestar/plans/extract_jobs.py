@@ -324,18 +324,23 @@ WITH lines AS (
   FROM ruled
 )
 SELECT *,
-  coalesce(line_reason,
-    CASE WHEN facility_code IS NOT NULL AND (fac_first IS NULL OR pos < fac_first
-                                             OR proc_first IS NULL OR pos < proc_first)
-         THEN 'bad_member' END) AS reason,
-  CASE WHEN coalesce(line_reason,
-         CASE WHEN facility_code IS NOT NULL AND (fac_first IS NULL OR pos < fac_first
-                                                  OR proc_first IS NULL OR pos < proc_first)
-              THEN 'bad_member' END) IS NOT NULL THEN 'quarantined'
+  coalesce(line_reason, CASE WHEN facility_code IS NOT NULL AND ({{member}}) THEN 'bad_member' END) AS reason,
+  CASE WHEN coalesce(line_reason, CASE WHEN facility_code IS NOT NULL AND ({{member}}) THEN 'bad_member' END)
+            IS NOT NULL THEN 'quarantined'
        WHEN facility_code IS NULL THEN 'dropped' ELSE 'loaded' END AS status
 FROM firsts
 """
 
+_FRESH_MEMBER = "fac_first IS NULL OR pos < fac_first OR proc_first IS NULL OR pos < proc_first"
+_STORED_MEMBER = (
+    "(facility_code NOT IN (SELECT facility_code FROM stored_facilities WHERE facility_code IS NOT NULL)"
+    " AND (fac_first IS NULL OR pos < fac_first))"
+    " OR (procedure_code NOT IN (SELECT procedure_code FROM stored_procedures WHERE procedure_code IS NOT NULL)"
+    " AND (proc_first IS NULL OR pos < proc_first))"
+)
+STORED_JUDGED_LINES_SQL = JUDGED_LINES_SQL.replace("{member}", _STORED_MEMBER)
+JUDGED_LINES_SQL = JUDGED_LINES_SQL.replace("{member}", _FRESH_MEMBER)
+
 EXTRACT_MONTHLY_SERIES_SQL = f"""
 SELECT period, CASE WHEN care_type_code = '01' THEN 'Ambulatorial' ELSE 'Emergencia' END AS category,
        CAST(sum(quantity) AS BIGINT) AS total
@@ -358,7 +363,7 @@ FROM ({JUDGED_LINES_SQL}) j WHERE status = 'dropped'
 
 FIRST_SEEN_FACILITIES_SQL = f"""
 WITH loaded AS (SELECT * FROM ({JUDGED_LINES_SQL}) j WHERE status = 'loaded'),
-m AS (SELECT facility_code, arg_min(facility_name, pos) AS facility_name, min(pos) AS p FROM loaded GROUP BY 1)
+m AS (SELECT facility_code, arg_min({{'v': facility_name}}, pos).v AS facility_name, min(pos) AS p FROM loaded GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY p) AS BIGINT) AS facility_id, facility_code, facility_name,
        p.f AS first_file, p.l AS first_line
 FROM m
@@ -366,8 +371,8 @@ FROM m
 
 LOAD_STAR_SQL = f"""
 WITH loaded AS (SELECT * FROM ({JUDGED_LINES_SQL}) j WHERE status = 'loaded'),
-fac AS (SELECT facility_code, arg_min(facility_name, pos) AS dim_name FROM loaded GROUP BY 1),
-proc AS (SELECT procedure_code, arg_min(procedure_name, pos) AS dim_proc, arg_min(group_name, pos) AS specialty
+fac AS (SELECT facility_code, arg_min({{'v': facility_name}}, pos).v AS dim_name FROM loaded GROUP BY 1),
+proc AS (SELECT procedure_code, arg_min({{'v': procedure_name}}, pos).v AS dim_proc, arg_min({{'v': group_name}}, pos).v AS specialty
          FROM loaded GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY pos) AS BIGINT) AS visit_id, period, l.facility_code,
        fac.dim_name AS facility_name, l.procedure_code, proc.dim_proc AS procedure_name, proc.specialty,
@@ -376,3 +381,235 @@ SELECT CAST(row_number() OVER (ORDER BY pos) AS BIGINT) AS visit_id, period, l.f
        quantity, file_name, line_no
 FROM loaded l JOIN fac USING (facility_code) JOIN proc USING (procedure_code)
 """
+
+_DATA_LINES_SQL = """
+SELECT * EXCLUDE (copy_no) FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name, line_no) AS copy_no
+  FROM extract_lines WHERE line_no > 1) WHERE copy_no = 1
+"""
+
+_FILE_RANKS_SQL = """
+SELECT file_name, min(received_at) AS received_at,
+       CAST(count(*) FILTER (WHERE line_no = 1) AS INT) AS copies,
+       CAST(row_number() OVER (ORDER BY min(received_at), file_name) AS INT) AS file_rank
+FROM extract_lines GROUP BY file_name
+"""
+
+EXTRACT_SCAN_SQL = f"""
+SELECT r.file_rank, d.file_name, d.line_no, d.received_at, d.year_month, d.facility_raw, d.complexity,
+       d.group_code, d.group_name, d.subgroup_code, d.procedure_code, d.procedure_name, d.quantity_raw,
+       d.care_type_code, d.care_type_label, d.org_form_code
+FROM ({_DATA_LINES_SQL}) d JOIN ({_FILE_RANKS_SQL}) r USING (file_name)
+"""
+
+PARSE_PERIOD_SQL = f"""
+SELECT file_name, line_no, year_month,
+       CASE WHEN regexp_full_match(year_month, '[0-9]{{4}}(0[1-9]|1[0-2])')
+            THEN make_date(CAST(substr(year_month, 1, 4) AS INT), CAST(substr(year_month, 5, 2) AS INT), 1) END AS period,
+       CASE WHEN year_month IS NULL OR year_month = '' THEN 'missing'
+            WHEN regexp_full_match(year_month, '[0-9]{{4}}(0[1-9]|1[0-2])') THEN 'ok' ELSE 'invalid' END AS status
+FROM ({_DATA_LINES_SQL}) d
+"""
+
+PARSE_QUANTITY_SQL = f"""
+SELECT file_name, line_no, quantity_raw, q AS quantity,
+       CASE WHEN quantity_raw IS NULL OR t = '' THEN 'missing' WHEN q IS NOT NULL THEN 'ok' ELSE 'invalid' END AS status
+FROM (SELECT *, trim(quantity_raw, {_WS}) AS t,
+             CASE WHEN regexp_full_match(trim(quantity_raw, {_WS}), '[+-]?[0-9]+')
+                  THEN TRY_CAST(trim(quantity_raw, {_WS}) AS INTEGER) END AS q
+      FROM ({_DATA_LINES_SQL}) d)
+"""
+
+SPLIT_FACILITY_SQL = f"""
+SELECT file_name, line_no, facility_code, facility_name, facility_code IS NOT NULL AS parsed
+FROM ({JUDGED_LINES_SQL}) j
+"""
+
+TRIM_TEXT_SQL = f"""
+SELECT file_name, line_no, trim(complexity, {_WS}) AS complexity, trim(group_name, {_WS}) AS group_name,
+       trim(procedure_name, {_WS}) AS procedure_name, trim(care_type_code, {_WS}) AS care_type_code,
+       trim(org_form_code, {_WS}) AS org_form_code, group_code, subgroup_code, procedure_code
+FROM ({_DATA_LINES_SQL}) d
+"""
+
+CLEAN_RECORDS_SQL = f"""
+SELECT r.file_rank, j.file_name, j.line_no, j.period, j.facility_code, j.facility_name, j.complexity, j.group_code,
+       j.group_name, j.subgroup_code, j.procedure_code, j.procedure_name, j.quantity, j.care_type_code, j.org_form_code
+FROM ({JUDGED_LINES_SQL}) j JOIN ({_FILE_RANKS_SQL}) r USING (file_name)
+WHERE j.facility_code IS NOT NULL
+"""
+
+DUPLICATE_LINES_SQL = f"""
+SELECT file_name, min(line_no) AS first_line, count(*) AS occurrences
+FROM ({_DATA_LINES_SQL}) d
+GROUP BY file_name, year_month, facility_raw, complexity, group_code, group_name, subgroup_code, procedure_code,
+         procedure_name, quantity_raw, care_type_code, care_type_label, org_form_code
+HAVING count(*) > 1
+"""
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH c AS (SELECT file_name, count(*) AS read, count(*) FILTER (WHERE status = 'dropped') AS dropped,
+                  count(*) FILTER (WHERE status = 'quarantined') AS quarantined,
+                  count(*) FILTER (WHERE status = 'loaded') AS loaded
+           FROM ({JUDGED_LINES_SQL}) j GROUP BY file_name)
+SELECT r.file_rank AS batch, r.file_name, CAST(coalesce(read, 0) AS BIGINT) AS read,
+       CAST(coalesce(dropped, 0) AS BIGINT) AS dropped, CAST(coalesce(quarantined, 0) AS BIGINT) AS quarantined,
+       CAST(coalesce(loaded, 0) AS BIGINT) AS loaded,
+       CAST(sum(coalesce(loaded, 0)) OVER (ORDER BY r.file_rank) AS BIGINT) AS cumulative_loaded,
+       coalesce(read, 0) = coalesce(dropped, 0) + coalesce(quarantined, 0) + coalesce(loaded, 0) AS balanced
+FROM ({_FILE_RANKS_SQL}) r LEFT JOIN c USING (file_name)
+"""
+
+_LOADED_SQL = f"""
+SELECT *, CASE WHEN care_type_code = '01' THEN 'Ambulatorial' ELSE 'Emergencia' END AS category
+FROM ({JUDGED_LINES_SQL}) j WHERE status = 'loaded'
+"""
+
+LATE_ROWS_SQL = f"""
+WITH l AS ({_LOADED_SQL}), f AS (SELECT period, min(received_at) AS first_arrival FROM l GROUP BY period)
+SELECT l.period, l.file_name, l.received_at, count(*) AS lines, CAST(sum(l.quantity) AS BIGINT) AS quantity,
+       CAST(floor(date_diff('microseconds', f.first_arrival, l.received_at) / 86400000000) AS INT) AS delay_days
+FROM l JOIN f USING (period) WHERE l.received_at > f.first_arrival
+GROUP BY l.period, l.file_name, l.received_at, f.first_arrival
+"""
+
+RESTATEMENTS_SQL = f"""
+WITH l AS ({_LOADED_SQL}), f AS (SELECT period, min(received_at) AS first_arrival FROM l GROUP BY period)
+SELECT period, category,
+       CAST(coalesce(sum(quantity) FILTER (WHERE received_at = first_arrival), 0) AS BIGINT) AS first_total,
+       CAST(sum(quantity) AS BIGINT) AS final_total,
+       CAST(sum(quantity) - coalesce(sum(quantity) FILTER (WHERE received_at = first_arrival), 0) AS BIGINT) AS change
+FROM l JOIN f USING (period) GROUP BY period, category
+"""
+
+SERIES_AS_OF_SQL = f"""
+SELECT period, category, CAST(sum(quantity) AS BIGINT) AS total
+FROM ({_LOADED_SQL}) l WHERE received_at <= TIMESTAMPTZ '2022-07-01 00:00:00+00'
+GROUP BY period, category
+"""
+
+FACILITY_RENAMES_SQL = f"""
+WITH l AS ({_LOADED_SQL}),
+first AS (SELECT facility_code, arg_min({{'v': facility_name}}, pos).v AS first_name FROM l GROUP BY 1)
+SELECT l.facility_code, l.facility_name AS other_name, first.first_name, count(*) AS lines, min(l.period) AS first_period
+FROM l JOIN first USING (facility_code) WHERE l.facility_name IS DISTINCT FROM first.first_name
+GROUP BY 1, 2, 3
+"""
+
+PROCEDURE_RENAMES_SQL = f"""
+WITH l AS ({_LOADED_SQL}),
+first AS (SELECT procedure_code, arg_min({{'v': procedure_name}}, pos).v AS first_name FROM l GROUP BY 1)
+SELECT l.procedure_code, l.procedure_name AS other_name, first.first_name, count(*) AS lines, min(l.period) AS first_period
+FROM l JOIN first USING (procedure_code) WHERE l.procedure_name IS DISTINCT FROM first.first_name
+GROUP BY 1, 2, 3
+"""
+
+FIRST_SEEN_PROCEDURES_SQL = f"""
+WITH l AS ({_LOADED_SQL}),
+m AS (SELECT procedure_code, arg_min({{'v': procedure_name}}, pos).v AS procedure_name, arg_min({{'v': group_code}}, pos).v AS group_code,
+             arg_min({{'v': group_name}}, pos).v AS group_name, arg_min({{'v': subgroup_code}}, pos).v AS subgroup_code, min(pos) AS p
+      FROM l GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY p) AS BIGINT) AS procedure_id, procedure_code, procedure_name, group_code,
+       group_name, subgroup_code
+FROM m
+"""
+
+SHARED_FACILITY_NAMES_SQL = f"""
+SELECT facility_name, count(*) AS codes, list_sort(list(facility_code)) AS facility_codes
+FROM ({FIRST_SEEN_FACILITIES_SQL}) f GROUP BY facility_name HAVING count(*) > 1
+"""
+
+LEDGER_CHECK_SQL = """
+SELECT l.file_name, CAST(count(*) AS INT) AS entries, min(committed_at) AS first_commit, max(committed_at) AS last_commit,
+       bool_or(e.file_name IS NOT NULL) AS landed
+FROM loaded_files l LEFT JOIN (SELECT DISTINCT file_name FROM extract_lines) e USING (file_name)
+GROUP BY l.file_name
+HAVING count(*) > 1 OR NOT bool_or(e.file_name IS NOT NULL)
+"""
+
+PENDING_FILES_SQL = f"""
+WITH files AS ({_FILE_RANKS_SQL}),
+lines AS (SELECT file_name, count(*) AS lines FROM ({_DATA_LINES_SQL}) d GROUP BY file_name),
+pending AS (SELECT * FROM files WHERE file_name NOT IN (SELECT file_name FROM loaded_files))
+SELECT CAST(row_number() OVER (ORDER BY received_at, file_name) AS INT) AS rank, file_name, received_at,
+       CAST(coalesce(lines, 0) AS BIGINT) AS lines, copies
+FROM pending LEFT JOIN lines USING (file_name)
+"""
+
+REDELIVERED_FILES_SQL = f"""
+WITH files AS ({_FILE_RANKS_SQL}),
+lines AS (SELECT file_name, count(*) AS lines FROM ({_DATA_LINES_SQL}) d GROUP BY file_name)
+SELECT file_name, received_at, copies, CAST(coalesce(lines, 0) AS BIGINT) AS lines,
+       file_name IN (SELECT file_name FROM loaded_files) AS in_ledger
+FROM files LEFT JOIN lines USING (file_name) WHERE copies > 1
+"""
+
+KEY_RESOLUTION_SQL = f"""
+WITH c AS (SELECT * FROM ({JUDGED_LINES_SQL}) j WHERE facility_code IS NOT NULL),
+f AS (SELECT facility_code, min(facility_id) AS facility_id FROM stored_facilities WHERE facility_code IS NOT NULL GROUP BY 1),
+p AS (SELECT procedure_code, min(procedure_id) AS procedure_id FROM stored_procedures WHERE procedure_code IS NOT NULL GROUP BY 1),
+t AS (SELECT care_type_code, min(care_type_id) AS care_type_id FROM stored_care_types WHERE care_type_code IS NOT NULL GROUP BY 1)
+SELECT c.file_name, c.line_no, f.facility_id, p.procedure_id, t.care_type_id,
+       list_filter([CASE WHEN f.facility_id IS NULL THEN 'facility' END,
+                    CASE WHEN p.procedure_id IS NULL THEN 'procedure' END,
+                    CASE WHEN t.care_type_id IS NULL THEN 'care_type' END], lambda x: x IS NOT NULL) AS missing
+FROM c LEFT JOIN f USING (facility_code) LEFT JOIN p USING (procedure_code) LEFT JOIN t USING (care_type_code)
+"""
+
+CARE_TYPE_UPSERT_SQL = """
+WITH seed(seed_order, care_type_code, care_type_name, category) AS (VALUES
+  (1, '01', 'Eletivo', 'Ambulatorial'),
+  (2, '02', 'Urgência', 'Emergencia'),
+  (3, '03', 'Acidente no local trabalho ou a serviço da empresa', 'Emergencia'),
+  (4, '04', 'Acidente no trajeto para o trabalho', 'Emergencia'),
+  (5, '05', 'Outros tipo de acidente de trânsito', 'Emergencia'),
+  (6, '06', 'Outros tipos lesões/envenenamentos por agentes químicos/físicos', 'Emergencia'),
+  (7, '99', 'Informação inexistente  (bpa-c)', 'Emergencia'))
+SELECT care_type_id, care_type_code, care_type_name, category FROM stored_care_types
+UNION ALL
+SELECT (SELECT coalesce(max(care_type_id), 0) FROM stored_care_types) + row_number() OVER (ORDER BY seed_order),
+       care_type_code, care_type_name, category
+FROM seed WHERE care_type_code NOT IN (SELECT care_type_code FROM stored_care_types WHERE care_type_code IS NOT NULL)
+"""
+
+NEW_FACILITY_MEMBERS_SQL = f"""
+WITH l AS (SELECT * FROM ({STORED_JUDGED_LINES_SQL}) j WHERE status = 'loaded'
+           AND facility_code NOT IN (SELECT facility_code FROM stored_facilities WHERE facility_code IS NOT NULL))
+SELECT facility_code, arg_min({{'v': facility_name}}, pos).v AS facility_name, min(pos).f AS first_file, min(pos).l AS first_line,
+       count(*) AS lines
+FROM l GROUP BY facility_code
+"""
+
+NEW_PROCEDURE_MEMBERS_SQL = f"""
+WITH l AS (SELECT * FROM ({STORED_JUDGED_LINES_SQL}) j WHERE status = 'loaded'
+           AND procedure_code NOT IN (SELECT procedure_code FROM stored_procedures WHERE procedure_code IS NOT NULL))
+SELECT procedure_code, arg_min({{'v': procedure_name}}, pos).v AS procedure_name, arg_min({{'v': group_code}}, pos).v AS group_code,
+       arg_min({{'v': group_name}}, pos).v AS group_name, arg_min({{'v': subgroup_code}}, pos).v AS subgroup_code, count(*) AS lines
+FROM l GROUP BY procedure_code
+"""
+
+FACILITY_UPSERT_SQL = f"""
+SELECT facility_id, facility_code, facility_name FROM stored_facilities
+UNION ALL
+SELECT (SELECT coalesce(max(facility_id), 0) FROM stored_facilities)
+         + row_number() OVER (ORDER BY n.p), n.facility_code, n.facility_name
+FROM (SELECT facility_code, arg_min({{'v': facility_name}}, pos).v AS facility_name, min(pos) AS p
+      FROM ({STORED_JUDGED_LINES_SQL}) j
+      WHERE status = 'loaded'
+        AND facility_code NOT IN (SELECT facility_code FROM stored_facilities WHERE facility_code IS NOT NULL)
+      GROUP BY facility_code) n
+"""
+
+FACT_BUILD_SQL = f"""
+WITH l AS ({_LOADED_SQL}),
+fac AS (SELECT facility_code, row_number() OVER (ORDER BY p) AS facility_id
+        FROM (SELECT facility_code, min(pos) AS p FROM l GROUP BY 1)),
+proc AS (SELECT procedure_code, row_number() OVER (ORDER BY p) AS procedure_id
+         FROM (SELECT procedure_code, min(pos) AS p FROM l GROUP BY 1))
+SELECT CAST(row_number() OVER (ORDER BY pos) AS BIGINT) AS visit_id, period, CAST(facility_id AS BIGINT) AS facility_id,
+       CAST(procedure_id AS BIGINT) AS procedure_id,
+       CAST(CASE care_type_code WHEN '01' THEN 1 WHEN '02' THEN 2 WHEN '03' THEN 3 WHEN '04' THEN 4
+                                WHEN '05' THEN 5 WHEN '06' THEN 6 WHEN '99' THEN 7 END AS INT) AS care_type_id,
+       complexity, org_form_code, quantity
+FROM l JOIN fac USING (facility_code) JOIN proc USING (procedure_code)
+"""

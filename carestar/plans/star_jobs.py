@@ -244,3 +244,110 @@ FROM dashboard_requests r JOIN v
  AND (r.specialties IS NULL OR len(r.specialties) = 0 OR list_contains(r.specialties, v.specialty))
 GROUP BY r.request_id, v.period, v.category
 """
+
+_KPI_SUMS = """CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total,
+       CAST(coalesce(sum(quantity) FILTER (WHERE category = 'Ambulatorial'), 0) AS BIGINT) AS ambulatory,
+       CAST(coalesce(sum(quantity) FILTER (WHERE category = 'Emergencia'), 0) AS BIGINT) AS emergency"""
+
+_RATES = """CASE WHEN total = 0 THEN 0.0 ELSE ambulatory::DOUBLE / total::DOUBLE * 100 END AS ambulatory_pct,
+       CASE WHEN total = 0 THEN 0.0 ELSE emergency::DOUBLE / total::DOUBLE * 100 END AS emergency_pct"""
+
+KPI_RATES_SQL = f"""
+SELECT {_RATES} FROM ({KPI_TOTALS_SQL}) k
+"""
+
+KPI_LABELS_SQL = f"""
+SELECT total, replace(format('{{:,}}', total), ',', '.') AS total_label,
+       printf('%.1f', ambulatory_pct) || '%' AS ambulatory_label,
+       printf('%.1f', emergency_pct) || '%' AS emergency_label
+FROM (SELECT *, {_RATES} FROM ({KPI_TOTALS_SQL}) k)
+"""
+
+KPIS_BY_FACILITY_SQL = f"""
+SELECT facility_name, total, ambulatory, emergency, {_RATES}
+FROM (SELECT facility_name, {_KPI_SUMS} FROM ({VISITS_VIEW_SQL}) v GROUP BY facility_name)
+"""
+
+TOP_FACILITIES_CI_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, name_key) AS INT) AS rank, name_key, total, spellings
+FROM (SELECT lower(rtrim(facility_name, ' ')) AS name_key, CAST(sum(quantity) AS BIGINT) AS total,
+             count(DISTINCT facility_name) AS spellings
+      FROM ({VISITS_VIEW_SQL}) v GROUP BY 1)
+QUALIFY rank <= 10
+"""
+
+FACILITY_OPTIONS_CI_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY name_key NULLS FIRST) AS INT) AS position, name_key, spellings
+FROM (SELECT lower(rtrim(facility_name, ' ')) AS name_key, count(DISTINCT facility_name) AS spellings
+      FROM ({VISITS_VIEW_SQL}) v GROUP BY 1)
+"""
+
+CHECK_DOMAIN_SQL = """
+SELECT 'stored_visits' AS table_name, 'quantity_non_negative' AS rule, visit_id AS row_id, CAST(quantity AS VARCHAR) AS value
+FROM (SELECT DISTINCT visit_id, quantity FROM stored_visits) WHERE quantity < 0
+UNION ALL
+SELECT 'stored_care_types', 'category_domain', care_type_id, category FROM stored_care_types
+WHERE category IS NOT NULL AND category NOT IN ('Ambulatorial', 'Emergencia')
+"""
+
+CHECK_UNIQUE_SQL = """
+SELECT 'stored_facilities' AS table_name, 'facility_id' AS key_column, CAST(facility_id AS VARCHAR) AS key_value, count(*) AS rows
+  FROM stored_facilities WHERE facility_id IS NOT NULL GROUP BY facility_id HAVING count(*) > 1
+UNION ALL SELECT 'stored_facilities', 'facility_code', facility_code, count(*)
+  FROM stored_facilities WHERE facility_code IS NOT NULL GROUP BY facility_code HAVING count(*) > 1
+UNION ALL SELECT 'stored_procedures', 'procedure_id', CAST(procedure_id AS VARCHAR), count(*)
+  FROM stored_procedures WHERE procedure_id IS NOT NULL GROUP BY procedure_id HAVING count(*) > 1
+UNION ALL SELECT 'stored_procedures', 'procedure_code', procedure_code, count(*)
+  FROM stored_procedures WHERE procedure_code IS NOT NULL GROUP BY procedure_code HAVING count(*) > 1
+UNION ALL SELECT 'stored_care_types', 'care_type_id', CAST(care_type_id AS VARCHAR), count(*)
+  FROM stored_care_types WHERE care_type_id IS NOT NULL GROUP BY care_type_id HAVING count(*) > 1
+UNION ALL SELECT 'stored_care_types', 'care_type_code', care_type_code, count(*)
+  FROM stored_care_types WHERE care_type_code IS NOT NULL GROUP BY care_type_code HAVING count(*) > 1
+UNION ALL SELECT 'stored_visits', 'visit_id', CAST(visit_id AS VARCHAR), count(*)
+  FROM stored_visits WHERE visit_id IS NOT NULL GROUP BY visit_id HAVING count(*) > 1
+"""
+
+CHECK_WIDTHS_SQL = """
+SELECT table_name, row_id, column_name, length FROM (
+  SELECT 'stored_facilities' AS table_name, facility_id AS row_id, 'facility_code' AS column_name,
+         CAST(length(rtrim(facility_code, ' ')) AS INT) AS length, 7 AS width FROM stored_facilities
+  UNION ALL SELECT 'stored_facilities', facility_id, 'facility_name', length(rtrim(facility_name, ' ')), 200 FROM stored_facilities
+  UNION ALL SELECT 'stored_procedures', procedure_id, 'procedure_code', length(rtrim(procedure_code, ' ')), 10 FROM stored_procedures
+  UNION ALL SELECT 'stored_procedures', procedure_id, 'procedure_name', length(rtrim(procedure_name, ' ')), 250 FROM stored_procedures
+  UNION ALL SELECT 'stored_procedures', procedure_id, 'group_code', length(rtrim(group_code, ' ')), 2 FROM stored_procedures
+  UNION ALL SELECT 'stored_procedures', procedure_id, 'group_name', length(rtrim(group_name, ' ')), 150 FROM stored_procedures
+  UNION ALL SELECT 'stored_procedures', procedure_id, 'subgroup_code', length(rtrim(subgroup_code, ' ')), 4 FROM stored_procedures
+  UNION ALL SELECT 'stored_care_types', care_type_id, 'care_type_code', length(rtrim(care_type_code, ' ')), 2 FROM stored_care_types
+  UNION ALL SELECT 'stored_care_types', care_type_id, 'care_type_name', length(rtrim(care_type_name, ' ')), 100 FROM stored_care_types
+  UNION ALL SELECT 'stored_care_types', care_type_id, 'category', length(rtrim(category, ' ')), 20 FROM stored_care_types
+  UNION ALL SELECT 'stored_visits', visit_id, 'complexity', length(rtrim(complexity, ' ')), 30
+    FROM (SELECT DISTINCT visit_id, complexity FROM stored_visits)
+  UNION ALL SELECT 'stored_visits', visit_id, 'org_form_code', length(rtrim(org_form_code, ' ')), 10
+    FROM (SELECT DISTINCT visit_id, org_form_code FROM stored_visits)
+) WHERE length > width
+"""
+
+_REQUEST_SELECTED = f"""
+FROM dashboard_requests r JOIN ({VISITS_VIEW_SQL}) v
+  ON (r.facility_names IS NULL OR len(r.facility_names) = 0 OR list_contains(r.facility_names, v.facility_name))
+ AND (r.specialties IS NULL OR len(r.specialties) = 0 OR list_contains(r.specialties, v.specialty))
+"""
+
+REQUEST_KPIS_SQL = f"""
+SELECT request_id, total, ambulatory, emergency, {_RATES}
+FROM (SELECT r.request_id, coalesce(s.total, 0) AS total, coalesce(s.ambulatory, 0) AS ambulatory,
+             coalesce(s.emergency, 0) AS emergency
+      FROM dashboard_requests r LEFT JOIN (SELECT r.request_id, {_KPI_SUMS} {_REQUEST_SELECTED} GROUP BY r.request_id) s
+      USING (request_id))
+"""
+
+REQUEST_TOP_FACILITIES_SQL = f"""
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY total DESC, facility_name) AS INT) AS rank,
+       facility_name, total
+FROM (SELECT r.request_id, v.facility_name, CAST(sum(v.quantity) AS BIGINT) AS total {_REQUEST_SELECTED} GROUP BY 1, 2)
+QUALIFY rank <= 10
+"""
+
+FILTER_VISITS_SQL = f"""
+SELECT * FROM ({VISITS_VIEW_SQL}) v WHERE facility_name IN ('Hospital Regional do Planalto Central')
+"""

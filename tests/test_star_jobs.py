@@ -21,11 +21,46 @@ CASES = [
     (star_jobs.top_facilities_by_specialty, star_jobs.TOP_FACILITIES_BY_SPECIALTY_SQL),
     (star_jobs.check_foreign_keys, star_jobs.CHECK_FOREIGN_KEYS_SQL),
     (star_jobs.request_series, star_jobs.REQUEST_SERIES_SQL),
+    (star_jobs.kpi_rates, star_jobs.KPI_RATES_SQL),
+    (star_jobs.kpi_labels, star_jobs.KPI_LABELS_SQL),
+    (star_jobs.kpis_by_facility, star_jobs.KPIS_BY_FACILITY_SQL),
+    (star_jobs.top_facilities_ci, star_jobs.TOP_FACILITIES_CI_SQL),
+    (star_jobs.facility_options_ci, star_jobs.FACILITY_OPTIONS_CI_SQL),
+    (star_jobs.check_domain, star_jobs.CHECK_DOMAIN_SQL),
+    (star_jobs.check_unique, star_jobs.CHECK_UNIQUE_SQL),
+    (star_jobs.check_widths, star_jobs.CHECK_WIDTHS_SQL),
+    (star_jobs.request_kpis, star_jobs.REQUEST_KPIS_SQL),
+    (star_jobs.request_top_facilities, star_jobs.REQUEST_TOP_FACILITIES_SQL),
+    (star_jobs.filter_visits, star_jobs.FILTER_VISITS_SQL),
     (extract_jobs.extract_monthly_series, extract_jobs.EXTRACT_MONTHLY_SERIES_SQL),
     (extract_jobs.quarantine_rows, extract_jobs.QUARANTINE_ROWS_SQL),
     (extract_jobs.quarantine_summary, extract_jobs.QUARANTINE_SUMMARY_SQL),
     (extract_jobs.dropped_rows, extract_jobs.DROPPED_ROWS_SQL),
     (extract_jobs.first_seen_facilities, extract_jobs.FIRST_SEEN_FACILITIES_SQL),
+    (extract_jobs.extract_scan, extract_jobs.EXTRACT_SCAN_SQL),
+    (extract_jobs.parse_period, extract_jobs.PARSE_PERIOD_SQL),
+    (extract_jobs.parse_quantity, extract_jobs.PARSE_QUANTITY_SQL),
+    (extract_jobs.split_facility, extract_jobs.SPLIT_FACILITY_SQL),
+    (extract_jobs.trim_text, extract_jobs.TRIM_TEXT_SQL),
+    (extract_jobs.clean_records, extract_jobs.CLEAN_RECORDS_SQL),
+    (extract_jobs.duplicate_lines, extract_jobs.DUPLICATE_LINES_SQL),
+    (extract_jobs.load_reconciliation, extract_jobs.LOAD_RECONCILIATION_SQL),
+    (extract_jobs.late_rows, extract_jobs.LATE_ROWS_SQL),
+    (extract_jobs.restatements, extract_jobs.RESTATEMENTS_SQL),
+    (extract_jobs.series_as_of, extract_jobs.SERIES_AS_OF_SQL),
+    (extract_jobs.facility_renames, extract_jobs.FACILITY_RENAMES_SQL),
+    (extract_jobs.procedure_renames, extract_jobs.PROCEDURE_RENAMES_SQL),
+    (extract_jobs.first_seen_procedures, extract_jobs.FIRST_SEEN_PROCEDURES_SQL),
+    (extract_jobs.shared_facility_names, extract_jobs.SHARED_FACILITY_NAMES_SQL),
+    (extract_jobs.ledger_check, extract_jobs.LEDGER_CHECK_SQL),
+    (extract_jobs.pending_files, extract_jobs.PENDING_FILES_SQL),
+    (extract_jobs.redelivered_files, extract_jobs.REDELIVERED_FILES_SQL),
+    (extract_jobs.key_resolution, extract_jobs.KEY_RESOLUTION_SQL),
+    (extract_jobs.care_type_upsert, extract_jobs.CARE_TYPE_UPSERT_SQL),
+    (extract_jobs.new_facility_members, extract_jobs.NEW_FACILITY_MEMBERS_SQL),
+    (extract_jobs.new_procedure_members, extract_jobs.NEW_PROCEDURE_MEMBERS_SQL),
+    (extract_jobs.facility_upsert, extract_jobs.FACILITY_UPSERT_SQL),
+    (extract_jobs.fact_build, extract_jobs.FACT_BUILD_SQL),
 ]
 
 
