@@ -613,3 +613,58 @@ SELECT CAST(row_number() OVER (ORDER BY pos) AS BIGINT) AS visit_id, period, CAS
        complexity, org_form_code, quantity
 FROM l JOIN fac USING (facility_code) JOIN proc USING (procedure_code)
 """
+
+SOURCE_PROFILE_SQL = f"""
+WITH files AS ({_FILE_RANKS_SQL}),
+j AS ({JUDGED_LINES_SQL}),
+d AS ({_DATA_LINES_SQL}),
+per AS (
+  SELECT j.file_name, count(*) AS lines,
+         count(*) FILTER (WHERE j.year_month IS NULL) AS null_year_month,
+         count(*) FILTER (WHERE j.facility_raw IS NULL) AS null_facility,
+         count(*) FILTER (WHERE j.quantity_raw IS NULL) AS null_quantity,
+         count(*) FILTER (WHERE d.care_type_code IS NULL) AS null_care_type,
+         count(*) FILTER (WHERE j.facility_raw IS NOT NULL AND j.facility_code IS NULL) AS facility_misses,
+         count(*) FILTER (WHERE j.year_month IS NOT NULL AND j.year_month <> '' AND j.period IS NULL) AS bad_months,
+         count(*) FILTER (WHERE j.quantity_raw IS NOT NULL AND j.quantity IS NULL) AS bad_quantities,
+         count(*) FILTER (WHERE j.care_type_code IS NOT NULL
+                            AND j.care_type_code NOT IN ('01','02','03','04','05','06','99')) AS unknown_care_types,
+         count(DISTINCT j.period) AS months
+  FROM j JOIN d USING (file_name, line_no) GROUP BY j.file_name),
+rep AS (
+  SELECT file_name, sum(n - 1) AS repeated_lines FROM (
+    SELECT file_name, count(*) AS n FROM d
+    GROUP BY file_name, year_month, facility_raw, complexity, group_code, group_name, subgroup_code, procedure_code,
+             procedure_name, quantity_raw, care_type_code, care_type_label, org_form_code) GROUP BY file_name)
+SELECT f.file_name, f.received_at, f.copies,
+       CAST(coalesce(lines, 0) AS BIGINT) AS lines, CAST(coalesce(null_year_month, 0) AS BIGINT) AS null_year_month,
+       CAST(coalesce(null_facility, 0) AS BIGINT) AS null_facility, CAST(coalesce(null_quantity, 0) AS BIGINT) AS null_quantity,
+       CAST(coalesce(null_care_type, 0) AS BIGINT) AS null_care_type,
+       CAST(coalesce(facility_misses, 0) AS BIGINT) AS facility_misses, CAST(coalesce(bad_months, 0) AS BIGINT) AS bad_months,
+       CAST(coalesce(bad_quantities, 0) AS BIGINT) AS bad_quantities,
+       CAST(coalesce(unknown_care_types, 0) AS BIGINT) AS unknown_care_types,
+       CAST(coalesce(repeated_lines, 0) AS BIGINT) AS repeated_lines, CAST(coalesce(months, 0) AS INT) AS months
+FROM files f LEFT JOIN per USING (file_name) LEFT JOIN rep USING (file_name)
+"""
+
+PROCEDURE_UPSERT_SQL = f"""
+SELECT procedure_id, procedure_code, procedure_name, group_code, group_name, subgroup_code FROM stored_procedures
+UNION ALL
+SELECT (SELECT coalesce(max(procedure_id), 0) FROM stored_procedures) + row_number() OVER (ORDER BY n.p),
+       n.procedure_code, n.procedure_name, n.group_code, n.group_name, n.subgroup_code
+FROM (SELECT procedure_code, arg_min({{'v': procedure_name}}, pos).v AS procedure_name,
+             arg_min({{'v': group_code}}, pos).v AS group_code, arg_min({{'v': group_name}}, pos).v AS group_name,
+             arg_min({{'v': subgroup_code}}, pos).v AS subgroup_code, min(pos) AS p
+      FROM ({STORED_JUDGED_LINES_SQL}) j
+      WHERE status = 'loaded'
+        AND procedure_code NOT IN (SELECT procedure_code FROM stored_procedures WHERE procedure_code IS NOT NULL)
+      GROUP BY procedure_code) n
+"""
+
+# The streaming load ends with the same rows as a fresh load.
+LOAD_STREAM_SQL = LOAD_STAR_SQL
+
+# The listed-file job loads every landed file in file-name order: positions order by name.
+LISTED_FILE_LOAD_SQL = LOAD_STAR_SQL.replace(
+    "{'r': received_at, 'f': file_name, 'l': line_no}", "{'r': file_name, 'f': file_name, 'l': line_no}"
+)

@@ -351,3 +351,60 @@ QUALIFY rank <= 10
 FILTER_VISITS_SQL = f"""
 SELECT * FROM ({VISITS_VIEW_SQL}) v WHERE facility_name IN ('Hospital Regional do Planalto Central')
 """
+
+CHECK_NOT_NULL_SQL = """
+SELECT table_name, column_name, nulls FROM (
+  SELECT 'stored_facilities' AS table_name, unnest(['facility_id', 'facility_code', 'facility_name']) AS column_name,
+         unnest([count(*) FILTER (WHERE facility_id IS NULL), count(*) FILTER (WHERE facility_code IS NULL),
+                 count(*) FILTER (WHERE facility_name IS NULL)]) AS nulls FROM stored_facilities
+  UNION ALL
+  SELECT 'stored_procedures', unnest(['procedure_id', 'procedure_code', 'procedure_name', 'group_code', 'group_name',
+                                      'subgroup_code']),
+         unnest([count(*) FILTER (WHERE procedure_id IS NULL), count(*) FILTER (WHERE procedure_code IS NULL),
+                 count(*) FILTER (WHERE procedure_name IS NULL), count(*) FILTER (WHERE group_code IS NULL),
+                 count(*) FILTER (WHERE group_name IS NULL), count(*) FILTER (WHERE subgroup_code IS NULL)])
+  FROM stored_procedures
+  UNION ALL
+  SELECT 'stored_care_types', unnest(['care_type_id', 'care_type_code', 'care_type_name', 'category']),
+         unnest([count(*) FILTER (WHERE care_type_id IS NULL), count(*) FILTER (WHERE care_type_code IS NULL),
+                 count(*) FILTER (WHERE care_type_name IS NULL), count(*) FILTER (WHERE category IS NULL)])
+  FROM stored_care_types
+  UNION ALL
+  SELECT 'stored_visits', unnest(['visit_id', 'period', 'facility_id', 'procedure_id', 'care_type_id', 'complexity',
+                                  'org_form_code', 'quantity']),
+         unnest([count(*) FILTER (WHERE visit_id IS NULL), count(*) FILTER (WHERE period IS NULL),
+                 count(*) FILTER (WHERE facility_id IS NULL), count(*) FILTER (WHERE procedure_id IS NULL),
+                 count(*) FILTER (WHERE care_type_id IS NULL), count(*) FILTER (WHERE complexity IS NULL),
+                 count(*) FILTER (WHERE org_form_code IS NULL), count(*) FILTER (WHERE quantity IS NULL)])
+  FROM stored_visits
+) WHERE nulls > 0
+"""
+
+STAR_VALIDATION_SQL = f"""
+SELECT rule, violations, violations = 0 AS passed FROM (
+  SELECT 'not_null' AS rule, (SELECT count(*) FROM ({CHECK_NOT_NULL_SQL})) AS violations
+  UNION ALL SELECT 'unique', (SELECT count(*) FROM ({CHECK_UNIQUE_SQL}))
+  UNION ALL SELECT 'foreign_key', (SELECT count(*) FROM ({CHECK_FOREIGN_KEYS_SQL}))
+  UNION ALL SELECT 'domain', (SELECT count(*) FROM ({CHECK_DOMAIN_SQL}))
+  UNION ALL SELECT 'width', (SELECT count(*) FROM ({CHECK_WIDTHS_SQL})))
+"""
+
+# The live refresh ends with the batch figures over the whole fact table.
+LIVE_REFRESH_SQL = MONTHLY_SERIES_SQL
+LIVE_TOP_FACILITIES_SQL = TOP_FACILITIES_SQL
+LIVE_KPIS_SQL = f"""
+SELECT total, ambulatory, emergency, {_RATES} FROM ({KPI_TOTALS_SQL}) k
+"""
+
+DASHBOARD_SNAPSHOT_SQL = f"""
+WITH k AS ({REQUEST_KPIS_SQL}),
+t AS (SELECT request_id, facility_name AS top_facility FROM ({REQUEST_TOP_FACILITIES_SQL}) x WHERE rank = 1),
+s AS (SELECT request_id, count(*) AS series_rows FROM ({REQUEST_SERIES_SQL}) y GROUP BY request_id)
+SELECT k.request_id, k.total, k.ambulatory, k.emergency, k.ambulatory_pct, k.emergency_pct,
+       replace(format('{{:,}}', k.total), ',', '.') AS total_label,
+       printf('%.1f', k.ambulatory_pct) || '%' AS ambulatory_label,
+       printf('%.1f', k.emergency_pct) || '%' AS emergency_label,
+       t.top_facility, CAST(coalesce(s.series_rows, 0) AS BIGINT) AS series_rows,
+       strftime(timezone('UTC', r.requested_at), '%d/%m/%Y %H:%M:%S') AS as_of
+FROM k JOIN dashboard_requests r USING (request_id) LEFT JOIN t USING (request_id) LEFT JOIN s USING (request_id)
+"""

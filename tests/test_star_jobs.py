@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from carestar.plans import extract_jobs, star_jobs
+from carestar.plans import extract_jobs, load_jobs, star_jobs
 
 from .conftest import duck
 from .helpers import assert_same
@@ -61,8 +61,27 @@ CASES = [
     (extract_jobs.new_procedure_members, extract_jobs.NEW_PROCEDURE_MEMBERS_SQL),
     (extract_jobs.facility_upsert, extract_jobs.FACILITY_UPSERT_SQL),
     (extract_jobs.fact_build, extract_jobs.FACT_BUILD_SQL),
+    (star_jobs.check_not_null, star_jobs.CHECK_NOT_NULL_SQL),
+    (star_jobs.star_validation, star_jobs.STAR_VALIDATION_SQL),
+    (extract_jobs.source_profile, extract_jobs.SOURCE_PROFILE_SQL),
+    (extract_jobs.procedure_upsert, extract_jobs.PROCEDURE_UPSERT_SQL),
 ]
 
+WRITING = [
+    (load_jobs.load_star, extract_jobs.LOAD_STAR_SQL),
+    (load_jobs.listed_file_load, extract_jobs.LISTED_FILE_LOAD_SQL),
+    (load_jobs.load_stream, extract_jobs.LOAD_STREAM_SQL),
+    (load_jobs.live_refresh, star_jobs.LIVE_REFRESH_SQL),
+    (load_jobs.live_top_facilities, star_jobs.LIVE_TOP_FACILITIES_SQL),
+    (load_jobs.live_kpis, star_jobs.LIVE_KPIS_SQL),
+    (load_jobs.dashboard_snapshot, star_jobs.DASHBOARD_SNAPSHOT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", WRITING, ids=[c[0].__name__ for c in WRITING])
+def test_writing_jobs_match_reference_sql(spark, sf01, job, sql):
+    assert_same(job(spark, sf01), duck(sf01).execute(sql).df())
+
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
