@@ -10,7 +10,7 @@ Surrogate ids continue after the largest stored id, in order of first line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestar.operators.ordering import sequence_ids
@@ -94,16 +94,10 @@ def upsert_care_types(stored: DataFrame) -> DataFrame:
     seed = care_type_seed(stored.sparkSession).withColumnRenamed("care_type_id", "seed_order")
     missing = seed.join(stored.select("care_type_code"), "care_type_code", "left_anti")
     start = max_id(stored, "care_type_id")
+    # The seed has seven rows: ordering it in one partition is free.
     numbered = missing.withColumn(
         "care_type_id",
-        (F.lit(start) + F.row_number().over(_seed_order_window())).cast("long"),
+        (F.lit(start) + F.row_number().over(Window.orderBy("seed_order"))).cast("long"),
     )
     columns = ["care_type_id", "care_type_code", "care_type_name", "category"]
     return stored.select(*columns).unionByName(numbered.select(*columns))
-
-
-def _seed_order_window():
-    from pyspark.sql import Window
-
-    # The seed has seven rows: ordering it in one partition is free.
-    return Window.orderBy("seed_order")

@@ -148,8 +148,3 @@ def judge_prepared(
         )
     )
     return judged.drop("line_reason", "fac_first_ok", "fac_known", "proc_first_ok", "proc_known")
-
-
-def drop_reason() -> Column:
-    """Why a dropped line has no facility code: ``null`` field or bad ``format``."""
-    return F.when(F.col("raw.facility_raw").isNull(), F.lit("null")).otherwise(F.lit("format"))

@@ -19,6 +19,9 @@ from carestar.operators.cleaning import trim_text as _trim_text, with_clean_valu
 from carestar.operators.dimensions import (
     FACILITY_ATTRIBUTES,
     PROCEDURE_ATTRIBUTES,
+    first_seen,
+    first_seen_facilities as build_first_seen_facilities,
+    first_seen_procedures as build_first_seen_procedures,
     new_members,
     upsert,
     upsert_care_types,
@@ -127,19 +130,14 @@ def extract_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_seen_facilities(spark: SparkSession, folder: str) -> DataFrame:
     """Facility dimension of a fresh load, with each member's first line."""
-    frames_lines = load.judged_arrival_lines(_extract(spark, folder))
-    loaded = frames_lines.filter(F.col("status") == "loaded")
-    from carestar.operators.dimensions import first_seen_facilities as build
-
-    return build(loaded).select("facility_id", "facility_code", "facility_name", "first_file", "first_line")
+    loaded = load.judged_arrival_lines(_extract(spark, folder)).filter(F.col("status") == "loaded")
+    return build_first_seen_facilities(loaded).select("facility_id", "facility_code", "facility_name", "first_file", "first_line")
 
 
 def first_seen_procedures(spark: SparkSession, folder: str) -> DataFrame:
     """Procedure dimension of a fresh load."""
     loaded = load.judged_arrival_lines(_extract(spark, folder)).filter(F.col("status") == "loaded")
-    from carestar.operators.dimensions import first_seen_procedures as build
-
-    return build(loaded).select(
+    return build_first_seen_procedures(loaded).select(
         "procedure_id", "procedure_code", "procedure_name", "group_code", "group_name", "subgroup_code"
     )
 
@@ -220,9 +218,7 @@ def procedure_renames(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_facility_names(spark: SparkSession, folder: str) -> DataFrame:
     """Facility names held by two or more codes in a fresh load's dimension."""
-    from carestar.operators.dimensions import first_seen, FACILITY_ATTRIBUTES as attrs
-
-    members = first_seen(_loaded(spark, folder), "facility_code", attrs)
+    members = first_seen(_loaded(spark, folder), "facility_code", FACILITY_ATTRIBUTES)
     return audits.shared_names(members)
 
 

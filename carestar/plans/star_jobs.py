@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carestar.operators import analytics, quality, requests
 from carestar.operators.star import visit_summary, visits_view as _visits_view
