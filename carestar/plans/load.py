@@ -239,38 +239,51 @@ def load_star(spark: SparkSession, extract: DataFrame, store: str, run_id: str =
     return read_store_visits(spark, store)
 
 
-def listed_lines(extract: DataFrame, file_names: Sequence[str]) -> DataFrame:
-    """Prepared data lines of the listed files only, ordered by list position (first occurrence wins)."""
-    spark = extract.sparkSession
+FileList = Sequence[str] | DataFrame
+
+
+def file_order(spark: SparkSession, file_names: FileList) -> DataFrame:
+    """``(file_name, list_index)`` of an ordered file list; a name listed twice keeps its first position.
+
+    The list is either a Python sequence (held by the caller already) or a
+    DataFrame with ``file_name`` and ``list_index`` built on the cluster.
+    """
+    if isinstance(file_names, DataFrame):
+        return file_names.groupBy("file_name").agg(F.min("list_index").cast("int").alias("list_index"))
     order: dict[str, int] = {}
     for name in file_names:
         order.setdefault(name, len(order) + 1)
     listed = spark.createDataFrame(list(order.items()), "file_name string, list_index int")
-    # The list is given by the caller and held by the driver already: broadcasting it is bounded by it.
-    chosen = extract.select(*EXTRACT_COLUMNS).join(F.broadcast(listed), "file_name")
+    # Held by the driver already, so its size is known: safe to broadcast.
+    return F.broadcast(listed)
+
+
+def listed_lines(extract: DataFrame, order: DataFrame) -> DataFrame:
+    """Prepared data lines of the listed files only, ordered by list position."""
+    chosen = extract.select(*EXTRACT_COLUMNS).join(order, "file_name")
     return data_lines(chosen.withColumnRenamed("list_index", "batch_key"), prepare_lines)
 
 
-def check_listed_files(extract: DataFrame, file_names: Sequence[str]) -> None:
+def check_listed_files(extract: DataFrame, order: DataFrame, shown: int = 20) -> None:
     """Raise :class:`MissingFilesError` if any listed name has no line in the extract."""
-    spark = extract.sparkSession
-    wanted = spark.createDataFrame([(n,) for n in dict.fromkeys(file_names)], "file_name string")
-    present = extract.select("file_name").join(F.broadcast(wanted), "file_name").distinct()
-    missing = wanted.join(present, "file_name", "left_anti").collect()
-    if missing:
-        raise MissingFilesError(f"listed files not landed: {sorted(r.file_name for r in missing)}")
+    present = extract.select("file_name").distinct()
+    missing = order.select("file_name").join(present, "file_name", "left_anti")
+    names = [r.file_name for r in missing.orderBy("file_name").limit(shown).collect()]
+    if names:
+        raise MissingFilesError(f"listed files not landed (first {shown} shown): {names}")
 
 
 def listed_file_load(
-    spark: SparkSession, extract: DataFrame, file_names: Sequence[str], store: str, run_id: str = "listed"
+    spark: SparkSession, extract: DataFrame, file_names: FileList, store: str, run_id: str = "listed"
 ) -> DataFrame:
     """Fresh load of the listed files in list order; loads nothing if one is missing."""
-    check_listed_files(extract, file_names)
-    lines = judge_prepared(listed_lines(extract, file_names)).persist(StorageLevel.MEMORY_AND_DISK)
+    order = file_order(spark, file_names)
+    check_listed_files(extract, order)
+    lines = judge_prepared(listed_lines(extract, order)).persist(StorageLevel.MEMORY_AND_DISK)
     frames = _materialise(build_fresh(lines, spark))
     try:
         require_valid(frames.star())
-        files = landed_files(extract.join(F.broadcast(spark.createDataFrame([(n,) for n in dict.fromkeys(file_names)], "file_name string")), "file_name"))
+        files = landed_files(extract.join(order.select("file_name"), "file_name", "left_semi"))
         _write_batch(
             frames, store, files, run_id, "errorifexists",
             frames.facilities, frames.procedures, frames.care_types,

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.operators.ordering import positions
 from carestar.plans import load, snapshot
 from carestar.session import new_work_dir
 from carestar.sources.tables import read_stored_star, read_table
@@ -24,15 +25,16 @@ def load_star(spark: SparkSession, folder: str) -> DataFrame:
     return load.load_star(spark, read_table(spark, folder, "extract_lines"), store)
 
 
-def landed_file_names(extract: DataFrame) -> list[str]:
-    """Names of all landed files in name order (one short string per file)."""
-    return [r.file_name for r in extract.select("file_name").distinct().orderBy("file_name").collect()]
+def files_by_name(extract: DataFrame) -> DataFrame:
+    """Every landed file with its position in file-name order, built on the cluster."""
+    names = extract.select("file_name").distinct()
+    return positions(names, ["file_name"], "list_index")
 
 
 def listed_file_load(spark: SparkSession, folder: str, file_names: list[str] | None = None) -> DataFrame:
     """Fresh load of listed files in list order; by default every landed file in name order."""
     extract = read_table(spark, folder, "extract_lines")
-    names = file_names if file_names is not None else landed_file_names(extract)
+    names = file_names if file_names is not None else files_by_name(extract)
     store = new_work_dir(spark, "listed-load")
     return load.listed_file_load(spark, extract, names, store)
 
