@@ -6,15 +6,23 @@ load order, validates the star and only then writes it. The written store is
 a folder of Parquet tables:
 
 * ``dim_facility``, ``dim_procedure``, ``dim_care_type``
-* ``fact_visit`` (partitioned by ``period``; keeps ``file_name`` and
+* ``fact_visit`` (also partitioned by ``period``; keeps ``file_name`` and
   ``line_no`` of each fact's source line)
 * ``quarantine`` (raw columns and reason of every quarantined line)
 * ``ledger`` (one row per committed file) and ``load_report`` (per-file counts)
+* ``commits`` (one row per committed load run)
+
+Every table except ``commits`` is partitioned by ``load_run``, a label unique
+to each run. A run writes all its tables first and its ``commits`` row last;
+readers only see runs that have a ``commits`` row. A run stopped half-way (a
+lost driver, a killed stream) therefore leaves nothing visible, and running
+it again loads its files once.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -49,26 +57,46 @@ FACT_VISIT = "fact_visit"
 QUARANTINE = "quarantine"
 LEDGER = "ledger"
 LOAD_REPORT = "load_report"
+COMMITS = "commits"
+RUN = "load_run"
 
 
 EMPTY_SCHEMAS = {
-    DIM_FACILITY: "facility_id long, facility_code string, facility_name string",
+    DIM_FACILITY: "facility_id long, facility_code string, facility_name string, load_run string",
     DIM_PROCEDURE: "procedure_id long, procedure_code string, procedure_name string, group_code string, "
-    "group_name string, subgroup_code string",
-    DIM_CARE_TYPE: "care_type_id long, care_type_code string, care_type_name string, category string",
-    LEDGER: "file_name string, committed_at timestamp, run_id string",
+    "group_name string, subgroup_code string, load_run string",
+    DIM_CARE_TYPE: "care_type_id long, care_type_code string, care_type_name string, category string, load_run string",
+    LEDGER: "file_name string, committed_at timestamp, run_id string, load_run string",
 }
 FACT_SCHEMA = (
     "visit_id long, facility_id long, procedure_id long, care_type_id long, complexity string, "
-    "org_form_code string, quantity int, file_name string, line_no long, period date"
+    "org_form_code string, quantity int, file_name string, line_no long, load_run string, period date"
 )
+COMMITS_SCHEMA = "load_run string, committed_at timestamp"
+
+
+def new_run_id(label: str) -> str:
+    """A label unique to one load run (a retried run gets a new one)."""
+    return f"{label}-{uuid.uuid4().hex[:12]}"
 
 
+def committed_runs(spark: SparkSession, store: str) -> DataFrame:
+    """Runs of a store that wrote their commit row."""
+    return spark.read.schema(COMMITS_SCHEMA).parquet(os.path.join(store, COMMITS)).select(RUN).distinct()
+
 
 def read_store_table(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """One table of a store, read with its declared schema (so empty tables read too)."""
+    """The committed rows of one store table, read with its declared schema (so empty tables read too)."""
     schema = FACT_SCHEMA if table == FACT_VISIT else EMPTY_SCHEMAS[table]
-    return spark.read.schema(schema).parquet(os.path.join(store, table))
+    rows = spark.read.schema(schema).parquet(os.path.join(store, table))
+    return rows.join(committed_runs(spark, store), RUN, "left_semi")
+
+
+def _commit(spark: SparkSession, store: str, run_id: str, mode: str) -> None:
+    """Write the run's commit row: the single write that makes the run visible."""
+    spark.createDataFrame(
+        [(run_id, datetime.now(timezone.utc))], COMMITS_SCHEMA
+    ).write.mode(mode).parquet(os.path.join(store, COMMITS))
 
 
 class MissingFilesError(FileNotFoundError):
@@ -200,31 +228,37 @@ def _write_batch(
     new_procedures: DataFrame,
     new_care_types: DataFrame | None,
 ) -> None:
-    """Write one validated batch: dimensions first, then facts, quarantine, report and ledger last."""
-    new_facilities.write.mode(mode).parquet(os.path.join(store, DIM_FACILITY))
-    new_procedures.write.mode(mode).parquet(os.path.join(store, DIM_PROCEDURE))
+    """Write one validated batch under its run label, then commit it with one last write."""
+    spark = frames.lines.sparkSession
+
+    def write(df: DataFrame, table: str, *partitions: str) -> None:
+        df.withColumn(RUN, F.lit(run_id)).write.mode(mode).partitionBy(RUN, *partitions).parquet(
+            os.path.join(store, table)
+        )
+
+    write(new_facilities, DIM_FACILITY)
+    write(new_procedures, DIM_PROCEDURE)
     if new_care_types is not None:
-        new_care_types.write.mode(mode).parquet(os.path.join(store, DIM_CARE_TYPE))
+        write(new_care_types, DIM_CARE_TYPE)
     # Sorting inside each task (no shuffle) keeps one open file per month per task.
-    frames.facts.sortWithinPartitions("period").write.mode(mode).partitionBy("period").parquet(
-        os.path.join(store, FACT_VISIT)
-    )
-    quarantine_rows(frames.lines).write.mode(mode).parquet(os.path.join(store, QUARANTINE))
-    reconciliation(frames.lines, files).write.mode(mode).parquet(os.path.join(store, LOAD_REPORT))
+    write(frames.facts.sortWithinPartitions("period"), FACT_VISIT, "period")
+    write(quarantine_rows(frames.lines), QUARANTINE)
+    write(reconciliation(frames.lines, files), LOAD_REPORT)
     committed = datetime.now(timezone.utc)
-    files.select(
-        "file_name",
-        F.lit(committed).cast("timestamp").alias("committed_at"),
-        F.lit(run_id).alias("run_id"),
-    ).write.mode(mode).parquet(os.path.join(store, LEDGER))
+    write(
+        files.select("file_name", F.lit(committed).cast("timestamp").alias("committed_at"), F.lit(run_id).alias("run_id")),
+        LEDGER,
+    )
+    _commit(spark, store, run_id, mode)
 
 
-def load_star(spark: SparkSession, extract: DataFrame, store: str, run_id: str = "load") -> DataFrame:
+def load_star(spark: SparkSession, extract: DataFrame, store: str, run_id: str | None = None) -> DataFrame:
     """Fresh load of the whole extract into ``store``; returns the loaded visit view.
 
     The store must not exist yet. The star is validated before anything is
     written; a failed gate raises and leaves no table behind.
     """
+    run_id = run_id or new_run_id("load")
     lines = judged_arrival_lines(extract).persist(StorageLevel.MEMORY_AND_DISK)
     frames = _materialise(build_fresh(lines, spark))
     try:
@@ -274,9 +308,10 @@ def check_listed_files(extract: DataFrame, order: DataFrame, shown: int = 20) ->
 
 
 def listed_file_load(
-    spark: SparkSession, extract: DataFrame, file_names: FileList, store: str, run_id: str = "listed"
+    spark: SparkSession, extract: DataFrame, file_names: FileList, store: str, run_id: str | None = None
 ) -> DataFrame:
     """Fresh load of the listed files in list order; loads nothing if one is missing."""
+    run_id = run_id or new_run_id("listed")
     order = file_order(spark, file_names)
     check_listed_files(extract, order)
     lines = judge_prepared(listed_lines(extract, order)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -309,7 +344,9 @@ def pending_lines(extract: DataFrame, ledger: DataFrame) -> DataFrame:
     return prepared_arrival_lines(extract.join(committed, "file_name", "left_anti"))
 
 
-def incremental_load(spark: SparkSession, extract: DataFrame, store: str, run_id: str = "incremental") -> DataFrame:
+def incremental_load(
+    spark: SparkSession, extract: DataFrame, store: str, run_id: str | None = None
+) -> DataFrame:
     """Load files not yet in the store's ledger, extending its dimensions.
 
     Stored members keep their rows and ids (a code stored twice uses the
@@ -320,6 +357,7 @@ def incremental_load(spark: SparkSession, extract: DataFrame, store: str, run_id
     skips only files whose batch was committed. Returns the newly loaded facts
     with their source file and line.
     """
+    run_id = run_id or new_run_id("incremental")
     star = read_store_star(spark, store)
     ledger = read_store_table(spark, store, LEDGER)
     # The batch is checkpointed (written to the shared checkpoint folder) before
@@ -375,44 +413,55 @@ def incremental_load(spark: SparkSession, extract: DataFrame, store: str, run_id
     files = files.checkpoint(eager=True)
     _write_batch(frames, store, files, run_id, "append", new_fac, new_proc, new_care)
 
-    ledger_after = read_store_table(spark, store, LEDGER).filter(F.col("run_id") == run_id)
     return (
         read_store_table(spark, store, FACT_VISIT)
-        .join(ledger_after.select("file_name").distinct(), "file_name", "left_semi")
+        .filter(F.col(RUN) == run_id)
         .select("visit_id", "period", "facility_id", "procedure_id", "care_type_id",
                 "complexity", "org_form_code", "quantity", "file_name", "line_no")
     )
 
 
+INITIAL_RUN = "initial"
+
+
 def create_store(star: Star, ledger: DataFrame, store: str) -> None:
     """Start a store from an existing star and ledger (for example one kept elsewhere)."""
-    star.facilities.write.mode("errorifexists").parquet(os.path.join(store, DIM_FACILITY))
-    star.procedures.write.mode("errorifexists").parquet(os.path.join(store, DIM_PROCEDURE))
-    star.care_types.write.mode("errorifexists").parquet(os.path.join(store, DIM_CARE_TYPE))
+    spark = star.facilities.sparkSession
+
+    def write(df: DataFrame, table: str, *partitions: str) -> None:
+        df.withColumn(RUN, F.lit(INITIAL_RUN)).write.mode("errorifexists").partitionBy(RUN, *partitions).parquet(
+            os.path.join(store, table)
+        )
+
+    write(star.facilities, DIM_FACILITY)
+    write(star.procedures, DIM_PROCEDURE)
+    write(star.care_types, DIM_CARE_TYPE)
     visits = star.visits
     if "file_name" not in visits.columns:
         visits = visits.withColumn("file_name", F.lit(None).cast("string")).withColumn(
             "line_no", F.lit(None).cast("long")
         )
-    visits.write.mode("errorifexists").partitionBy("period").parquet(os.path.join(store, FACT_VISIT))
-    ledger.select("file_name", "committed_at", "run_id").write.mode("errorifexists").parquet(
-        os.path.join(store, LEDGER)
-    )
+    write(visits, FACT_VISIT, "period")
+    write(ledger.select("file_name", "committed_at", "run_id"), LEDGER)
+    _commit(spark, store, INITIAL_RUN, "errorifexists")
 
 
 def store_exists(spark: SparkSession, store: str) -> bool:
-    """Whether ``store`` already holds a ledger (on any file system Spark can read)."""
+    """Whether ``store`` already holds a commit table (on any file system Spark can read)."""
     try:
-        read_store_table(spark, store, LEDGER).schema
+        spark.read.schema(COMMITS_SCHEMA).parquet(os.path.join(store, COMMITS)).schema
     except AnalysisException:
         return False
     return True
 
 
 def create_empty_store(spark: SparkSession, store: str) -> None:
-    """Start an empty store: empty dimensions, fact table and ledger."""
+    """Start an empty store: empty dimensions, fact table and ledger, and an empty commit table."""
     for table, schema in EMPTY_SCHEMAS.items():
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(os.path.join(store, table))
-    spark.createDataFrame([], FACT_SCHEMA).write.mode("errorifexists").partitionBy("period").parquet(
+        spark.createDataFrame([], schema).write.mode("errorifexists").partitionBy(RUN).parquet(
+            os.path.join(store, table)
+        )
+    spark.createDataFrame([], FACT_SCHEMA).write.mode("errorifexists").partitionBy(RUN, "period").parquet(
         os.path.join(store, FACT_VISIT)
     )
+    spark.createDataFrame([], COMMITS_SCHEMA).write.mode("errorifexists").parquet(os.path.join(store, COMMITS))

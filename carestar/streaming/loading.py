@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from carestar.plans.load import create_empty_store, incremental_load, read_store_visits, store_exists
+from carestar.plans.load import create_empty_store, incremental_load, new_run_id, read_store_visits, store_exists
 
 
 def stream_table(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -51,7 +51,7 @@ def start_load_stream(
     stream = stream_table(spark, source, schema, files_per_trigger)
     writer = (
         stream.writeStream.foreachBatch(
-            lambda batch, epoch: incremental_load(spark, batch, store, run_id=f"stream-{epoch}")
+            lambda batch, epoch: incremental_load(spark, batch, store, run_id=new_run_id(f"stream-{epoch}"))
         )
         .option("checkpointLocation", checkpoint)
     )

@@ -81,3 +81,22 @@ def test_live_refresh_equals_batch(spark, sf001, tmp_path):
     assert_same(tables[live.TOP_FACILITIES], analytics.top_facilities(summary).toPandas())
     kpis = analytics.with_rates(analytics.kpi_totals(summary))
     assert_same(tables[live.KPIS], kpis.toPandas())
+
+
+def test_uncommitted_run_stays_invisible(spark, tmp_path):
+    extract = extract_df(spark)
+    store = str(tmp_path / "store")
+    load.create_empty_store(spark, store)
+    load.incremental_load(spark, extract.filter(F.col("file_name") != "mar.csv"), store)
+    # A run that stopped after writing facts and ledger rows but before its commit row.
+    stray = load.read_store_table(spark, store, load.FACT_VISIT).limit(1).withColumn("visit_id", F.lit(999).cast("long"))
+    stray.withColumn(load.RUN, F.lit("stopped")).write.mode("append").partitionBy(load.RUN, "period").parquet(
+        os.path.join(store, load.FACT_VISIT)
+    )
+    spark.createDataFrame(
+        [("mar.csv", None, "stopped", "stopped")], "file_name string, committed_at timestamp, run_id string, load_run string"
+    ).write.mode("append").partitionBy(load.RUN).parquet(os.path.join(store, load.LEDGER))
+    assert load.read_store_table(spark, store, load.FACT_VISIT).filter("visit_id = 999").count() == 0
+    more = load.incremental_load(spark, extract, store)
+    assert sorted(r.visit_id for r in more.collect()) == [9, 10]
+    assert_same(load.read_store_visits(spark, store), load.fresh_load_frames(extract).visits.toPandas())
