@@ -31,7 +31,9 @@ def parse_period(year_month: Column) -> Column:
     """First day of the month of a ``yyyyMM`` text, or null when not valid."""
     return F.when(
         year_month.rlike(PERIOD_PATTERN),
-        F.try_to_date(F.concat(year_month, F.lit("01")), "yyyyMMdd"),
+        F.make_date(
+            F.substring(year_month, 1, 4).cast("int"), F.substring(year_month, 5, 2).cast("int"), F.lit(1)
+        ),
     )
 
 
