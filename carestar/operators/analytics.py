@@ -96,8 +96,22 @@ def top_facilities_by(summary: DataFrame, by: str, n: int = TOP_N) -> DataFrame:
     )
 
 
-def options(summary: DataFrame, column: str) -> DataFrame:
-    """Distinct values of ``column`` numbered in ascending code-point order."""
+def options(summary: DataFrame, column: str, case_insensitive: bool = False) -> DataFrame:
+    """Distinct values of ``column`` numbered in ascending code-point order.
+
+    With ``case_insensitive`` the choices are comparison keys (see
+    :func:`name_key`) with the number of exact spellings behind each.
+    """
+    if case_insensitive:
+        keys = (
+            summary.select(column)
+            .distinct()
+            .groupBy(name_key(F.col(column)).alias("name_key"))
+            .agg(F.count(column).alias("spellings"))
+        )
+        return positions(keys, [F.col("name_key").asc_nulls_first()], "position").select(
+            "position", "name_key", "spellings"
+        )
     distinct = summary.select(column).distinct()
     return positions(distinct, [F.col(column).asc_nulls_first()], "position").select("position", column)
 
@@ -109,15 +123,7 @@ def name_key(name: Column) -> Column:
 
 def facility_options_ci(summary: DataFrame) -> DataFrame:
     """Filter choices with names compared ignoring case and trailing spaces."""
-    keys = (
-        summary.select("facility_name")
-        .distinct()
-        .groupBy(name_key(F.col("facility_name")).alias("name_key"))
-        .agg(F.count("facility_name").alias("spellings"))
-    )
-    return positions(keys, [F.col("name_key").asc_nulls_first()], "position").select(
-        "position", "name_key", "spellings"
-    )
+    return options(summary, "facility_name", case_insensitive=True)
 
 
 def top_facilities_ci(summary: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -141,17 +147,28 @@ def active_facilities_approx(summary: DataFrame, rsd: float = 0.01) -> DataFrame
 
 
 def filter_visits(
-    view: DataFrame, facilities: Sequence[str] | None = None, specialties: Sequence[str] | None = None
+    view: DataFrame,
+    facilities: Sequence[str] | None = None,
+    specialties: Sequence[str] | None = None,
+    case_insensitive: bool = False,
 ) -> DataFrame:
     """Visits whose facility name and specialty are in the given lists.
 
-    A ``None`` or empty list sets no condition; values are compared exactly
-    and bound as literals (never spliced into SQL text); ``None`` elements
-    match nothing.
+    A ``None`` or empty list sets no condition; values are bound as literals
+    (never spliced into SQL text); ``None`` elements match nothing. Values
+    compare exactly, or with ``case_insensitive`` by :func:`name_key` (case
+    and trailing spaces ignored, accents kept).
     """
+
+    def condition(column: str, values: Sequence[str]) -> Column:
+        kept = [v for v in values if v is not None]
+        if case_insensitive:
+            return name_key(F.col(column)).isin([name_key(F.lit(v)) for v in kept])
+        return F.col(column).isin(kept)
+
     out = view
     if facilities:
-        out = out.filter(F.col("facility_name").isin([f for f in facilities if f is not None]))
+        out = out.filter(condition("facility_name", facilities))
     if specialties:
-        out = out.filter(F.col("specialty").isin([s for s in specialties if s is not None]))
+        out = out.filter(condition("specialty", specialties))
     return out

@@ -153,3 +153,18 @@ def test_filter_visits_binds_values(spark, sf01):
     assert star_jobs.filter_visits(spark, sf01, ["x' OR 1=1"], []).count() == 0
     assert star_jobs.filter_visits(spark, sf01, [], None).count() == view.count()
     assert star_jobs.filter_visits(spark, sf01, [None], None).count() == 0
+
+
+def test_case_insensitive_filter_and_options(spark, sf01):
+    from carestar.operators import analytics
+    from carestar.operators.star import visit_summary
+    from carestar.sources.tables import read_stored_star
+
+    view = star_jobs.visits_view(spark, sf01)
+    exact = analytics.filter_visits(view, ["Hospital Regional do Planalto Central"], None)
+    folded = analytics.filter_visits(view, ["HOSPITAL REGIONAL DO PLANALTO CENTRAL   "], None, case_insensitive=True)
+    assert folded.count() >= exact.count() > 0
+    keys = {r.facility_name.lower().rstrip(" ") for r in folded.select("facility_name").distinct().collect()}
+    assert keys == {"hospital regional do planalto central"}
+    specialties = analytics.options(visit_summary(read_stored_star(spark, sf01)), "specialty", case_insensitive=True)
+    assert [r.position for r in specialties.collect()] == list(range(1, specialties.count() + 1))
