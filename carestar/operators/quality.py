@@ -125,13 +125,22 @@ def distinct_visits(visits: DataFrame) -> DataFrame:
     return visits.distinct()
 
 
-def check_foreign_keys(star: Star, references: Star | None = None) -> DataFrame:
+def _visits(star: Star, columns: list[str], repeated: bool) -> DataFrame:
+    """The fact columns a check needs, each visit once when stored rows may repeat."""
+    facts = star.visits.select(*columns)
+    return distinct_visits(facts) if repeated else facts
+
+
+def check_foreign_keys(star: Star, references: Star | None = None, repeated: bool = True) -> DataFrame:
     """(visit_id, column, value) for fact keys with no row in their dimension.
 
     ``references`` supplies the dimensions to look keys up in when they are
     wider than the star being checked (a batch appended to a stored star).
+    ``repeated=False`` skips deduplicating facts whose ids are unique by
+    construction (a batch a load has just numbered); the unique rule still
+    checks that.
     """
-    facts = distinct_visits(star.visits.select("visit_id", *[column for column, _ in FOREIGN_KEYS]))
+    facts = _visits(star, ["visit_id", *[column for column, _ in FOREIGN_KEYS]], repeated)
     ref = references or star
     dims = {"facilities": ref.facilities, "procedures": ref.procedures, "care_types": ref.care_types}
     parts = []
@@ -146,10 +155,10 @@ def check_foreign_keys(star: Star, references: Star | None = None) -> DataFrame:
     return _union(parts)
 
 
-def check_domain(star: Star) -> DataFrame:
+def check_domain(star: Star, repeated: bool = True) -> DataFrame:
     """Negative quantities and categories outside the two allowed values."""
     negative = (
-        distinct_visits(star.visits.select("visit_id", "quantity"))
+        _visits(star, ["visit_id", "quantity"], repeated)
         .filter(F.col("quantity") < 0)
         .select(
             F.lit("stored_visits").alias("table_name"),
@@ -170,7 +179,7 @@ def check_domain(star: Star) -> DataFrame:
     return negative.unionByName(category)
 
 
-def check_widths(star: Star) -> DataFrame:
+def check_widths(star: Star, repeated: bool = True) -> DataFrame:
     """(table, row id, column, length) for text longer than its declared width.
 
     Trailing spaces do not count, as in fixed-width text columns.
@@ -180,7 +189,7 @@ def check_widths(star: Star) -> DataFrame:
         id_col = ID_COLUMNS[table]
         limits = WIDTHS[table]
         if table == "stored_visits":
-            df = distinct_visits(df.select(id_col, *limits))
+            df = _visits(star, [id_col, *limits], repeated)
         entries = F.array(
             *[
                 F.struct(
@@ -222,18 +231,19 @@ class StarValidationError(RuntimeError):
     """Raised when a star fails its integrity gate; nothing is published."""
 
 
-def require_valid(star: Star, references: Star | None = None) -> list[tuple[str, int]]:
+def require_valid(star: Star, references: Star | None = None, repeated: bool = True) -> list[tuple[str, int]]:
     """Run the gate; raise :class:`StarValidationError` listing failed rules, else return the counts.
 
     The five rules are counted as concurrent Spark jobs, so small stages of
-    one rule overlap with those of the others.
+    one rule overlap with those of the others. ``repeated`` is as in
+    :func:`check_foreign_keys`.
     """
     checks = {
         "not_null": lambda: check_not_null(star),
         "unique": lambda: check_unique(star),
-        "foreign_key": lambda: check_foreign_keys(star, references),
-        "domain": lambda: check_domain(star),
-        "width": lambda: check_widths(star),
+        "foreign_key": lambda: check_foreign_keys(star, references, repeated),
+        "domain": lambda: check_domain(star, repeated),
+        "width": lambda: check_widths(star, repeated),
     }
     with ThreadPoolExecutor(max_workers=len(checks)) as pool:
         futures = {rule: pool.submit(lambda build=build: build().count()) for rule, build in checks.items()}

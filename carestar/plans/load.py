@@ -262,7 +262,7 @@ def load_star(spark: SparkSession, extract: DataFrame, store: str, run_id: str |
     lines = judged_arrival_lines(extract).persist(StorageLevel.MEMORY_AND_DISK)
     frames = _materialise(build_fresh(lines, spark))
     try:
-        require_valid(frames.star())
+        require_valid(frames.star(), repeated=False)
         files = landed_files(extract)
         _write_batch(
             frames, store, files, run_id, "errorifexists",
@@ -317,7 +317,7 @@ def listed_file_load(
     lines = judge_prepared(listed_lines(extract, order)).persist(StorageLevel.MEMORY_AND_DISK)
     frames = _materialise(build_fresh(lines, spark))
     try:
-        require_valid(frames.star())
+        require_valid(frames.star(), repeated=False)
         files = landed_files(extract.join(order.select("file_name"), "file_name", "left_semi"))
         _write_batch(
             frames, store, files, run_id, "errorifexists",
@@ -407,7 +407,7 @@ def incremental_load(
         care_types=care_all,
         visits=facts,
     )
-    require_valid(batch_star, references)
+    require_valid(batch_star, references, repeated=False)
     # Every pending landed file is committed, header-only ones included.
     files = landed_files(extract).join(ledger.select("file_name"), "file_name", "left_anti")
     files = files.checkpoint(eager=True)
