@@ -13,12 +13,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from carestar.operators.ordering import positions
 from carestar.schemas import RAW_COLUMNS
 
 EXTRACT_COLUMNS = ["file_name", "line_no", "received_at", *RAW_COLUMNS]
 
+# Landed lines: file, line number and arrival time, then the twelve raw strings.
+EXTRACT_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        StructField("received_at", TimestampType()),
+        *[StructField(c, StringType()) for c in RAW_COLUMNS],
+    ]
+)
+
 
 def _few_splits(df: DataFrame) -> bool:
     """Whether the input arrives in fewer splits than the cluster has cores."""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from carestar.plans.load import create_empty_store, incremental_load, new_run_id, read_store_visits, store_exists
+from carestar.sources.extract import EXTRACT_SCHEMA
 
 
 def stream_table(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -47,8 +48,7 @@ def start_load_stream(
     """
     if not store_exists(spark, store):
         create_empty_store(spark, store)
-    schema = spark.read.parquet(source).schema
-    stream = stream_table(spark, source, schema, files_per_trigger)
+    stream = stream_table(spark, source, EXTRACT_SCHEMA, files_per_trigger)
     writer = (
         stream.writeStream.foreachBatch(
             lambda batch, epoch: incremental_load(spark, batch, store, run_id=new_run_id(f"stream-{epoch}"))
