@@ -17,13 +17,14 @@ Lines of a new code that arrive before its first such line are quarantined.
 "New" is judged against the target dimension, empty for a fresh load.
 
 The first acceptable line of each code is found with a grouped ``min`` over
-line positions (partially aggregated before the shuffle, so a code holding a
-third of all lines costs no more than any other) and joined back by code.
+line positions packed into one long (a hash aggregate, partially aggregated
+before the shuffle, so a code holding a third of all lines costs no more than
+any other) and joined back by code.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.parsing import known_care_type
@@ -71,11 +72,31 @@ def line_rule_reason() -> Column:
     )
 
 
+# Lines per file stay below 2**40 and files per load below 2**23, so (file rank, line)
+# packs into one long that orders like the position struct.
+LINE_BITS = 40
+
+
+def with_sequence(lines: DataFrame) -> DataFrame:
+    """Add ``seq``, a long that orders lines like ``pos``.
+
+    Files are ranked once (one row per file, numbered by range partitioning)
+    and the rank is joined back; per-code minima over a long then run as hash
+    aggregates, where a minimum over a struct would need sorting.
+    """
+    files = lines.select("batch_key", "file_name").distinct()
+    # One row per file: ranking this small table in one partition is cheap.
+    ranked = files.withColumn("file_rank", F.row_number().over(Window.orderBy("batch_key", "file_name")))
+    return lines.join(ranked, ["batch_key", "file_name"]).withColumn(
+        "seq", F.shiftleft(F.col("file_rank").cast("long"), LINE_BITS) + F.col("line_no")
+    ).drop("file_rank")
+
+
 def _first_acceptable(
     candidates: DataFrame, key: str, acceptable: Column, known: DataFrame | None, prefix: str
 ) -> DataFrame:
     """Per code: position of its first acceptable line and whether the target dimension has it."""
-    first = candidates.filter(acceptable).groupBy(key).agg(F.min("pos").alias(f"{prefix}_first_ok"))
+    first = candidates.filter(acceptable).groupBy(key).agg(F.min("seq").alias(f"{prefix}_first_ok"))
     if known is None:
         return first.withColumn(f"{prefix}_known", F.lit(False))
     stored = known.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(f"{prefix}_known", F.lit(True))
@@ -114,6 +135,7 @@ def judge_prepared(
     procedure_dim: DataFrame | None = None,
 ) -> DataFrame:
     """Apply the member rule to prepared lines (see :func:`prepare_lines`) and set the status."""
+    rules = with_sequence(rules)
     candidates = rules.filter(F.col("parsed") & F.col("line_reason").isNull())
 
     fac_ok = F.length("facility_name") <= FACILITY_NAME_WIDTH
@@ -128,7 +150,7 @@ def judge_prepared(
     def early(prefix: str) -> Column:
         first = F.col(f"{prefix}_first_ok")
         is_new = ~F.coalesce(F.col(f"{prefix}_known"), F.lit(False))
-        return is_new & (first.isNull() | (F.col("pos") < first))
+        return is_new & (first.isNull() | (F.col("seq") < first))
 
     judged = (
         rules.join(fac_first, "facility_code", "left")
@@ -147,4 +169,4 @@ def judge_prepared(
             .otherwise(F.lit("loaded")),
         )
     )
-    return judged.drop("line_reason", "fac_first_ok", "fac_known", "proc_first_ok", "proc_known")
+    return judged.drop("line_reason", "fac_first_ok", "fac_known", "proc_first_ok", "proc_known", "seq")
