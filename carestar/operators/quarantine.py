@@ -77,14 +77,16 @@ def line_rule_reason() -> Column:
 LINE_BITS = 40
 
 
-def with_sequence(lines: DataFrame) -> DataFrame:
+def with_sequence(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Add ``seq``, a long that orders lines like ``pos``.
 
-    Files are ranked once (one row per file, numbered by range partitioning)
-    and the rank is joined back; per-code minima over a long then run as hash
-    aggregates, where a minimum over a struct would need sorting.
+    Files are ranked once and the rank is joined back; per-code minima over a
+    long then run as hash aggregates, where a minimum over a struct would need
+    sorting. ``files`` (``batch_key``, ``file_name``, repeats allowed) should
+    come straight from the input, where a partial aggregate reduces it to one
+    row per file before any shuffle; by default it is taken from ``lines``.
     """
-    files = lines.select("batch_key", "file_name").distinct()
+    files = (lines if files is None else files).select("batch_key", "file_name").distinct()
     # One row per file: ranking this small table in one partition is cheap.
     ranked = files.withColumn("file_rank", F.row_number().over(Window.orderBy("batch_key", "file_name")))
     return lines.join(ranked, ["batch_key", "file_name"]).withColumn(
@@ -133,9 +135,13 @@ def judge_prepared(
     rules: DataFrame,
     facility_dim: DataFrame | None = None,
     procedure_dim: DataFrame | None = None,
+    files: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply the member rule to prepared lines (see :func:`prepare_lines`) and set the status."""
-    rules = with_sequence(rules)
+    """Apply the member rule to prepared lines (see :func:`prepare_lines`) and set the status.
+
+    ``files`` is as in :func:`with_sequence`.
+    """
+    rules = with_sequence(rules, files)
     candidates = rules.filter(F.col("parsed") & F.col("line_reason").isNull())
 
     fac_ok = F.length("facility_name") <= FACILITY_NAME_WIDTH

@@ -155,7 +155,10 @@ def _stored_judged(spark: SparkSession, folder: str) -> DataFrame:
     """Lines judged against the stored dimensions (new means not stored)."""
     facilities = read_table(spark, folder, "stored_facilities")
     procedures = read_table(spark, folder, "stored_procedures")
-    return judge_prepared(load.prepared_arrival_lines(_extract(spark, folder)), facilities, procedures)
+    extract = _extract(spark, folder)
+    return judge_prepared(
+        load.prepared_arrival_lines(extract), facilities, procedures, files=load.arrival_files(extract)
+    )
 
 
 def new_facility_members(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,9 +117,14 @@ def prepared_arrival_lines(extract: DataFrame) -> DataFrame:
     return data_lines(_with_arrival(extract), prepare_lines)
 
 
+def arrival_files(extract: DataFrame) -> DataFrame:
+    """(batch_key, file_name) of every landed line, straight from the input."""
+    return _with_arrival(extract).select("batch_key", "file_name")
+
+
 def judged_arrival_lines(extract: DataFrame) -> DataFrame:
     """Every data line of a fresh load in arrival order, with its status and reason."""
-    return judge_prepared(prepared_arrival_lines(extract))
+    return judge_prepared(prepared_arrival_lines(extract), files=arrival_files(extract))
 
 
 @dataclass
@@ -314,7 +319,8 @@ def listed_file_load(
     run_id = run_id or new_run_id("listed")
     order = file_order(spark, file_names)
     check_listed_files(extract, order)
-    lines = judge_prepared(listed_lines(extract, order)).persist(StorageLevel.MEMORY_AND_DISK)
+    listed_files = order.select(F.col("list_index").alias("batch_key"), "file_name")
+    lines = judge_prepared(listed_lines(extract, order), files=listed_files).persist(StorageLevel.MEMORY_AND_DISK)
     frames = _materialise(build_fresh(lines, spark))
     try:
         require_valid(frames.star(), repeated=False)
@@ -338,12 +344,6 @@ def read_store_star(spark: SparkSession, store: str) -> Star:
     )
 
 
-def pending_lines(extract: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Prepared data lines of files that the ledger does not list, in arrival order."""
-    committed = ledger.select("file_name").distinct()
-    return prepared_arrival_lines(extract.join(committed, "file_name", "left_anti"))
-
-
 def incremental_load(
     spark: SparkSession, extract: DataFrame, store: str, run_id: str | None = None
 ) -> DataFrame:
@@ -363,7 +363,10 @@ def incremental_load(
     # The batch is checkpointed (written to the shared checkpoint folder) before
     # anything is appended: appending to a table this job reads would otherwise
     # make Spark recompute the batch against the grown dimensions.
-    lines = judge_prepared(pending_lines(extract, ledger), star.facilities, star.procedures).checkpoint(eager=True)
+    pending = extract.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
+    lines = judge_prepared(
+        prepared_arrival_lines(pending), star.facilities, star.procedures, files=arrival_files(pending)
+    ).checkpoint(eager=True)
     loaded = lines.filter(F.col("status") == "loaded")
     fresh_fac = first_seen(loaded.join(star.facilities.select("facility_code"), "facility_code", "left_anti"),
                            "facility_code", FACILITY_ATTRIBUTES)
