@@ -17,7 +17,6 @@ file in one split.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,17 +70,26 @@ def read_extract_csv(
 
 
 def read_listed_extracts(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
-    """Read files in the given order; ``received_at`` is replaced by the list position.
+    """Read files in the given order; ``batch_key`` is the list position.
 
-    A path listed twice is read once, at its first position. The order column
-    lets the loads treat list order as arrival order.
+    A path listed twice is read once, at its first position. Files are known
+    by their name (as in the load ledger), so two listed paths may not share
+    a file name. The order column lets the loads treat list order as arrival
+    order.
     """
     order: dict[str, int] = {}
+    names: dict[str, str] = {}
     for path in paths:
-        order.setdefault(os.path.abspath(path), len(order) + 1)
+        if path in order:
+            continue
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        if name in names:
+            raise ValueError(f"two listed paths share the file name {name!r}: {names[name]}, {path}")
+        names[name] = path
+        order[path] = len(order) + 1
     lines = read_extract_csv(spark, list(order), **options)
     positions = spark.createDataFrame(
-        [("file:" + p if not p.startswith("file:") else p, i) for p, i in order.items()],
-        "file_path string, list_index int",
+        [(names_key, order[path]) for names_key, path in names.items()], "file_name string, list_index int"
     )
-    return lines.join(F.broadcast(positions), "file_path").withColumn("batch_key", F.col("list_index"))
+    # The list is held by the caller already, so its size is known: safe to broadcast.
+    return lines.join(F.broadcast(positions), "file_name").withColumn("batch_key", F.col("list_index"))

@@ -76,3 +76,13 @@ def test_listed_csv_files_load_in_list_order(spark, tmp_path):
     assert names == {"0000020": "Hospital Renomeado", "0000030": "Posto Sul"}
     visits = sorted((r.visit_id, os.path.basename(r.file_name), r.line_no) for r in frames.visits.collect())
     assert visits == [(1, "feb.csv", 2), (2, "feb.csv", 3), (3, "jan.csv", 2)]
+
+
+def test_listed_paths_must_have_distinct_file_names(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "b").mkdir()
+    first, second = str(tmp_path / "a" / "jan.csv"), str(tmp_path / "b" / "jan.csv")
+    _write(first, [_row(5)])
+    _write(second, [_row(6)])
+    with pytest.raises(ValueError):
+        read_listed_extracts(spark, [first, second])
