@@ -7,6 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Stored facts: one row per loaded line (a batch appended twice repeats its rows).
+STORED_VISITS_SCHEMA = (
+    "visit_id long, period date, facility_id long, procedure_id long, care_type_id long, "
+    "complexity string, org_form_code string, quantity int"
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a data folder, stored as ``<folder>/<name>.parquet``."""

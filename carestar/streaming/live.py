@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carestar.operators import analytics
-from carestar.sources.tables import Star
+from carestar.sources.tables import STORED_VISITS_SCHEMA, Star
 from carestar.streaming.loading import stream_table
 
 SERIES = "series"
@@ -67,8 +67,7 @@ def start_live_refresh(
     every trigger. ``interval`` is the refresh period; ``None`` processes what
     is available now and stops.
     """
-    schema = spark.read.parquet(facts_source).schema
-    facts = stream_table(spark, facts_source, schema)
+    facts = stream_table(spark, facts_source, STORED_VISITS_SCHEMA)
     sums = (
         facts.select("visit_id", "period", "facility_id", "procedure_id", "care_type_id", "quantity")
         .dropDuplicates(["visit_id"])
