@@ -24,7 +24,7 @@ def _count_if(cond: Column) -> Column:
 def reconciliation(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per landed file: lines read, dropped, quarantined and loaded, and loaded so far.
 
-    ``lines`` are judged data lines; ``files`` has one row per landed file
+    ``lines`` are classified data lines; ``files`` has one row per landed file
     (``file_name``, ``received_at``). Files are numbered by arrival.
     """
     counts = lines.groupBy("file_name").agg(

@@ -2,7 +2,7 @@
 
 No row is removed here except, in :func:`clean_records`, lines whose facility
 field has no valid code. Values that do not parse become null and carry a
-status; the quarantine rules judge them afterwards.
+status; the quarantine rules classify them afterwards.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ Every data line ends in exactly one of three states:
 * ``dropped``: the facility field has no valid code and no earlier rule
   applies; the load leaves it out silently (but counts it).
 * ``quarantined``: the first failing rule, in this order:
-  ``bad_month`` and ``bad_quantity`` (judged even when the facility does not
+  ``bad_month`` and ``bad_quantity`` (classified even when the facility does not
   split), then ``missing_month``, ``negative_quantity``,
   ``unknown_care_type``, ``missing_value``, ``too_long`` and ``bad_member``.
 * ``loaded``: everything else.
@@ -14,7 +14,7 @@ Every data line ends in exactly one of three states:
 inserted from a line whose name fits the column (at most 200 characters), and
 a new procedure code only from a line with a non-empty name of at most 250.
 Lines of a new code that arrive before its first such line are quarantined.
-"New" is judged against the target dimension, empty for a fresh load.
+"New" is classified against the target dimension, empty for a fresh load.
 
 The first acceptable line of each code is found with a grouped ``min`` over
 line positions packed into one long (a hash aggregate, partially aggregated
@@ -107,12 +107,12 @@ def _first_acceptable(
     )
 
 
-def judge_lines(
+def classify_lines(
     lines: DataFrame,
     facility_dim: DataFrame | None = None,
     procedure_dim: DataFrame | None = None,
 ) -> DataFrame:
-    """Clean and judge data lines.
+    """Clean and classify data lines.
 
     ``lines`` holds one copy of each data line with the twelve raw columns,
     ``file_name``, ``line_no`` and ``batch_key`` (the value that orders files:
@@ -122,16 +122,16 @@ def judge_lines(
 
     Adds ``pos``, ``reason`` and ``status`` (loaded, dropped, quarantined).
     """
-    return judge_prepared(prepare_lines(lines), facility_dim, procedure_dim)
+    return classify_prepared(prepare_lines(lines), facility_dim, procedure_dim)
 
 
 def prepare_lines(lines: DataFrame) -> DataFrame:
-    """Per-line work of judging: clean values, line position and first failing line rule."""
+    """Per-line work of classifying: clean values, line position and first failing line rule."""
     cleaned = with_clean_values(lines).withColumn("pos", F.struct(*POSITION_FIELDS))
     return cleaned.withColumn("line_reason", line_rule_reason())
 
 
-def judge_prepared(
+def classify_prepared(
     rules: DataFrame,
     facility_dim: DataFrame | None = None,
     procedure_dim: DataFrame | None = None,
@@ -158,7 +158,7 @@ def judge_prepared(
         is_new = ~F.coalesce(F.col(f"{prefix}_known"), F.lit(False))
         return is_new & (first.isNull() | (F.col("seq") < first))
 
-    judged = (
+    classified = (
         rules.join(fac_first, "facility_code", "left")
         .join(proc_first, "procedure_code", "left")
         .withColumn(
@@ -175,4 +175,4 @@ def judge_prepared(
             .otherwise(F.lit("loaded")),
         )
     )
-    return judged.drop("line_reason", "fac_first_ok", "fac_known", "proc_first_ok", "proc_known", "seq")
+    return classified.drop("line_reason", "fac_first_ok", "fac_known", "proc_first_ok", "proc_known", "seq")

@@ -2,7 +2,7 @@
 
 Each job takes a SparkSession and the folder holding ``extract_lines`` (and,
 where needed, ``loaded_files`` and the stored dimensions) and returns a
-DataFrame. Lines are judged exactly as a fresh load judges them, so every
+DataFrame. Lines are classified exactly as a fresh load classifies them, so every
 audit agrees with what :func:`carestar.plans.load.load_star` would write.
 """
 
@@ -27,7 +27,7 @@ from carestar.operators.dimensions import (
     upsert_care_types,
 )
 from carestar.operators.facts import key_resolution as _key_resolution
-from carestar.operators.quarantine import judge_prepared
+from carestar.operators.quarantine import classify_prepared
 from carestar.plans import load
 from carestar.sources import extract as src
 from carestar.sources.tables import read_table
@@ -39,7 +39,7 @@ def _extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def _loaded(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded lines of a fresh load, with their seed category."""
-    lines = load.judged_arrival_lines(_extract(spark, folder))
+    lines = load.classified_arrival_lines(_extract(spark, folder))
     return lines.filter(F.col("status") == "loaded").withColumn(
         "category", care_category(F.col("care_type_code"))
     )
@@ -95,24 +95,24 @@ def clean_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Lines a fresh load must not take, with the first failing reason."""
-    lines = load.judged_arrival_lines(_extract(spark, folder))
+    lines = load.classified_arrival_lines(_extract(spark, folder))
     return lines.filter(F.col("status") == "quarantined").select("file_name", "line_no", "reason")
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined lines and their quantity per file and reason, for review before a reload."""
-    return audits.quarantine_summary(load.judged_arrival_lines(_extract(spark, folder)))
+    return audits.quarantine_summary(load.classified_arrival_lines(_extract(spark, folder)))
 
 
 def dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Lines a fresh load drops silently for lack of a facility code."""
-    return audits.dropped_rows(load.judged_arrival_lines(_extract(spark, folder)))
+    return audits.dropped_rows(load.classified_arrival_lines(_extract(spark, folder)))
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: read, dropped, quarantined, loaded and cumulative loaded lines."""
     extract = _extract(spark, folder)
-    return audits.reconciliation(load.judged_arrival_lines(extract), src.landed_files(extract))
+    return audits.reconciliation(load.classified_arrival_lines(extract), src.landed_files(extract))
 
 
 def extract_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,13 +130,13 @@ def extract_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_seen_facilities(spark: SparkSession, folder: str) -> DataFrame:
     """Facility dimension of a fresh load, with each member's first line."""
-    loaded = load.judged_arrival_lines(_extract(spark, folder)).filter(F.col("status") == "loaded")
+    loaded = load.classified_arrival_lines(_extract(spark, folder)).filter(F.col("status") == "loaded")
     return build_first_seen_facilities(loaded).select("facility_id", "facility_code", "facility_name", "first_file", "first_line")
 
 
 def first_seen_procedures(spark: SparkSession, folder: str) -> DataFrame:
     """Procedure dimension of a fresh load."""
-    loaded = load.judged_arrival_lines(_extract(spark, folder)).filter(F.col("status") == "loaded")
+    loaded = load.classified_arrival_lines(_extract(spark, folder)).filter(F.col("status") == "loaded")
     return build_first_seen_procedures(loaded).select(
         "procedure_id", "procedure_code", "procedure_name", "group_code", "group_name", "subgroup_code"
     )
@@ -151,19 +151,19 @@ def fact_build(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _stored_judged(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines judged against the stored dimensions (new means not stored)."""
+def _stored_classified(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines classified against the stored dimensions (new means not stored)."""
     facilities = read_table(spark, folder, "stored_facilities")
     procedures = read_table(spark, folder, "stored_procedures")
     extract = _extract(spark, folder)
-    return judge_prepared(
+    return classify_prepared(
         load.prepared_arrival_lines(extract), facilities, procedures, files=load.arrival_files(extract)
     )
 
 
 def new_facility_members(spark: SparkSession, folder: str) -> DataFrame:
     """Facility codes of the extract that the stored dimension lacks."""
-    loaded = _stored_judged(spark, folder).filter(F.col("status") == "loaded")
+    loaded = _stored_classified(spark, folder).filter(F.col("status") == "loaded")
     stored = read_table(spark, folder, "stored_facilities")
     return new_members(loaded, stored, "facility_code", FACILITY_ATTRIBUTES).select(
         "facility_code", "facility_name", "first_file", "first_line", "lines"
@@ -172,7 +172,7 @@ def new_facility_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_procedure_members(spark: SparkSession, folder: str) -> DataFrame:
     """Procedure codes of the extract that the stored dimension lacks."""
-    loaded = _stored_judged(spark, folder).filter(F.col("status") == "loaded")
+    loaded = _stored_classified(spark, folder).filter(F.col("status") == "loaded")
     stored = read_table(spark, folder, "stored_procedures")
     return new_members(loaded, stored, "procedure_code", PROCEDURE_ATTRIBUTES).select(
         "procedure_code", *PROCEDURE_ATTRIBUTES, "lines"
@@ -181,14 +181,14 @@ def new_procedure_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def facility_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stored facilities plus new codes with fresh ids."""
-    loaded = _stored_judged(spark, folder).filter(F.col("status") == "loaded")
+    loaded = _stored_classified(spark, folder).filter(F.col("status") == "loaded")
     stored = read_table(spark, folder, "stored_facilities")
     return upsert(stored, loaded, "facility_code", FACILITY_ATTRIBUTES, "facility_id")
 
 
 def procedure_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stored procedures plus new codes with fresh ids."""
-    loaded = _stored_judged(spark, folder).filter(F.col("status") == "loaded")
+    loaded = _stored_classified(spark, folder).filter(F.col("status") == "loaded")
     stored = read_table(spark, folder, "stored_procedures")
     return upsert(stored, loaded, "procedure_code", PROCEDURE_ATTRIBUTES, "procedure_id")
 
@@ -282,7 +282,7 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
 _WS = "chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)"
 _WS_CLASS = r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}]"
 
-JUDGED_LINES_SQL = f"""
+CLASSIFIED_LINES_SQL = f"""
 WITH lines AS (
   SELECT * EXCLUDE (copy_no) FROM (
     SELECT *, row_number() OVER (PARTITION BY file_name, line_no) AS copy_no
@@ -337,31 +337,31 @@ _STORED_MEMBER = (
     " OR (procedure_code NOT IN (SELECT procedure_code FROM stored_procedures WHERE procedure_code IS NOT NULL)"
     " AND (proc_first IS NULL OR pos < proc_first))"
 )
-STORED_JUDGED_LINES_SQL = JUDGED_LINES_SQL.replace("{member}", _STORED_MEMBER)
-JUDGED_LINES_SQL = JUDGED_LINES_SQL.replace("{member}", _FRESH_MEMBER)
+STORED_CLASSIFIED_LINES_SQL = CLASSIFIED_LINES_SQL.replace("{member}", _STORED_MEMBER)
+CLASSIFIED_LINES_SQL = CLASSIFIED_LINES_SQL.replace("{member}", _FRESH_MEMBER)
 
 EXTRACT_MONTHLY_SERIES_SQL = f"""
 SELECT period, CASE WHEN care_type_code = '01' THEN 'Ambulatorial' ELSE 'Emergencia' END AS category,
        CAST(sum(quantity) AS BIGINT) AS total
-FROM ({JUDGED_LINES_SQL}) j WHERE status = 'loaded' GROUP BY 1, 2
+FROM ({CLASSIFIED_LINES_SQL}) j WHERE status = 'loaded' GROUP BY 1, 2
 """
 
 QUARANTINE_SUMMARY_SQL = f"""
 SELECT file_name, reason, count(*) AS lines, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity
-FROM ({JUDGED_LINES_SQL}) j WHERE status = 'quarantined' GROUP BY 1, 2
+FROM ({CLASSIFIED_LINES_SQL}) j WHERE status = 'quarantined' GROUP BY 1, 2
 """
 
 QUARANTINE_ROWS_SQL = f"""
-SELECT file_name, line_no, reason FROM ({JUDGED_LINES_SQL}) j WHERE status = 'quarantined'
+SELECT file_name, line_no, reason FROM ({CLASSIFIED_LINES_SQL}) j WHERE status = 'quarantined'
 """
 
 DROPPED_ROWS_SQL = f"""
 SELECT file_name, line_no, facility_raw, CASE WHEN facility_raw IS NULL THEN 'null' ELSE 'format' END AS reason
-FROM ({JUDGED_LINES_SQL}) j WHERE status = 'dropped'
+FROM ({CLASSIFIED_LINES_SQL}) j WHERE status = 'dropped'
 """
 
 FIRST_SEEN_FACILITIES_SQL = f"""
-WITH loaded AS (SELECT * FROM ({JUDGED_LINES_SQL}) j WHERE status = 'loaded'),
+WITH loaded AS (SELECT * FROM ({CLASSIFIED_LINES_SQL}) j WHERE status = 'loaded'),
 m AS (SELECT facility_code, arg_min({{'v': facility_name}}, pos).v AS facility_name, min(pos) AS p FROM loaded GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY p) AS BIGINT) AS facility_id, facility_code, facility_name,
        p.f AS first_file, p.l AS first_line
@@ -369,7 +369,7 @@ FROM m
 """
 
 LOAD_STAR_SQL = f"""
-WITH loaded AS (SELECT * FROM ({JUDGED_LINES_SQL}) j WHERE status = 'loaded'),
+WITH loaded AS (SELECT * FROM ({CLASSIFIED_LINES_SQL}) j WHERE status = 'loaded'),
 fac AS (SELECT facility_code, arg_min({{'v': facility_name}}, pos).v AS dim_name FROM loaded GROUP BY 1),
 proc AS (SELECT procedure_code, arg_min({{'v': procedure_name}}, pos).v AS dim_proc, arg_min({{'v': group_name}}, pos).v AS specialty
          FROM loaded GROUP BY 1)
@@ -421,7 +421,7 @@ FROM (SELECT *, trim(quantity_raw, {_WS}) AS t,
 
 SPLIT_FACILITY_SQL = f"""
 SELECT file_name, line_no, facility_code, facility_name, facility_code IS NOT NULL AS parsed
-FROM ({JUDGED_LINES_SQL}) j
+FROM ({CLASSIFIED_LINES_SQL}) j
 """
 
 TRIM_TEXT_SQL = f"""
@@ -434,7 +434,7 @@ FROM ({_DATA_LINES_SQL}) d
 CLEAN_RECORDS_SQL = f"""
 SELECT r.file_rank, j.file_name, j.line_no, j.period, j.facility_code, j.facility_name, j.complexity, j.group_code,
        j.group_name, j.subgroup_code, j.procedure_code, j.procedure_name, j.quantity, j.care_type_code, j.org_form_code
-FROM ({JUDGED_LINES_SQL}) j JOIN ({_FILE_RANKS_SQL}) r USING (file_name)
+FROM ({CLASSIFIED_LINES_SQL}) j JOIN ({_FILE_RANKS_SQL}) r USING (file_name)
 WHERE j.facility_code IS NOT NULL
 """
 
@@ -450,7 +450,7 @@ LOAD_RECONCILIATION_SQL = f"""
 WITH c AS (SELECT file_name, count(*) AS read, count(*) FILTER (WHERE status = 'dropped') AS dropped,
                   count(*) FILTER (WHERE status = 'quarantined') AS quarantined,
                   count(*) FILTER (WHERE status = 'loaded') AS loaded
-           FROM ({JUDGED_LINES_SQL}) j GROUP BY file_name)
+           FROM ({CLASSIFIED_LINES_SQL}) j GROUP BY file_name)
 SELECT r.file_rank AS batch, r.file_name, CAST(coalesce(read, 0) AS BIGINT) AS read,
        CAST(coalesce(dropped, 0) AS BIGINT) AS dropped, CAST(coalesce(quarantined, 0) AS BIGINT) AS quarantined,
        CAST(coalesce(loaded, 0) AS BIGINT) AS loaded,
@@ -461,7 +461,7 @@ FROM ({_FILE_RANKS_SQL}) r LEFT JOIN c USING (file_name)
 
 _LOADED_SQL = f"""
 SELECT *, CASE WHEN care_type_code = '01' THEN 'Ambulatorial' ELSE 'Emergencia' END AS category
-FROM ({JUDGED_LINES_SQL}) j WHERE status = 'loaded'
+FROM ({CLASSIFIED_LINES_SQL}) j WHERE status = 'loaded'
 """
 
 LATE_ROWS_SQL = f"""
@@ -544,7 +544,7 @@ FROM files LEFT JOIN lines USING (file_name) WHERE copies > 1
 """
 
 KEY_RESOLUTION_SQL = f"""
-WITH c AS (SELECT * FROM ({JUDGED_LINES_SQL}) j WHERE facility_code IS NOT NULL),
+WITH c AS (SELECT * FROM ({CLASSIFIED_LINES_SQL}) j WHERE facility_code IS NOT NULL),
 f AS (SELECT facility_code, min(facility_id) AS facility_id FROM stored_facilities WHERE facility_code IS NOT NULL GROUP BY 1),
 p AS (SELECT procedure_code, min(procedure_id) AS procedure_id FROM stored_procedures WHERE procedure_code IS NOT NULL GROUP BY 1),
 t AS (SELECT care_type_code, min(care_type_id) AS care_type_id FROM stored_care_types WHERE care_type_code IS NOT NULL GROUP BY 1)
@@ -572,7 +572,7 @@ FROM seed WHERE care_type_code NOT IN (SELECT care_type_code FROM stored_care_ty
 """
 
 NEW_FACILITY_MEMBERS_SQL = f"""
-WITH l AS (SELECT * FROM ({STORED_JUDGED_LINES_SQL}) j WHERE status = 'loaded'
+WITH l AS (SELECT * FROM ({STORED_CLASSIFIED_LINES_SQL}) j WHERE status = 'loaded'
            AND facility_code NOT IN (SELECT facility_code FROM stored_facilities WHERE facility_code IS NOT NULL))
 SELECT facility_code, arg_min({{'v': facility_name}}, pos).v AS facility_name, min(pos).f AS first_file, min(pos).l AS first_line,
        count(*) AS lines
@@ -580,7 +580,7 @@ FROM l GROUP BY facility_code
 """
 
 NEW_PROCEDURE_MEMBERS_SQL = f"""
-WITH l AS (SELECT * FROM ({STORED_JUDGED_LINES_SQL}) j WHERE status = 'loaded'
+WITH l AS (SELECT * FROM ({STORED_CLASSIFIED_LINES_SQL}) j WHERE status = 'loaded'
            AND procedure_code NOT IN (SELECT procedure_code FROM stored_procedures WHERE procedure_code IS NOT NULL))
 SELECT procedure_code, arg_min({{'v': procedure_name}}, pos).v AS procedure_name, arg_min({{'v': group_code}}, pos).v AS group_code,
        arg_min({{'v': group_name}}, pos).v AS group_name, arg_min({{'v': subgroup_code}}, pos).v AS subgroup_code, count(*) AS lines
@@ -593,7 +593,7 @@ UNION ALL
 SELECT (SELECT coalesce(max(facility_id), 0) FROM stored_facilities)
          + row_number() OVER (ORDER BY n.p), n.facility_code, n.facility_name
 FROM (SELECT facility_code, arg_min({{'v': facility_name}}, pos).v AS facility_name, min(pos) AS p
-      FROM ({STORED_JUDGED_LINES_SQL}) j
+      FROM ({STORED_CLASSIFIED_LINES_SQL}) j
       WHERE status = 'loaded'
         AND facility_code NOT IN (SELECT facility_code FROM stored_facilities WHERE facility_code IS NOT NULL)
       GROUP BY facility_code) n
@@ -615,7 +615,7 @@ FROM l JOIN fac USING (facility_code) JOIN proc USING (procedure_code)
 
 SOURCE_PROFILE_SQL = f"""
 WITH files AS ({_FILE_RANKS_SQL}),
-j AS ({JUDGED_LINES_SQL}),
+j AS ({CLASSIFIED_LINES_SQL}),
 d AS ({_DATA_LINES_SQL}),
 per AS (
   SELECT j.file_name, count(*) AS lines,
@@ -654,7 +654,7 @@ SELECT (SELECT coalesce(max(procedure_id), 0) FROM stored_procedures) + row_numb
 FROM (SELECT procedure_code, arg_min({{'v': procedure_name}}, pos).v AS procedure_name,
              arg_min({{'v': group_code}}, pos).v AS group_code, arg_min({{'v': group_name}}, pos).v AS group_name,
              arg_min({{'v': subgroup_code}}, pos).v AS subgroup_code, min(pos) AS p
-      FROM ({STORED_JUDGED_LINES_SQL}) j
+      FROM ({STORED_CLASSIFIED_LINES_SQL}) j
       WHERE status = 'loaded'
         AND procedure_code NOT IN (SELECT procedure_code FROM stored_procedures WHERE procedure_code IS NOT NULL)
       GROUP BY procedure_code) n

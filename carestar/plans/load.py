@@ -1,6 +1,6 @@
 """Loads of landed extract lines into a star schema.
 
-A load judges every data line (loaded, dropped or quarantined), builds the
+A load classifies every data line (loaded, dropped or quarantined), builds the
 facility and procedure dimensions from first loaded lines, numbers facts in
 load order, validates the star and only then writes it. The written store is
 a folder of Parquet tables:
@@ -45,7 +45,7 @@ from carestar.operators.dimensions import (
 )
 from carestar.operators.facts import build_facts, loaded_visits, number_visits
 from carestar.operators.quality import require_valid
-from carestar.operators.quarantine import judge_prepared, prepare_lines
+from carestar.operators.quarantine import classify_prepared, prepare_lines
 from carestar.schemas import LOADED_VISIT_COLUMNS, RAW_COLUMNS
 from carestar.sources.extract import EXTRACT_COLUMNS, data_lines, landed_files
 from carestar.sources.tables import Star
@@ -122,9 +122,9 @@ def arrival_files(extract: DataFrame) -> DataFrame:
     return _with_arrival(extract).select("batch_key", "file_name")
 
 
-def judged_arrival_lines(extract: DataFrame) -> DataFrame:
+def classified_arrival_lines(extract: DataFrame) -> DataFrame:
     """Every data line of a fresh load in arrival order, with its status and reason."""
-    return judge_prepared(prepared_arrival_lines(extract), files=arrival_files(extract))
+    return classify_prepared(prepared_arrival_lines(extract), files=arrival_files(extract))
 
 
 @dataclass
@@ -143,7 +143,7 @@ class LoadFrames:
 
 
 def build_fresh(lines: DataFrame, spark: SparkSession) -> LoadFrames:
-    """Fresh star from judged lines: dimensions numbered from 1, visits from 1."""
+    """Fresh star from classified lines: dimensions numbered from 1, visits from 1."""
     loaded = lines.filter(F.col("status") == "loaded")
     facilities = number_members(first_seen(loaded, "facility_code", FACILITY_ATTRIBUTES), "facility_id")
     procedures = number_members(first_seen(loaded, "procedure_code", PROCEDURE_ATTRIBUTES), "procedure_id")
@@ -183,7 +183,7 @@ def _release(frames: LoadFrames) -> None:
 
 def fresh_load_frames(extract: DataFrame) -> LoadFrames:
     """All frames of a fresh load of the whole extract in arrival order."""
-    return build_fresh(judged_arrival_lines(extract), extract.sparkSession)
+    return build_fresh(classified_arrival_lines(extract), extract.sparkSession)
 
 
 def quarantine_rows(lines: DataFrame) -> DataFrame:
@@ -264,7 +264,7 @@ def load_star(spark: SparkSession, extract: DataFrame, store: str, run_id: str |
     written; a failed gate raises and leaves no table behind.
     """
     run_id = run_id or new_run_id("load")
-    lines = judged_arrival_lines(extract).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = classified_arrival_lines(extract).persist(StorageLevel.MEMORY_AND_DISK)
     frames = _materialise(build_fresh(lines, spark))
     try:
         require_valid(frames.star(), repeated=False)
@@ -320,7 +320,7 @@ def listed_file_load(
     order = file_order(spark, file_names)
     check_listed_files(extract, order)
     listed_files = order.select(F.col("list_index").alias("batch_key"), "file_name")
-    lines = judge_prepared(listed_lines(extract, order), files=listed_files).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = classify_prepared(listed_lines(extract, order), files=listed_files).persist(StorageLevel.MEMORY_AND_DISK)
     frames = _materialise(build_fresh(lines, spark))
     try:
         require_valid(frames.star(), repeated=False)
@@ -364,7 +364,7 @@ def incremental_load(
     # anything is appended: appending to a table this job reads would otherwise
     # make Spark recompute the batch against the grown dimensions.
     pending = extract.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
-    lines = judge_prepared(
+    lines = classify_prepared(
         prepared_arrival_lines(pending), star.facilities, star.procedures, files=arrival_files(pending)
     ).checkpoint(eager=True)
     loaded = lines.filter(F.col("status") == "loaded")

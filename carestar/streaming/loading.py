@@ -2,7 +2,7 @@
 
 The stream reads the landed lines with their fixed schema. Each micro-batch
 goes through :func:`carestar.plans.load.incremental_load`, which skips every
-file the store's ledger already holds, judges the rest in arrival order,
+file the store's ledger already holds, classifies the rest in arrival order,
 appends new dimension members and facts after validating them, and records
 each committed file in the ledger last. A restart therefore resumes from the
 stream checkpoint, and a batch replayed after a failure adds nothing twice:

@@ -69,9 +69,9 @@ def test_listed_csv_files_load_in_list_order(spark, tmp_path):
     _write(jan, [_row(5, "0000020 Hospital Água Clara")])
     _write(feb, [_row(6, "0000020 Hospital Renomeado"), _row(9, "0000030 Posto Sul")])
     lines = read_listed_extracts(spark, [feb, jan, feb])
-    from carestar.operators.quarantine import judge_lines
+    from carestar.operators.quarantine import classify_lines
 
-    frames = load.build_fresh(judge_lines(lines), spark)
+    frames = load.build_fresh(classify_lines(lines), spark)
     names = {r.facility_code: r.facility_name for r in frames.facilities.collect()}
     assert names == {"0000020": "Hospital Renomeado", "0000030": "Posto Sul"}
     visits = sorted((r.visit_id, os.path.basename(r.file_name), r.line_no) for r in frames.visits.collect())

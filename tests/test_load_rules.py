@@ -1,4 +1,4 @@
-"""Line judging, first-seen dimensions and fact numbering on made-up extract lines."""
+"""Line classifying, first-seen dimensions and fact numbering on made-up extract lines."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestar.operators import audits
-from carestar.operators.quarantine import judge_lines
+from carestar.operators.quarantine import classify_lines
 from carestar.plans import load
 from carestar.sources.extract import data_lines, landed_files
 
@@ -21,8 +21,8 @@ def extract(spark):
 
 
 @pytest.fixture(scope="module")
-def judged(extract):
-    return {(r.file_name, r.line_no): (r.status, r.reason) for r in load.judged_arrival_lines(extract).collect()}
+def classified(extract):
+    return {(r.file_name, r.line_no): (r.status, r.reason) for r in load.classified_arrival_lines(extract).collect()}
 
 
 def test_copies_count_once(extract):
@@ -31,25 +31,25 @@ def test_copies_count_once(extract):
     assert files == {"jan.csv": 1, "feb.csv": 1, "mar.csv": 2, "empty.csv": 1}
 
 
-def test_statuses_and_reasons(judged):
-    assert judged[("jan.csv", 4)] == ("dropped", None)  # no seven-digit code
-    assert judged[("jan.csv", 5)] == ("loaded", None)  # repeat of line 3, kept
-    assert judged[("feb.csv", 5)] == ("quarantined", "unknown_care_type")
-    assert judged[("feb.csv", 6)] == ("quarantined", "bad_quantity")  # bad quantity beats a bad facility
-    assert judged[("feb.csv", 7)] == ("quarantined", "negative_quantity")
-    assert judged[("feb.csv", 8)] == ("quarantined", "bad_member")  # overlong name before the good one
-    assert judged[("feb.csv", 9)] == ("loaded", None)
-    assert judged[("feb.csv", 10)] == ("quarantined", "bad_member")  # empty procedure name first
-    assert judged[("feb.csv", 11)] == ("loaded", None)
-    assert judged[("feb.csv", 12)] == ("quarantined", "missing_month")
-    assert judged[("feb.csv", 13)] == ("quarantined", "bad_month")  # judged although the facility is null
-    assert judged[("feb.csv", 14)] == ("dropped", None)
-    assert judged[("mar.csv", 3)] == ("loaded", None)
+def test_statuses_and_reasons(classified):
+    assert classified[("jan.csv", 4)] == ("dropped", None)  # no seven-digit code
+    assert classified[("jan.csv", 5)] == ("loaded", None)  # repeat of line 3, kept
+    assert classified[("feb.csv", 5)] == ("quarantined", "unknown_care_type")
+    assert classified[("feb.csv", 6)] == ("quarantined", "bad_quantity")  # bad quantity beats a bad facility
+    assert classified[("feb.csv", 7)] == ("quarantined", "negative_quantity")
+    assert classified[("feb.csv", 8)] == ("quarantined", "bad_member")  # overlong name before the good one
+    assert classified[("feb.csv", 9)] == ("loaded", None)
+    assert classified[("feb.csv", 10)] == ("quarantined", "bad_member")  # empty procedure name first
+    assert classified[("feb.csv", 11)] == ("loaded", None)
+    assert classified[("feb.csv", 12)] == ("quarantined", "missing_month")
+    assert classified[("feb.csv", 13)] == ("quarantined", "bad_month")  # classified although the facility is null
+    assert classified[("feb.csv", 14)] == ("dropped", None)
+    assert classified[("mar.csv", 3)] == ("loaded", None)
 
 
 def test_known_codes_are_never_bad_members(extract, spark):
     stored_fac = spark.createDataFrame([("0000060",)], "facility_code string")
-    lines = judge_lines(load.arrival_lines(extract), stored_fac, None)
+    lines = classify_lines(load.arrival_lines(extract), stored_fac, None)
     got = {(r.file_name, r.line_no): r.status for r in lines.collect()}
     assert got[("feb.csv", 8)] == "loaded"
 
@@ -95,7 +95,7 @@ def test_visit_numbering_covers_all_loaded_lines(extract):
 
 
 def test_reconciliation_balances(extract):
-    report = {r.file_name: r for r in audits.reconciliation(load.judged_arrival_lines(extract), landed_files(extract)).collect()}
+    report = {r.file_name: r for r in audits.reconciliation(load.classified_arrival_lines(extract), landed_files(extract)).collect()}
     assert [report[f].batch for f in ["jan.csv", "feb.csv", "mar.csv", "empty.csv"]] == [1, 2, 3, 4]
     assert all(r.balanced for r in report.values())
     assert (report["jan.csv"].read, report["jan.csv"].dropped, report["jan.csv"].loaded) == (4, 1, 3)
@@ -103,7 +103,7 @@ def test_reconciliation_balances(extract):
 
 
 def test_late_rows_and_restatements(extract):
-    lines = load.judged_arrival_lines(extract).filter(F.col("status") == "loaded")
+    lines = load.classified_arrival_lines(extract).filter(F.col("status") == "loaded")
     from carestar.functions.parsing import care_category
 
     loaded = lines.withColumn("category", care_category(F.col("care_type_code")))
