@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carestar.session import shuffle_width
+
 DEFAULT_BUCKET_SIZE = 1 << 20
 
 _BUCKET = "_seq_bucket"
@@ -89,7 +91,7 @@ def positions(
     """
     order = list(order)
     if num_partitions is None:
-        num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        num_partitions = shuffle_width(df.sparkSession)
     ranged = df.repartitionByRange(num_partitions, *order).withColumn(_PART, F.spark_partition_id())
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

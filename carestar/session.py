@@ -23,11 +23,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running load jobs")
     root = tempfile.mkdtemp(prefix="carestar-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().removeprefix("file:")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder under the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or the cluster's parallelism if it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism

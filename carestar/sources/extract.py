@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from carestar.operators.ordering import positions
+from carestar.session import shuffle_width
 from carestar.schemas import RAW_COLUMNS
 
 EXTRACT_COLUMNS = ["file_name", "line_no", "received_at", *RAW_COLUMNS]
@@ -61,8 +62,8 @@ def data_lines(
     transform = transform or (lambda df: df)
     lines = extract.filter(F.col("line_no") > 1)
     if _few_splits(lines):
-        width = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return transform(lines.repartition(width)).dropDuplicates(["file_name", "line_no"])
+        spread = lines.repartition(shuffle_width(lines.sparkSession))
+        return transform(spread).dropDuplicates(["file_name", "line_no"])
     repeated = (
         lines.groupBy("file_name", "line_no")
         .agg(F.count(F.lit(1)).alias("copies"))
