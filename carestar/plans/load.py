@@ -159,6 +159,17 @@ def build_fresh(lines: DataFrame, spark: SparkSession) -> LoadFrames:
     )
 
 
+def for_loading(lines: DataFrame) -> DataFrame:
+    """Classified lines trimmed to what a load reads, before they are cached.
+
+    The raw text is only written out for quarantined lines, so other lines
+    drop it; parse statuses are already folded into ``status``.
+    """
+    return lines.withColumn("raw", F.when(F.col("status") == "quarantined", F.col("raw"))).drop(
+        "period_status", "quantity_status", "received_at"
+    )
+
+
 def _materialise(frames: LoadFrames) -> LoadFrames:
     """Persist the built star so that validation and writing share one computation.
 
@@ -264,7 +275,7 @@ def load_star(spark: SparkSession, extract: DataFrame, store: str, run_id: str |
     written; a failed gate raises and leaves no table behind.
     """
     run_id = run_id or new_run_id("load")
-    lines = classified_arrival_lines(extract).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = for_loading(classified_arrival_lines(extract)).persist(StorageLevel.MEMORY_AND_DISK)
     frames = _materialise(build_fresh(lines, spark))
     try:
         require_valid(frames.star(), repeated=False)
@@ -320,7 +331,9 @@ def listed_file_load(
     order = file_order(spark, file_names)
     check_listed_files(extract, order)
     listed_files = order.select(F.col("list_index").alias("batch_key"), "file_name")
-    lines = classify_prepared(listed_lines(extract, order), files=listed_files).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = for_loading(classify_prepared(listed_lines(extract, order), files=listed_files)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     frames = _materialise(build_fresh(lines, spark))
     try:
         require_valid(frames.star(), repeated=False)
@@ -364,8 +377,8 @@ def incremental_load(
     # anything is appended: appending to a table this job reads would otherwise
     # make Spark recompute the batch against the grown dimensions.
     pending = extract.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
-    lines = classify_prepared(
-        prepared_arrival_lines(pending), star.facilities, star.procedures, files=arrival_files(pending)
+    lines = for_loading(
+        classify_prepared(prepared_arrival_lines(pending), star.facilities, star.procedures, files=arrival_files(pending))
     ).checkpoint(eager=True)
     loaded = lines.filter(F.col("status") == "loaded")
     fresh_fac = first_seen(loaded.join(star.facilities.select("facility_code"), "facility_code", "left_anti"),
