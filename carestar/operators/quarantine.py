@@ -5,7 +5,7 @@ Every data line ends in exactly one of three states:
 * ``dropped``: the facility field has no valid code and no earlier rule
   applies; the load leaves it out silently (but counts it).
 * ``quarantined``: the first failing rule, in this order:
-  ``bad_month`` and ``bad_quantity`` (classified even when the facility does not
+  ``bad_month`` and ``bad_quantity`` (applied even when the facility does not
   split), then ``missing_month``, ``negative_quantity``,
   ``unknown_care_type``, ``missing_value``, ``too_long`` and ``bad_member``.
 * ``loaded``: everything else.
@@ -14,7 +14,7 @@ Every data line ends in exactly one of three states:
 inserted from a line whose name fits the column (at most 200 characters), and
 a new procedure code only from a line with a non-empty name of at most 250.
 Lines of a new code that arrive before its first such line are quarantined.
-"New" is classified against the target dimension, empty for a fresh load.
+"New" means absent from the target dimension, which is empty for a fresh load.
 
 The first acceptable line of each code is found with a grouped ``min`` over
 line positions packed into one long (a hash aggregate, partially aggregated
