@@ -257,3 +257,33 @@ def quarantine_summary(lines: DataFrame) -> DataFrame:
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
         )
     )
+
+
+def reporting_gaps(loaded: DataFrame) -> DataFrame:
+    """Months inside each facility's reporting span with no loaded line.
+
+    A facility's span runs from its first to its last month with a loaded
+    line. Every month of the span is listed, those with lines are marked,
+    and a window over each facility's months (one row per month, so a busy
+    facility is no larger than any other) carries the last reported month
+    forward. Rows: facility_code, missing_period, last_reported and
+    months_since_last.
+    """
+    present = loaded.select("facility_code", "period").distinct().withColumn("reported", F.col("period"))
+    spans = present.groupBy("facility_code").agg(F.min("period").alias("first"), F.max("period").alias("last"))
+    months = spans.select(
+        "facility_code",
+        F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("period"),
+    )
+    earlier = Window.partitionBy("facility_code").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        months.join(present, ["facility_code", "period"], "left")
+        .withColumn("last_reported", F.last("reported", ignorenulls=True).over(earlier))
+        .filter(F.col("reported").isNull())
+        .select(
+            "facility_code",
+            F.col("period").alias("missing_period"),
+            "last_reported",
+            F.months_between("period", "last_reported").cast("int").alias("months_since_last"),
+        )
+    )

@@ -241,6 +241,11 @@ def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     return audits.late_rows(_loaded(spark, folder))
 
 
+def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a facility that reported before and after sent no loaded line."""
+    return audits.reporting_gaps(_loaded(spark, folder))
+
+
 def restatements(spark: SparkSession, folder: str) -> DataFrame:
     """First-reported versus final totals per month and category."""
     return audits.restatements(_loaded(spark, folder))
@@ -667,3 +672,17 @@ LOAD_STREAM_SQL = LOAD_STAR_SQL
 LISTED_FILE_LOAD_SQL = LOAD_STAR_SQL.replace(
     "{'r': received_at, 'f': file_name, 'l': line_no}", "{'r': file_name, 'f': file_name, 'l': line_no}"
 )
+
+REPORTING_GAPS_SQL = f"""
+WITH present AS (SELECT DISTINCT facility_code, period FROM ({_LOADED_SQL}) l),
+spans AS (SELECT facility_code, min(period) AS first, max(period) AS last FROM present GROUP BY 1),
+months AS (SELECT facility_code, CAST(unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS DATE) AS period FROM spans)
+SELECT m.facility_code, m.period AS missing_period,
+       (SELECT max(p.period) FROM present p WHERE p.facility_code = m.facility_code AND p.period < m.period)
+         AS last_reported,
+       CAST(date_diff('month', (SELECT max(p.period) FROM present p
+                                WHERE p.facility_code = m.facility_code AND p.period < m.period), m.period) AS INT)
+         AS months_since_last
+FROM months m
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.facility_code = m.facility_code AND p.period = m.period)
+"""

@@ -65,6 +65,7 @@ CASES = [
     (star_jobs.star_validation, star_jobs.STAR_VALIDATION_SQL),
     (extract_jobs.source_profile, extract_jobs.SOURCE_PROFILE_SQL),
     (extract_jobs.procedure_upsert, extract_jobs.PROCEDURE_UPSERT_SQL),
+    (extract_jobs.reporting_gaps, extract_jobs.REPORTING_GAPS_SQL),
 ]
 
 WRITING = [
