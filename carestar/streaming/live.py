@@ -1,16 +1,19 @@
 """Live dashboard: series, top ten and KPI cards kept current as facts stream in.
 
-Facts stream from the fact table's folder. Each visit counts once (streaming
-deduplication on ``visit_id``; no watermark, because a fact for an old month
-still counts however late it arrives), and the stream keeps one running sum
-per (period, facility_id, procedure_id, care_type_id). On every trigger the
-whole running summary is joined to freshly read dimension tables, so members
-added after the stream started still resolve, and the three dashboard tables
-are rewritten: ``series``, ``top_facilities`` and ``kpis``.
-
-State grows with distinct visit ids (for deduplication) and with distinct
-key combinations (for the sums); both live in the state store, partitioned
-by key across executors.
+Facts stream from the fact table's folder. Each visit counts once: the
+stream deduplicates ``visit_id`` (no watermark, because a fact for an old
+month still counts however late it arrives) and emits only facts it has not
+seen (append mode). Every trigger sums its new facts per (period,
+facility_id, procedure_id, care_type_id) into a stored ``sums`` table, one
+partition per trigger that a replayed trigger overwrites, so a retry after a
+failure counts nothing twice. The dashboard tables (``series``,
+``top_facilities``, ``kpis``) are then recomputed from all stored sums joined
+to freshly read dimension tables, so members added after the stream started
+still resolve.
+
+The streaming state holds the seen visit ids, keyed and spread across
+executors; the stored sums grow with distinct keys per trigger and can be
+compacted by rewriting the table.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,6 +57,13 @@ def refresh_tables(summary: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+SUMS = "sums"
+SUMS_SCHEMA = (
+    "period date, facility_id long, procedure_id long, care_type_id long, total long, visits long, epoch long"
+)
+SUM_KEYS = ["period", "facility_id", "procedure_id", "care_type_id"]
+
+
 def start_live_refresh(
     spark: SparkSession,
     facts_source: str,
@@ -67,20 +78,36 @@ def start_live_refresh(
     every trigger. ``interval`` is the refresh period; ``None`` processes what
     is available now and stops.
     """
+    sums_path = os.path.join(sink, SUMS)
+    try:
+        spark.read.schema(SUMS_SCHEMA).parquet(sums_path).schema
+    except AnalysisException:
+        spark.createDataFrame([], SUMS_SCHEMA).write.partitionBy("epoch").parquet(sums_path)
+
     facts = stream_table(spark, facts_source, STORED_VISITS_SCHEMA)
-    sums = (
-        facts.select("visit_id", "period", "facility_id", "procedure_id", "care_type_id", "quantity")
-        .dropDuplicates(["visit_id"])
-        .groupBy("period", "facility_id", "procedure_id", "care_type_id")
-        .agg(F.sum("quantity").cast("long").alias("total"), F.count(F.lit(1)).alias("visits"))
-    )
+    new_facts = facts.select("visit_id", *SUM_KEYS, "quantity").dropDuplicates(["visit_id"])
 
     def refresh(batch: DataFrame, epoch: int) -> None:
-        summary = summary_from_sums(batch, read_dimensions())
+        (
+            batch.groupBy(*SUM_KEYS)
+            .agg(F.sum("quantity").cast("long").alias("total"), F.count(F.lit(1)).alias("visits"))
+            .withColumn("epoch", F.lit(epoch).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("epoch")
+            .parquet(sums_path)
+        )
+        sums = (
+            spark.read.schema(SUMS_SCHEMA)
+            .parquet(sums_path)
+            .groupBy(*SUM_KEYS)
+            .agg(F.sum("total").alias("total"), F.sum("visits").alias("visits"))
+        )
+        summary = summary_from_sums(sums, read_dimensions())
         for name, table in refresh_tables(summary).items():
             table.write.mode("overwrite").parquet(os.path.join(sink, name))
 
-    writer = sums.writeStream.outputMode("complete").foreachBatch(refresh).option(
+    writer = new_facts.writeStream.outputMode("append").foreachBatch(refresh).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)

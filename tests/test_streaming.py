@@ -100,3 +100,38 @@ def test_uncommitted_run_stays_invisible(spark, tmp_path):
     more = load.incremental_load(spark, extract, store)
     assert sorted(r.visit_id for r in more.collect()) == [9, 10]
     assert_same(load.read_store_visits(spark, store), load.fresh_load_frames(extract).visits.toPandas())
+
+
+def test_live_refresh_across_restarts_counts_each_visit_once(spark, sf001, tmp_path):
+    facts = spark.read.parquet(os.path.join(sf001, "stored_visits.parquet"))
+    landing = str(tmp_path / "facts")
+    # Three arriving files: early months, later months, then a repeat of one early month.
+    early = F.col("period") < F.lit("2021-01-01").cast("date")
+    first, second = facts.filter(early), facts.filter(~early | F.col("period").isNull())
+    first.coalesce(1).write.parquet(os.path.join(landing, "a"))
+    second.coalesce(1).write.parquet(os.path.join(landing, "b"))
+    flat = str(tmp_path / "flat")
+    os.makedirs(flat)
+
+    def land(name: str, i: int) -> None:
+        for root, _, files in os.walk(os.path.join(landing, name)):
+            for f in files:
+                if f.endswith(".parquet"):
+                    target = os.path.join(flat, f"{i:03d}.parquet")
+                    os.link(os.path.join(root, f), target)
+
+    land("a", 0)
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "cp")
+    def dims():
+        return read_stored_star(spark, sf001)
+
+    live.run_live_refresh(spark, flat, dims, sink, checkpoint)
+    land("b", 1)
+    first.filter(F.col("period") == F.lit("2019-06-01").cast("date")).coalesce(1).write.parquet(
+        os.path.join(landing, "c")
+    )
+    land("c", 2)
+    tables = live.run_live_refresh(spark, flat, dims, sink, checkpoint)
+    summary = visit_summary(read_stored_star(spark, sf001))
+    assert_same(tables[live.SERIES], analytics.monthly_series(summary).toPandas())
+    assert_same(tables[live.KPIS], analytics.with_rates(analytics.kpi_totals(summary)).toPandas())
