@@ -86,13 +86,20 @@ def positions(
 ) -> DataFrame:
     """Add ``id_col`` = 1, 2, ... in ascending order of ``order`` (unique keys).
 
-    The range exchange uses a fixed partition count so that both consumers of
-    it (the per-partition counts and the numbered rows) see one partitioning.
+    Range bounds come from sampling, and the two consumers of the ranged rows
+    (per-partition counts and the numbered rows) read different columns, so
+    Spark may plan two exchanges that sample separately. The partition of
+    every row is therefore fixed once with a reliable checkpoint (written to
+    the session's checkpoint folder) that both consumers read.
     """
     order = list(order)
     if num_partitions is None:
         num_partitions = shuffle_width(df.sparkSession)
-    ranged = df.repartitionByRange(num_partitions, *order).withColumn(_PART, F.spark_partition_id())
+    ranged = (
+        df.repartitionByRange(num_partitions, *order)
+        .withColumn(_PART, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     # At most num_partitions rows: a proven bound, so it is broadcast.

@@ -34,3 +34,15 @@ def test_top_n_per_group_breaks_ties_by_name(spark):
     order = [F.col("total").desc(), F.col("name").asc()]
     got = sorted((r.g, r.rank, r.name) for r in top_n_per_group(df, ["g"], 2, order).collect())
     assert got == [("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z")]
+
+
+def test_positions_stay_dense_on_shuffled_input(spark):
+    rng = random.Random(11)
+    names = [f"n{rng.randrange(10**6):07d}" for _ in range(3000)]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    expected = {n: i for i, n in enumerate(sorted(set(names)), start=1)}
+    for _ in range(3):
+        # Row order inside partitions changes from run to run after a shuffle.
+        keys = df.repartition(7).select("name").distinct()
+        got = {r.name: r.p for r in positions(keys, [F.col("name")], "p", num_partitions=6).collect()}
+        assert got == expected
