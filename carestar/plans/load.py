@@ -481,3 +481,30 @@ def create_empty_store(spark: SparkSession, store: str) -> None:
         os.path.join(store, FACT_VISIT)
     )
     spark.createDataFrame([], COMMITS_SCHEMA).write.mode("errorifexists").parquet(os.path.join(store, COMMITS))
+
+
+def load_runs(spark: SparkSession, store: str) -> DataFrame:
+    """One row per committed load run of a store: when it committed and what it published.
+
+    Columns: load_run, committed_at, files (ledger entries), read, loaded,
+    quarantined and dropped lines (from the run's load report).
+    """
+    commits = spark.read.schema(COMMITS_SCHEMA).parquet(os.path.join(store, COMMITS))
+    files = read_store_table(spark, store, LEDGER).groupBy(RUN).agg(F.count(F.lit(1)).alias("files"))
+    report_schema = (
+        "batch int, file_name string, read long, dropped long, quarantined long, loaded long, "
+        "cumulative_loaded long, balanced boolean, load_run string"
+    )
+    report = (
+        spark.read.schema(report_schema)
+        .parquet(os.path.join(store, LOAD_REPORT))
+        .groupBy(RUN)
+        .agg(*[F.sum(c).cast("long").alias(c) for c in ("read", "loaded", "quarantined", "dropped")])
+    )
+    counts = ["files", "read", "loaded", "quarantined", "dropped"]
+    return (
+        commits.join(files, RUN, "left")
+        .join(report, RUN, "left")
+        .na.fill(0, counts)
+        .select(RUN, "committed_at", *[F.col(c).cast("long").alias(c) for c in counts])
+    )

@@ -31,6 +31,13 @@ def files_by_name(extract: DataFrame) -> DataFrame:
     return positions(names, ["file_name"], "list_index")
 
 
+def load_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Fresh load of the landed extract, then one row per committed run of its store."""
+    store = new_work_dir(spark, "load-runs")
+    load.load_star(spark, read_table(spark, folder, "extract_lines"), store)
+    return load.load_runs(spark, store)
+
+
 def listed_file_load(spark: SparkSession, folder: str, file_names: list[str] | None = None) -> DataFrame:
     """Fresh load of listed files in list order; by default every landed file in name order."""
     extract = read_table(spark, folder, "extract_lines")

@@ -135,3 +135,15 @@ def test_live_refresh_across_restarts_counts_each_visit_once(spark, sf001, tmp_p
     summary = visit_summary(read_stored_star(spark, sf001))
     assert_same(tables[live.SERIES], analytics.monthly_series(summary).toPandas())
     assert_same(tables[live.KPIS], analytics.with_rates(analytics.kpi_totals(summary)).toPandas())
+
+
+def test_load_runs_report_each_committed_run(spark, tmp_path):
+    extract = extract_df(spark)
+    store = str(tmp_path / "store")
+    load.create_empty_store(spark, store)
+    load.incremental_load(spark, extract.filter(F.col("file_name") != "mar.csv"), store, run_id="one")
+    load.incremental_load(spark, extract, store, run_id="two")
+    runs = {r.load_run: r for r in load.load_runs(spark, store).collect()}
+    assert set(runs) == {"one", "two"}
+    assert (runs["one"].files, runs["one"].loaded, runs["one"].quarantined, runs["one"].dropped) == (3, 8, 7, 2)
+    assert (runs["two"].files, runs["two"].read, runs["two"].loaded) == (1, 2, 2)
