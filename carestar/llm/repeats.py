@@ -11,8 +11,8 @@ equal strings have equal anchors. Neighbouring strings that share an anchor form
 
 1. Each task finds the runs of its texts and merges equal ones (:func:`find_runs`).
 2. Runs are sorted by anchor bucket, then by the identifiers at their two ends. A run that
-   equals an earlier one is removed whole. Runs that only share their anchor are partly
-   equal (:func:`sort_runs`).
+   equals an earlier one is removed whole. Runs that share their anchor and the 32 bytes on
+   one side of it may be partly equal (:func:`sort_runs`).
 3. Partly equal runs, which lie at the edges of repeated passages, are split into their
    single strings, and these are sorted too (:func:`split_runs`, :func:`sort_strings`).
 
@@ -29,6 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestar.llm.storage import saved
+
 GRAM = 32
 # Bytes looked at together; longer texts are cut into overlapping pieces.
 PIECE = 1 << 18
@@ -36,14 +38,15 @@ PLACE_BITS = np.uint64((1 << 20) - 1)
 # Runs around one anchor that a task passes on before it treats them as partly equal.
 CROWD = 64
 # Bytes of text behind one group of packed rows.
-BYTES_PER_GROUP = 24_000_000
-# What a span of a text is: a run to sort, removed bytes, or a partly equal run.
-RUN, REMOVED, PARTLY = 0, 1, 2
+BYTES_PER_GROUP = 16_000_000
+# What a span of a text is: a run to sort, removed bytes, a partly equal run, or a run that
+# stands for a crowd around its anchor.
+RUN, REMOVED, PARTLY, CROWDED = 0, 1, 2, 3
 SPANS = "part long, kind binary, doc_id binary, version binary, start binary, size binary"
-RUNS = f"{SPANS}, anchor binary, content binary"
+RUNS = f"{SPANS}, anchor binary, content binary, left binary, right binary"
 TYPES = {
-    "kind": np.uint8, "doc_id": np.int64, "version": np.int64, "start": np.int64, "size": np.int32,
-    "anchor": np.uint64, "content": np.uint64,
+    "kind": np.uint8, "doc_id": np.int64, "version": np.int64, "start": np.int32, "size": np.int32,
+    "anchor": np.uint64, "content": np.uint64, "left": np.uint16, "right": np.uint16,
 }
 
 
@@ -60,15 +63,17 @@ def mixed(first: np.ndarray, later: np.ndarray) -> np.ndarray:
 BYTE_BUCKETS = mixed(np.arange(1, 257, dtype=np.uint64), np.arange(1, 257, dtype=np.uint64))
 
 
-def string_buckets(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Identifiers of the 32-byte strings and of the ``length``-byte strings at every place."""
-    ids, size, grams = BYTE_BUCKETS[data], 1, None
+def string_buckets(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Identifiers of the strings of 32, 64 and ``length`` bytes at every place."""
+    ids, size, grams, pairs = BYTE_BUCKETS[data], 1, None, None
     while size * 2 <= length:
         ids = mixed(ids[:-size], ids[size:])
         size *= 2
         if size == GRAM:
             grams = ids
-    return grams, mixed(ids[: len(data) - length + 1], ids[length - size :])
+        elif size == 2 * GRAM:
+            pairs = ids
+    return grams, pairs, mixed(ids[: len(data) - length + 1], ids[length - size :])
 
 
 def first_anchor(grams: np.ndarray, length: int) -> np.ndarray:
@@ -143,23 +148,31 @@ def merge_spans(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
 
 
 def text_runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Start, number of strings, anchor bucket and content identifier of a text's runs."""
+    """Start, number of strings, anchor bucket, content and sides of a text's runs.
+
+    Two runs that share a string of ``length`` bytes agree on at least 32 bytes to the left
+    or to the right of their anchor. The sides are short digests of these bytes.
+    """
     for at in range(0, len(text) - length + 1, PIECE):
         data = np.frombuffer(text[at : at + PIECE + length - 1], dtype=np.uint8)
-        grams, strings = string_buckets(data, length)
+        grams, pairs, strings = string_buckets(data, length)
         anchors = first_anchor(grams, length)
         first = np.flatnonzero(changes(anchors))
         last = np.append(first[1:], len(anchors)) - 1
         content = mixed(mixed(strings[first], strings[last]), (last - first).astype(np.uint64))
-        yield first + at, last - first + 1, grams[anchors[first]], content
+        place = anchors[first]
+        left = np.where(place >= GRAM, pairs[np.maximum(place - GRAM, 0)], 0)
+        right = np.where(place < len(pairs), pairs[np.minimum(place, len(pairs) - 1)], 0)
+        sides = (left.astype(np.uint64) & np.uint64(0xFFFF), right.astype(np.uint64) & np.uint64(0xFFFF))
+        yield first + at, last - first + 1, grams[place], content, *sides
 
 
 def find_runs(docs: pd.DataFrame, length: int, groups: int) -> pd.DataFrame:
     """Packed runs of many texts, without those that repeat an earlier one of these texts."""
-    found = {name: [np.empty(0, dtype=TYPES[name])] for name in ("doc_id", "version", "start", "size", "anchor", "content")}
+    found = {name: [np.empty(0, dtype=TYPES[name])] for name in TYPES if name != "kind"}
     for doc_id, version, text in zip(docs["doc_id"], docs["version"], docs["text"], strict=True):
-        for start, strings, anchor, content in text_runs(text, length):
-            columns = (np.full(len(start), doc_id), np.full(len(start), version), start, strings, anchor, content)
+        for start, *others in text_runs(text, length):
+            columns = (np.full(len(start), doc_id), np.full(len(start), version), start, *others)
             for name, values in zip(found, columns, strict=True):
                 found[name].append(values)
     runs, later = repeated({name: np.concatenate(x) for name, x in found.items()}, "anchor", "content")
@@ -172,23 +185,29 @@ def find_runs(docs: pd.DataFrame, length: int, groups: int) -> pd.DataFrame:
     heads = np.flatnonzero(changes(runs["anchor"]))
     many = np.diff(np.append(heads, len(runs["anchor"])))
     rank = np.arange(len(runs["anchor"])) - np.repeat(heads, many)
-    crowded = np.repeat(many > CROWD, many) & (rank >= 2)
-    sent = {name: np.concatenate([runs[name][~crowded], runs[name][crowded], removed[name]]) for name in runs}
-    count = (int((~crowded).sum()), int(crowded.sum()), len(removed["start"]))
-    sent["kind"] = np.repeat([RUN, PARTLY, REMOVED], count)
+    crowded = np.repeat(many > CROWD, many)
+    sent = {name: np.concatenate([runs[name], removed[name]]) for name in runs}
+    kind = np.where(crowded, np.where(rank < 2, CROWDED, PARTLY), RUN)
+    sent["kind"] = np.append(kind, np.full(len(removed["start"]), REMOVED))
+    # In order of position, neighbouring rows look alike and compress well.
+    sent = take(sent, np.lexsort((sent["start"], sent["version"], sent["doc_id"])))
     by_anchor = sent["anchor"] % np.uint64(groups)
     by_text = mixed(sent["doc_id"].astype(np.uint64), sent["start"].astype(np.uint64)) % np.uint64(groups)
-    return pack(sent, np.where(sent["kind"] == RUN, by_anchor, by_text))
+    return pack(sent, np.where(np.isin(sent["kind"], (RUN, CROWDED)), by_anchor, by_text))
 
 
 def sort_runs(rows: pd.DataFrame, length: int, parts: int) -> pd.DataFrame:
     """Removed spans and partly equal runs among all runs of some anchors, packed by text."""
-    table = unpack(rows, ["kind", "doc_id", "version", "start", "size", "anchor", "content"])
-    known = take(table, table["kind"] != RUN)
-    runs, later = repeated(take(table, table["kind"] == RUN), "anchor", "content")
-    heads = np.flatnonzero(changes(runs["anchor"]))
-    contents = np.add.reduceat(changes(runs["anchor"], runs["content"]), heads, dtype=np.int64) if len(heads) else heads
-    shared = np.repeat(contents > 1, np.diff(np.append(heads, len(later))))
+    table = unpack(rows, list(TYPES))
+    sortable = np.isin(table["kind"], (RUN, CROWDED))
+    known = take(table, ~sortable)
+    runs, later = repeated(take(table, sortable), "anchor", "content")
+    different = changes(runs["anchor"], runs["content"])
+    shared = np.isin(runs["anchor"], runs["anchor"][runs["kind"] == CROWDED])
+    for side in ("left", "right"):
+        beside = mixed(runs["anchor"], runs[side].astype(np.uint64))
+        values, many = np.unique(beside[different], return_counts=True)
+        shared |= np.isin(beside, values[many > 1])
     runs["kind"] = np.where(later, REMOVED, PARTLY).astype(np.uint8)
     runs["size"] = runs["size"] + np.where(later, length - 1, 0)
     runs = take(runs, later | shared)
@@ -215,7 +234,7 @@ def split_runs(texts: pd.DataFrame, rows: pd.DataFrame, length: int, groups: int
             low, high = int(start[i]), int(start[j - 1] + size[j - 1])
             for at in range(low, high, PIECE):
                 until = min(high, at + PIECE)
-                _, strings = string_buckets(np.frombuffer(text[at : until + length - 1], dtype=np.uint8), length)
+                _, _, strings = string_buckets(np.frombuffer(text[at : until + length - 1], dtype=np.uint8), length)
                 inside = np.zeros(until - at + 1, dtype=np.int64)
                 np.add.at(inside, np.clip(start[i:j] - at, 0, until - at), 1)
                 np.add.at(inside, np.clip(start[i:j] + size[i:j] - at, 0, until - at), -1)
@@ -233,6 +252,7 @@ def merge_strings(strings: dict[str, np.ndarray], length: int, groups: int) -> p
     removed, kept = merge_spans(take(strings, later)), take(strings, ~later)
     out = {name: np.concatenate([kept[name], removed[name]]) for name in strings}
     out["kind"] = np.repeat([RUN, REMOVED], [len(kept["start"]), len(removed["start"])])
+    out = take(out, np.lexsort((out["start"], out["version"], out["doc_id"])))
     return pack(out, out["content"] % np.uint64(groups))
 
 
@@ -271,7 +291,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, digest: bool = False) ->
     """Texts without any byte of a ``length``-byte string that also starts earlier.
 
     Earlier means in a document with a smaller doc_id, or further left in the same one.
-    Strings are judged on the input, never across documents. ``length`` is at least 64.
+    Strings are judged on the input, never across documents. ``length`` is at least 96.
 
     Reads ``doc_id`` and ``text`` and returns one row per input row: ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (stretches removed) and ``kept``, the remaining
@@ -283,14 +303,19 @@ def remove_repeats(docs: DataFrame, length: int = 100, digest: bool = False) ->
 
     Strings are compared by 64-bit identifiers, runs by two of them.
     """
-    if length < 2 * GRAM:
-        raise ValueError(f"length must be at least {2 * GRAM}")
+    if length < 3 * GRAM:
+        raise ValueError(f"length must be at least {3 * GRAM}")
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = parts = int(total // BYTES_PER_GROUP) + 1
     named = F.col("doc_id").isNotNull()
     number = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    plain = docs.select(number.alias("doc_id"), F.xxhash64("text").alias("version"), named.alias("named"), text.alias("text"))
+    # Ids that stand for several texts; nearly always none.
+    hashed = docs.where(named).select(number.alias("doc_id"), F.xxhash64("text").alias("hash")).groupBy("doc_id")
+    several = saved(hashed.agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high"), "ids-of-several-texts")
+    version = F.when(F.col("low").isNotNull(), F.xxhash64("text")).otherwise(F.lit(0))
+    plain = docs.select(number.alias("doc_id"), named.alias("named"), text.alias("text")).join(several, "doc_id", "left")
+    plain = plain.select("doc_id", version.alias("version"), "named", "text")
     by_part = plain.withColumn("part", F.pmod("doc_id", F.lit(parts)))
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
