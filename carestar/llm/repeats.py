@@ -223,7 +223,7 @@ def split_runs(texts: pd.DataFrame, rows: pd.DataFrame, length: int, groups: int
     of_text = {(d, v): t for d, v, t in zip(texts["doc_id"], texts["version"], texts["text"], strict=True)}
     heads = np.flatnonzero(changes(spans["doc_id"], spans["version"]))
     found = {name: [np.empty(0, dtype=TYPES[name])] for name in ("doc_id", "version", "start", "content")}
-    for a, b in zip(heads, np.append(heads[1:], len(spans["start"])), strict=True):
+    for a, b in zip(heads, np.append(heads, len(spans["start"]))[1:], strict=True):
         doc_id, version = int(spans["doc_id"][a]), int(spans["version"][a])
         text = of_text[doc_id, version]
         # Runs of a text that lie close together are read as one stretch.
@@ -272,7 +272,7 @@ def cut_texts(texts: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
     spans = unpack(rows, ["kind", "doc_id", "version", "start", "size"])
     spans = merge_spans(take(spans, spans["kind"] == REMOVED))
     heads = np.flatnonzero(changes(spans["doc_id"], spans["version"]))
-    tails = np.append(heads[1:], len(spans["start"]))
+    tails = np.append(heads, len(spans["start"]))[1:]
     of_text = {(int(spans["doc_id"][a]), int(spans["version"][a])): (a, b) for a, b in zip(heads, tails, strict=True)}
     out = []
     for doc_id, version, named, text in zip(texts["doc_id"], texts["version"], texts["named"], texts["text"], strict=True):
