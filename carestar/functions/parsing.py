@@ -14,13 +14,13 @@ from carestar.functions.text import WHITESPACE_CLASS, strip_ws
 from carestar.schemas import AMBULATORY, CARE_TYPE_CODES, CARE_TYPE_SEED, EMERGENCY
 
 # Exactly six ASCII digits, yyyyMM, month 01-12.
-PERIOD_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+PERIOD_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 # An optional sign followed by ASCII digits (leading zeros allowed).
-QUANTITY_PATTERN = r"^[+-]?[0-9]+$"
+QUANTITY_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Seven ASCII digits, one or more whitespace characters, then the name.
-FACILITY_PATTERN = r"(?s)^([0-9]{7})" + WHITESPACE_CLASS + r"+(.*)$"
+FACILITY_PATTERN = r"(?s)^([0-9]{7})" + WHITESPACE_CLASS + r"+(.*)\z"
 
 
 def _empty(col: Column) -> Column:

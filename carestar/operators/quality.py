@@ -11,7 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.schemas import CATEGORIES, ID_COLUMNS, WIDTHS
@@ -189,7 +189,10 @@ def check_widths(star: Star, repeated: bool = True) -> DataFrame:
         id_col = ID_COLUMNS[table]
         limits = WIDTHS[table]
         if table == "stored_visits":
-            df = _visits(star, [id_col, *limits], repeated)
+            # Overlong rows are few, so only they are compared for repeats.
+            overlong = reduce(Column.__or__, (F.length(F.rtrim(c)) > n for c, n in limits.items()))
+            df = df.select(id_col, *limits).filter(overlong)
+            df = distinct_visits(df) if repeated else df
         entries = F.array(
             *[
                 F.struct(
@@ -208,6 +211,27 @@ def check_widths(star: Star, repeated: bool = True) -> DataFrame:
     return _union(parts)
 
 
+# Attributes that only describe a member and that no line rule covers. A load reports
+# their gaps instead of refusing the batch.
+DESCRIPTIVE_COLUMNS = ["facility_name", "procedure_name", "group_code", "group_name", "subgroup_code"]
+
+
+def member_gaps(star: Star) -> DataFrame:
+    """(table, column, missing, too_long) for descriptive attributes with gaps among the members."""
+    parts = []
+    for table in ("stored_facilities", "stored_procedures"):
+        df = _tables(star)[table]
+        for column in [c for c in DESCRIPTIVE_COLUMNS if c in df.columns]:
+            width = WIDTHS[table].get(column)
+            too_long = F.length(F.rtrim(column)) > width if width else F.lit(False)
+            parts.append(
+                df.agg(F.count_if(F.col(column).isNull()).alias("missing"), F.count_if(too_long).alias("too_long")).select(
+                    F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "missing", "too_long"
+                )
+            )
+    return _union(parts).filter("missing + too_long > 0")
+
+
 RULES = ["not_null", "unique", "foreign_key", "domain", "width"]
 
 
@@ -236,14 +260,16 @@ def require_valid(star: Star, references: Star | None = None, repeated: bool = T
 
     The five rules are counted as concurrent Spark jobs, so small stages of
     one rule overlap with those of the others. ``repeated`` is as in
-    :func:`check_foreign_keys`.
+    :func:`check_foreign_keys`. Gaps in ``DESCRIPTIVE_COLUMNS`` do not fail a
+    star (see :func:`member_gaps`).
     """
+    binding = ~F.col("column_name").isin(DESCRIPTIVE_COLUMNS)
     checks = {
-        "not_null": lambda: check_not_null(star),
+        "not_null": lambda: check_not_null(star).filter(binding),
         "unique": lambda: check_unique(star),
         "foreign_key": lambda: check_foreign_keys(star, references, repeated),
         "domain": lambda: check_domain(star, repeated),
-        "width": lambda: check_widths(star, repeated),
+        "width": lambda: check_widths(star, repeated).filter(binding),
     }
     with ThreadPoolExecutor(max_workers=len(checks)) as pool:
         futures = {rule: pool.submit(lambda build=build: build().count()) for rule, build in checks.items()}

@@ -17,18 +17,19 @@ Lines of a new code that arrive before its first such line are quarantined.
 "New" means absent from the target dimension, which is empty for a fresh load.
 
 The first acceptable line of each code is found with a grouped ``min`` over
-line positions packed into one long (a hash aggregate, partially aggregated
+line positions packed into one number (a hash aggregate, partially aggregated
 before the shuffle, so a code holding a third of all lines costs no more than
 any other) and joined back by code.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.parsing import known_care_type
 from carestar.operators.cleaning import with_clean_values
+from carestar.operators.ordering import positions
 from carestar.schemas import (
     COMPLEXITY_WIDTH,
     FACILITY_NAME_WIDTH,
@@ -72,25 +73,26 @@ def line_rule_reason() -> Column:
     )
 
 
-# Lines per file stay below 2**40 and files per load below 2**23, so (file rank, line)
-# packs into one long that orders like the position struct.
-LINE_BITS = 40
+# File rank and line number side by side in one decimal, which orders like the position
+# struct. Both halves hold any long.
+SEQUENCE_TYPE = "decimal(38,0)"
+LINE_DIGITS = 19
 
 
 def with_sequence(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Add ``seq``, a long that orders lines like ``pos``.
+    """Add ``seq``, a number that orders lines like ``pos``.
 
     Files are ranked once and the rank is joined back; per-code minima over a
-    long then run as hash aggregates, where a minimum over a struct would need
+    number then run as hash aggregates, where a minimum over a struct would need
     sorting. ``files`` (``batch_key``, ``file_name``, repeats allowed) should
     come straight from the input, where a partial aggregate reduces it to one
     row per file before any shuffle; by default it is taken from ``lines``.
     """
     files = (lines if files is None else files).select("batch_key", "file_name").distinct()
-    # One row per file: ranking this small table in one partition is cheap.
-    ranked = files.withColumn("file_rank", F.row_number().over(Window.orderBy("batch_key", "file_name")))
+    ranked = positions(files, ["batch_key", "file_name"], "file_rank")
+    high = F.rpad(F.col("file_rank").cast("string"), F.length(F.col("file_rank").cast("string")) + LINE_DIGITS, "0")
     return lines.join(ranked, ["batch_key", "file_name"]).withColumn(
-        "seq", F.shiftleft(F.col("file_rank").cast("long"), LINE_BITS) + F.col("line_no")
+        "seq", (high.cast(SEQUENCE_TYPE) + F.col("line_no").cast("decimal(19,0)")).cast(SEQUENCE_TYPE)
     ).drop("file_rank")
 
 

@@ -37,7 +37,7 @@ def selections(requests: DataFrame) -> DataFrame:
         "requested_at",
         fac.alias("fac_cond"),
         spec.alias("spec_cond"),
-    ).withColumn("sel_key", F.to_json(F.struct(F.col("fac_cond").alias("f"), F.col("spec_cond").alias("s"))))
+    ).withColumn("sel_key", F.to_json(F.struct(F.col("fac_cond").alias("f"), F.col("spec_cond").alias("s")), {"ignoreNullFields": "true"}))
 
 
 UNFILTERED_KEY = "{}"

@@ -151,20 +151,18 @@ def fact_build(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _stored_classified(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines classified against the stored dimensions (new means not stored)."""
-    facilities = read_table(spark, folder, "stored_facilities")
-    procedures = read_table(spark, folder, "stored_procedures")
+def _loaded_beside(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Lines a load takes when only the stored dimension ``table`` exists, and that dimension."""
+    stored = read_table(spark, folder, table)
     extract = _extract(spark, folder)
-    return classify_prepared(
-        load.prepared_arrival_lines(extract), facilities, procedures, files=load.arrival_files(extract)
-    )
+    known = {"stored_facilities": "facility_dim", "stored_procedures": "procedure_dim"}[table]
+    lines = classify_prepared(load.prepared_arrival_lines(extract), files=load.arrival_files(extract), **{known: stored})
+    return lines.filter(F.col("status") == "loaded"), stored
 
 
 def new_facility_members(spark: SparkSession, folder: str) -> DataFrame:
     """Facility codes of the extract that the stored dimension lacks."""
-    loaded = _stored_classified(spark, folder).filter(F.col("status") == "loaded")
-    stored = read_table(spark, folder, "stored_facilities")
+    loaded, stored = _loaded_beside(spark, folder, "stored_facilities")
     return new_members(loaded, stored, "facility_code", FACILITY_ATTRIBUTES).select(
         "facility_code", "facility_name", "first_file", "first_line", "lines"
     )
@@ -172,8 +170,7 @@ def new_facility_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_procedure_members(spark: SparkSession, folder: str) -> DataFrame:
     """Procedure codes of the extract that the stored dimension lacks."""
-    loaded = _stored_classified(spark, folder).filter(F.col("status") == "loaded")
-    stored = read_table(spark, folder, "stored_procedures")
+    loaded, stored = _loaded_beside(spark, folder, "stored_procedures")
     return new_members(loaded, stored, "procedure_code", PROCEDURE_ATTRIBUTES).select(
         "procedure_code", *PROCEDURE_ATTRIBUTES, "lines"
     )
@@ -181,15 +178,13 @@ def new_procedure_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def facility_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stored facilities plus new codes with fresh ids."""
-    loaded = _stored_classified(spark, folder).filter(F.col("status") == "loaded")
-    stored = read_table(spark, folder, "stored_facilities")
+    loaded, stored = _loaded_beside(spark, folder, "stored_facilities")
     return upsert(stored, loaded, "facility_code", FACILITY_ATTRIBUTES, "facility_id")
 
 
 def procedure_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stored procedures plus new codes with fresh ids."""
-    loaded = _stored_classified(spark, folder).filter(F.col("status") == "loaded")
-    stored = read_table(spark, folder, "stored_procedures")
+    loaded, stored = _loaded_beside(spark, folder, "stored_procedures")
     return upsert(stored, loaded, "procedure_code", PROCEDURE_ATTRIBUTES, "procedure_id")
 
 
@@ -335,15 +330,21 @@ SELECT *,
 FROM firsts
 """
 
-_FRESH_MEMBER = "fac_first IS NULL OR pos < fac_first OR proc_first IS NULL OR pos < proc_first"
-_STORED_MEMBER = (
+_FRESH_FACILITY = "(fac_first IS NULL OR pos < fac_first)"
+_FRESH_PROCEDURE = "(proc_first IS NULL OR pos < proc_first)"
+_NEW_FACILITY = (
     "(facility_code NOT IN (SELECT facility_code FROM stored_facilities WHERE facility_code IS NOT NULL)"
-    " AND (fac_first IS NULL OR pos < fac_first))"
-    " OR (procedure_code NOT IN (SELECT procedure_code FROM stored_procedures WHERE procedure_code IS NOT NULL)"
-    " AND (proc_first IS NULL OR pos < proc_first))"
+    f" AND {_FRESH_FACILITY})"
+)
+_NEW_PROCEDURE = (
+    "(procedure_code NOT IN (SELECT procedure_code FROM stored_procedures WHERE procedure_code IS NOT NULL)"
+    f" AND {_FRESH_PROCEDURE})"
 )
-STORED_CLASSIFIED_LINES_SQL = CLASSIFIED_LINES_SQL.replace("{member}", _STORED_MEMBER)
-CLASSIFIED_LINES_SQL = CLASSIFIED_LINES_SQL.replace("{member}", _FRESH_MEMBER)
+# Lines classified beside both stored dimensions, or beside one of them.
+STORED_CLASSIFIED_LINES_SQL = CLASSIFIED_LINES_SQL.replace("{member}", f"{_NEW_FACILITY} OR {_NEW_PROCEDURE}")
+FACILITY_CLASSIFIED_LINES_SQL = CLASSIFIED_LINES_SQL.replace("{member}", f"{_NEW_FACILITY} OR {_FRESH_PROCEDURE}")
+PROCEDURE_CLASSIFIED_LINES_SQL = CLASSIFIED_LINES_SQL.replace("{member}", f"{_FRESH_FACILITY} OR {_NEW_PROCEDURE}")
+CLASSIFIED_LINES_SQL = CLASSIFIED_LINES_SQL.replace("{member}", f"{_FRESH_FACILITY} OR {_FRESH_PROCEDURE}")
 
 EXTRACT_MONTHLY_SERIES_SQL = f"""
 SELECT period, CASE WHEN care_type_code = '01' THEN 'Ambulatorial' ELSE 'Emergencia' END AS category,
@@ -577,7 +578,7 @@ FROM seed WHERE care_type_code NOT IN (SELECT care_type_code FROM stored_care_ty
 """
 
 NEW_FACILITY_MEMBERS_SQL = f"""
-WITH l AS (SELECT * FROM ({STORED_CLASSIFIED_LINES_SQL}) j WHERE status = 'loaded'
+WITH l AS (SELECT * FROM ({FACILITY_CLASSIFIED_LINES_SQL}) j WHERE status = 'loaded'
            AND facility_code NOT IN (SELECT facility_code FROM stored_facilities WHERE facility_code IS NOT NULL))
 SELECT facility_code, arg_min({{'v': facility_name}}, pos).v AS facility_name, min(pos).f AS first_file, min(pos).l AS first_line,
        count(*) AS lines
@@ -585,7 +586,7 @@ FROM l GROUP BY facility_code
 """
 
 NEW_PROCEDURE_MEMBERS_SQL = f"""
-WITH l AS (SELECT * FROM ({STORED_CLASSIFIED_LINES_SQL}) j WHERE status = 'loaded'
+WITH l AS (SELECT * FROM ({PROCEDURE_CLASSIFIED_LINES_SQL}) j WHERE status = 'loaded'
            AND procedure_code NOT IN (SELECT procedure_code FROM stored_procedures WHERE procedure_code IS NOT NULL))
 SELECT procedure_code, arg_min({{'v': procedure_name}}, pos).v AS procedure_name, arg_min({{'v': group_code}}, pos).v AS group_code,
        arg_min({{'v': group_name}}, pos).v AS group_name, arg_min({{'v': subgroup_code}}, pos).v AS subgroup_code, count(*) AS lines
@@ -598,7 +599,7 @@ UNION ALL
 SELECT (SELECT coalesce(max(facility_id), 0) FROM stored_facilities)
          + row_number() OVER (ORDER BY n.p), n.facility_code, n.facility_name
 FROM (SELECT facility_code, arg_min({{'v': facility_name}}, pos).v AS facility_name, min(pos) AS p
-      FROM ({STORED_CLASSIFIED_LINES_SQL}) j
+      FROM ({FACILITY_CLASSIFIED_LINES_SQL}) j
       WHERE status = 'loaded'
         AND facility_code NOT IN (SELECT facility_code FROM stored_facilities WHERE facility_code IS NOT NULL)
       GROUP BY facility_code) n
@@ -659,7 +660,7 @@ SELECT (SELECT coalesce(max(procedure_id), 0) FROM stored_procedures) + row_numb
 FROM (SELECT procedure_code, arg_min({{'v': procedure_name}}, pos).v AS procedure_name,
              arg_min({{'v': group_code}}, pos).v AS group_code, arg_min({{'v': group_name}}, pos).v AS group_name,
              arg_min({{'v': subgroup_code}}, pos).v AS subgroup_code, min(pos) AS p
-      FROM ({STORED_CLASSIFIED_LINES_SQL}) j
+      FROM ({PROCEDURE_CLASSIFIED_LINES_SQL}) j
       WHERE status = 'loaded'
         AND procedure_code NOT IN (SELECT procedure_code FROM stored_procedures WHERE procedure_code IS NOT NULL)
       GROUP BY procedure_code) n
@@ -686,3 +687,32 @@ SELECT m.facility_code, m.period AS missing_period,
 FROM months m
 WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.facility_code = m.facility_code AND p.period = m.period)
 """
+
+_ALL_LINES = "FROM extract_lines WHERE line_no > 1"
+_PENDING_LINES = f"{_ALL_LINES} AND file_name NOT IN (SELECT file_name FROM loaded_files)"
+
+# Facts that an incremental load appends to the stored star.
+INCREMENTAL_LOAD_SQL = f"""
+WITH l AS (SELECT * FROM ({STORED_CLASSIFIED_LINES_SQL.replace(_ALL_LINES, _PENDING_LINES)}) j WHERE status = 'loaded'),
+sf AS (SELECT facility_code, min(facility_id) AS facility_id FROM stored_facilities
+       WHERE facility_code IS NOT NULL GROUP BY 1),
+nf AS (SELECT facility_code, (SELECT coalesce(max(facility_id), 0) FROM stored_facilities)
+              + row_number() OVER (ORDER BY p) AS facility_id
+       FROM (SELECT facility_code, min(pos) AS p FROM l WHERE facility_code NOT IN (SELECT facility_code FROM sf)
+             GROUP BY 1)),
+sp AS (SELECT procedure_code, min(procedure_id) AS procedure_id FROM stored_procedures
+       WHERE procedure_code IS NOT NULL GROUP BY 1),
+np AS (SELECT procedure_code, (SELECT coalesce(max(procedure_id), 0) FROM stored_procedures)
+              + row_number() OVER (ORDER BY p) AS procedure_id
+       FROM (SELECT procedure_code, min(pos) AS p FROM l WHERE procedure_code NOT IN (SELECT procedure_code FROM sp)
+             GROUP BY 1)),
+care AS (SELECT care_type_code, min(care_type_id) AS care_type_id FROM ({CARE_TYPE_UPSERT_SQL}) u GROUP BY 1)
+SELECT CAST((SELECT coalesce(max(visit_id), 0) FROM stored_visits) + row_number() OVER (ORDER BY l.pos) AS BIGINT)
+         AS visit_id,
+       l.period, CAST(f.facility_id AS BIGINT) AS facility_id, CAST(p.procedure_id AS BIGINT) AS procedure_id,
+       CAST(c.care_type_id AS BIGINT) AS care_type_id, l.complexity, l.org_form_code, l.quantity, l.file_name, l.line_no
+FROM l
+JOIN (SELECT * FROM sf UNION ALL SELECT * FROM nf) f USING (facility_code)
+JOIN (SELECT * FROM sp UNION ALL SELECT * FROM np) p USING (procedure_code)
+JOIN care c USING (care_type_code)
+"""

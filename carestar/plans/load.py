@@ -10,6 +10,7 @@ a folder of Parquet tables:
   ``line_no`` of each fact's source line)
 * ``quarantine`` (raw columns and reason of every quarantined line)
 * ``ledger`` (one row per committed file) and ``load_report`` (per-file counts)
+* ``member_gaps`` (missing or overlong descriptive attributes of new members)
 * ``commits`` (one row per committed load run)
 
 Every table except ``commits`` is partitioned by ``load_run``, a label unique
@@ -44,7 +45,7 @@ from carestar.operators.dimensions import (
     upsert_care_types,
 )
 from carestar.operators.facts import build_facts, loaded_visits, number_visits
-from carestar.operators.quality import require_valid
+from carestar.operators.quality import member_gaps, require_valid
 from carestar.operators.quarantine import classify_prepared, prepare_lines
 from carestar.schemas import LOADED_VISIT_COLUMNS, RAW_COLUMNS
 from carestar.sources.extract import EXTRACT_COLUMNS, data_lines, landed_files
@@ -57,6 +58,7 @@ FACT_VISIT = "fact_visit"
 QUARANTINE = "quarantine"
 LEDGER = "ledger"
 LOAD_REPORT = "load_report"
+MEMBER_GAPS = "member_gaps"
 COMMITS = "commits"
 RUN = "load_run"
 
@@ -67,6 +69,8 @@ EMPTY_SCHEMAS = {
     "group_name string, subgroup_code string, load_run string",
     DIM_CARE_TYPE: "care_type_id long, care_type_code string, care_type_name string, category string, load_run string",
     LEDGER: "file_name string, committed_at timestamp, run_id string, load_run string",
+    QUARANTINE: f"file_name string, line_no long, {' string, '.join(RAW_COLUMNS)} string, reason string, load_run string",
+    MEMBER_GAPS: "table_name string, column_name string, missing long, too_long long, load_run string",
 }
 FACT_SCHEMA = (
     "visit_id long, facility_id long, procedure_id long, care_type_id long, complexity string, "
@@ -260,6 +264,7 @@ def _write_batch(
     write(frames.facts.sortWithinPartitions("period"), FACT_VISIT, "period")
     write(quarantine_rows(frames.lines), QUARANTINE)
     write(reconciliation(frames.lines, files), LOAD_REPORT)
+    write(member_gaps(Star(new_facilities, new_procedures, frames.care_types, frames.facts)), MEMBER_GAPS)
     committed = datetime.now(timezone.utc)
     write(
         files.select("file_name", F.lit(committed).cast("timestamp").alias("committed_at"), F.lit(run_id).alias("run_id")),
@@ -357,11 +362,31 @@ def read_store_star(spark: SparkSession, store: str) -> Star:
     )
 
 
+def unloaded_lines(spark: SparkSession, extract: DataFrame, store: str) -> DataFrame:
+    """Lines of files the ledger lacks, and the lines of known files that no earlier run has taken.
+
+    Lines of one landed file can arrive over several runs, so a known file is
+    compared line by line with the facts and quarantined lines of the store.
+    A line dropped before is dropped again.
+    """
+    ledger = read_store_table(spark, store, LEDGER).select("file_name").distinct()
+    known = extract.filter("line_no > 1").join(ledger, "file_name", "left_semi")
+    files = known.select("file_name").distinct()
+    keys = ["file_name", "line_no"]
+    taken = [read_store_table(spark, store, table).select(*keys) for table in (FACT_VISIT, QUARANTINE)]
+    seen = taken[0].unionByName(taken[1]).join(files, "file_name", "left_semi")
+    return extract.join(ledger, "file_name", "left_anti").unionByName(known.join(seen, keys, "left_anti"))
+
+
 def incremental_load(
-    spark: SparkSession, extract: DataFrame, store: str, run_id: str | None = None
+    spark: SparkSession, extract: DataFrame, store: str, run_id: str | None = None, partial_files: bool = False
 ) -> DataFrame:
     """Load files not yet in the store's ledger, extending its dimensions.
 
+    With ``partial_files`` a file in the ledger may still bring new lines, which
+    are loaded too (see :func:`unloaded_lines`); the ledger then lists the file
+    once for each run that took some of its lines.
+
     Stored members keep their rows and ids (a code stored twice uses the
     smaller id); new codes get ids after the largest stored id in order of
     their first loaded line; new facts get visit ids after the largest stored
@@ -376,7 +401,10 @@ def incremental_load(
     # The batch is checkpointed (written to the shared checkpoint folder) before
     # anything is appended: appending to a table this job reads would otherwise
     # make Spark recompute the batch against the grown dimensions.
-    pending = extract.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
+    if partial_files:
+        pending = unloaded_lines(spark, extract, store)
+    else:
+        pending = extract.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
     lines = for_loading(
         classify_prepared(prepared_arrival_lines(pending), star.facilities, star.procedures, files=arrival_files(pending))
     ).checkpoint(eager=True)
@@ -425,8 +453,7 @@ def incremental_load(
     )
     require_valid(batch_star, references, repeated=False)
     # Every pending landed file is committed, header-only ones included.
-    files = landed_files(extract).join(ledger.select("file_name"), "file_name", "left_anti")
-    files = files.checkpoint(eager=True)
+    files = landed_files(pending).checkpoint(eager=True)
     _write_batch(frames, store, files, run_id, "append", new_fac, new_proc, new_care)
 
     return (
@@ -459,6 +486,8 @@ def create_store(star: Star, ledger: DataFrame, store: str) -> None:
         )
     write(visits, FACT_VISIT, "period")
     write(ledger.select("file_name", "committed_at", "run_id"), LEDGER)
+    for table in (QUARANTINE, MEMBER_GAPS):
+        write(spark.createDataFrame([], EMPTY_SCHEMAS[table]).drop(RUN), table)
     _commit(spark, store, INITIAL_RUN, "errorifexists")
 
 

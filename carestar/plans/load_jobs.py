@@ -46,6 +46,16 @@ def listed_file_load(spark: SparkSession, folder: str, file_names: list[str] | N
     return load.listed_file_load(spark, extract, names, store)
 
 
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending files of the extract loaded on top of the stored star; returns the new facts.
+
+    The stored tables stay as they are: the star goes into a fresh store first.
+    """
+    store = new_work_dir(spark, "incremental")
+    load.create_store(read_stored_star(spark, folder), read_table(spark, folder, "loaded_files"), store)
+    return load.incremental_load(spark, read_table(spark, folder, "extract_lines"), store)
+
+
 def load_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming load of the landed lines; returns the loaded visits."""
     work = new_work_dir(spark, "load-stream")

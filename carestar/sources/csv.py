@@ -18,6 +18,7 @@ file in one split.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +89,9 @@ def read_listed_extracts(spark: SparkSession, paths: Sequence[str], **options) -
         names[name] = path
         order[path] = len(order) + 1
     lines = read_extract_csv(spark, list(order), **options)
+    found = {unquote(path.rsplit("/", 1)[-1]) for path in lines.inputFiles()}
+    if unlisted := sorted(found - names.keys())[:20]:
+        raise ValueError(f"listed paths must name files, not folders or patterns; found {unlisted}")
     positions = spark.createDataFrame(
         [(names_key, order[path]) for names_key, path in names.items()], "file_name string, list_index int"
     )

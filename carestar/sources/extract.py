@@ -3,8 +3,8 @@
 A landed file may have been delivered more than once; copies of a line are
 identical rows (same file name and line number), so each distinct
 ``(file_name, line_no)`` is kept once. Line 1 of every file is its header.
-The deduplication is a grouped aggregate with a map-side partial step, so a
-group of many copies is reduced before it is shuffled.
+Files that hold copies are found with a small aggregate, and only their lines
+are shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from carestar.operators.ordering import positions
-from carestar.session import shuffle_width
 from carestar.schemas import RAW_COLUMNS
 
 EXTRACT_COLUMNS = ["file_name", "line_no", "received_at", *RAW_COLUMNS]
@@ -32,11 +31,6 @@ EXTRACT_SCHEMA = StructType(
 )
 
 
-def _few_splits(df: DataFrame) -> bool:
-    """Whether the input arrives in fewer splits than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
 def data_lines(
     extract: DataFrame, transform: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
@@ -46,28 +40,19 @@ def data_lines(
     removed: it then runs once per landed line, and the deduplication keeps
     its results, so later filters read stored values instead of re-running it.
 
-    Copies of a line are identical rows, so keeping one row per
-    ``(file_name, line_no)`` is exact either way:
-
-    * A large input (many more splits than cores) is not shuffled whole.
-      Files holding a repeated ``(file_name, line_no)`` are found with a
-      narrow two-column aggregate (partially aggregated on each task, so even
-      a huge group of copies is reduced before the shuffle); only those
-      files' lines are deduplicated, and every other line passes straight
-      through.
-    * A small input (fewer splits than cores, say one Parquet row group) is
-      first spread round-robin over all cores, so the per-line work does not
-      run in the single scan task.
+    Copies of a line are identical rows, so keeping one row per ``(file_name,
+    line_no)`` is exact. Lines are not shuffled to find copies: each task
+    counts its lines per file and marks their numbers in bitmaps, and a file
+    with more lines than marked numbers holds copies. Only the lines of such
+    files are deduplicated; every other line passes straight through.
     """
     transform = transform or (lambda df: df)
     lines = extract.filter(F.col("line_no") > 1)
-    if _few_splits(lines):
-        spread = lines.repartition(shuffle_width(lines.sparkSession))
-        return transform(spread).dropDuplicates(["file_name", "line_no"])
+    marked = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")))
     repeated = (
-        lines.groupBy("file_name", "line_no")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") > 1)
+        lines.groupBy("file_name", F.bitmap_bucket_number("line_no").alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("lines"), marked.alias("distinct_lines"))
+        .filter(F.col("lines") > F.col("distinct_lines"))
         .select("file_name")
         .distinct()
     )

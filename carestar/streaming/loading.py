@@ -2,11 +2,12 @@
 
 The stream reads the landed lines with their fixed schema. Each micro-batch
 goes through :func:`carestar.plans.load.incremental_load`, which skips every
-file the store's ledger already holds, classifies the rest in arrival order,
+line that an earlier batch took (the lines of one landed file may arrive in
+several batches), classifies the rest in arrival order,
 appends new dimension members and facts after validating them, and records
 each committed file in the ledger last. A restart therefore resumes from the
 stream checkpoint, and a batch replayed after a failure adds nothing twice:
-files already committed are skipped, members keep the ids first given.
+lines already committed are skipped, members keep the ids first given.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def start_load_stream(
     stream = stream_table(spark, source, EXTRACT_SCHEMA, files_per_trigger)
     writer = (
         stream.writeStream.foreachBatch(
-            lambda batch, epoch: incremental_load(spark, batch, store, run_id=new_run_id(f"stream-{epoch}"))
+            lambda batch, epoch: incremental_load(spark, batch, store, run_id=new_run_id(f"stream-{epoch}"), partial_files=True)
         )
         .option("checkpointLocation", checkpoint)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -12,6 +12,7 @@ from carestar.functions.parsing import facility_code, facility_name, parse_perio
 from carestar.functions.text import WHITESPACE
 
 SPACES = st.sampled_from(list(WHITESPACE))
+LINE_ENDS = ["\n", "\r", "\r\n", "\x85", "\u2028", "\u2029"]
 DIGITS = st.text(alphabet="0123456789", min_size=0, max_size=12)
 
 
@@ -50,7 +51,8 @@ periods = st.one_of(
     st.none(),
     st.builds(lambda y, m: f"{y:04d}{m:02d}", st.integers(0, 9999), st.integers(0, 14)),
     st.just("000001"),
-    st.text(alphabet="0123456789 -/", max_size=8),
+    st.text(alphabet="0123456789 -/\n\r", max_size=8),
+    st.builds(lambda m, end: f"2017{m:02d}{end}", st.integers(0, 14), st.sampled_from(LINE_ENDS)),
 )
 
 facilities = st.one_of(
@@ -61,9 +63,9 @@ facilities = st.one_of(
 )
 
 
-@settings(max_examples=1, deadline=None)
-@given(st.lists(st.tuples(quantities, periods, facilities), min_size=200, max_size=200).map(
-    lambda rows: rows + [("0", "000001", "0000001 ")]
+@settings(max_examples=30, deadline=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(quantities, periods, facilities), min_size=40, max_size=60).map(
+    lambda rows: rows + [("0", "000001", "0000001 ")] + [("5", "201701" + end, None) for end in LINE_ENDS]
 ))
 def test_parsers_follow_their_rules(spark, rows):
     df = spark.createDataFrame(rows, "q string, p string, f string")

@@ -71,6 +71,7 @@ CASES = [
 WRITING = [
     (load_jobs.load_star, extract_jobs.LOAD_STAR_SQL),
     (load_jobs.listed_file_load, extract_jobs.LISTED_FILE_LOAD_SQL),
+    (load_jobs.incremental_load, extract_jobs.INCREMENTAL_LOAD_SQL),
     (load_jobs.load_stream, extract_jobs.LOAD_STREAM_SQL),
     (load_jobs.live_refresh, star_jobs.LIVE_REFRESH_SQL),
     (load_jobs.live_top_facilities, star_jobs.LIVE_TOP_FACILITIES_SQL),
@@ -80,8 +81,10 @@ WRITING = [
 
 
 @pytest.mark.parametrize("job,sql", WRITING, ids=[c[0].__name__ for c in WRITING])
-def test_writing_jobs_match_reference_sql(spark, sf01, job, sql):
-    assert_same(job(spark, sf01), duck(sf01).execute(sql).df())
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_writing_jobs_match_reference_sql(spark, data_root, job, sql, scale):
+    folder = f"{data_root}/{scale}"
+    assert_same(job(spark, folder), duck(folder).execute(sql).df())
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
