@@ -287,3 +287,27 @@ def reporting_gaps(loaded: DataFrame) -> DataFrame:
             F.months_between("period", "last_reported").cast("int").alias("months_since_last"),
         )
     )
+
+
+def file_history(files: DataFrame, loaded: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per landed file: arrival, first commit, and the lines and quantity it added.
+
+    ``loaded`` holds the lines taken from committed files. A later ledger entry of a file
+    is a rerun that added nothing; a file without an entry is pending.
+    """
+    # Nulls last: an entry without a time or run label counts only if there is no other.
+    entry = F.struct(F.col("committed_at").isNull(), "committed_at", F.col("run_id").isNull(), "run_id")
+    commits = ledger.groupBy("file_name").agg(F.min(entry).alias("first"))
+    added = loaded.groupBy("file_name").agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
+    return (
+        files.join(commits, "file_name", "left")
+        .join(added, "file_name", "left")
+        .select(
+            "file_name",
+            "received_at",
+            "first.run_id",
+            "first.committed_at",
+            F.coalesce("lines", F.lit(0)).alias("lines"),
+            F.coalesce("quantity", F.lit(0)).alias("quantity"),
+        )
+    )

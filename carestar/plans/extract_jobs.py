@@ -270,6 +270,14 @@ def pending_files(spark: SparkSession, folder: str) -> DataFrame:
     return audits.pending_files(src.landed_files(extract), _line_counts(extract), read_table(spark, folder, "loaded_files"))
 
 
+def file_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed file with the run that committed it and the lines and quantity it added."""
+    extract, ledger = _extract(spark, folder), read_table(spark, folder, "loaded_files")
+    committed = extract.join(ledger.select("file_name").distinct(), "file_name", "left_semi")
+    added = load.classified_arrival_lines(committed).filter(F.col("status") == "loaded")
+    return audits.file_history(src.landed_files(extract), added, ledger)
+
+
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files landed more than once and whether the ledger holds them."""
     extract = _extract(spark, folder)
@@ -691,6 +699,19 @@ WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.facility_code = m.facility_cod
 _ALL_LINES = "FROM extract_lines WHERE line_no > 1"
 _PENDING_LINES = f"{_ALL_LINES} AND file_name NOT IN (SELECT file_name FROM loaded_files)"
 
+_COMMITTED_LINES = f"{_ALL_LINES} AND file_name IN (SELECT file_name FROM loaded_files)"
+
+# Landed files, the first run that committed each, and what a load of committed files takes from them.
+FILE_HISTORY_SQL = f"""
+WITH landed AS (SELECT file_name, min(received_at) AS received_at FROM extract_lines GROUP BY 1),
+commits AS (SELECT * FROM loaded_files WHERE file_name IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY committed_at NULLS LAST, run_id NULLS LAST) = 1),
+added AS (SELECT file_name, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity
+          FROM ({CLASSIFIED_LINES_SQL.replace(_ALL_LINES, _COMMITTED_LINES)}) j WHERE status = 'loaded' GROUP BY 1)
+SELECT file_name, received_at, run_id, committed_at, coalesce(lines, 0) AS lines, coalesce(quantity, 0) AS quantity
+FROM landed LEFT JOIN commits USING (file_name) LEFT JOIN added USING (file_name)
+"""
+
 # Facts that an incremental load appends to the stored star.
 INCREMENTAL_LOAD_SQL = f"""
 WITH l AS (SELECT * FROM ({STORED_CLASSIFIED_LINES_SQL.replace(_ALL_LINES, _PENDING_LINES)}) j WHERE status = 'loaded'),

@@ -66,6 +66,7 @@ CASES = [
     (extract_jobs.source_profile, extract_jobs.SOURCE_PROFILE_SQL),
     (extract_jobs.procedure_upsert, extract_jobs.PROCEDURE_UPSERT_SQL),
     (extract_jobs.reporting_gaps, extract_jobs.REPORTING_GAPS_SQL),
+    (extract_jobs.file_history, extract_jobs.FILE_HISTORY_SQL),
 ]
 
 WRITING = [
