@@ -129,9 +129,9 @@ def source_profile(files: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
 
 
-def first_arrivals(loaded: DataFrame) -> DataFrame:
-    """Per period: earliest arrival of a file holding a loaded line of that period."""
-    return loaded.groupBy("period").agg(F.min("received_at").alias("first_arrival"))
+def _with_first_arrival(sums: DataFrame) -> DataFrame:
+    """Add the earliest arrival of each period to sums that carry ``received_at``."""
+    return sums.withColumn("first_arrival", F.min("received_at").over(Window.partitionBy("period")))
 
 
 def late_rows(loaded: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def late_rows(loaded: DataFrame) -> DataFrame:
         (F.unix_micros("received_at") - F.unix_micros("first_arrival")) / F.lit(86_400_000_000)
     ).cast("int")
     return (
-        per_file.join(first_arrivals(loaded), "period")
+        _with_first_arrival(per_file)
         .filter(F.col("received_at") > F.col("first_arrival"))
         .select("period", "file_name", "received_at", "lines", "quantity", delay.alias("delay_days"))
     )
@@ -151,13 +151,13 @@ def late_rows(loaded: DataFrame) -> DataFrame:
 
 def restatements(loaded: DataFrame) -> DataFrame:
     """Per period and category: first-reported total, final total and the change."""
-    with_first = loaded.join(first_arrivals(loaded), "period")
+    per_arrival = loaded.groupBy("period", "category", "received_at").agg(F.sum("quantity").alias("quantity"))
+    first = F.when(F.col("received_at") == F.col("first_arrival"), F.col("quantity"))
     return (
-        with_first.groupBy("period", "category")
+        _with_first_arrival(per_arrival)
+        .groupBy("period", "category")
         .agg(
-            F.coalesce(
-                F.sum(F.when(F.col("received_at") == F.col("first_arrival"), F.col("quantity"))), F.lit(0)
-            ).cast("long").alias("first_total"),
+            F.coalesce(F.sum(first), F.lit(0)).cast("long").alias("first_total"),
             F.sum("quantity").cast("long").alias("final_total"),
         )
         .withColumn("change", F.col("final_total") - F.col("first_total"))
@@ -311,3 +311,25 @@ def file_history(files: DataFrame, loaded: DataFrame, ledger: DataFrame) -> Data
             F.coalesce("quantity", F.lit(0)).alias("quantity"),
         )
     )
+
+
+def store_drift(loaded: DataFrame, summary: DataFrame) -> DataFrame:
+    """Months and facilities where a store's visits differ from the lines of its files.
+
+    ``loaded`` holds the lines a load takes from the committed files, ``summary`` the visit
+    summary of the store. Each side is summed before they meet, and a null period or code
+    is a value of its own.
+    """
+    keys = ["period", "facility_code"]
+    nothing = F.lit(0).cast("long")
+    source = loaded.groupBy(*keys).agg(F.count(F.lit(1)).alias("source_visits"), F.sum("quantity").alias("source_quantity"))
+    store = summary.groupBy(*keys).agg(F.sum("visits").alias("store_visits"), F.sum("total").alias("store_quantity"))
+    sides = source.withColumns({"store_visits": nothing, "store_quantity": nothing}).unionByName(
+        store.withColumns({"source_visits": nothing, "source_quantity": nothing})
+    )
+    figures = ["source_visits", "store_visits", "source_quantity", "store_quantity"]
+    return (
+        sides.groupBy(*keys)
+        .agg(*[F.coalesce(F.sum(c), nothing).alias(c) for c in figures])
+        .filter("source_visits <> store_visits or source_quantity <> store_quantity")
+    )

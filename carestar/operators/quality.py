@@ -255,15 +255,17 @@ class StarValidationError(RuntimeError):
     """Raised when a star fails its integrity gate; nothing is published."""
 
 
-def require_valid(star: Star, references: Star | None = None, repeated: bool = True) -> list[tuple[str, int]]:
+def require_valid(
+    star: Star, references: Star | None = None, repeated: bool = True, descriptive: bool = False
+) -> list[tuple[str, int]]:
     """Run the gate; raise :class:`StarValidationError` listing failed rules, else return the counts.
 
     The five rules are counted as concurrent Spark jobs, so small stages of
     one rule overlap with those of the others. ``repeated`` is as in
-    :func:`check_foreign_keys`. Gaps in ``DESCRIPTIVE_COLUMNS`` do not fail a
-    star (see :func:`member_gaps`).
+    :func:`check_foreign_keys`. Gaps in ``DESCRIPTIVE_COLUMNS`` only fail a star
+    with ``descriptive=True`` (see :func:`member_gaps`).
     """
-    binding = ~F.col("column_name").isin(DESCRIPTIVE_COLUMNS)
+    binding = F.lit(True) if descriptive else ~F.col("column_name").isin(DESCRIPTIVE_COLUMNS)
     checks = {
         "not_null": lambda: check_not_null(star).filter(binding),
         "unique": lambda: check_unique(star),

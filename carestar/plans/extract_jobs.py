@@ -28,9 +28,13 @@ from carestar.operators.dimensions import (
 )
 from carestar.operators.facts import key_resolution as _key_resolution
 from carestar.operators.quarantine import classify_prepared
+from carestar.operators.star import visit_summary
 from carestar.plans import load
+from carestar.plans.star_jobs import VISITS_VIEW_SQL
+from carestar.schemas import RAW_COLUMNS
 from carestar.sources import extract as src
-from carestar.sources.tables import read_table
+from carestar.sources.csv import landed_csv_lines
+from carestar.sources.tables import read_stored_star, read_table
 
 
 def _extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,12 +274,29 @@ def pending_files(spark: SparkSession, folder: str) -> DataFrame:
     return audits.pending_files(src.landed_files(extract), _line_counts(extract), read_table(spark, folder, "loaded_files"))
 
 
+def _loaded_from_committed(extract: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Lines a fresh load would take from the files of the ledger alone."""
+    committed = extract.join(ledger.select("file_name").distinct(), "file_name", "left_semi")
+    return load.classified_arrival_lines(committed).filter(F.col("status") == "loaded")
+
+
 def file_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file with the run that committed it and the lines and quantity it added."""
     extract, ledger = _extract(spark, folder), read_table(spark, folder, "loaded_files")
-    committed = extract.join(ledger.select("file_name").distinct(), "file_name", "left_semi")
-    added = load.classified_arrival_lines(committed).filter(F.col("status") == "loaded")
-    return audits.file_history(src.landed_files(extract), added, ledger)
+    return audits.file_history(src.landed_files(extract), _loaded_from_committed(extract, ledger), ledger)
+
+
+def store_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Months and facilities where the stored star disagrees with the files it was loaded from."""
+    loaded = _loaded_from_committed(_extract(spark, folder), read_table(spark, folder, "loaded_files"))
+    return audits.store_drift(loaded, visit_summary(read_stored_star(spark, folder)))
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of the landed CSV files in the raw columns, malformed lines flagged."""
+    return landed_csv_lines(read_table(spark, folder, "csv_files")).select(
+        "file_name", "line_no", "received_at", "malformed", *RAW_COLUMNS
+    )
 
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -712,6 +733,34 @@ SELECT file_name, received_at, run_id, committed_at, coalesce(lines, 0) AS lines
 FROM landed LEFT JOIN commits USING (file_name) LEFT JOIN added USING (file_name)
 """
 
+# Sums of committed files and of the stored star, where they differ.
+STORE_DRIFT_SQL = f"""
+WITH source AS (
+  SELECT period, facility_code, count(*) AS visits, coalesce(sum(quantity), 0) AS quantity
+  FROM ({CLASSIFIED_LINES_SQL.replace(_ALL_LINES, _COMMITTED_LINES)}) j WHERE status = 'loaded' GROUP BY 1, 2),
+store AS (
+  SELECT period, facility_code, count(*) AS visits, coalesce(sum(quantity), 0) AS quantity FROM ({VISITS_VIEW_SQL}) v GROUP BY 1, 2)
+SELECT coalesce(a.period, b.period) AS period, coalesce(a.facility_code, b.facility_code) AS facility_code,
+       coalesce(a.visits, 0) AS source_visits, coalesce(b.visits, 0) AS store_visits,
+       CAST(coalesce(a.quantity, 0) AS BIGINT) AS source_quantity, CAST(coalesce(b.quantity, 0) AS BIGINT) AS store_quantity
+FROM source a FULL JOIN store b
+  ON a.period IS NOT DISTINCT FROM b.period AND a.facility_code IS NOT DISTINCT FROM b.facility_code
+WHERE coalesce(a.visits, 0) <> coalesce(b.visits, 0) OR coalesce(a.quantity, 0) <> coalesce(b.quantity, 0)
+"""
+
+# Store tables before and after a reset.
+STAR_RESET_SQL = f"""
+WITH v AS ({LOAD_STAR_SQL}), sizes(table_name, rows_before, rows_after, last_id) AS (
+  SELECT 'dim_facility', (SELECT count(*) FROM stored_facilities), (SELECT count(DISTINCT facility_code) FROM v),
+         (SELECT count(DISTINCT facility_code) FROM v)
+  UNION ALL SELECT 'dim_procedure', (SELECT count(*) FROM stored_procedures), (SELECT count(DISTINCT procedure_code) FROM v),
+         (SELECT count(DISTINCT procedure_code) FROM v)
+  UNION ALL SELECT 'dim_care_type', (SELECT count(*) FROM stored_care_types), 7, 7
+  UNION ALL SELECT 'fact_visit', (SELECT count(*) FROM stored_visits), (SELECT count(*) FROM v), (SELECT count(*) FROM v)
+  UNION ALL SELECT 'ledger', (SELECT count(*) FROM loaded_files), (SELECT count(DISTINCT file_name) FROM extract_lines), NULL)
+SELECT table_name, rows_before, rows_after, nullif(last_id, 0) AS last_id FROM sizes
+"""
+
 # Facts that an incremental load appends to the stored star.
 INCREMENTAL_LOAD_SQL = f"""
 WITH l AS (SELECT * FROM ({STORED_CLASSIFIED_LINES_SQL.replace(_ALL_LINES, _PENDING_LINES)}) j WHERE status = 'loaded'),

@@ -11,13 +11,15 @@ a folder of Parquet tables:
 * ``quarantine`` (raw columns and reason of every quarantined line)
 * ``ledger`` (one row per committed file) and ``load_report`` (per-file counts)
 * ``member_gaps`` (missing or overlong descriptive attributes of new members)
+* ``malformed`` (text of lines that are no records; loads of CSV files only)
 * ``commits`` (one row per committed load run)
 
 Every table except ``commits`` is partitioned by ``load_run``, a label unique
 to each run. A run writes all its tables first and its ``commits`` row last;
 readers only see runs that have a ``commits`` row. A run stopped half-way (a
 lost driver, a killed stream) therefore leaves nothing visible, and running
-it again loads its files once.
+it again loads its files once. A commit may also replace earlier runs, which
+hides their rows in the same write. One writer works on a store at a time.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -47,7 +50,8 @@ from carestar.operators.dimensions import (
 from carestar.operators.facts import build_facts, loaded_visits, number_visits
 from carestar.operators.quality import member_gaps, require_valid
 from carestar.operators.quarantine import classify_prepared, prepare_lines
-from carestar.schemas import LOADED_VISIT_COLUMNS, RAW_COLUMNS
+from carestar.operators.repair import repair_star
+from carestar.schemas import FACT_COLUMNS, LOADED_VISIT_COLUMNS, RAW_COLUMNS
 from carestar.sources.extract import EXTRACT_COLUMNS, data_lines, landed_files
 from carestar.sources.tables import Star
 
@@ -59,8 +63,12 @@ QUARANTINE = "quarantine"
 LEDGER = "ledger"
 LOAD_REPORT = "load_report"
 MEMBER_GAPS = "member_gaps"
+MALFORMED = "malformed"
 COMMITS = "commits"
 RUN = "load_run"
+SET_ASIDE = "set_aside"
+# Largest number of visits of one month written to one file.
+VISITS_PER_FILE = 5_000_000
 
 
 EMPTY_SCHEMAS = {
@@ -71,12 +79,13 @@ EMPTY_SCHEMAS = {
     LEDGER: "file_name string, committed_at timestamp, run_id string, load_run string",
     QUARANTINE: f"file_name string, line_no long, {' string, '.join(RAW_COLUMNS)} string, reason string, load_run string",
     MEMBER_GAPS: "table_name string, column_name string, missing long, too_long long, load_run string",
+    MALFORMED: "file_name string, line_no long, line string, load_run string",
 }
 FACT_SCHEMA = (
     "visit_id long, facility_id long, procedure_id long, care_type_id long, complexity string, "
     "org_form_code string, quantity int, file_name string, line_no long, load_run string, period date"
 )
-COMMITS_SCHEMA = "load_run string, committed_at timestamp"
+COMMITS_SCHEMA = "load_run string, committed_at timestamp, replaces array<string>"
 
 
 def new_run_id(label: str) -> str:
@@ -85,22 +94,29 @@ def new_run_id(label: str) -> str:
 
 
 def committed_runs(spark: SparkSession, store: str) -> DataFrame:
-    """Runs of a store that wrote their commit row."""
-    return spark.read.schema(COMMITS_SCHEMA).parquet(os.path.join(store, COMMITS)).select(RUN).distinct()
+    """Runs of a store that wrote their commit row and were not replaced since."""
+    commits = spark.read.schema(COMMITS_SCHEMA).parquet(os.path.join(store, COMMITS))
+    replaced = commits.select(F.explode("replaces").alias(RUN))
+    return commits.join(replaced, RUN, "left_anti").select(RUN, "committed_at")
+
 
+def read_store_table(spark: SparkSession, store: str, table: str, runs: DataFrame | None = None) -> DataFrame:
+    """The committed rows of one store table, read with its declared schema (so empty tables read too).
 
-def read_store_table(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """The committed rows of one store table, read with its declared schema (so empty tables read too)."""
+    Tables read with the same ``runs`` (see :func:`committed_runs`) agree with each other
+    even if another run commits between the reads.
+    """
+    runs = committed_runs(spark, store) if runs is None else runs
     schema = FACT_SCHEMA if table == FACT_VISIT else EMPTY_SCHEMAS[table]
     rows = spark.read.schema(schema).parquet(os.path.join(store, table))
-    return rows.join(committed_runs(spark, store), RUN, "left_semi")
+    return rows.join(runs.select(RUN), RUN, "left_semi")
 
 
-def _commit(spark: SparkSession, store: str, run_id: str, mode: str) -> None:
-    """Write the run's commit row: the single write that makes the run visible."""
+def _commit(spark: SparkSession, store: str, run_id: str, mode: str, replaces: Sequence[str] = ()) -> None:
+    """Write the run's commit row: the single write that makes the run visible and hides those it replaces."""
     spark.createDataFrame(
-        [(run_id, datetime.now(timezone.utc))], COMMITS_SCHEMA
-    ).write.mode(mode).parquet(os.path.join(store, COMMITS))
+        [(run_id, datetime.now(timezone.utc), list(replaces))], COMMITS_SCHEMA
+    ).coalesce(1).write.mode(mode).parquet(os.path.join(store, COMMITS))
 
 
 class MissingFilesError(FileNotFoundError):
@@ -210,14 +226,11 @@ def quarantine_rows(lines: DataFrame) -> DataFrame:
 
 def read_store_visits(spark: SparkSession, store: str) -> DataFrame:
     """The loaded visit view of a written store: facts joined to their dimensions."""
-    fact = read_store_table(spark, store, FACT_VISIT)
-    fac = read_store_table(spark, store, DIM_FACILITY)
-    proc = read_store_table(spark, store, DIM_PROCEDURE)
-    care = read_store_table(spark, store, DIM_CARE_TYPE)
+    star = read_store_star(spark, store)
     return (
-        fact.join(fac, "facility_id")
-        .join(proc, "procedure_id")
-        .join(care, "care_type_id")
+        star.visits.join(star.facilities.drop(RUN), "facility_id")
+        .join(star.procedures.drop(RUN), "procedure_id")
+        .join(star.care_types.drop(RUN), "care_type_id")
         .select(
             "visit_id",
             "period",
@@ -247,6 +260,8 @@ def _write_batch(
     new_facilities: DataFrame,
     new_procedures: DataFrame,
     new_care_types: DataFrame | None,
+    malformed: DataFrame | None = None,
+    replaces: Sequence[str] = (),
 ) -> None:
     """Write one validated batch under its run label, then commit it with one last write."""
     spark = frames.lines.sparkSession
@@ -260,40 +275,111 @@ def _write_batch(
     write(new_procedures, DIM_PROCEDURE)
     if new_care_types is not None:
         write(new_care_types, DIM_CARE_TYPE)
-    # Sorting inside each task (no shuffle) keeps one open file per month per task.
-    write(frames.facts.sortWithinPartitions("period"), FACT_VISIT, "period")
+    # Visits of a month are written together, in files of bounded size.
+    part = F.floor(F.col("visit_id") / VISITS_PER_FILE)
+    write(frames.facts.repartition("period", part).sortWithinPartitions("period"), FACT_VISIT, "period")
     write(quarantine_rows(frames.lines), QUARANTINE)
-    write(reconciliation(frames.lines, files), LOAD_REPORT)
+    report = reconciliation(frames.lines, files)
+    if malformed is not None:
+        write(malformed.select("file_name", "line_no", "line"), MALFORMED)
+        written = spark.read.schema(EMPTY_SCHEMAS[MALFORMED]).parquet(os.path.join(store, MALFORMED)).filter(F.col(RUN) == run_id)
+        counts = written.groupBy("file_name").agg(F.count("*").alias("malformed"))
+        report = report.join(counts, "file_name", "left").na.fill(0, ["malformed"]).withColumn("read", F.col("read") + F.col("malformed"))
+    write(report, LOAD_REPORT)
     write(member_gaps(Star(new_facilities, new_procedures, frames.care_types, frames.facts)), MEMBER_GAPS)
     committed = datetime.now(timezone.utc)
     write(
         files.select("file_name", F.lit(committed).cast("timestamp").alias("committed_at"), F.lit(run_id).alias("run_id")),
         LEDGER,
     )
-    _commit(spark, store, run_id, mode)
+    _commit(spark, store, run_id, mode, replaces)
 
 
-def load_star(spark: SparkSession, extract: DataFrame, store: str, run_id: str | None = None) -> DataFrame:
-    """Fresh load of the whole extract into ``store``; returns the loaded visit view.
+def _load_fresh(
+    spark: SparkSession,
+    classified: DataFrame,
+    files: DataFrame,
+    store: str,
+    run_id: str,
+    malformed: DataFrame | None = None,
+    replaces: Sequence[str] | None = None,
+) -> None:
+    """Build a star from classified lines alone, validate it and write it.
 
-    The store must not exist yet. The star is validated before anything is
-    written; a failed gate raises and leaves no table behind.
+    The store must be new, unless the run ``replaces`` the earlier runs of an existing one.
     """
-    run_id = run_id or new_run_id("load")
-    lines = for_loading(classified_arrival_lines(extract)).persist(StorageLevel.MEMORY_AND_DISK)
-    frames = _materialise(build_fresh(lines, spark))
+    mode = "errorifexists" if replaces is None else "append"
+    frames = _materialise(build_fresh(for_loading(classified).persist(StorageLevel.MEMORY_AND_DISK), spark))
     try:
         require_valid(frames.star(), repeated=False)
-        files = landed_files(extract)
         _write_batch(
-            frames, store, files, run_id, "errorifexists",
-            frames.facilities, frames.procedures, frames.care_types,
+            frames, store, files, run_id, mode,
+            frames.facilities, frames.procedures, frames.care_types, malformed, replaces or (),
         )
     finally:
         _release(frames)
+
+
+def load_star(spark: SparkSession, extract: DataFrame, store: str, run_id: str | None = None) -> DataFrame:
+    """Fresh load of the whole extract into ``store``; returns the loaded visit view.
+
+    The store must not exist yet. The star is validated before anything is
+    written; a failed gate raises and leaves no table behind.
+    """
+    _load_fresh(spark, classified_arrival_lines(extract), landed_files(extract), store, run_id or new_run_id("load"))
+    return read_store_visits(spark, store)
+
+
+def load_csv(spark: SparkSession, lines: DataFrame, files: DataFrame, store: str, run_id: str | None = None) -> DataFrame:
+    """Fresh load of landed CSV files; returns the loaded visit view.
+
+    ``lines`` come from :mod:`carestar.sources.csv`; malformed ones are written to the
+    store's ``malformed`` table and load nothing. ``files`` (``file_name``, ``received_at``)
+    lists every landed file, those without data lines too.
+    """
+    records = lines.filter("not malformed")
+    _load_fresh(
+        spark, classified_arrival_lines(records), files, store, run_id or new_run_id("csv"), malformed=lines.filter("malformed")
+    )
     return read_store_visits(spark, store)
 
 
+STORE_TABLES = {
+    DIM_FACILITY: "facility_id",
+    DIM_PROCEDURE: "procedure_id",
+    DIM_CARE_TYPE: "care_type_id",
+    FACT_VISIT: "visit_id",
+    LEDGER: None,
+}
+
+
+def reset_store(spark: SparkSession, extract: DataFrame, store: str, run_id: str | None = None) -> DataFrame:
+    """Replace the whole content of a store by a fresh load of ``extract``, in one commit.
+
+    Until the commit, readers see the old content, and so they do for good if the reset
+    fails. The replaced files stay in the store's folders, for readers still at work.
+    Returns per store table the rows before and after and the largest id (``last_id``).
+    """
+    runs = committed_runs(spark, store)
+    before = {table: read_store_table(spark, store, table, runs).count() for table in STORE_TABLES}
+    # One label per load run since the last reset.
+    replaces = [row[0] for row in runs.select(RUN).collect()]
+    _load_fresh(
+        spark, classified_arrival_lines(extract), landed_files(extract), store, run_id or new_run_id("reset"), replaces=replaces
+    )
+    runs = committed_runs(spark, store)
+    counted = [
+        read_store_table(spark, store, table, runs).agg(
+            F.lit(table).alias("table_name"),
+            F.lit(before[table]).cast("long").alias("rows_before"),
+            F.count(F.lit(1)).alias("rows_after"),
+            (F.max(id_col) if id_col else F.lit(None)).cast("long").alias("last_id"),
+        )
+        for table, id_col in STORE_TABLES.items()
+    ]
+    return reduce(DataFrame.unionByName, counted)
+
+
 FileList = Sequence[str] | DataFrame
 
 
@@ -336,30 +422,16 @@ def listed_file_load(
     order = file_order(spark, file_names)
     check_listed_files(extract, order)
     listed_files = order.select(F.col("list_index").alias("batch_key"), "file_name")
-    lines = for_loading(classify_prepared(listed_lines(extract, order), files=listed_files)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    frames = _materialise(build_fresh(lines, spark))
-    try:
-        require_valid(frames.star(), repeated=False)
-        files = landed_files(extract.join(order.select("file_name"), "file_name", "left_semi"))
-        _write_batch(
-            frames, store, files, run_id, "errorifexists",
-            frames.facilities, frames.procedures, frames.care_types,
-        )
-    finally:
-        _release(frames)
+    files = landed_files(extract.join(order.select("file_name"), "file_name", "left_semi"))
+    _load_fresh(spark, classify_prepared(listed_lines(extract, order), files=listed_files), files, store, run_id)
     return read_store_visits(spark, store)
 
 
 def read_store_star(spark: SparkSession, store: str) -> Star:
     """The star of a written store, in the stored-table column layout."""
-    return Star(
-        facilities=read_store_table(spark, store, DIM_FACILITY),
-        procedures=read_store_table(spark, store, DIM_PROCEDURE),
-        care_types=read_store_table(spark, store, DIM_CARE_TYPE),
-        visits=read_store_table(spark, store, FACT_VISIT),
-    )
+    runs = committed_runs(spark, store)
+    tables = (DIM_FACILITY, DIM_PROCEDURE, DIM_CARE_TYPE, FACT_VISIT)
+    return Star(*[read_store_table(spark, store, table, runs) for table in tables])
 
 
 def unloaded_lines(spark: SparkSession, extract: DataFrame, store: str) -> DataFrame:
@@ -486,11 +558,28 @@ def create_store(star: Star, ledger: DataFrame, store: str) -> None:
         )
     write(visits, FACT_VISIT, "period")
     write(ledger.select("file_name", "committed_at", "run_id"), LEDGER)
-    for table in (QUARANTINE, MEMBER_GAPS):
+    for table in (QUARANTINE, MEMBER_GAPS, MALFORMED):
         write(spark.createDataFrame([], EMPTY_SCHEMAS[table]).drop(RUN), table)
     _commit(spark, store, INITIAL_RUN, "errorifexists")
 
 
+def repair_store(star: Star, store: str, ledger: DataFrame | None = None) -> DataFrame:
+    """Write a repaired copy of ``star`` as a new store and return its facts.
+
+    The rows that the repair removed go to the store's ``set_aside`` table with their
+    reasons. The repaired star must pass every rule before it is committed. ``ledger``
+    lists the files already loaded; without it, the next load takes every file again.
+    """
+    spark = star.visits.sparkSession
+    repaired, removed = repair_star(star)
+    require_valid(repaired, repeated=False, descriptive=True)
+    removed.write.mode("errorifexists").parquet(os.path.join(store, SET_ASIDE))
+    if ledger is None:
+        ledger = spark.createDataFrame([], EMPTY_SCHEMAS[LEDGER])
+    create_store(repaired, ledger, store)
+    return read_store_table(spark, store, FACT_VISIT).select(*FACT_COLUMNS)
+
+
 def store_exists(spark: SparkSession, store: str) -> bool:
     """Whether ``store`` already holds a commit table (on any file system Spark can read)."""
     try:
@@ -518,8 +607,8 @@ def load_runs(spark: SparkSession, store: str) -> DataFrame:
     Columns: load_run, committed_at, files (ledger entries), read, loaded,
     quarantined and dropped lines (from the run's load report).
     """
-    commits = spark.read.schema(COMMITS_SCHEMA).parquet(os.path.join(store, COMMITS))
-    files = read_store_table(spark, store, LEDGER).groupBy(RUN).agg(F.count(F.lit(1)).alias("files"))
+    commits = committed_runs(spark, store)
+    files = read_store_table(spark, store, LEDGER, commits).groupBy(RUN).agg(F.count(F.lit(1)).alias("files"))
     report_schema = (
         "batch int, file_name string, read long, dropped long, quarantined long, loaded long, "
         "cumulative_loaded long, balanced boolean, load_run string"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carestar.operators.ordering import positions
 from carestar.plans import load, snapshot
 from carestar.session import new_work_dir
+from carestar.sources.csv import landed_csv_lines
 from carestar.sources.tables import read_stored_star, read_table
 from carestar.streaming import live, loading
 
@@ -25,6 +26,27 @@ def load_star(spark: SparkSession, folder: str) -> DataFrame:
     return load.load_star(spark, read_table(spark, folder, "extract_lines"), store)
 
 
+def csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Fresh load of the landed CSV files, malformed lines set aside; returns the loaded visits."""
+    files = read_table(spark, folder, "csv_files")
+    return load.load_csv(spark, landed_csv_lines(files), files, new_work_dir(spark, "csv-load"))
+
+
+def star_reset(spark: SparkSession, folder: str) -> DataFrame:
+    """A store with the stored star, replaced by a fresh load of the extract; rows before and after per table.
+
+    The stored tables stay as they are: the star goes into a fresh store first.
+    """
+    store = new_work_dir(spark, "reset")
+    load.create_store(read_stored_star(spark, folder), read_table(spark, folder, "loaded_files"), store)
+    return load.reset_store(spark, read_table(spark, folder, "extract_lines"), store)
+
+
+def star_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Repaired copy of the stored star in a new store; returns its facts."""
+    return load.repair_store(read_stored_star(spark, folder), new_work_dir(spark, "repair"))
+
+
 def files_by_name(extract: DataFrame) -> DataFrame:
     """Every landed file with its position in file-name order, built on the cluster."""
     names = extract.select("file_name").distinct()

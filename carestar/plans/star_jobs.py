@@ -407,3 +407,26 @@ SELECT k.request_id, k.total, k.ambulatory, k.emergency, k.ambulatory_pct, k.eme
        strftime(timezone('UTC', r.requested_at), '%d/%m/%Y %H:%M:%S') AS as_of
 FROM k JOIN dashboard_requests r USING (request_id) LEFT JOIN t USING (request_id) LEFT JOIN s USING (request_id)
 """
+
+# Facts that stay in the stored star once faulty and repeated rows are out.
+STAR_REPAIR_SQL = """
+WITH f AS (
+  SELECT facility_code AS code, min(facility_id) AS id FROM stored_facilities
+  WHERE facility_name IS NOT NULL AND length(rtrim(facility_code, ' ')) <= 7 AND length(rtrim(facility_name, ' ')) <= 200 GROUP BY 1),
+p AS (
+  SELECT procedure_code AS code, min(procedure_id) AS id FROM stored_procedures
+  WHERE length(rtrim(procedure_code, ' ')) <= 10 AND length(rtrim(procedure_name, ' ')) <= 250 AND length(rtrim(group_code, ' ')) <= 2
+    AND length(rtrim(group_name, ' ')) <= 150 AND length(rtrim(subgroup_code, ' ')) <= 4 GROUP BY 1),
+c AS (
+  SELECT care_type_code AS code, min(care_type_id) AS id FROM stored_care_types
+  WHERE length(rtrim(care_type_code, ' ')) <= 2 AND length(rtrim(care_type_name, ' ')) <= 100
+    AND category IN ('Ambulatorial', 'Emergencia') GROUP BY 1)
+SELECT v.visit_id, v.period, f.id AS facility_id, p.id AS procedure_id, c.id AS care_type_id,
+       v.complexity, v.org_form_code, v.quantity
+FROM (SELECT DISTINCT * FROM stored_visits) v
+JOIN stored_facilities sf USING (facility_id) JOIN f ON f.code = sf.facility_code
+JOIN stored_procedures sp USING (procedure_id) JOIN p ON p.code = sp.procedure_code
+JOIN stored_care_types sc USING (care_type_id) JOIN c ON c.code = sc.care_type_code
+WHERE v.visit_id IS NOT NULL AND v.period IS NOT NULL AND v.quantity >= 0
+  AND length(rtrim(v.complexity, ' ')) <= 30 AND length(rtrim(v.org_form_code, ' ')) <= 10
+"""

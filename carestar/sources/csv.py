@@ -1,18 +1,14 @@
-"""Raw monthly extracts as landed: Latin-1, comma-separated, double-quoted CSV files.
-
-Each file starts with one header line, whose text is ignored; the twelve
-fields are bound by position as strings (no type inference, only empty
-fields are null). The reader returns the landed-lines layout used by the
-rest of the library: ``file_name``, ``line_no``, ``received_at`` and the
-twelve raw columns.
-
-Line numbers are rebuilt without reading a file in one task: rows keep the
-order in which each input split is read, every split is one bucket of
-consecutive lines of one file (identified by its byte offset in the file),
-and buckets are numbered by a small per-split summary. Splits are bounded by
-``spark.sql.files.maxPartitionBytes``, so no task ever holds a whole file.
-Quoted fields with line breaks need ``multi_line=True``, which reads each
-file in one split.
+"""Raw monthly extracts as landed: Latin-1, comma-separated CSV files.
+
+Files come as paths (:func:`read_extract_csv`) or as a table that holds each file's bytes
+(:func:`landed_csv_lines`). Both give one row per line: ``file_name``, ``line_no``,
+``received_at``, the twelve raw columns, ``malformed`` and ``line``, the text as landed.
+
+Every line ends at a line feed, also inside quotes, and counts in ``line_no``. The header
+(line 1) and empty lines give no row. A line must hold exactly twelve fields, each either
+plain text without quotes or text in double quotes with inner quotes doubled. Any other
+line is flagged as malformed and its twelve columns are null, so no value can shift into a
+wrong column. Fields are strings; only empty ones are null.
 """
 
 from __future__ import annotations
@@ -20,54 +16,66 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from carestar.operators.ordering import sequence_in_buckets
 from carestar.schemas import RAW_COLUMNS
 
-RAW_SCHEMA = StructType([StructField(c, StringType(), True) for c in RAW_COLUMNS])
+ENCODING = "ISO-8859-1"
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+RECORD = rf"\A{FIELD}(?:,{FIELD}){{{len(RAW_COLUMNS) - 1}}}\z"
+
+
+def _unquoted(field: Column) -> Column:
+    """A field without enclosing quotes, inner quotes single; null if empty."""
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Split ``line`` into the twelve raw columns and flag malformed lines; other columns stay."""
+    data = lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
+    fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({FIELD}),"), F.lit(1))
+    split = data.withColumn("fields", F.when(F.col("line").rlike(RECORD), fields))
+    return split.select(
+        *data.columns,
+        F.col("fields").isNull().alias("malformed"),
+        *[_unquoted(F.col("fields")[i]).alias(c) for i, c in enumerate(RAW_COLUMNS)],
+    )
+
+
+def landed_csv_lines(files: DataFrame) -> DataFrame:
+    """Lines of files held as bytes in ``content``, beside ``file_name`` and ``received_at``."""
+    text = F.decode("content", ENCODING)
+    lines = files.select("file_name", "received_at", F.posexplode(F.split(text, "\r?\n")).alias("place", "line"))
+    return parse_lines(lines.select("file_name", (F.col("place") + 1).cast("long").alias("line_no"), "received_at", "line"))
 
 
-def read_extract_csv(
-    spark: SparkSession,
-    paths: Sequence[str],
-    null_tokens: Sequence[str] = (),
-    multi_line: bool = False,
-) -> DataFrame:
+def read_extract_csv(spark: SparkSession, paths: Sequence[str], null_tokens: Sequence[str] = ()) -> DataFrame:
     """Read extract files; a missing path fails the read before anything is loaded.
 
     ``null_tokens`` lists extra texts that mean null (for example ``NA``).
+
+    No task reads a whole file: lines keep the order in which each input split is read,
+    every split is one bucket of consecutive lines of one file (known by its byte offset),
+    and a small summary with one row per split gives each bucket its first line number.
     """
-    raw = (
-        spark.read.schema(RAW_SCHEMA)
-        .option("header", True)
-        .option("encoding", "ISO-8859-1")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-        .csv(list(paths))
-    )
+    raw = spark.read.option("lineSep", "\n").text(list(paths))
     located = raw.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("read_order"),
-        *RAW_COLUMNS,
+        F.regexp_replace(F.decode(F.col("value").cast("binary"), ENCODING), r"\r\z", "").alias("line"),
     )
+    numbered = sequence_in_buckets(located, ["file_path"], "block_start", "read_order", "line_no", restart_by=["file_path"])
+    parsed = parse_lines(numbered.select("file_path", "file_name", "line_no", "received_at", "line"))
     if null_tokens:
-        located = located.select(
-            *[c for c in located.columns if c not in RAW_COLUMNS],
-            *[F.when(~F.col(c).isin(list(null_tokens)), F.col(c)).alias(c) for c in RAW_COLUMNS],
-        )
-    # Data lines are numbered from 2: line 1 is the header.
-    numbered = sequence_in_buckets(
-        located, ["file_path"], "block_start", "read_order", "line_no", start=1, restart_by=["file_path"]
-    )
-    return numbered.select("file_path", "file_name", "line_no", "received_at", *RAW_COLUMNS)
+        kept = {c: F.when(~F.col(c).isin(list(null_tokens)), F.col(c)) for c in RAW_COLUMNS}
+        parsed = parsed.withColumns(kept)
+    return parsed
 
 
 def read_listed_extracts(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:

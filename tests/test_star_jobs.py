@@ -67,6 +67,7 @@ CASES = [
     (extract_jobs.procedure_upsert, extract_jobs.PROCEDURE_UPSERT_SQL),
     (extract_jobs.reporting_gaps, extract_jobs.REPORTING_GAPS_SQL),
     (extract_jobs.file_history, extract_jobs.FILE_HISTORY_SQL),
+    (extract_jobs.store_drift, extract_jobs.STORE_DRIFT_SQL),
 ]
 
 WRITING = [
@@ -78,6 +79,8 @@ WRITING = [
     (load_jobs.live_top_facilities, star_jobs.LIVE_TOP_FACILITIES_SQL),
     (load_jobs.live_kpis, star_jobs.LIVE_KPIS_SQL),
     (load_jobs.dashboard_snapshot, star_jobs.DASHBOARD_SNAPSHOT_SQL),
+    (load_jobs.star_reset, extract_jobs.STAR_RESET_SQL),
+    (load_jobs.star_repair, star_jobs.STAR_REPAIR_SQL),
 ]
 
 
