@@ -7,10 +7,11 @@ repeated choices are computed once.
 
 Visits are first summed per (facility_name, specialty, period, category).
 Selections naming facilities are exploded to one row per name and joined to
-that cube by name (then checked against their specialty list); selections
-naming only specialties are joined by specialty; the unfiltered selection
-takes the whole cube. No request is ever paired with visits outside its
-choice, and the per-request results are joined back by selection key.
+that cube by name (then checked against their specialty list). A specialty
+holds a large part of the cube, so for selections naming only specialties, and
+for the unfiltered one, the cube is first summed to the columns a result needs.
+No request is ever paired with visits outside its choice, and the per-request
+results are joined back by selection key.
 """
 
 from __future__ import annotations
@@ -50,50 +51,50 @@ def request_cube(summary: DataFrame) -> DataFrame:
     )
 
 
-def matched(cube: DataFrame, sels: DataFrame) -> DataFrame:
-    """Cube rows selected by each distinct selection, tagged with its key."""
+def selected_sums(cube: DataFrame, sels: DataFrame, by: list[str]) -> DataFrame:
+    """Total of every distinct selection (``sel_key``) per value of the ``by`` columns."""
+
+    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys, *by).agg(F.sum("total").cast("long").alias("total"))
+
     distinct = sels.select("sel_key", "fac_cond", "spec_cond").dropDuplicates(["sel_key"])
     by_facility = (
         distinct.filter(F.col("fac_cond").isNotNull())
         .select("sel_key", "spec_cond", F.explode("fac_cond").alias("facility_name"))
         .join(cube, "facility_name")
         .filter(F.col("spec_cond").isNull() | F.coalesce(F.array_contains("spec_cond", F.col("specialty")), F.lit(False)))
-        .drop("spec_cond")
     )
     by_specialty = (
         distinct.filter(F.col("fac_cond").isNull() & F.col("spec_cond").isNotNull())
         .select("sel_key", F.explode("spec_cond").alias("specialty"))
-        .join(cube, "specialty")
+        .join(summed(cube, "specialty"), "specialty")
     )
-    # The unfiltered selection is the whole cube; its key is a constant, and
-    # the final join by key drops it when no request asks for it.
-    everything = cube.withColumn("sel_key", F.lit(UNFILTERED_KEY))
-    cols = ["sel_key", "facility_name", "specialty", "period", "category", "total"]
-    return by_facility.select(*cols).unionByName(by_specialty.select(*cols)).unionByName(everything.select(*cols))
+    # The unfiltered selection has a constant key; the final join by key drops it when no
+    # request asks for it.
+    everything = summed(cube).withColumn("sel_key", F.lit(UNFILTERED_KEY))
+    cols = ["sel_key", *by, "total"]
+    matched = by_facility.select(*cols).unionByName(by_specialty.select(*cols)).unionByName(everything.select(*cols))
+    return summed(matched, "sel_key")
 
 
-def request_series(sels: DataFrame, selected: DataFrame) -> DataFrame:
+def request_series(sels: DataFrame, cube: DataFrame) -> DataFrame:
     """Per request: sum of quantity per period and category of its selected visits."""
-    per_selection = selected.groupBy("sel_key", "period", "category").agg(
-        F.sum("total").cast("long").alias("total")
-    )
-    return sels.select("request_id", "sel_key").join(per_selection, "sel_key").select(
+    return sels.select("request_id", "sel_key").join(selected_sums(cube, sels, ["period", "category"]), "sel_key").select(
         "request_id", "period", "category", "total"
     )
 
 
-def request_top_facilities(sels: DataFrame, selected: DataFrame, n: int = TOP_N) -> DataFrame:
+def request_top_facilities(sels: DataFrame, cube: DataFrame, n: int = TOP_N) -> DataFrame:
     """Per request: the ``n`` facility names with the largest selected totals."""
-    per_name = selected.groupBy("sel_key", "facility_name").agg(F.sum("total").cast("long").alias("total"))
-    ranked = top_n_per_group(per_name, ["sel_key"], n, rank_order())
+    ranked = top_n_per_group(selected_sums(cube, sels, ["facility_name"]), ["sel_key"], n, rank_order())
     return sels.select("request_id", "sel_key").join(ranked, "sel_key").select(
         "request_id", "rank", "facility_name", "total"
     )
 
 
-def request_kpis(sels: DataFrame, selected: DataFrame) -> DataFrame:
+def request_kpis(sels: DataFrame, cube: DataFrame) -> DataFrame:
     """Per request (all of them): KPI totals and rates; zeros when nothing is selected."""
-    per_selection = selected.groupBy("sel_key").agg(*kpi_sums())
+    per_selection = selected_sums(cube, sels, ["category"]).groupBy("sel_key").agg(*kpi_sums())
     joined = sels.select("request_id", "sel_key").join(per_selection, "sel_key", "left").na.fill(
         0, ["total", "ambulatory", "emergency"]
     )

@@ -42,16 +42,15 @@ def dashboard_snapshot(spark: SparkSession, star: Star, dashboard_requests: Data
     """Write each request's series and top ten under ``out`` and return its KPI cards."""
     cube = requests.request_cube(visit_summary(star)).checkpoint(eager=True)
     sels = requests.selections(dashboard_requests)
-    selected = requests.matched(cube, sels)
 
-    requests.request_series(sels, selected).write.parquet(os.path.join(out, SERIES))
-    requests.request_top_facilities(sels, selected).write.parquet(os.path.join(out, TOP))
+    requests.request_series(sels, cube).write.parquet(os.path.join(out, SERIES))
+    requests.request_top_facilities(sels, cube).write.parquet(os.path.join(out, TOP))
     series = spark.read.parquet(os.path.join(out, SERIES))
     top = spark.read.parquet(os.path.join(out, TOP))
 
     series_rows = series.groupBy("request_id").agg(F.count(F.lit(1)).alias("series_rows"))
     first = top.filter(F.col("rank") == 1).select("request_id", F.col("facility_name").alias("top_facility"))
-    cards = analytics.with_labels(requests.request_kpis(sels, selected))
+    cards = analytics.with_labels(requests.request_kpis(sels, cube))
     stamps = sels.select("request_id", utc_stamp(F.col("requested_at")).alias("as_of"))
     result = (
         cards.join(first, "request_id", "left")

@@ -116,8 +116,7 @@ def filter_visits(
 
 def _requests(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     sels = requests.selections(read_table(spark, folder, "dashboard_requests"))
-    selected = requests.matched(requests.request_cube(_summary(spark, folder)), sels)
-    return sels, selected
+    return sels, requests.request_cube(_summary(spark, folder))
 
 
 def request_series(spark: SparkSession, folder: str) -> DataFrame:
