@@ -125,13 +125,23 @@ def test_live_refresh_across_restarts_counts_each_visit_once(spark, sf001, tmp_p
     def dims():
         return read_stored_star(spark, sf001)
 
-    live.run_live_refresh(spark, flat, dims, sink, checkpoint)
+    seen = live.run_live_refresh(spark, flat, dims, sink, checkpoint)
+    before = seen[live.KPIS].first()
+    assert before.total == sum(r.total for r in seen[live.SERIES].collect())
     land("b", 1)
     first.filter(F.col("period") == F.lit("2019-06-01").cast("date")).coalesce(1).write.parquet(
         os.path.join(landing, "c")
     )
     land("c", 2)
-    tables = live.run_live_refresh(spark, flat, dims, sink, checkpoint)
+
+    def dims_during_refresh():
+        # While a refresh is under way, readers still get the one before, whole.
+        during = live.read_dashboard(spark, sink)
+        assert during[live.KPIS].first() == before
+        assert sum(r.total for r in during[live.SERIES].collect()) == before.total
+        return dims()
+
+    tables = live.run_live_refresh(spark, flat, dims_during_refresh, sink, checkpoint)
     summary = visit_summary(read_stored_star(spark, sf001))
     assert_same(tables[live.SERIES], analytics.monthly_series(summary).toPandas())
     assert_same(tables[live.KPIS], analytics.with_rates(analytics.kpi_totals(summary)).toPandas())
