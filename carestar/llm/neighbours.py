@@ -3,8 +3,8 @@
 Each tree of the forest gives every vector a long string of bits, one for the side of each
 random plane it lies on, and keeps the strings in a sorted array. A query descends to its
 longest matching prefixes, a slice of each array. All trees then ascend together, one bit at
-a time, so that the slices grow until enough candidates are gathered, whose inner products
-are worked out exactly.
+a time, so that the slices grow until enough different candidates are gathered, whose inner
+products are worked out exactly.
 
 Planes measure angles. Every vector therefore gets one more component that lifts it to a
 common length, which turns the largest inner product into the smallest angle.
@@ -15,6 +15,8 @@ in blocks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -24,8 +26,11 @@ TREES = 96
 PREFIX_BITS = 32
 SHARD_ROWS = 16_384
 QUERY_ROWS = 4_096
-# Candidates to gather before scoring, as a share of a shard, counted once per tree.
+# Different vectors to gather before scoring: a share of a shard, but at least so many for each
+# neighbour asked for, since neighbours are less close in a small shard. Shards with fewer are
+# scored whole. On random unit vectors of 64 components this finds over nine in ten neighbours.
 CANDIDATE_SHARE = 0.5
+CANDIDATES_PER_NEIGHBOUR = 100
 
 
 class PrefixForest:
@@ -40,32 +45,39 @@ class PrefixForest:
         keys = self._keys(lifted)
         self.order = np.argsort(keys, axis=1, kind="stable")
         self.keys = np.take_along_axis(keys, self.order, axis=1)
+        # One row of each group of equal vectors.
+        self.different = np.zeros(len(vectors), dtype=bool)
+        self.different[np.unique(vectors, axis=0, return_index=True)[1]] = True
 
     def _keys(self, lifted: np.ndarray) -> np.ndarray:
         """Hash strings as numbers, tree by vector."""
         bits = (lifted @ self.planes > 0).reshape(len(lifted), TREES, PREFIX_BITS)
         return np.packbits(bits, axis=2).view(">u4")[:, :, 0].T.astype(np.int64)
 
-    def candidates(self, queries: np.ndarray, wanted: int):
-        """Positions of each query's candidates, at least ``wanted`` with repeats over trees."""
+    def candidates(self, queries: np.ndarray, own: list[np.ndarray], k: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each query's place and the positions of its candidates, without its ``own`` positions."""
+        different = int(self.different.sum())
+        wanted = max(CANDIDATES_PER_NEIGHBOUR * k, int(different * CANDIDATE_SHARE))
         scale = np.abs(queries).max(axis=1, keepdims=True)
         keys = self._keys(np.column_stack((queries / scale, np.zeros(len(queries)))))
-        low = np.zeros((TREES, len(queries)), dtype=np.int64)
-        high = np.zeros_like(low)
         climbing = np.arange(len(queries))
-        for missing in range(PREFIX_BITS + 1):
+        for missing in range(PREFIX_BITS if wanted >= different else 0, PREFIX_BITS + 1):
             prefix = keys[:, climbing] >> missing
-            for tree in range(TREES):
-                low[tree, climbing] = np.searchsorted(self.keys[tree], prefix[tree] << missing)
-                high[tree, climbing] = np.searchsorted(self.keys[tree], (prefix[tree] + 1) << missing)
-            climbing = climbing[(high - low)[:, climbing].sum(axis=0) < wanted]
+            low = np.stack([np.searchsorted(of_tree, p << missing) for of_tree, p in zip(self.keys, prefix, strict=True)])
+            high = np.stack([np.searchsorted(of_tree, (p + 1) << missing) for of_tree, p in zip(self.keys, prefix, strict=True)])
+            done = np.zeros(len(climbing), dtype=bool)
+            # Slices of different trees overlap, so that only a long enough sum can suffice.
+            for at in np.flatnonzero(((high - low).sum(axis=0) >= wanted) | (missing == PREFIX_BITS)):
+                inside = np.zeros(len(self.vectors), dtype=bool)
+                for tree in range(TREES):
+                    inside[self.order[tree, low[tree, at] : high[tree, at]]] = True
+                inside[own[climbing[at]]] = False
+                if missing == PREFIX_BITS or np.count_nonzero(inside & self.different) >= wanted:
+                    done[at] = True
+                    yield climbing[at], np.flatnonzero(inside)
+            climbing = climbing[~done]
             if not len(climbing):
                 break
-        for q in range(len(queries)):
-            inside = np.zeros(len(self.vectors), dtype=bool)
-            for tree in range(TREES):
-                inside[self.order[tree, low[tree, q] : high[tree, q]]] = True
-            yield np.flatnonzero(inside)
 
 
 def search_shard(index: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -78,10 +90,9 @@ def search_shard(index: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataF
     wanted_vectors = np.stack(queries["vector"].to_numpy()).astype(np.float64)
     forest = PrefixForest(vectors)
     found = []
-    for query_id, query, near in zip(
-        queries["vec_id"], wanted_vectors, forest.candidates(wanted_vectors, max(4 * k, int(len(ids) * CANDIDATE_SHARE))), strict=True
-    ):
-        near = near[ids[near] != query_id]
+    asked = queries["vec_id"].to_numpy()
+    for at, near in forest.candidates(wanted_vectors, [np.flatnonzero(ids == i) for i in asked], k):
+        query_id, query = asked[at], wanted_vectors[at]
         # Summed row by row, so that equal vectors score exactly the same.
         scores = np.einsum("ij,j->i", vectors[near], query)
         if len(near) > k:

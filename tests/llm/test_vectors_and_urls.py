@@ -5,9 +5,11 @@ import re
 from fnmatch import fnmatchcase
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from carestar.llm.neighbours import nearest_neighbours
+from carestar.llm.neighbours import nearest_neighbours, search_shard
 from carestar.llm.urls import SITE_RULES, compile_patterns, judge_urls, match_patterns
 
 
@@ -33,6 +35,19 @@ def test_nearest_vectors(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("size", [12, 100, 500, 2500])
+def test_neighbours_in_tables_of_any_size(size):
+    vectors = np.random.default_rng(size).standard_normal((size, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = pd.DataFrame({"vec_id": range(size), "vector": list(vectors)})
+    found = search_shard(table, table[:40], 20)
+    scores = vectors[:40] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, : min(20, size - 1)]
+    near = found.groupby("query_id")["vec_id"].agg(set)
+    assert sum(len(near[q] & set(b)) for q, b in enumerate(best.tolist())) >= 0.9 * best.size
+
+
 def test_patterns_match_like_globs():
     rng = random.Random(3)
     patterns = ["".join(rng.choices("ab*", k=rng.randint(1, 9))) for _ in range(60)]
