@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -215,16 +215,19 @@ def training_sample(labelled: DataFrame, per_language: int) -> pd.DataFrame:
     return drawn.toPandas().sort_values(["lang", "text"])
 
 
-def language_labeller(labelled: DataFrame, per_language: int = 400) -> Callable[[Column | str], Column]:
-    """A function that turns a text column into ``lang_pred`` and ``score``.
+def learned_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
+    """A model of the languages in ``labelled``, which needs ``doc_id``, ``text`` and ``lang``.
 
-    ``labelled`` needs ``doc_id``, ``text`` and ``lang``. The model is fitted on the driver
-    to a bounded sample, about ``per_language`` texts of each language, and takes a fixed
-    few megabytes.
+    It is fitted on the driver to a bounded sample, about ``per_language`` texts of each
+    language, and takes a fixed few megabytes.
     """
     sample = training_sample(labelled, per_language)
-    model = train(sample["text"].tolist(), sample["lang"].tolist())
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    return train(sample["text"].tolist(), sample["lang"].tolist())
+
+
+def language_labeller(spark: SparkSession, model: LanguageModel) -> Callable[[Column | str], Column]:
+    """A function that turns a text column into ``lang_pred`` and ``score``."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def label(text: pd.Series) -> pd.DataFrame:
@@ -247,11 +250,17 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
     ``und`` with score 0. Ties go to the first language in name order. An empty table gives
     an empty result.
     """
-    label = language_labeller(labelled, per_language)
+    label = language_labeller(docs.sparkSession, learned_languages(labelled, per_language))
     return docs.select("doc_id", label("text").alias("found")).select("doc_id", "found.*")
 
 
 def in_known_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 400) -> DataFrame:
-    """``docs`` without the documents whose language cannot be determined."""
-    label = language_labeller(labelled, per_language)
+    """``docs`` without the documents whose language cannot be determined.
+
+    If ``labelled`` teaches no language, only null texts and texts without letters are left out.
+    """
+    model = learned_languages(labelled, per_language)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    label = language_labeller(docs.sparkSession, model)
     return docs.where(label("text")["lang_pred"] != UNDETERMINED)

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from carestar.llm.decontamination import find_leaks, without_leaks
-from carestar.llm.language import identify_languages, label_texts, train
+from carestar.llm.language import identify_languages, in_known_languages, label_texts, train
 from carestar.llm.licenses import find_licenses
 from carestar.llm.mixing import mix_sources, mixed_documents
 from carestar.llm.quality import score_quality
@@ -37,6 +37,12 @@ def test_languages_of_unseen_and_switching_text(spark):
     assert abs(shares[0] - 0.5) < 0.15
 
 
+def test_texts_stay_if_no_language_is_known(spark):
+    docs = documents(spark, [(10, "Ein Satz"), (11, "это текст"), *ODD_TEXTS])
+    kept = [r.doc_id for r in in_known_languages(docs, docs).collect()]
+    assert sorted(kept, key=str) == sorted([10, 11, None, 5, 5, 6, 7], key=str)
+
+
 def test_quality_of_unseen_text(spark):
     good = sentences(ENGLISH, 120, 4)
     bad = [" | ".join(t.upper().split()) + " $$$" for t in sentences(ENGLISH, 120, 5)]
