@@ -22,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.llm.components import connected_components
@@ -55,15 +55,13 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(votes * 2 > len(starts)).tobytes(), "big")
 
 
-def with_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long), one row per document."""
+def fingerprints(shingle_words: int) -> Column:
+    """The fingerprint of the column ``text`` as a signed long."""
 
-    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = np.array([fingerprint(t, shingle_words) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "bits": found.view(np.int64)})
+    def compute(text: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle_words) for t in text], dtype=np.uint64).view(np.int64))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(compute, "doc_id long, bits long")
+    return F.pandas_udf(compute, "long")("text")
 
 
 def _shard_keys(max_bits: int) -> list:
@@ -174,20 +172,29 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     Equal fingerprints are merged before the search, so a large group of copies is one
     tree node; links and groups stay distributed tables throughout.
     """
-    marked = saved(with_fingerprints(docs, shingle_words), "fingerprints")
-    prints = saved(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    marked = saved(docs.select(F.col("doc_id").cast("long"), fingerprints(shingle_words).alias("bits")), "fingerprints")
+    groups = first_of_groups(marked, "doc_id", max_bits).select("bits", F.col("first").alias("component_id"))
+    return marked.join(groups, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def first_of_groups(marked: DataFrame, key: str, max_bits: int) -> DataFrame:
+    """``bits``, ``root`` (one of its group's fingerprints) and ``first``, the group's smallest ``key``, per fingerprint."""
+    prints = saved(marked.groupBy("bits").agg(F.min(key).alias("first")), "distinct-fingerprints")
     roots = connected_components(fingerprint_links(prints.select("bits"), max_bits))
     rooted = prints.join(roots.withColumnRenamed("node", "bits"), "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.select("bits", "root").join(smallest, "root").select("bits", "component_id")
-    return marked.join(groups, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+    return rooted.select("bits", "root").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` reduced to the document with the smallest doc_id of each near-duplicate group.
+    """``docs`` reduced to one document of each near-duplicate group.
 
-    Rows that repeat a doc_id are reduced to one. Rows without a doc_id are left out.
+    That is the one with the smallest doc_id, or one without doc_id if the group has no
+    other. Of different texts with that doc_id, the one with the smallest checksum stays.
+    Ids decide nothing else: unlike texts stay, also if they share a doc_id or have none.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    checksum = F.md5(F.col("text").cast("binary"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", checksum.alias("checksum"))
+    marked = saved(docs.select(row.alias("row"), fingerprints(shingle_words).alias("bits")), "row-fingerprints")
+    kept = first_of_groups(marked, "row", max_bits).select(F.col("first.doc_id").alias("kept_id"), F.col("first.checksum").alias("kept_checksum"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & checksum.eqNullSafe(F.col("kept_checksum"))
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from carestar.llm.simhash import build_trees, fingerprint, near_duplicate_groups, search_trees
+from carestar.llm.simhash import build_trees, fingerprint, near_duplicate_groups, one_per_group, search_trees
 
 SCHEMA = "doc_id long, text string, bits string, root long"
 
@@ -58,6 +58,14 @@ def test_empty_table(spark):
     assert result.count() == 0
 
 
+def test_one_row_stays_of_each_group(spark):
+    rows = [(None, "alone without an id"), (None, "two of these"), (None, "Two of these"), (1, "one text"), (1, "quite another text"), (1, "one text")]
+    rows += [(None, "with and without id"), (7, "with and without id"), (8, "with and without id"), (None, None), (None, "")]
+    kept = one_per_group(spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)).collect()
+    found = sorted((str(r.doc_id), (r.text or "").lower()) for r in kept)
+    assert found == sorted([("None", "alone without an id"), ("None", "two of these"), ("1", "one text"), ("1", "quite another text"), ("7", "with and without id"), ("None", "")])
+
+
 @pytest.mark.parametrize("radius", [0, 3, 9])
 def test_tree_search_finds_every_pair(radius):
     rng = np.random.default_rng(1)
