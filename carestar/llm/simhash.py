@@ -32,8 +32,10 @@ LOWER_ASCII = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 SHINGLE_SEED = 42
 # Fingerprints per search task, counted once for each shard they are dealt to.
 ROWS_PER_BUCKET = 400_000
-# Tree nodes compared at once while searching, which bounds a task's memory.
+# Pairs of a fingerprint and a tree node compared at once, which bounds a task's memory.
 SEARCH_BLOCK = 50_000
+# Fingerprints of one shard that one task searches for; a fuller shard goes to several tasks.
+SHARD_QUERIES = 5_000
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -99,24 +101,36 @@ def build_trees(shard: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.nda
         heads = left[first][group]
 
 
-def search_trees(bits: np.ndarray, parent: np.ndarray, edge: np.ndarray, root: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of nodes of one tree whose fingerprints differ in 1 to ``max_bits`` bits."""
+def search_trees(
+    bits: np.ndarray, parent: np.ndarray, edge: np.ndarray, root: np.ndarray, max_bits: int, asks: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of nodes of one tree whose fingerprints differ in 1 to ``max_bits`` bits.
+
+    Only pairs whose later node is in ``asks`` are looked for, if it is given. Pairs still to
+    compare wait on a stack. Each leads to at most ``2 * max_bits + 1`` others, one level
+    deeper, so that the stack holds some blocks per level of the tree.
+    """
     # Children in order of (parent, distance): the edges within a radius are one slice.
     order = np.argsort(parent * 65 + edge, kind="stable")
     order = order[parent[order] >= 0]
     keys = parent[order] * 65 + edge[order]
-    for at in range(0, len(bits), SEARCH_BLOCK):
-        query = np.arange(at, min(at + SEARCH_BLOCK, len(bits)))
-        node = root[query]
-        while len(query):
-            distance = np.bitwise_count(bits[query] ^ bits[node]).astype(np.int64)
-            hit = (distance <= max_bits) & (query > node)
+    query = np.arange(len(bits)) if asks is None else asks
+    waiting = [(query, root[query])]
+    while waiting:
+        query, node = waiting.pop()
+        if len(query) > SEARCH_BLOCK:
+            waiting.append((query[SEARCH_BLOCK:], node[SEARCH_BLOCK:]))
+            query, node = query[:SEARCH_BLOCK], node[:SEARCH_BLOCK]
+        distance = np.bitwise_count(bits[query] ^ bits[node]).astype(np.int64)
+        hit = (distance <= max_bits) & (query > node)
+        if hit.any():
             yield query[hit], node[hit]
-            low = np.searchsorted(keys, node * 65 + np.maximum(distance - max_bits, 0))
-            high = np.searchsorted(keys, node * 65 + np.minimum(distance + max_bits, 64), side="right")
-            many = high - low
-            query = np.repeat(query, many)
-            node = order[np.repeat(low - np.cumsum(many) + many, many) + np.arange(len(query))]
+        low = np.searchsorted(keys, node * 65 + np.maximum(distance - max_bits, 0))
+        high = np.searchsorted(keys, node * 65 + np.minimum(distance + max_bits, 64), side="right")
+        many = high - low
+        query = np.repeat(query, many)
+        if len(query):
+            waiting.append((query, order[np.repeat(low - np.cumsum(many) + many, many) + np.arange(len(query))]))
 
 
 def join_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -136,20 +150,31 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     ``prints`` holds distinct values in the long column ``bits``. A shard returns one link
     from each of its linked fingerprints to its group's first, never all pairs of a group.
     """
-    buckets = max(1, -(-prints.count() * (max_bits + 2) * (max_bits + 1) // 2 // ROWS_PER_BUCKET))
     dealt = prints.select("bits", F.explode(F.array(*_shard_keys(max_bits))).alias("shard"))
-    dealt = dealt.withColumn("bucket", F.pmod("shard", F.lit(buckets)))
+    sizes = dealt.groupBy("shard").count().where(F.col("count") > SHARD_QUERIES)
+    full = saved(sizes.select("shard", "count", F.ceil(F.col("count") / SHARD_QUERIES).alias("parts")), "full-shards")
+    parts, copies = full.agg(F.coalesce(F.sum("parts"), F.lit(0)), F.coalesce(F.sum(F.col("count") * (F.col("parts") - 1)), F.lit(0))).first()
+    rows = prints.count() * (max_bits + 2) * (max_bits + 1) // 2 + copies
+    buckets = max(1, -(-rows // ROWS_PER_BUCKET) + parts)
+    if parts:
+        # Every part of a full shard has its whole tree and searches for its own fingerprints.
+        shares = dealt.join(full, "shard", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+        shares = shares.select("bits", "shard", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        dealt = shares.select("bits", "shard", "part", (F.pmod(F.xxhash64("bits"), "parts") == F.col("part")).alias("asks"))
+    else:
+        dealt = dealt.select("bits", "shard", F.lit(0).alias("part"), F.lit(True).alias("asks"))
+    dealt = dealt.withColumn("bucket", F.pmod(F.pmod("shard", F.lit(buckets)) + F.col("part"), F.lit(buckets)))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["shard", "bits"])
-        shard, signed = rows["shard"].to_numpy(), rows["bits"].to_numpy()
+        shard, signed, asks = rows["shard"].to_numpy(), rows["bits"].to_numpy(), rows["asks"].to_numpy()
         shared = np.zeros(len(shard), dtype=bool)
         shared[1:] = shard[1:] == shard[:-1]
         shared[:-1] |= shared[1:]
-        shard, signed = shard[shared], signed[shared]
+        shard, signed, asks = shard[shared], signed[shared], asks[shared]
         bits = signed.view(np.uint64)
         group = np.arange(len(bits))
-        for a, b in search_trees(bits, *build_trees(shard, bits), max_bits):
+        for a, b in search_trees(bits, *build_trees(shard, bits), max_bits, np.flatnonzero(asks)):
             group = join_groups(group, a, b)
         links = pd.DataFrame({"node": signed, "other": signed[group]})
         return links[links["node"] != links["other"]].drop_duplicates()

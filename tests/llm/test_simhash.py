@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from carestar.llm import simhash
 from carestar.llm.simhash import build_trees, fingerprint, near_duplicate_groups, one_per_group, search_trees
 
 SCHEMA = "doc_id long, text string, bits string, root long"
@@ -79,5 +80,35 @@ def test_tree_search_finds_every_pair(radius):
     assert found == expected
 
 
+def close_fingerprints(count):
+    """Different fingerprints that all lie close to one."""
+    rng = np.random.default_rng(3)
+    bits = np.full(count, 0x123456789ABCDEF, dtype=np.uint64)
+    for _ in range(4):
+        bits ^= np.uint64(1) << rng.integers(0, 30, count).astype(np.uint64)
+    return np.unique(bits)
+
+
+def test_tree_search_holds_bounded_blocks(monkeypatch):
+    monkeypatch.setattr(simhash, "SEARCH_BLOCK", 50)
+    bits = close_fingerprints(300)
+    found = [len(a) for a, _ in search_trees(bits, *build_trees(np.zeros(len(bits), dtype=int), bits), 4)]
+    close = np.bitwise_count(bits[:, None] ^ bits[None]) <= 4
+    assert max(found) <= 50 and sum(found) == (close.sum() - len(bits)) // 2
+
+
+def test_full_shards_are_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SHARD_QUERIES", 60)
+    bits = close_fingerprints(400)
+    prints = spark.createDataFrame([(int(b),) for b in bits], "bits long")
+    group = np.arange(len(bits))
+    links = simhash.fingerprint_links(prints, 2).collect()
+    place = {int(b): i for i, b in enumerate(bits)}
+    for link in links:
+        group = simhash.join_groups(group, np.array([place[link.node]]), np.array([place[link.other]]))
+    a, b = np.nonzero(np.bitwise_count(bits[:, None] ^ bits[None]) <= 2)
+    assert np.array_equal(group, simhash.join_groups(np.arange(len(bits)), a, b))
+
+
 def test_short_text_is_hashed_whole():
     assert fingerprint("Two Words", 4) == xxhash.xxh64_intdigest(b"two words", 42)
