@@ -2,14 +2,16 @@
 
 Strong patterns (assigned secrets, access keys, long hexadecimal strings) are reported
 wherever they stand. Weak parts - account names, mixed-case strings that could be keys, and
-service addresses - are reported only when a complementary part starts close by: a name or
-an address needs a secret, and a possible key needs a name or an address.
+service addresses - are reported only when a complementary part stands close by or in the same
+block of settings: a name or an address needs a secret, and a possible key needs a name or an
+address.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 STRONG_KINDS = ("assign", "access", "hex")
 KINDS = (*STRONG_KINDS, "account", "key", "endpoint")
 SPAN_TYPE = "array<struct<kind: string, start: long, end: long>>"
+# Characters between the end of one part and the start of the next.
 SCOPE_CHARS = 200
 REPLACEMENT = "[removed]"
 
@@ -31,10 +34,70 @@ KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-
 ENDPOINT = re.compile(r"""\b(?:(?:https?|ftp|s3|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?)[\w.:@-]{4,}""", re.ASCII)
 
 
-def near(place: int, starts: list[int]) -> bool:
-    """Whether one of the sorted ``starts`` lies within the scope around ``place``."""
-    at = bisect_left(starts, place - SCOPE_CHARS)
-    return at < len(starts) and starts[at] <= place + SCOPE_CHARS
+# What follows the host in an address.
+ADDRESS_REST = re.compile(r"""[^\s"'<>]*""")
+SECTION_LINE = re.compile(r"[ \t]*\[[^\[\]]+\]\s*")
+SETTING_LINE = re.compile(
+    r"""[ \t]*(?:(?:-|export|set)[ \t]+)?["']?[\w.-]+["']?[ \t]*[:=].*\s*|[ \t]*(?:\#|;|//).*\s*|[ \t]*[\[\](){},;]+\s*"""
+)
+
+
+def setting_blocks(text: str, places: list[int]) -> dict[int, set[tuple[str, int]]]:
+    """The blocks of settings around each place.
+
+    A block is a section under a ``[name]`` line, a run of lines with settings that no empty
+    line interrupts, or what stands directly between a pair of braces.
+    """
+    around = {place: set() for place in places}
+    ordered = sorted(around)
+    block, in_section, at, i = 0, False, 0, 0
+    for line in text.splitlines(keepends=True):
+        at += len(line)
+        inside = True
+        if SECTION_LINE.fullmatch(line):
+            block, in_section = block + 1, True
+        elif not line.strip():
+            block += not in_section
+        elif not SETTING_LINE.fullmatch(line):
+            block, in_section, inside = block + 1, False, False
+        while i < len(ordered) and ordered[i] < at:
+            if inside:
+                around[ordered[i]].add(("lines", block))
+            i += 1
+    opened, i = [], 0
+    for brace in re.finditer("[{}]", text):
+        while i < len(ordered) and ordered[i] < brace.start():
+            if opened:
+                opened[-1][1].append(ordered[i])
+            i += 1
+        if brace[0] == "{":
+            opened.append((brace.start(), []))
+        elif opened:
+            start, held = opened.pop()
+            for place in held:
+                around[place].add(("braces", start))
+    return around
+
+
+def linked(text: str, parts: list[tuple[int, int]], partners: list[tuple[int, int]]) -> set[int]:
+    """Starts of the ``parts`` that have a partner close by or in the same block of settings."""
+    if not parts or not partners:
+        return set()
+    partners = sorted(partners)
+    starts, ends = [a for a, _ in partners], list(accumulate((b for _, b in partners), max))
+    found, alone = set(), []
+    for start, end in parts:
+        after = bisect_right(starts, start)
+        before_is_near = after > 0 and start - ends[after - 1] <= SCOPE_CHARS
+        if before_is_near or after < len(starts) and starts[after] - end <= SCOPE_CHARS:
+            found.add(start)
+        else:
+            alone.append(start)
+    if alone:
+        around = setting_blocks(text, alone + starts)
+        shared = set().union(*(around[place] for place in starts))
+        found.update(place for place in alone if around[place] & shared)
+    return found
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -52,11 +115,12 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     if "=" in text or ":" in text:
         found["account"] = [m.span() for m in ACCOUNT.finditer(text)]
         found["endpoint"] = [m.span() for m in ENDPOINT.finditer(text)]
-    starts = {kind: [a for a, _ in spans] for kind, spans in found.items()}
-    secrets = sorted(starts["assign"] + starts["hex"] + starts["key"])
-    owners = sorted(starts["access"] + starts["account"] + starts["endpoint"])
-    for kind, partners in (("account", secrets), ("endpoint", secrets), ("key", owners)):
-        found[kind] = [span for span in found[kind] if near(span[0], partners)]
+    addresses = [(a, ADDRESS_REST.match(text, b).end()) for a, b in found["endpoint"]]
+    secrets = found["assign"] + found["hex"] + found["key"]
+    owners = found["access"] + found["account"] + addresses
+    for kind, parts, partners in (("account", found["account"], secrets), ("endpoint", addresses, secrets), ("key", found["key"], owners)):
+        kept = linked(text, parts, partners)
+        found[kind] = [span for span in found[kind] if span[0] in kept]
     return sorted(((k, a, b) for k, spans in found.items() for a, b in spans), key=lambda s: (s[1], KINDS.index(s[0])))
 
 

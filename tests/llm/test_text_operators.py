@@ -86,6 +86,24 @@ def test_credentials_are_linked_by_scope(spark):
     assert clean[10] == "é [removed]' x" and clean[11] == "[removed] [removed]" and clean[1] is None
 
 
+def test_credentials_are_linked_over_long_addresses_and_blocks():
+    # Every credential here is made up for the test.
+    key = "aB3" * 12
+
+    def kinds(text):
+        return [kind for kind, _, _ in find_spans(text)]
+
+    assert kinds(f"see https://db.example.com/{'path/' * 60} {key}") == ["endpoint", "key"]
+    lines = "".join(f"option_{i} = some value\n" for i in range(20))
+    assert kinds(f"user = somebody\n{lines}value = {key}\n") == ["account", "key"]
+    assert kinds(f"[db]\nuser = somebody\n\n{lines}\nvalue = {key}\n") == ["account", "key"]
+    assert kinds(f"[db]\nuser = somebody\n{lines}[other]\nvalue = {key}\n") == []
+    assert kinds(f"user = somebody\n{lines}\nvalue = {key}\n") == []
+    words = "more words " * 30
+    assert kinds(f"call {{ user: somebody, {words} {key} }}") == ["account", "key"]
+    assert kinds(f"call {{ user: somebody }} {words} {{ {key} }}") == []
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     question = "A farmer named Peter has 12 cows and sells 5 of them to Anna for 300 dollars each; how much does Peter earn in total?"
     changed = question.replace("Peter", "Oscar").replace("Anna", "Maria").replace("12", "40").replace("300", "95")
