@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.llm.decontamination import find_leaks
+from carestar.llm.filter_audit import audit_filters
 from carestar.llm.language import identify_languages
 from carestar.llm.licenses import license_summary
 from carestar.llm.mixing import mix_sources
 from carestar.llm.neighbours import nearest_neighbours
+from carestar.llm.passages import remove_shared_passages
 from carestar.llm.quality import score_quality
 from carestar.llm.repeats import remove_repeats
 from carestar.llm.secrets import credential_digest
@@ -75,3 +77,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which site rule."""
     return judge_urls(read_table(spark, folder, "pages"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in every order they could run in."""
+    return audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 13 words that an earlier document has."""
+    return remove_shared_passages(read_table(spark, folder, "documents"), length=13, digest=True)
