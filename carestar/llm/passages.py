@@ -170,7 +170,7 @@ def find_runs(docs: pd.DataFrame, rows: pd.DataFrame, length: int, groups: int)
         found.append({
             "doc_id": docs["doc_id"].to_numpy()[owner], "version": docs["version"].to_numpy()[owner],
             "start": place[at], "content": content[at], "anchor": check[at],
-        })
+        })
     if not found:
         return pd.DataFrame({name.split()[0]: [] for name in f"{SPANS}, content binary, anchor binary".split(", ")})
     table = joined(*found)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 FEATURES = (
     "log_words", "word_length", "upper", "digits", "punctuation", "symbols", "bars", "lines", "distinct_words", "repeated_words", "other_letters",
-)
+)
 BINS = 32
 PAIRS = 6
 ROUNDS = 60

@@ -47,7 +47,7 @@ RUNS = f"{SPANS}, anchor binary, content binary, left binary, right binary"
 TYPES = {
     "kind": np.uint8, "doc_id": np.int64, "version": np.int64, "start": np.int32, "size": np.int32,
     "anchor": np.uint64, "content": np.uint64, "left": np.uint16, "right": np.uint16,
-}
+}
 
 
 def mixed(first: np.ndarray, later: np.ndarray) -> np.ndarray:

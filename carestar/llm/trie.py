@@ -102,7 +102,7 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
         moved = grown.where("taken").select(
             F.col("child").alias("node"), F.col("node").alias("skipped"), F.col("parent").alias("above"),
             *(F.col(v).alias(f"own_{v}") for v in values), *(F.col(p).alias(f"more_{p}") for p in passed),
-        )
+        )
         rest = saved(grown.where("not taken").join(moved, "node", "left"), "tree-rest")
         if rest.isEmpty():
             break
@@ -190,4 +190,4 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
             "conv_id", "depth", F.col("parent.conv_id").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves", "saved_tokens",
             F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"),
         )
-    )
+    )

@@ -31,7 +31,7 @@ SITE_RULES = (
 BLOCKED_PATTERNS = (
     b"*.ads.*", b"*.adserver.*", b"*.doubleclick.*", b"*casino*", b"*cheap-pills*", b"*.porn*", b"*.spam-*", b"*.xxx\xff*",
     b"*\xff*/login*", b"*\xff*/wp-admin*", b"*\xff*.apk", b"*\xff*.exe", b"*\xff*.zip",
-)
+)
 
 
 @dataclass(frozen=True)

@@ -42,7 +42,7 @@ def slow_trie(rows, more_ids=()):
             sha256(",".join(map(str, ends[node])).encode()).hexdigest(),
         )
         for node, of_node in members.items()
-    )
+    )
 
 
 def generated(seed, count):
