@@ -11,7 +11,7 @@ one regular expression with a lookahead, which costs far less than slicing array
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.llm.storage import saved
@@ -56,13 +56,55 @@ def windows(words: Column) -> Column:
     return F.regexp_extract_all(words, F.lit(f" (?=({' '.join([word] * WINDOW_WORDS)}))"), F.lit(1))
 
 
+def window_key(window: Column, wording: Column) -> Column:
+    """What two runs must have in common: their template or, if that is mostly placeholders, their wording."""
+    placeholders = F.regexp_count(window, F.lit("(?<![^ ])[#@~](?![^ ])"))
+    return F.when(placeholders <= WINDOW_WORDS - LITERAL_WORDS, window).otherwise(F.concat(F.lit("="), F.lower(wording)))
+
+
+def placed_windows(texts: DataFrame, id_col: str) -> DataFrame:
+    """Place, ``window`` (key) and ``wording`` (as written) of every run of words of ``plain``."""
+    zipped = F.arrays_zip(windows(template(F.col("plain"))).alias("t"), windows(F.col("plain")).alias("p"))
+    runs = texts.select(id_col, F.posexplode_outer(zipped))
+    return runs.select(id_col, F.col("pos").alias("place"), window_key(F.col("col.t"), F.col("col.p")).alias("window"), F.col("col.p").alias("wording"))
+
+
 def item_windows(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``place``, ``window`` (template) and ``wording`` (as written) of every usable run."""
+    """``item_id``, ``place``, ``window`` (key) and ``wording`` of every run of every item that has one.
+
+    If an item begins with a unit, a number before it in a document would change its first
+    run. That run is left out where there are others.
+    """
     plain = benchmark.select("item_id", plain_text(F.col("text")).alias("plain")).where("item_id is not null")
-    runs = plain.select("item_id", F.posexplode_outer(F.arrays_zip(windows(template(F.col("plain"))).alias("t"), windows(F.col("plain")).alias("p"))))
-    runs = runs.select("item_id", F.col("pos").alias("place"), F.col("col.t").alias("window"), F.col("col.p").alias("wording"))
-    placeholders = F.regexp_count("window", F.lit("(?<![^ ])[#@~](?![^ ])"))
-    return runs.where(placeholders <= WINDOW_WORDS - LITERAL_WORDS)
+    runs = placed_windows(plain, "item_id").where("window is not null")
+    more = F.max("place").over(Window.partitionBy("item_id")) > 0
+    unsure = (F.col("place") == 0) & F.lower("wording").rlike(f"^(?:{UNITS.replace(' ', '|')}) ")
+    return runs.withColumn("more", more).where(~(unsure & F.col("more"))).drop("more")
+
+
+def item_sizes(items: DataFrame) -> DataFrame:
+    """Distinct windows of each item: ``size``, and ``n_free``, those that allow other values."""
+    free = F.when(~F.startswith("window", F.lit("=")), F.col("window"))
+    return items.groupBy("item_id").agg(F.count_distinct("window").alias("size"), F.count_distinct(free).alias("n_free"))
+
+
+def enough(found: Column, found_free: Column) -> Column:
+    """Whether the windows found make an item: of all its windows or, if most allow other values, of those."""
+    of_free = (found_free >= MIN_SIMILARITY * F.col("n_free")) & (2 * F.col("n_free") >= F.col("size"))
+    return (found >= MIN_SIMILARITY * F.col("size")) | of_free
+
+
+def short_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Pairs of documents and items of fewer than five words that stand there as a line of their own."""
+    words = lambda plain: F.size(F.split(F.trim(plain), " "))
+    items = benchmark.select("item_id", F.lower(plain_text(F.col("text"))).alias("line")).where("item_id is not null")
+    items = items.where((words(F.col("line")) < WINDOW_WORDS) & (F.trim("line") != "")).distinct()
+    longest = items.agg(F.max(F.octet_length("line"))).first()[0]
+    if longest is None:
+        return docs.sparkSession.createDataFrame([], "doc_id long, item_id long")
+    # A line with more marks and spaces than this has words too.
+    lines = docs.select("doc_id", F.explode(F.split("text", "[\r\n]+")).alias("line")).where(F.octet_length("line") <= 4 * longest + 100)
+    return lines.select("doc_id", F.lower(plain_text(F.col("line"))).alias("line")).join(items, "line").select("doc_id", "item_id").distinct()
 
 
 def consistent_share(found: DataFrame, items: DataFrame) -> DataFrame:
@@ -85,7 +127,9 @@ def consistent_share(found: DataFrame, items: DataFrame) -> DataFrame:
     )
     kept = aligned.join(fit, keys, "left").where(F.coalesce("fit", F.lit(1.0)) >= MIN_SIMILARITY)
     return kept.groupBy("doc_id", "item_id").agg(
-        F.count_distinct("window").alias("n_windows"), F.coalesce(F.max("changed"), F.lit(0)).alias("changed_values")
+        F.count_distinct("window").alias("n_windows"),
+        F.count_distinct(F.when(~F.startswith("window", F.lit("=")), F.col("window"))).alias("n_found_free"),
+        F.coalesce(F.max("changed"), F.lit(0)).alias("changed_values"),
     )
 
 
@@ -97,35 +141,46 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows found, at least ``MIN_SIMILARITY``), ``n_windows`` and ``changed_values`` (most
     numbers, names or units replaced in one alignment; 0 for a literal copy).
 
-    Rows without an id or text take no part, and neither do items that have no run of five
-    words with at least three of wording. Rows that share an id count as one document or
+    Runs of mostly placeholders must agree word for word. If they are less than half of an
+    item's runs, an item also counts as found by its other runs alone, and the similarity is
+    theirs. An item of fewer than five words is found where it is a whole line.
+
+    Rows without an id or text take no part. Rows that share an id count as one document or
     item. Empty tables give an empty result.
     """
     items = saved(item_windows(benchmark), "item-windows")
-    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("size"))
-    wanted = items.select("item_id", F.xxhash64("window").alias("hash")).distinct()
+    sizes = item_sizes(items)
+    free = ~F.startswith("window", F.lit("="))
+    wanted = items.select("item_id", F.xxhash64("window").alias("hash"), free.alias("free")).distinct()
     if items.count() <= MAX_BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
     named = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    plain = named.select("doc_id", plain_text(F.col("text")).alias("plain"))
+    typed = template(F.col("plain"))
+    # Runs by their wording matter only where placeholders stand close together.
+    dense = typed.rlike(r" [#@~](?: [^ ]++){0,2}? [#@~](?: [^ ]++){0,2}? [#@~] ")
+    by_wording = F.when(dense, F.transform(windows(F.lower("plain")), lambda w: F.concat(F.lit("="), w))).otherwise(F.array().cast("array<string>"))
     # explode_outer: a plain explode would have its input worked out twice.
-    runs = named.select("doc_id", F.explode_outer(windows(template(plain_text(F.col("text"))))).alias("window"))
+    runs = plain.select("doc_id", F.explode_outer(F.concat(windows(typed), by_wording)).alias("window"))
     hits = runs.select("doc_id", F.xxhash64("window").alias("hash")).join(wanted, "hash")
-    counted = hits.groupBy("doc_id", "item_id").agg(F.size(F.collect_set("hash")).alias("n"))
-    likely = saved(counted.join(sizes, "item_id").where(F.col("n") >= MIN_SIMILARITY * F.col("size")), "likely-leaks")
-
-    plain = named.join(likely.select("doc_id").distinct(), "doc_id").select("doc_id", plain_text(F.col("text")).alias("plain"))
-    zipped = F.arrays_zip(windows(template(F.col("plain"))).alias("t"), windows(F.col("plain")).alias("p"))
-    placed = plain.select("doc_id", F.posexplode_outer(zipped)).select(
-        "doc_id", F.col("pos").alias("doc_place"), F.col("col.t").alias("window"), F.col("col.p").alias("doc_wording")
+    counted = hits.groupBy("doc_id", "item_id").agg(
+        F.count_distinct("hash").alias("n"), F.count_distinct(F.when(F.col("free"), F.col("hash"))).alias("n_found_free")
     )
+    likely = saved(counted.join(sizes, "item_id").where(enough(F.col("n"), F.col("n_found_free"))), "likely-leaks")
+
+    again = plain.join(likely.select("doc_id").distinct(), "doc_id")
+    placed = placed_windows(again, "doc_id").withColumnsRenamed({"place": "doc_place", "wording": "doc_wording"})
     found = placed.join(likely.select("doc_id", "item_id"), "doc_id")
-    share = F.col("n_windows") / F.col("size")
-    return (
+    of_all, of_free = F.col("n_windows") / F.col("size"), F.col("n_found_free") / F.col("n_free")
+    similarity = F.when(of_all >= MIN_SIMILARITY, of_all).otherwise(of_free)
+    long = (
         consistent_share(found, items)
         .join(sizes, "item_id")
-        .where(share >= MIN_SIMILARITY)
-        .select("doc_id", "item_id", share.alias("similarity"), "n_windows", "changed_values")
+        .where(enough(F.col("n_windows"), F.col("n_found_free")))
+        .select("doc_id", "item_id", similarity.alias("similarity"), "n_windows", "changed_values")
     )
+    whole = [F.lit(1.0).alias("similarity"), F.lit(1).cast("long").alias("n_windows"), F.lit(0).cast("long").alias("changed_values")]
+    return long.unionByName(short_leaks(named, benchmark).select("doc_id", "item_id", *whole))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

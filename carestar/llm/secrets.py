@@ -10,7 +10,7 @@ address.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 import pandas as pd
@@ -34,6 +34,8 @@ KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-
 ENDPOINT = re.compile(r"""\b(?:(?:https?|ftp|s3|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?)[\w.:@-]{4,}""", re.ASCII)
 
 
+# Paths are full of words and numbers. Inside an address, only an unbroken string can be a key.
+ADDRESS_KEY = re.compile(r"(?=[a-z0-9_]*[A-Z])(?=[A-Z0-9_]*[a-z])(?=[A-Za-z_]*[0-9])[A-Za-z0-9_]{32,}")
 # What follows the host in an address.
 ADDRESS_REST = re.compile(r"""[^\s"'<>]*""")
 SECTION_LINE = re.compile(r"[ \t]*\[[^\[\]]+\]\s*")
@@ -80,23 +82,32 @@ def setting_blocks(text: str, places: list[int]) -> dict[int, set[tuple[str, int
 
 
 def linked(text: str, parts: list[tuple[int, int]], partners: list[tuple[int, int]]) -> set[int]:
-    """Starts of the ``parts`` that have a partner close by or in the same block of settings."""
+    """Starts of the ``parts`` that have a partner close by or in the same block of settings.
+
+    A partner never overlaps the part: a string is no complement of itself.
+    """
     if not parts or not partners:
         return set()
-    partners = sorted(partners)
-    starts, ends = [a for a, _ in partners], list(accumulate((b for _, b in partners), max))
+    starts, ends = sorted(a for a, _ in partners), sorted(b for _, b in partners)
     found, alone = set(), []
     for start, end in parts:
-        after = bisect_right(starts, start)
-        before_is_near = after > 0 and start - ends[after - 1] <= SCOPE_CHARS
-        if before_is_near or after < len(starts) and starts[after] - end <= SCOPE_CHARS:
+        after, before = bisect_left(starts, end), bisect_right(ends, start)
+        if after < len(starts) and starts[after] - end <= SCOPE_CHARS or before and start - ends[before - 1] <= SCOPE_CHARS:
             found.add(start)
         else:
-            alone.append(start)
+            alone.append((start, end))
     if alone:
-        around = setting_blocks(text, alone + starts)
-        shared = set().union(*(around[place] for place in starts))
-        found.update(place for place in alone if around[place] & shared)
+        around = setting_blocks(text, [start for start, _ in alone] + starts)
+        # Where the first partner of a block ends and where its last one starts.
+        reach: dict[tuple[str, int], tuple[int, int]] = {}
+        for start, end in partners:
+            for block in around[start]:
+                first_end, last_start = reach.get(block, (end, start))
+                reach[block] = min(first_end, end), max(last_start, start)
+        for start, end in alone:
+            spans = [reach[block] for block in around[start] if block in reach]
+            if any(first_end <= start or last_start >= end for first_end, last_start in spans):
+                found.add(start)
     return found
 
 
@@ -116,11 +127,24 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
         found["account"] = [m.span() for m in ACCOUNT.finditer(text)]
         found["endpoint"] = [m.span() for m in ENDPOINT.finditer(text)]
     addresses = [(a, ADDRESS_REST.match(text, b).end()) for a, b in found["endpoint"]]
-    secrets = found["assign"] + found["hex"] + found["key"]
-    owners = found["access"] + found["account"] + addresses
-    for kind, parts, partners in (("account", found["account"], secrets), ("endpoint", addresses, secrets), ("key", found["key"], owners)):
+    keys, address_keys = found["key"], []
+    if keys and addresses:
+        starts, ends = [a for a, _ in addresses], [0, *accumulate((b for _, b in addresses), max)]
+        keys = [(a, b) for a, b in keys if a >= ends[bisect_right(starts, a)]]
+        address_keys = [m.span() for low, high in addresses for m in ADDRESS_KEY.finditer(text, low, high)]
+    found["key"] = sorted({*keys, *address_keys})
+    names = found["access"] + found["account"]
+    secrets = found["assign"] + found["hex"] + keys
+    # An address is no partner of a key inside another address: texts often hold several links.
+    for kind, parts, partners in (
+        ("account", found["account"], secrets + address_keys),
+        ("endpoint", addresses, secrets),
+        ("key", keys, names + addresses),
+        ("key", address_keys, names),
+    ):
         kept = linked(text, parts, partners)
-        found[kind] = [span for span in found[kind] if span[0] in kept]
+        dropped = {start for start, _ in parts} - kept
+        found[kind] = [span for span in found[kind] if span[0] not in dropped]
     return sorted(((k, a, b) for k, spans in found.items() for a, b in spans), key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -1,7 +1,9 @@
 """Language, quality, licence, credential, leak and mixing operators on small made-up texts."""
 
 import random
+import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -10,7 +12,7 @@ from carestar.llm.language import identify_languages, in_known_languages, label_
 from carestar.llm.licenses import find_licenses
 from carestar.llm.mixing import mix_sources, mixed_documents
 from carestar.llm.quality import score_quality
-from carestar.llm.secrets import find_credentials, find_spans, without_credentials
+from carestar.llm.secrets import credential_digest, find_credentials, find_spans, without_credentials
 
 from .helpers import ODD_TEXTS, documents
 
@@ -104,6 +106,44 @@ def test_credentials_are_linked_over_long_addresses_and_blocks():
     assert kinds(f"call {{ user: somebody }} {words} {{ {key} }}") == []
 
 
+def test_ordinary_addresses_are_no_credentials():
+    # Every credential here is made up for the test.
+    link = "https://www.example.org/en/Articles-about-Gardening/2019/05/spring.html"
+    key = "aB3" * 12
+    assert find_spans(link) == []
+    assert find_spans(f"{link} and {link.replace('05', '06')}") == []
+    assert find_spans(f"account = {key}") == []
+    assert find_spans(f"[a]\naccount = {key}\n") == []
+    assert [k for k, _, _ in find_spans(f"user = somebody, {link}")] == []
+    hook = f"https://hooks.example.com/{key}"
+    assert find_spans(hook) == []
+    assert [k for k, _, _ in find_spans(f"user = somebody, {hook}")] == ["account", "key"]
+    assert [k for k, _, _ in find_spans(f"{link} {key}")] == ["endpoint", "key"]
+
+
+def test_credential_digest_matches_plain_version(spark):
+    # Every credential here is made up for the test.
+    rng = random.Random(8)
+    pieces = ["password", "Passwd", "secret", "TOKEN", "api_key", "apikey", '"', "'", " ", ": ", "=", ":=", "aB3/x.y", "abcde", "é", "\n"]
+    pieces += ["AKIA" + "Q7" * 9, "AKIA" + "Z" * 15, "0f" * 12, "0f" * 11, "0F" * 12, "hunter2hunter2"]
+    rows = [(10 + i, "".join(rng.choices(pieces, k=rng.randint(0, 25)))) for i in range(300)] + ODD_TEXTS
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
+    def digest(text):
+        text = text or ""
+        spans = [("assign", m.start(), m.end()) for m in re.finditer(assign, text, re.I | re.A) if len(m.group(2)) > 5]
+        spans += [("access", m.start(), m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m.group()) > 19]
+        spans += [("hex", m.start(), m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m.group()) > 23]
+        spans.sort(key=lambda s: (s[1], ["assign", "access", "hex"].index(s[0])))
+        counts = [sum(s[0] == kind for s in spans) for kind in ("assign", "access", "hex")]
+        return (*counts, sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest())
+
+    found = credential_digest(documents(spark, rows)).collect()
+    assert sorted((str(r.doc_id), r.n_assign, r.n_access, r.n_hex, r.base_sha256) for r in found) == sorted((str(d), *digest(t)) for d, t in rows)
+    assert sum(r.n_assign for r in found) > 50 and all(r.n_assign <= r.spans.count("assign") for r in found)
+    assert credential_digest(documents(spark, [])).count() == 0
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     question = "A farmer named Peter has 12 cows and sells 5 of them to Anna for 300 dollars each; how much does Peter earn in total?"
     changed = question.replace("Peter", "Oscar").replace("Anna", "Maria").replace("12", "40").replace("300", "95")
@@ -120,6 +160,45 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_of_short_items_and_of_items_full_of_values(spark):
+    items = [
+        (1, "Add 12 34 56 78 90 and 11 12 13 14."),
+        (2, "Name the largest planet."),
+        (3, "What is the value of 12 34 56 78 90 11 13 15 17?"),
+        (4, "Anna Berta Clara Dora 7 kg"),
+        (5, "Paris?"),
+    ]
+    texts = [
+        *((10 + i, text) for i, text in items),
+        (20, "What is the value of a good rest?"),
+        (21, "Add 12 34 56 78 91 and 11 12 13 15."),
+        (22, "Some lines before.\nname the  largest planet\r\nand after"),
+        (23, "Please name the largest planet of all, said Paris to Anna Berta Clara."),
+        (24, f"Long text around it: {items[2][1]} {'More words. ' * 50}"),
+    ]
+    found = find_leaks(documents(spark, texts + ODD_TEXTS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(11, 1), (12, 2), (13, 3), (14, 4), (15, 5), (22, 2), (24, 3)]
+
+
+def test_every_verbatim_item_is_found_and_nothing_else(spark):
+    rng = random.Random(9)
+    words = [*ENGLISH, "Anna", "Peter", "12", "300", "7", "kg", "Berlin", "it's", "x-ray"]
+    items = [(i, " ".join(rng.choices(words, k=rng.randint(1, 20)))) for i in range(60)]
+    fill = lambda: " ".join(str(rng.random()) + "z" for _ in range(rng.randint(0, 9)))
+    docs = [(100 + i, "\n".join([fill(), *(t for _, t in rng.sample(items, rng.randint(0, 3))), fill()])) for i in range(150)]
+
+    def plain(text):
+        return re.sub(r"[-'.\s]+", " ", text).strip().lower()
+
+    slow = set()
+    for doc_id, text in docs:
+        lines, whole = {plain(line) for line in text.split("\n")}, f" {plain(text)} "
+        slow |= {(doc_id, i) for i, t in items if (plain(t) in lines if len(plain(t).split()) < 5 else f" {plain(t)} " in whole)}
+    found = {(r.doc_id, r.item_id): r.similarity for r in find_leaks(documents(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found.keys() >= slow
+    assert all(s < 1 for pair, s in found.items() if pair not in slow) and len(found) <= len(slow) + 5
+
+
 def test_mixture_meets_budget_and_repeats(spark):
     rng = random.Random(6)
     rows = [(100 + i, "w " * rng.randint(1, 40), None, rng.choice(["big"] * 18 + ["small", None])) for i in range(2000)]
