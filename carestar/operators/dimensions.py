@@ -10,6 +10,8 @@ Surrogate ids continue after the largest stored id, in order of first line.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,18 +64,23 @@ def max_id(stored: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def upsert(
-    stored: DataFrame,
-    loaded: DataFrame,
-    key: str,
-    attributes: list[str],
-    id_col: str,
-) -> DataFrame:
-    """Insert-only upsert: stored rows unchanged plus new codes with fresh ids."""
+def additions(stored: DataFrame, loaded: DataFrame, key: str, attributes: list[str], id_col: str) -> DataFrame:
+    """Rows that an insert-only upsert adds to the stored dimension: new codes with fresh ids."""
     fresh = new_members(loaded, stored, key, attributes)
-    numbered = number_members(fresh, id_col, start=max_id(stored, id_col))
-    columns = [id_col, key, *attributes]
-    return stored.select(*columns).unionByName(numbered.select(*columns))
+    return number_members(fresh, id_col, start=max_id(stored, id_col)).select(id_col, key, *attributes)
+
+
+def append_members(spark: SparkSession, path: str, missing: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append to the dimension stored at ``path`` the rows that ``missing`` finds it lacks.
+
+    Stored rows are never rewritten, and a second call appends nothing. Returns the whole
+    dimension, read back.
+    """
+    stored = spark.read.parquet(path)
+    # Worked out before the write, which would otherwise change what it reads.
+    rows = missing(stored).checkpoint()
+    rows.select(*(F.col(f.name).cast(f.dataType) for f in stored.schema)).write.mode("append").parquet(path)
+    return spark.read.schema(stored.schema).parquet(path)
 
 
 def resolve_ids(stored: DataFrame, key: str, id_col: str) -> DataFrame:
@@ -89,8 +96,8 @@ def care_type_seed(spark: SparkSession) -> DataFrame:
     )
 
 
-def upsert_care_types(stored: DataFrame) -> DataFrame:
-    """Stored care types unchanged plus the seed codes they lack, numbered after the largest id in seed order."""
+def missing_care_types(stored: DataFrame) -> DataFrame:
+    """Seed codes that the stored care types lack, numbered after the largest id in seed order."""
     seed = care_type_seed(stored.sparkSession).withColumnRenamed("care_type_id", "seed_order")
     missing = seed.join(stored.select("care_type_code"), "care_type_code", "left_anti")
     start = max_id(stored, "care_type_id")
@@ -99,5 +106,10 @@ def upsert_care_types(stored: DataFrame) -> DataFrame:
         "care_type_id",
         (F.lit(start) + F.row_number().over(Window.orderBy("seed_order"))).cast("long"),
     )
-    columns = ["care_type_id", "care_type_code", "care_type_name", "category"]
-    return stored.select(*columns).unionByName(numbered.select(*columns))
+    return numbered.select("care_type_id", "care_type_code", "care_type_name", "category")
+
+
+def upsert_care_types(stored: DataFrame) -> DataFrame:
+    """Stored care types unchanged plus the seed codes they lack."""
+    missing = missing_care_types(stored)
+    return stored.select(*missing.columns).unionByName(missing)

@@ -232,6 +232,29 @@ def member_gaps(star: Star) -> DataFrame:
     return _union(parts).filter("missing + too_long > 0")
 
 
+def attribute_gaps(facilities: DataFrame, procedures: DataFrame) -> DataFrame:
+    """Per descriptive column of new members: how many there are, lack a value, or exceed its width.
+
+    A value of whitespace only is missing. Trailing spaces do not count towards the width.
+    """
+    parts = []
+    for table, stored, members in (("dim_facility", "stored_facilities", facilities), ("dim_procedure", "stored_procedures", procedures)):
+        columns = [c for c in DESCRIPTIVE_COLUMNS if c in members.columns]
+        missing = {c: F.coalesce(strip_ws(F.col(c)) == "", F.lit(True)) for c in columns}
+        counts = [
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.count(F.lit(1)).alias("members"),
+                F.count_if(missing[c]).alias("missing"),
+                F.count_if(~missing[c] & (F.length(F.rtrim(c)) > WIDTHS[stored][c])).alias("overlong"),
+            )
+            for c in columns
+        ]
+        one_pass = members.agg(F.array(*counts).alias("counts"))
+        parts.append(one_pass.select(F.lit(table).alias("table_name"), F.inline("counts")))
+    return _union(parts)
+
+
 RULES = ["not_null", "unique", "foreign_key", "domain", "width"]
 
 

@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.functions.parsing import care_category
-from carestar.operators import audits
+from carestar.operators import audits, quality
 from carestar.operators.cleaning import trim_text as _trim_text, with_clean_values
 from carestar.operators.dimensions import (
     FACILITY_ATTRIBUTES,
     PROCEDURE_ATTRIBUTES,
+    additions,
+    append_members,
     first_seen,
     first_seen_facilities as build_first_seen_facilities,
     first_seen_procedures as build_first_seen_procedures,
+    missing_care_types,
     new_members,
-    upsert,
-    upsert_care_types,
 )
 from carestar.operators.facts import key_resolution as _key_resolution
 from carestar.operators.quarantine import classify_prepared
@@ -32,6 +33,7 @@ from carestar.operators.star import visit_summary
 from carestar.plans import load
 from carestar.plans.star_jobs import VISITS_VIEW_SQL
 from carestar.schemas import RAW_COLUMNS
+from carestar.session import new_work_dir
 from carestar.sources import extract as src
 from carestar.sources.csv import landed_csv_lines
 from carestar.sources.tables import read_stored_star, read_table
@@ -98,9 +100,10 @@ def clean_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines a fresh load must not take, with the first failing reason."""
-    lines = load.classified_arrival_lines(_extract(spark, folder))
-    return lines.filter(F.col("status") == "quarantined").select("file_name", "line_no", "reason")
+    """Writes the lines a fresh load must not take, with all raw columns; returns their first failing reasons."""
+    path = new_work_dir(spark, "quarantine")
+    load.quarantine_rows(load.classified_arrival_lines(_extract(spark, folder))).write.parquet(path)
+    return spark.read.parquet(path).select("file_name", "line_no", "reason")
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,6 +149,12 @@ def first_seen_procedures(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and overlong names and groups among the members of a fresh load."""
+    loaded = load.classified_arrival_lines(_extract(spark, folder)).filter(F.col("status") == "loaded")
+    return quality.attribute_gaps(build_first_seen_facilities(loaded), build_first_seen_procedures(loaded))
+
+
 def fact_build(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows of a fresh load with surrogate keys."""
     frames = load.fresh_load_frames(_extract(spark, folder))
@@ -180,21 +189,36 @@ def new_procedure_members(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _own_copy(spark: SparkSession, folder: str, table: str) -> str:
+    """A copy of a stored dimension that a job may append to; the data folder stays as it is."""
+    path = new_work_dir(spark, table)
+    read_table(spark, folder, table).write.parquet(path)
+    return path
+
+
 def facility_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored facilities plus new codes with fresh ids."""
-    loaded, stored = _loaded_beside(spark, folder, "stored_facilities")
-    return upsert(stored, loaded, "facility_code", FACILITY_ATTRIBUTES, "facility_id")
+    """Appends new codes with fresh ids to a copy of the stored facilities; returns all of it."""
+    loaded, _ = _loaded_beside(spark, folder, "stored_facilities")
+    return append_members(
+        spark,
+        _own_copy(spark, folder, "stored_facilities"),
+        lambda stored: additions(stored, loaded, "facility_code", FACILITY_ATTRIBUTES, "facility_id"),
+    )
 
 
 def procedure_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored procedures plus new codes with fresh ids."""
-    loaded, stored = _loaded_beside(spark, folder, "stored_procedures")
-    return upsert(stored, loaded, "procedure_code", PROCEDURE_ATTRIBUTES, "procedure_id")
+    """Appends new codes with fresh ids to a copy of the stored procedures; returns all of it."""
+    loaded, _ = _loaded_beside(spark, folder, "stored_procedures")
+    return append_members(
+        spark,
+        _own_copy(spark, folder, "stored_procedures"),
+        lambda stored: additions(stored, loaded, "procedure_code", PROCEDURE_ATTRIBUTES, "procedure_id"),
+    )
 
 
 def care_type_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored care types plus the missing seed codes."""
-    return upsert_care_types(read_table(spark, folder, "stored_care_types"))
+    """Appends the missing seed codes to a copy of the stored care types; returns all of it."""
+    return append_members(spark, _own_copy(spark, folder, "stored_care_types"), missing_care_types)
 
 
 def key_resolution(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,8 +18,12 @@ Every table except ``commits`` is partitioned by ``load_run``, a label unique
 to each run. A run writes all its tables first and its ``commits`` row last;
 readers only see runs that have a ``commits`` row. A run stopped half-way (a
 lost driver, a killed stream) therefore leaves nothing visible, and running
-it again loads its files once. A commit may also replace earlier runs, which
-hides their rows in the same write. One writer works on a store at a time.
+it again loads its files once. One writer works on a store at a time.
+
+A commit may also hide earlier rows in the same write: a reset starts a new
+generation, a rollback replaces one run, and a compaction takes over the facts of
+all runs before it (see :mod:`carestar.plans.maintenance`). Each commit row carries
+the largest visit id so far, so that a new batch is numbered without reading facts.
 """
 
 from __future__ import annotations
@@ -33,7 +37,7 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestar.operators.audits import reconciliation
@@ -83,9 +87,12 @@ EMPTY_SCHEMAS = {
 }
 FACT_SCHEMA = (
     "visit_id long, facility_id long, procedure_id long, care_type_id long, complexity string, "
-    "org_form_code string, quantity int, file_name string, line_no long, load_run string, period date"
+    "org_form_code string, quantity int, file_name string, line_no long, loaded_by string, load_run string, period date"
+)
+COMMITS_SCHEMA = (
+    "load_run string, committed_at timestamp, replaces array<string>, generation long, sequence long, "
+    "compacts boolean, last_visit_id long"
 )
-COMMITS_SCHEMA = "load_run string, committed_at timestamp, replaces array<string>"
 
 
 def new_run_id(label: str) -> str:
@@ -93,30 +100,75 @@ def new_run_id(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex[:12]}"
 
 
-def committed_runs(spark: SparkSession, store: str) -> DataFrame:
-    """Runs of a store that wrote their commit row and were not replaced since."""
+def read_commits(spark: SparkSession, store: str) -> DataFrame:
+    """Every commit of a store, one row each."""
     commits = spark.read.schema(COMMITS_SCHEMA).parquet(os.path.join(store, COMMITS))
-    replaced = commits.select(F.explode("replaces").alias(RUN))
-    return commits.join(replaced, RUN, "left_anti").select(RUN, "committed_at")
+    return commits.na.fill(0, ["generation", "sequence"]).na.fill(False, ["compacts"])
+
+
+def committed_runs(spark: SparkSession, store: str) -> DataFrame:
+    """Runs of a store that wrote their commit row and were not replaced since.
+
+    ``holds_facts`` tells whether a run's facts still lie in its own files; those of runs
+    before a compaction have moved to the compaction's.
+    """
+    # One narrow row per run: a single window holds them.
+    every = Window.partitionBy(F.lit(0))
+    current = read_commits(spark, store).withColumn("newest", F.max("generation").over(every)).filter("generation = newest")
+    replaced = current.select(F.explode("replaces").alias(RUN))
+    live = current.join(replaced, RUN, "left_anti")
+    compacted = F.max(F.when(F.col("compacts"), F.col("sequence"))).over(every)
+    return live.select(
+        RUN, "committed_at", "compacts", "last_visit_id", (F.col("sequence") >= F.coalesce(compacted, F.lit(0))).alias("holds_facts")
+    )
 
 
-def read_store_table(spark: SparkSession, store: str, table: str, runs: DataFrame | None = None) -> DataFrame:
+def read_store_table(
+    spark: SparkSession, store: str, table: str, runs: DataFrame | None = None, written_by: Sequence[str] | None = None
+) -> DataFrame:
     """The committed rows of one store table, read with its declared schema (so empty tables read too).
 
     Tables read with the same ``runs`` (see :func:`committed_runs`) agree with each other
-    even if another run commits between the reads.
+    even if another run commits between the reads. ``written_by`` limits the read to the
+    files of these runs. Facts name the run that loaded them in ``loaded_by``.
     """
     runs = committed_runs(spark, store) if runs is None else runs
     schema = FACT_SCHEMA if table == FACT_VISIT else EMPTY_SCHEMAS[table]
     rows = spark.read.schema(schema).parquet(os.path.join(store, table))
-    return rows.join(runs.select(RUN), RUN, "left_semi")
+    if written_by is not None:
+        rows = rows.filter(F.col(RUN).isin(list(written_by)))
+    if table != FACT_VISIT:
+        return rows.join(runs.select(RUN), RUN, "left_semi")
+    rows = rows.join(runs.filter("holds_facts").select(RUN), RUN, "left_semi").withColumn("loaded_by", F.coalesce("loaded_by", RUN))
+    # Facts of a run taken back after a compaction still lie in the compaction's files.
+    return rows.join(runs.select(F.col(RUN).alias("loaded_by")), "loaded_by", "left_semi")
 
 
-def _commit(spark: SparkSession, store: str, run_id: str, mode: str, replaces: Sequence[str] = ()) -> None:
-    """Write the run's commit row: the single write that makes the run visible and hides those it replaces."""
-    spark.createDataFrame(
-        [(run_id, datetime.now(timezone.utc), list(replaces))], COMMITS_SCHEMA
-    ).coalesce(1).write.mode(mode).parquet(os.path.join(store, COMMITS))
+def last_visit_id(spark: SparkSession, store: str, runs: DataFrame) -> int:
+    """Largest visit id given so far, from the commit rows; from the facts if a row lacks it."""
+    known = runs.agg(F.max("last_visit_id"), F.count_if(F.col("last_visit_id").isNull())).first()
+    if known[1]:
+        return max_id(read_store_table(spark, store, FACT_VISIT, runs), "visit_id")
+    return known[0] or 0
+
+
+def _commit(
+    spark: SparkSession,
+    store: str,
+    run_id: str,
+    mode: str,
+    last_visit: int,
+    replaces: Sequence[str] = (),
+    restarts: bool = False,
+    compacts: bool = False,
+) -> None:
+    """Write the run's commit row: the single write that makes the run visible and hides what it replaces."""
+    generation, sequence = 0, 0
+    if mode == "append":
+        last = read_commits(spark, store).agg(F.max("generation"), F.max("sequence")).first()
+        generation, sequence = (last[0] or 0) + restarts, (last[1] or 0) + 1
+    row = (run_id, datetime.now(timezone.utc), list(replaces), generation, sequence, compacts, last_visit)
+    spark.createDataFrame([row], COMMITS_SCHEMA).coalesce(1).write.mode(mode).parquet(os.path.join(store, COMMITS))
 
 
 class MissingFilesError(FileNotFoundError):
@@ -261,9 +313,13 @@ def _write_batch(
     new_procedures: DataFrame,
     new_care_types: DataFrame | None,
     malformed: DataFrame | None = None,
-    replaces: Sequence[str] = (),
+    restarts: bool = False,
+    last_visit: int = 0,
 ) -> None:
-    """Write one validated batch under its run label, then commit it with one last write."""
+    """Write one validated batch under its run label, then commit it with one last write.
+
+    ``last_visit`` is the largest visit id before the batch.
+    """
     spark = frames.lines.sparkSession
 
     def write(df: DataFrame, table: str, *partitions: str) -> None:
@@ -292,7 +348,7 @@ def _write_batch(
         files.select("file_name", F.lit(committed).cast("timestamp").alias("committed_at"), F.lit(run_id).alias("run_id")),
         LEDGER,
     )
-    _commit(spark, store, run_id, mode, replaces)
+    _commit(spark, store, run_id, mode, max(last_visit, max_id(frames.facts, "visit_id")), restarts=restarts)
 
 
 def _load_fresh(
@@ -302,19 +358,19 @@ def _load_fresh(
     store: str,
     run_id: str,
     malformed: DataFrame | None = None,
-    replaces: Sequence[str] | None = None,
+    restarts: bool = False,
 ) -> None:
     """Build a star from classified lines alone, validate it and write it.
 
-    The store must be new, unless the run ``replaces`` the earlier runs of an existing one.
+    The store must be new, unless the run ``restarts`` an existing one in place of all its earlier runs.
     """
-    mode = "errorifexists" if replaces is None else "append"
+    mode = "append" if restarts else "errorifexists"
     frames = _materialise(build_fresh(for_loading(classified).persist(StorageLevel.MEMORY_AND_DISK), spark))
     try:
         require_valid(frames.star(), repeated=False)
         _write_batch(
             frames, store, files, run_id, mode,
-            frames.facilities, frames.procedures, frames.care_types, malformed, replaces or (),
+            frames.facilities, frames.procedures, frames.care_types, malformed, restarts,
         )
     finally:
         _release(frames)
@@ -362,10 +418,8 @@ def reset_store(spark: SparkSession, extract: DataFrame, store: str, run_id: str
     """
     runs = committed_runs(spark, store)
     before = {table: read_store_table(spark, store, table, runs).count() for table in STORE_TABLES}
-    # One label per load run since the last reset.
-    replaces = [row[0] for row in runs.select(RUN).collect()]
     _load_fresh(
-        spark, classified_arrival_lines(extract), landed_files(extract), store, run_id or new_run_id("reset"), replaces=replaces
+        spark, classified_arrival_lines(extract), landed_files(extract), store, run_id or new_run_id("reset"), restarts=True
     )
     runs = committed_runs(spark, store)
     counted = [
@@ -434,6 +488,23 @@ def read_store_star(spark: SparkSession, store: str) -> Star:
     return Star(*[read_store_table(spark, store, table, runs) for table in tables])
 
 
+def taken_lines(spark: SparkSession, store: str, files: DataFrame) -> DataFrame:
+    """``file_name`` and ``line_no`` of the lines of ``files`` that earlier runs took.
+
+    The ledger tells which runs took lines of these files, and only their files are read.
+    """
+    runs = committed_runs(spark, store)
+    ledger = read_store_table(spark, store, LEDGER, runs).join(files, "file_name", "left_semi")
+    # As many labels as runs shared these few files, and the latest compaction's.
+    took = [row[0] for row in ledger.select(RUN).distinct().collect()]
+    compacted = [row[0] for row in runs.filter("compacts and holds_facts").select(RUN).collect()] if took else []
+    parts = [
+        read_store_table(spark, store, table, runs, written_by).select("file_name", "line_no")
+        for table, written_by in ((FACT_VISIT, took + compacted), (QUARANTINE, took))
+    ]
+    return parts[0].unionByName(parts[1]).join(files, "file_name", "left_semi")
+
+
 def unloaded_lines(spark: SparkSession, extract: DataFrame, store: str) -> DataFrame:
     """Lines of files the ledger lacks, and the lines of known files that no earlier run has taken.
 
@@ -443,11 +514,8 @@ def unloaded_lines(spark: SparkSession, extract: DataFrame, store: str) -> DataF
     """
     ledger = read_store_table(spark, store, LEDGER).select("file_name").distinct()
     known = extract.filter("line_no > 1").join(ledger, "file_name", "left_semi")
-    files = known.select("file_name").distinct()
-    keys = ["file_name", "line_no"]
-    taken = [read_store_table(spark, store, table).select(*keys) for table in (FACT_VISIT, QUARANTINE)]
-    seen = taken[0].unionByName(taken[1]).join(files, "file_name", "left_semi")
-    return extract.join(ledger, "file_name", "left_anti").unionByName(known.join(seen, keys, "left_anti"))
+    seen = taken_lines(spark, store, known.select("file_name").distinct())
+    return extract.join(ledger, "file_name", "left_anti").unionByName(known.join(seen, ["file_name", "line_no"], "left_anti"))
 
 
 def incremental_load(
@@ -498,7 +566,8 @@ def incremental_load(
         new_proc.select("procedure_id", "procedure_code")), "procedure_code", "procedure_id")
     care_ids = resolve_ids(care_all, "care_type_code", "care_type_id")
 
-    numbered = number_visits(loaded, start=max_id(star.visits, "visit_id"))
+    last_visit = last_visit_id(spark, store, committed_runs(spark, store))
+    numbered = number_visits(loaded, start=last_visit)
     facts = (
         numbered.join(fac_ids, "facility_code")
         .join(proc_ids, "procedure_code")
@@ -526,7 +595,7 @@ def incremental_load(
     require_valid(batch_star, references, repeated=False)
     # Every pending landed file is committed, header-only ones included.
     files = landed_files(pending).checkpoint(eager=True)
-    _write_batch(frames, store, files, run_id, "append", new_fac, new_proc, new_care)
+    _write_batch(frames, store, files, run_id, "append", new_fac, new_proc, new_care, last_visit=last_visit)
 
     return (
         read_store_table(spark, store, FACT_VISIT)
@@ -560,7 +629,7 @@ def create_store(star: Star, ledger: DataFrame, store: str) -> None:
     write(ledger.select("file_name", "committed_at", "run_id"), LEDGER)
     for table in (QUARANTINE, MEMBER_GAPS, MALFORMED):
         write(spark.createDataFrame([], EMPTY_SCHEMAS[table]).drop(RUN), table)
-    _commit(spark, store, INITIAL_RUN, "errorifexists")
+    _commit(spark, store, INITIAL_RUN, "errorifexists", max_id(visits, "visit_id"))
 
 
 def repair_store(star: Star, store: str, ledger: DataFrame | None = None) -> DataFrame:
@@ -607,7 +676,7 @@ def load_runs(spark: SparkSession, store: str) -> DataFrame:
     Columns: load_run, committed_at, files (ledger entries), read, loaded,
     quarantined and dropped lines (from the run's load report).
     """
-    commits = committed_runs(spark, store)
+    commits = committed_runs(spark, store).filter("not compacts")
     files = read_store_table(spark, store, LEDGER, commits).groupBy(RUN).agg(F.count(F.lit(1)).alias("files"))
     report_schema = (
         "batch int, file_name string, read long, dropped long, quarantined long, loaded long, "

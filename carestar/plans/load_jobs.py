@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.operators.ordering import positions
-from carestar.plans import load, snapshot
+from carestar.plans import load, maintenance, snapshot
 from carestar.session import new_work_dir
 from carestar.sources.csv import landed_csv_lines
 from carestar.sources.tables import read_stored_star, read_table
@@ -54,10 +54,36 @@ def files_by_name(extract: DataFrame) -> DataFrame:
 
 
 def load_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Fresh load of the landed extract, then one row per committed run of its store."""
-    store = new_work_dir(spark, "load-runs")
-    load.load_star(spark, read_table(spark, folder, "extract_lines"), store)
-    return load.load_runs(spark, store)
+    """One row per committed run of a store restored from the ledger and the landed extract."""
+    return load.load_runs(spark, _restored_store(spark, folder))
+
+
+def _restored_store(spark: SparkSession, folder: str) -> str:
+    store = new_work_dir(spark, "restored")
+    maintenance.restore_store(spark, read_table(spark, folder, "extract_lines"), read_table(spark, folder, "loaded_files"), store)
+    return store
+
+
+def store_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Compacts a store of many runs; visits and quantity per load run and month, read from the new files."""
+    store = _restored_store(spark, folder)
+    maintenance.compact_store(spark, store)
+    facts = load.read_store_table(spark, store, load.FACT_VISIT).groupBy(F.col("loaded_by").alias("run_id"), "period")
+    return facts.agg(F.count("*").alias("visits"), F.sum("quantity").alias("quantity"))
+
+
+def run_rollback(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Takes one load run back, by default the latest that committed a landed file; returns the remaining visits."""
+    store = _restored_store(spark, folder)
+    if run_id is None:
+        landed = read_table(spark, folder, "extract_lines").select("file_name").distinct()
+        ledger = read_table(spark, folder, "loaded_files").join(landed, "file_name", "left_semi")
+        entry = F.struct("committed_at", F.col(load.RUN).alias("run_id"))
+        last = maintenance.first_runs(ledger).agg(F.max(entry).alias("last")).first()["last"]
+        run_id = last and last["run_id"]
+    if run_id is not None:
+        maintenance.rollback_run(spark, store, run_id)
+    return load.read_store_visits(spark, store)
 
 
 def listed_file_load(spark: SparkSession, folder: str, file_names: list[str] | None = None) -> DataFrame:

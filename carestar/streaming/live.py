@@ -9,7 +9,9 @@ seen (append mode). Its state, the seen ids, lies on the executors' disks
 Every trigger adds its new facts to running sums per (period, facility_id,
 procedure_id, care_type_id), so its work does not grow with the triggers
 before it. The dashboard tables (``series``, ``top_facilities``, ``kpis``)
-follow from the sums and freshly read dimension tables. Each refresh writes
+follow from the sums and freshly read dimension tables. A second stream of
+clock ticks starts a refresh even if no fact arrives, so that facts whose member is
+added later show up with the next trigger. Each refresh writes
 its sums and tables to a folder of its own and then publishes the folder with
 one last write: readers (:func:`read_dashboard`) always see three tables of
 the same refresh. A trigger replayed after a failure starts from the sums
@@ -131,7 +133,7 @@ def start_live_refresh(
         if earlier is None:
             raise ValueError(f"{sink} holds refreshes of another checkpoint")
         sums = spark.read.schema(SUMS_SCHEMA).parquet(os.path.join(sink, earlier, SUMS))
-        new = batch.groupBy(*SUM_KEYS).agg(F.sum("quantity").alias("total"), F.count(F.lit(1)).alias("visits"))
+        new = batch.filter("visit_id is not null").groupBy(*SUM_KEYS).agg(F.sum("quantity").alias("total"), F.count(F.lit(1)).alias("visits"))
         both = sums.unionByName(new).groupBy(*SUM_KEYS)
         publish(both.agg(F.sum("total").alias("total"), F.sum("visits").alias("visits")), epoch)
 
@@ -140,7 +142,9 @@ def start_live_refresh(
 
     facts = stream_table(spark, facts_source, STORED_VISITS_SCHEMA)
     new_facts = facts.select("visit_id", *SUM_KEYS, "quantity").dropDuplicates(["visit_id"])
-    writer = new_facts.writeStream.outputMode("append").foreachBatch(refresh).option(
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    ticks = ticks.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in new_facts.schema))
+    writer = new_facts.unionByName(ticks).writeStream.outputMode("append").foreachBatch(refresh).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carestar.operators import analytics
 from carestar.operators.star import visit_summary
 from carestar.plans import load
-from carestar.sources.tables import read_stored_star
+from carestar.sources.tables import Star, read_stored_star
 from carestar.streaming import live, loading
 
 from .fixtures import extract_df
@@ -147,6 +147,18 @@ def test_live_refresh_across_restarts_counts_each_visit_once(spark, sf001, tmp_p
     assert_same(tables[live.KPIS], analytics.with_rates(analytics.kpi_totals(summary)).toPandas())
 
 
+def test_refresh_without_new_facts_finds_new_members(spark, sf001, tmp_path):
+    star = read_stored_star(spark, sf001)
+    hidden = star.visits.groupBy("facility_id").count().orderBy(F.desc("count")).first().facility_id
+    partial = Star(star.facilities.filter(F.col("facility_id") != hidden), star.procedures, star.care_types, star.visits)
+    source = os.path.join(sf001, "stored_visits.parquet")
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "cp")
+    before = live.run_live_refresh(spark, source, lambda: partial, sink, checkpoint)[live.KPIS].first()
+    after = live.run_live_refresh(spark, source, lambda: star, sink, checkpoint)
+    assert after[live.KPIS].first().total > before.total
+    assert_same(after[live.SERIES], analytics.monthly_series(visit_summary(star)).toPandas())
+
+
 def test_load_runs_report_each_committed_run(spark, tmp_path):
     extract = extract_df(spark)
     store = str(tmp_path / "store")
