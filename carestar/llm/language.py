@@ -14,6 +14,7 @@ switch is.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,12 +23,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+# Characters that count as parts of words in patterns but are no letters, such as fractions and Roman numerals.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
 UNDETERMINED = "und"
 FEATURE_SLOTS = 1 << 16
 LEXICON_WORDS = 2000
 # Texts whose words are scored together, in characters: bounds a task's memory.
 BLOCK_CHARS = 4_000_000
+# What the model learns from a long text.
+STRETCHES, STRETCH_CHARS = 20, 1000
 
 
 @dataclass(frozen=True)
@@ -116,15 +121,19 @@ def train(
 ) -> LanguageModel:
     """Fit the field to labelled texts by gradient ascent with per-weight step sizes.
 
-    ``words_per_text`` bounds what one text adds to the model. With no usable text the
+    ``words_per_text`` bounds what one text adds to the model: pieces at even distances. With no usable text the
     model knows no language.
     """
     rng = np.random.default_rng(seed)
     pieces: list[tuple[int, list[str]]] = []
     languages = tuple(sorted(set(labels)))
     for text, label in zip(texts, labels, strict=True):
-        words = WORD.findall(text.lower())[:words_per_text]
-        pieces += [(languages.index(label), words[i : i + piece_words]) for i in range(0, len(words), piece_words)]
+        words = WORD.findall(text.lower())
+        starts = np.arange(0, len(words), piece_words)
+        wanted = -(-words_per_text // piece_words)
+        if len(starts) > wanted:
+            starts = starts[np.linspace(0, len(starts) - 1, wanted).astype(int)]
+        pieces += [(languages.index(label), words[i : i + piece_words]) for i in starts.tolist()]
     if not pieces:
         return LanguageModel((), np.zeros((0, FEATURE_SLOTS + 1)), {}, np.zeros((0, 0)))
     pieces = [pieces[i] for i in rng.permutation(len(pieces))]
@@ -203,7 +212,8 @@ def training_sample(labelled: DataFrame, per_language: int) -> pd.DataFrame:
     """About ``per_language`` texts of each language, chosen by a hash of the document id.
 
     The share to draw follows from each language's number of texts, so that only the drawn
-    texts leave their tasks. Their first 20,000 characters are enough to learn from.
+    texts leave their tasks. Of a text longer than ``STRETCHES * STRETCH_CHARS``, as many
+    stretches at even distances are enough to learn from.
     """
     usable = labelled.where("lang is not null and text is not null and doc_id is not null")
     counts = usable.groupBy("lang").count().collect()
@@ -211,7 +221,12 @@ def training_sample(labelled: DataFrame, per_language: int) -> pd.DataFrame:
         return pd.DataFrame({"lang": [], "text": []})
     chance = F.create_map(*(F.lit(x) for row in counts for x in (row["lang"], per_language / row["count"])))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = usable.where(draw < chance[F.col("lang")]).select("lang", F.substring("text", 1, 20_000).alias("text"))
+    apart = (F.length("text") - STRETCH_CHARS) / (STRETCHES - 1)
+    stretches = F.transform(
+        F.sequence(F.lit(0), F.lit(STRETCHES - 1)), lambda i: F.substr("text", (i * apart).cast("int") + 1, F.lit(STRETCH_CHARS))
+    )
+    part = F.when(F.length("text") > STRETCHES * STRETCH_CHARS, F.array_join(stretches, "\n")).otherwise(F.col("text"))
+    drawn = usable.where(draw < chance[F.col("lang")]).select("lang", part.alias("text"))
     return drawn.toPandas().sort_values(["lang", "text"])
 
 

@@ -1,7 +1,7 @@
 """Find licence wording in texts with templates that have optional and replaceable parts.
 
-A template is plain wording with two kinds of markup: ``[words]`` may be missing, and
-``<n>`` stands for up to n words of any kind. Each template is compiled to an automaton
+A template is plain wording with three kinds of markup: ``[words]`` may be missing, ``a/b``
+is either word, and ``<n>`` stands for up to n words of any kind. Each template is compiled to an automaton
 over words that accepts a place only if all of the remaining, mandatory wording stands
 there exactly.
 """
@@ -13,22 +13,56 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Short phrases that are counted on their own.
 BASE_TEMPLATES = (("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved"))
+MIT_GRANT = (
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
+    "the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish "
+    "distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to "
+    "the following conditions the above copyright notice and this permission notice [including the next paragraph] shall be included in "
+    "all copies or substantial portions of the software"
+)
+BSD_GRANT = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions "
+    "are met [1] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer "
+    "[2] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in "
+    "the documentation and or other materials provided with the distribution"
+)
+PUBLISHED = "[as published by the free software foundation] [either]"
+# Wording that grants or names a licence: whole notices where the licence is short, its usual notice where it is long.
 TEMPLATES = (
+    ("agpl-3.0", f"gnu affero general public license {PUBLISHED} version/v 3"),
     ("apache-2.0", "licensed under the apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-2-clause", f"{BSD_GRANT} this software is provided by"),
+    (
+        "bsd-3-clause",
+        f"{BSD_GRANT} [3] neither the name of <16> nor the names of its/their contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission this software is provided by",
+    ),
     ("cc-by-4.0", "cc by 4 0"),
     ("cc-by-nc-4.0", "cc by nc 4 0"),
     ("cc-by-sa-4.0", "cc by sa 4 0"),
-    ("copyright", "copyright [c] <6> all rights reserved"),
-    ("gpl-2.0", "gnu general public license [as published by the free software foundation] [either] version 2"),
-    ("gpl-3.0", "gnu general public license [as published by the free software foundation] [either] version 3"),
+    ("cc0-1.0", "cc0 1 0"),
+    ("cc0-1.0", "to the extent possible under law <16> waived all copyright and related or neighboring rights to"),
+    ("copyright", "copyright [c] <16> all rights reserved"),
+    ("gpl-2.0", f"gnu general public license {PUBLISHED} version/v 2"),
+    ("gpl-3.0", f"gnu general public license {PUBLISHED} version/v 3"),
+    (
+        "isc",
+        "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted provided that "
+        "the above copyright notice and this permission notice appear in all copies the software is provided as is",
+    ),
+    ("json", f"{MIT_GRANT} the software shall be used for good not evil"),
+    ("lgpl-2.1", f"gnu lesser/library general public license {PUBLISHED} version/v 2 1"),
+    ("lgpl-3.0", f"gnu lesser general public license {PUBLISHED} version/v 3"),
     ("mit", "under [the terms of] the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of <4> software"),
+    ("mit", f"{MIT_GRANT} the software is provided as is without warranty of any kind"),
+    ("mpl-2.0", "subject to the terms of the mozilla public license version/v 2 0"),
+    ("mpl-2.0", "under [the terms of] the mozilla public license version/v 2 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
 )
 # Lower-cases A-Z and turns every other ASCII byte but digits and small letters into a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or b >= 97 and b not in range(123, 128) else 32 for b in range(256))
@@ -91,7 +125,8 @@ def compile_template(label: str, template: str, base: bool = False) -> Automaton
                 machine.any_word[a] = b
                 machine.free.setdefault(a, []).append(places[-1])
         else:
-            machine.words[here][part.encode()] = grow()
+            after = grow()
+            machine.words[here].update(dict.fromkeys(part.encode().split(b"/"), after))
     return machine
 
 
@@ -115,7 +150,9 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, base_templates=BASE_TEMP
         if not starts.keys().isdisjoint(words):
             for at, word in enumerate(words):
                 for machine in starts.get(word, ()):
-                    end = machine.end_of_match(words, at)
+                    # "Not under the ..." names a licence that does not apply.
+                    denied = not machine.base and at > 0 and words[at - 1] == b"not"
+                    end = None if denied else machine.end_of_match(words, at)
                     if end is not None:
                         found.append({"label": machine.label, "base": machine.base, "start": at, "end": end})
         return found
@@ -132,11 +169,14 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, base_templates=BASE_TEMP
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(scan, f"doc_id long, n_words long, matches {MATCHES}")
 
 
+def distinct_labels(matches: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+
 def license_summary(docs: DataFrame) -> DataFrame:
     """Counts, places and labels of licence wording per document; ``score`` is the share of words from the first to the last of the longest match."""
     found = find_licenses(docs)
     base = F.filter("matches", lambda m: m["base"])
-    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
     longest = F.array_max(F.transform("matches", lambda m: m["end"] - m["start"]))
     return found.select(
         "doc_id",
@@ -144,7 +184,7 @@ def license_summary(docs: DataFrame) -> DataFrame:
         F.size(base).cast("long").alias("n_base"),
         F.array_min(base["start"]).alias("first_word"),
         F.array_max(base["start"]).alias("last_word"),
-        labels(base).alias("base_labels"),
-        labels(F.col("matches")).alias("labels"),
+        distinct_labels(base).alias("base_labels"),
+        distinct_labels(F.col("matches")).alias("labels"),
         F.coalesce(longest / F.col("n_words"), F.lit(0.0)).alias("score"),
     )

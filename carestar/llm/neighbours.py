@@ -124,8 +124,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     )
     counts = usable.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = -(-counts[0] // SHARD_ROWS) or 1, -(-counts[1] // QUERY_ROWS) or 1
-    spread = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    spread = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     index = usable.select("vec_id", "vector", F.size("vector").alias("width"), spread(shards, 1).alias("shard"), every(blocks).alias("block"))
     queries = usable.where("asks").select(
         "vec_id", "vector", F.size("vector").alias("width"), every(shards).alias("shard"), spread(blocks, 2).alias("block")

@@ -1,15 +1,17 @@
 """Language, quality, licence, credential, leak and mixing operators on small made-up texts."""
 
+import itertools
 import random
 import re
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from carestar.llm.decontamination import find_leaks, without_leaks
-from carestar.llm.language import identify_languages, in_known_languages, label_texts, train
-from carestar.llm.licenses import find_licenses
+from carestar.llm.language import forward_backward, identify_languages, in_known_languages, label_texts, train
+from carestar.llm.licenses import find_licenses, license_summary
 from carestar.llm.mixing import mix_sources, mixed_documents
 from carestar.llm.quality import score_quality
 from carestar.llm.secrets import credential_digest, find_credentials, find_spans, without_credentials
@@ -71,6 +73,75 @@ def test_license_templates(spark):
     assert found[1].n_words == 0 and found[7].n_words == 20_000
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
+following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+"""
+AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.'
+
+
+def test_whole_notices_and_their_variants(spark):
+    published = "as published by the Free Software Foundation; either version"
+    cases = {
+        f"{MIT}\n{AS_IS}": "mit",
+        f"{MIT}\nThe Software shall be used for Good, not Evil.\n\n{AS_IS}": "json",
+        f"{MIT.replace('free of charge', 'for a fee')}{AS_IS}": "",
+        "This is not under the MIT License": "",
+        "Released under the MIT License.": "mit",
+        "Copyright (c) 1994, 1995 The Regents of the University of California. All rights reserved.": "copyright,reserved",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+        f"under the terms of the GNU Lesser General Public License {published} 2.1 of the License": "gpl,lgpl-2.1",
+        "To the extent possible under law, Some Body has waived all copyright and related or neighboring rights to This Work.": "cc0-1.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+        f"the above copyright notice and this permission notice appear in all copies. {AS_IS}": "isc",
+    }
+    found = {r.doc_id: r.labels for r in license_summary(documents(spark, list(enumerate(cases)))).collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_license_summary_matches_plain_version(spark):
+    rng = random.Random(10)
+    pieces = ["CC", "by", "BY", "general", "General Public", "public", "license", "License", "all rights", "rights", "reserved", "all", "é", "x1"]
+    rows = [(10 + i, "".join(rng.choice(pieces) + rng.choice([" ", "-", ". ", "\n"]) for _ in range(rng.randint(0, 30)))) for i in range(200)]
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+
+    def summary(text):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        places = [(i, label) for i in range(len(words)) for p, label in phrases.items() if words[i : i + len(p.split())] == p.split()]
+        starts = [i for i, _ in places]
+        return len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places}))
+
+    found = license_summary(documents(spark, rows + ODD_TEXTS)).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in found) == sorted(
+        (str(d), *summary(t)) for d, t in rows + ODD_TEXTS
+    )
+    assert all(set(r.base_labels.split(",")) <= {"", *r.labels.split(",")} and 0 <= r.score <= 1 for r in found)
+    assert license_summary(documents(spark, [])).count() == 0
+
+
+def test_numerals_are_no_letters(spark):
+    known = documents(spark, [(i, t, lang) for i, (t, lang) in enumerate([(" ".join(ENGLISH), "en"), (" ".join(GERMAN), "de")])])
+    found = identify_languages(documents(spark, [(1, "½ ² ①"), (2, "Ⅷ"), (3, "12 ½ the cat")]), known).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "und", 3: "en"}
+
+
+def test_forward_backward_matches_enumeration():
+    rng = np.random.default_rng(3)
+    lengths, transitions = np.array([3, 1, 5]), rng.normal(size=(3, 3))
+    scores = rng.normal(size=(3, lengths.sum()))
+    expected, start = np.zeros_like(scores), 0
+    for length in lengths:
+        for path in itertools.product(range(3), repeat=int(length)):
+            weight = sum(scores[k, start + i] for i, k in enumerate(path)) + sum(transitions[a, b] for a, b in itertools.pairwise(path))
+            for i, k in enumerate(path):
+                expected[k, start + i] += np.exp(weight)
+        start += length
+    assert np.allclose(forward_backward(scores, lengths, transitions), expected / expected.sum(axis=0))
+
+
 def test_credentials_are_linked_by_scope(spark):
     # Every credential here is made up for the test.
     key = "aB3" * 12
