@@ -27,7 +27,7 @@ from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestar.llm.repeats import changes, merge_spans, mixed, pack, take, unpack
+from carestar.llm.repeats import changes, merge_spans, mixed, take
 
 PERIOD = 7
 COVER = (0, 1, 3)
@@ -41,6 +41,11 @@ PLACE = ["kind", "doc_id", "version", "start", "size"]
 SPANS = "part long, kind binary, doc_id binary, version binary, start binary, size binary"
 
 Table = dict[str, np.ndarray]
+# Anchors only choose places to look at, so that 32 bits within a group are enough for them.
+TYPES = {
+    "kind": np.uint8, "doc_id": np.int64, "version": np.int32, "start": np.int32, "size": np.int32,
+    "anchor": np.uint32, "content": np.uint64, "check": np.uint32,
+}
 
 
 def run_ids(words: np.ndarray, length: int, seed: int) -> np.ndarray:
@@ -67,10 +72,10 @@ def word_blocks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np
             first, size = i + 1, 0
 
 
-def by_content(table: Table) -> tuple[Table, np.ndarray, np.ndarray]:
-    """The table sorted by what its runs hold and then by document; the first and last row of each row's group."""
-    table = take(table, np.lexsort([table[name] for name in ("start", "version", "doc_id", "anchor", "content")]))
-    heads = np.flatnonzero(changes(table["content"], table["anchor"]))
+def by_content(table: Table, *keys: str) -> tuple[Table, np.ndarray, np.ndarray]:
+    """The table sorted by ``keys`` and then by document; the first and last row of each row's group."""
+    table = take(table, np.lexsort([table[name] for name in ("start", "version", "doc_id", *keys)]))
+    heads = np.flatnonzero(changes(*(table[name] for name in keys)))
     many = np.diff(np.append(heads, len(table["start"])))
     return table, np.repeat(heads, many), np.repeat(heads + many - 1, many)
 
@@ -80,9 +85,17 @@ def joined(*tables: Table) -> Table:
 
 
 def packed(table: Table, part: np.ndarray) -> pd.DataFrame:
-    """Rows of packed arrays; within each, neighbouring places look alike and compress well."""
-    order = np.lexsort((table["start"], table["version"], table["doc_id"]))
-    return pack(take(table, order), part[order])
+    """One row of packed arrays per ``part``, in which neighbouring places look alike and compress well."""
+    order = np.lexsort((table["start"], table["version"], table["doc_id"], part))
+    parts, first = np.unique(part[order], return_index=True)
+    rows = {"part": parts.astype(np.int64)}
+    for name, values in table.items():
+        rows[name] = [piece.tobytes() for piece in np.split(values[order].astype(TYPES[name]), first[1:])][: len(parts)]
+    return pd.DataFrame(rows)
+
+
+def unpacked(rows: pd.DataFrame, *names: str) -> Table:
+    return {name: np.frombuffer(b"".join(rows[name]), dtype=TYPES[name]) for name in (*PLACE, *names)}
 
 
 def settled(table: Table) -> Table:
@@ -112,23 +125,23 @@ def find_anchors(docs: pd.DataFrame, length: int, groups: int) -> Iterator[pd.Da
         at = np.flatnonzero(covered[place[: len(ids)] % PERIOD] & (left[: len(ids)] >= size))
         if not len(at):
             continue
-        table = {"doc_id": doc_id[text[at]], "version": version[text[at]], "start": place[at], "content": ids[at], "anchor": ids[at]}
-        table, head, tail = by_content(table)
+        table = {"doc_id": doc_id[text[at]], "version": version[text[at]], "start": place[at], "content": ids[at]}
+        table, head, tail = by_content(table, "content")
         several = table["doc_id"][head] != table["doc_id"][tail]
         sent = ~several | (np.arange(len(head)) == head)
         known = settled(around(take(table, several)))
         table = take(table | {"kind": np.where(several, SHARED, OPEN), "size": np.ones(len(head), dtype=np.int64)}, sent)
         out = joined(table, known)
-        out.pop("anchor")
-        yield packed(out, np.where(out["kind"] == SETTLED, mix_of_place(out, groups), out["content"] % np.uint64(groups)))
+        content = out.pop("content")
+        part = np.where(out["kind"] == SETTLED, mix_of_place(out, groups), content % np.uint64(groups))
+        yield packed(out | {"anchor": content >> np.uint64(32)}, part)
 
 
 def shared_anchors(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
     """Places to extend: around every anchor that two documents have, packed by text."""
-    table = unpack(rows, [*PLACE, "content"])
-    table["anchor"] = table["content"]
+    table = unpacked(rows, "anchor")
     known = take(table, table["kind"] == SETTLED)
-    table, head, tail = by_content(take(table, table["kind"] != SETTLED))
+    table, head, tail = by_content(take(table, table["kind"] != SETTLED), "anchor")
     proven = np.zeros(len(head), dtype=bool)
     proven[head[table["kind"] == SHARED]] = True
     found = take(table, proven[head] | (table["doc_id"][head] != table["doc_id"][tail]))
@@ -144,7 +157,7 @@ def span_places(start: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 def spans_of_texts(rows: pd.DataFrame) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
     """Merged start and size of the spans of each text."""
-    spans = merge_spans(unpack(rows, PLACE))
+    spans = merge_spans(unpacked(rows))
     heads = np.flatnonzero(changes(spans["doc_id"], spans["version"]))
     tails = np.append(heads, len(spans["start"]))[1:]
     return {
@@ -169,10 +182,10 @@ def find_runs(docs: pd.DataFrame, rows: pd.DataFrame, length: int, groups: int)
         owner = np.array(chosen, dtype=np.int64)[text[at]]
         found.append({
             "doc_id": docs["doc_id"].to_numpy()[owner], "version": docs["version"].to_numpy()[owner],
-            "start": place[at], "content": content[at], "anchor": check[at],
+            "start": place[at], "content": content[at], "check": (check[at] >> np.uint64(32)),
         })
     if not found:
-        return pd.DataFrame({name.split()[0]: [] for name in f"{SPANS}, content binary, anchor binary".split(", ")})
+        return pd.DataFrame({name.split()[0]: [] for name in f"{SPANS}, content binary, check binary".split(", ")})
     table = joined(*found)
     out = settle_runs(table | {"size": np.full(len(table["start"]), length)})
     return packed(out, np.where(out["kind"] == SETTLED, mix_of_place(out, groups), out["content"] % np.uint64(groups)))
@@ -180,7 +193,7 @@ def find_runs(docs: pd.DataFrame, rows: pd.DataFrame, length: int, groups: int)
 
 def settle_runs(table: Table) -> Table:
     """The runs of each run's smallest document, and merged spans of all other runs."""
-    table, head, _ = by_content(table)
+    table, head, _ = by_content(table, "check", "content")
     later = table["doc_id"] != table["doc_id"][head]
     first = take(table, ~later)
     return joined(first | {"kind": np.full(len(first["start"]), OPEN)}, settled(take(table, later)))
@@ -188,7 +201,7 @@ def settle_runs(table: Table) -> Table:
 
 def repeated_runs(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
     """Words to remove, packed by text."""
-    table = unpack(rows, [*PLACE, "content", "anchor"])
+    table = unpacked(rows, "content", "check")
     found = settle_runs(take(table, table["kind"] == OPEN))
     out = settled(joined(take(found, found["kind"] == SETTLED), take(table, table["kind"] == SETTLED)))
     return packed({name: out[name] for name in PLACE}, out["version"] % parts)
@@ -223,15 +236,15 @@ def remove_shared_passages(docs: DataFrame, length: int = 13, digest: bool = Fal
     nothing elsewhere. Rows that share a doc_id never remove words from each other. An empty
     table gives an empty result.
 
-    Full runs are compared by 128 bits.
+    Full runs are compared by 96 bits.
     """
     if length <= PERIOD:
         raise ValueError(f"length must be at least {PERIOD + 1}")
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = parts = int(total // BYTES_PER_GROUP) + 1
-    # The version names a text for its whole way; made of id and text, it spreads copies over all parts.
-    version = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 63) - 1))
+    # The version tells texts of one id apart; made of id and text, it spreads copies over all parts.
+    version = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 31) - 1))
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
     plain = docs.select(number.alias("doc_id"), version.alias("version"), F.col("doc_id").isNotNull().alias("named"), text.alias("text"))
     by_part = plain.withColumn("part", F.col("version") % parts)
@@ -249,10 +262,10 @@ def remove_shared_passages(docs: DataFrame, length: int = 13, digest: bool = Fal
         return cut_texts(texts, rows, bytes.decode)
 
     long_enough = plain.where(F.col("named") & (F.octet_length("text") >= 2 * length - 1)).select("doc_id", "version", "text")
-    found = long_enough.mapInPandas(anchors, f"{SPANS}, content binary")
+    found = long_enough.mapInPandas(anchors, f"{SPANS}, anchor binary")
     places = found.groupBy("part").applyInPandas(lambda rows: shared_anchors(rows, parts), SPANS)
     texts = by_part.groupBy("part")
-    extended = texts.cogroup(places.groupBy("part")).applyInPandas(runs, f"{SPANS}, content binary, anchor binary")
+    extended = texts.cogroup(places.groupBy("part")).applyInPandas(runs, f"{SPANS}, content binary, check binary")
     removed = extended.groupBy("part").applyInPandas(lambda rows: repeated_runs(rows, parts), SPANS)
     last = "kept_sha256 string" if digest else "kept string"
     return texts.cogroup(removed.groupBy("part")).applyInPandas(finish, f"doc_id long, n_words long, n_removed long, {last}")
