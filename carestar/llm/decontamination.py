@@ -156,12 +156,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         wanted = F.broadcast(wanted)
     named = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     plain = named.select("doc_id", plain_text(F.col("text")).alias("plain"))
-    typed = template(F.col("plain"))
+    # A column of its own, since it is used twice.
+    typed = plain.withColumn("typed", template(F.col("plain")))
     # Runs by their wording matter only where placeholders stand close together.
-    dense = typed.rlike(r" [#@~](?: [^ ]++){0,2}? [#@~](?: [^ ]++){0,2}? [#@~] ")
+    dense = F.col("typed").rlike(r" [#@~](?: [^ ]++){0,2}? [#@~](?: [^ ]++){0,2}? [#@~] ")
     by_wording = F.when(dense, F.transform(windows(F.lower("plain")), lambda w: F.concat(F.lit("="), w))).otherwise(F.array().cast("array<string>"))
     # explode_outer: a plain explode would have its input worked out twice.
-    runs = plain.select("doc_id", F.explode_outer(F.concat(windows(typed), by_wording)).alias("window"))
+    runs = typed.select("doc_id", F.explode_outer(F.concat(windows(F.col("typed")), by_wording)).alias("window"))
     hits = runs.select("doc_id", F.xxhash64("window").alias("hash")).join(wanted, "hash")
     counted = hits.groupBy("doc_id", "item_id").agg(
         F.count_distinct("hash").alias("n"), F.count_distinct(F.when(F.col("free"), F.col("hash"))).alias("n_found_free")
