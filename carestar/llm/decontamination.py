@@ -169,7 +169,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     likely = saved(counted.join(sizes, "item_id").where(enough(F.col("n"), F.col("n_found_free"))), "likely-leaks")
 
-    again = plain.join(likely.select("doc_id").distinct(), "doc_id")
+    # Only the few likely documents are worked out again, after the join.
+    again = named.join(likely.select("doc_id").distinct(), "doc_id").select("doc_id", plain_text(F.col("text")).alias("plain"))
     placed = placed_windows(again, "doc_id").withColumnsRenamed({"place": "doc_place", "wording": "doc_wording"})
     found = placed.join(likely.select("doc_id", "item_id"), "doc_id")
     of_all, of_free = F.col("n_windows") / F.col("size"), F.col("n_found_free") / F.col("n_free")
