@@ -810,3 +810,9 @@ JOIN (SELECT * FROM sf UNION ALL SELECT * FROM nf) f USING (facility_code)
 JOIN (SELECT * FROM sp UNION ALL SELECT * FROM np) p USING (procedure_code)
 JOIN care c USING (care_type_code)
 """
+
+# Visits and quantity of the loaded lines per month, facility name, specialty and category.
+DASHBOARD_SUMMARY_SQL = f"""
+SELECT period, facility_name, specialty, category, count(*) AS visits, sum(quantity) AS total
+FROM ({LOAD_STAR_SQL}) GROUP BY ALL
+"""

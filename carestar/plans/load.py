@@ -11,6 +11,8 @@ a folder of Parquet tables:
 * ``quarantine`` (raw columns and reason of every quarantined line)
 * ``ledger`` (one row per committed file) and ``load_report`` (per-file counts)
 * ``member_gaps`` (missing or overlong descriptive attributes of new members)
+* ``summary`` (visits and quantity per month, facility name, specialty, category and file)
+* ``removed`` (what corrections took out; only in stores that had one)
 * ``malformed`` (text of lines that are no records; loads of CSV files only)
 * ``commits`` (one row per committed load run)
 
@@ -22,7 +24,7 @@ it again loads its files once. One writer works on a store at a time.
 
 A commit may also hide earlier rows in the same write: a reset starts a new
 generation, a rollback replaces one run, and a compaction takes over the facts of
-all runs before it (see :mod:`carestar.plans.maintenance`). Each commit row carries
+all runs before it, and a correction takes out the rows of single files (see :mod:`carestar.plans.maintenance`). Each commit row carries
 the largest visit id so far, so that a new batch is numbered without reading facts.
 """
 
@@ -52,9 +54,10 @@ from carestar.operators.dimensions import (
     upsert_care_types,
 )
 from carestar.operators.facts import build_facts, loaded_visits, number_visits
-from carestar.operators.quality import member_gaps, require_valid
+from carestar.operators.quality import distinct_visits, member_gaps, require_valid
 from carestar.operators.quarantine import classify_prepared, prepare_lines
 from carestar.operators.repair import repair_star
+from carestar.operators.star import file_totals
 from carestar.schemas import FACT_COLUMNS, LOADED_VISIT_COLUMNS, RAW_COLUMNS
 from carestar.sources.extract import EXTRACT_COLUMNS, data_lines, landed_files
 from carestar.sources.tables import Star
@@ -68,6 +71,8 @@ LEDGER = "ledger"
 LOAD_REPORT = "load_report"
 MEMBER_GAPS = "member_gaps"
 MALFORMED = "malformed"
+SUMMARY = "summary"
+REMOVED = "removed"
 COMMITS = "commits"
 RUN = "load_run"
 SET_ASIDE = "set_aside"
@@ -84,7 +89,11 @@ EMPTY_SCHEMAS = {
     QUARANTINE: f"file_name string, line_no long, {' string, '.join(RAW_COLUMNS)} string, reason string, load_run string",
     MEMBER_GAPS: "table_name string, column_name string, missing long, too_long long, load_run string",
     MALFORMED: "file_name string, line_no long, line string, load_run string",
+    SUMMARY: "period date, facility_name string, specialty string, category string, file_name string, "
+    "visits long, total long, load_run string",
 }
+# Rows of a file (``table_name`` null) or one member, and the run that wrote them.
+REMOVED_SCHEMA = "table_name string, file_name string, row_id long, written_by string, load_run string"
 FACT_SCHEMA = (
     "visit_id long, facility_id long, procedure_id long, care_type_id long, complexity string, "
     "org_form_code string, quantity int, file_name string, line_no long, loaded_by string, load_run string, period date"
@@ -123,14 +132,38 @@ def committed_runs(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def _without_removed(rows: DataFrame, store: str, table: str, runs: DataFrame) -> DataFrame:
+    """``rows`` of a store table without those that a committed correction took out."""
+    id_col = STORE_TABLES.get(table) if table != FACT_VISIT else None
+    if id_col is None and table not in (FACT_VISIT, QUARANTINE, SUMMARY):
+        return rows
+    try:
+        removed = rows.sparkSession.read.schema(REMOVED_SCHEMA).parquet(os.path.join(store, REMOVED))
+    except AnalysisException:
+        return rows
+    live = removed.join(runs.select(RUN), RUN, "left_semi")
+    writer = F.col("written_by").alias("loaded_by" if table == FACT_VISIT else RUN)
+    if id_col is None:
+        gone = live.filter("table_name is null").select("file_name", writer)
+    else:
+        gone = live.filter(F.col("table_name") == table).select(F.col("row_id").alias(id_col), writer)
+    return rows.join(gone, gone.columns, "left_anti")
+
+
 def read_store_table(
-    spark: SparkSession, store: str, table: str, runs: DataFrame | None = None, written_by: Sequence[str] | None = None
+    spark: SparkSession,
+    store: str,
+    table: str,
+    runs: DataFrame | None = None,
+    written_by: Sequence[str] | None = None,
+    with_removed: bool = False,
 ) -> DataFrame:
     """The committed rows of one store table, read with its declared schema (so empty tables read too).
 
     Tables read with the same ``runs`` (see :func:`committed_runs`) agree with each other
     even if another run commits between the reads. ``written_by`` limits the read to the
-    files of these runs. Facts name the run that loaded them in ``loaded_by``.
+    files of these runs. Facts name the run that loaded them in ``loaded_by``. Rows that a
+    correction took out are left out, unless ``with_removed``.
     """
     runs = committed_runs(spark, store) if runs is None else runs
     schema = FACT_SCHEMA if table == FACT_VISIT else EMPTY_SCHEMAS[table]
@@ -138,10 +171,22 @@ def read_store_table(
     if written_by is not None:
         rows = rows.filter(F.col(RUN).isin(list(written_by)))
     if table != FACT_VISIT:
-        return rows.join(runs.select(RUN), RUN, "left_semi")
-    rows = rows.join(runs.filter("holds_facts").select(RUN), RUN, "left_semi").withColumn("loaded_by", F.coalesce("loaded_by", RUN))
-    # Facts of a run taken back after a compaction still lie in the compaction's files.
-    return rows.join(runs.select(F.col(RUN).alias("loaded_by")), "loaded_by", "left_semi")
+        rows = rows.join(runs.select(RUN), RUN, "left_semi")
+    else:
+        rows = rows.join(runs.filter("holds_facts").select(RUN), RUN, "left_semi").withColumn("loaded_by", F.coalesce("loaded_by", RUN))
+        # Facts of a run taken back after a compaction still lie in the compaction's files.
+        rows = rows.join(runs.select(F.col(RUN).alias("loaded_by")), "loaded_by", "left_semi")
+    return rows if with_removed else _without_removed(rows, store, table, runs)
+
+
+def read_summary(spark: SparkSession, store: str) -> DataFrame:
+    """Visits and sum of quantity per month, facility name, specialty and category of a store.
+
+    Every dashboard figure follows from it (see :mod:`carestar.operators.analytics`), and no
+    fact is read. Each load writes its own part, so it changes with the load's commit.
+    """
+    parts = read_store_table(spark, store, SUMMARY)
+    return parts.groupBy("period", "facility_name", "specialty", "category").agg(F.sum("visits").alias("visits"), F.sum("total").alias("total"))
 
 
 def last_visit_id(spark: SparkSession, store: str, runs: DataFrame) -> int:
@@ -315,10 +360,12 @@ def _write_batch(
     malformed: DataFrame | None = None,
     restarts: bool = False,
     last_visit: int = 0,
+    members: Star | None = None,
 ) -> None:
     """Write one validated batch under its run label, then commit it with one last write.
 
-    ``last_visit`` is the largest visit id before the batch.
+    ``last_visit`` is the largest visit id before the batch. ``members`` has the batch's facts
+    beside all members they name, where the batch's own are not all.
     """
     spark = frames.lines.sparkSession
 
@@ -334,6 +381,7 @@ def _write_batch(
     # Visits of a month are written together, in files of bounded size.
     part = F.floor(F.col("visit_id") / VISITS_PER_FILE)
     write(frames.facts.repartition("period", part).sortWithinPartitions("period"), FACT_VISIT, "period")
+    write(file_totals(members or frames.star(), "file_name"), SUMMARY)
     write(quarantine_rows(frames.lines), QUARANTINE)
     report = reconciliation(frames.lines, files)
     if malformed is not None:
@@ -535,16 +583,24 @@ def incremental_load(
     skips only files whose batch was committed. Returns the newly loaded facts
     with their source file and line.
     """
-    run_id = run_id or new_run_id("incremental")
-    star = read_store_star(spark, store)
-    ledger = read_store_table(spark, store, LEDGER)
-    # The batch is checkpointed (written to the shared checkpoint folder) before
-    # anything is appended: appending to a table this job reads would otherwise
-    # make Spark recompute the batch against the grown dimensions.
     if partial_files:
         pending = unloaded_lines(spark, extract, store)
     else:
+        ledger = read_store_table(spark, store, LEDGER)
         pending = extract.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
+    return load_batch(spark, pending, read_store_star(spark, store), store, run_id or new_run_id("incremental"))
+
+
+def _last_member(spark: SparkSession, store: str, table: str) -> int:
+    """Largest member id ever given, so that an id taken out by a correction is not given again."""
+    return max_id(read_store_table(spark, store, table, with_removed=True), STORE_TABLES[table])
+
+
+def load_batch(spark: SparkSession, pending: DataFrame, star: Star, store: str, run_id: str) -> DataFrame:
+    """Load all ``pending`` lines on top of the members of ``star``, as :func:`incremental_load` describes."""
+    # The batch is checkpointed (written to the shared checkpoint folder) before
+    # anything is appended: appending to a table this job reads would otherwise
+    # make Spark recompute the batch against the grown dimensions.
     lines = for_loading(
         classify_prepared(prepared_arrival_lines(pending), star.facilities, star.procedures, files=arrival_files(pending))
     ).checkpoint(eager=True)
@@ -553,9 +609,9 @@ def incremental_load(
                            "facility_code", FACILITY_ATTRIBUTES)
     fresh_proc = first_seen(loaded.join(star.procedures.select("procedure_code"), "procedure_code", "left_anti"),
                             "procedure_code", PROCEDURE_ATTRIBUTES)
-    new_fac = number_members(fresh_fac, "facility_id", start=max_id(star.facilities, "facility_id")).select(
+    new_fac = number_members(fresh_fac, "facility_id", start=_last_member(spark, store, DIM_FACILITY)).select(
         "facility_id", "facility_code", *FACILITY_ATTRIBUTES)
-    new_proc = number_members(fresh_proc, "procedure_id", start=max_id(star.procedures, "procedure_id")).select(
+    new_proc = number_members(fresh_proc, "procedure_id", start=_last_member(spark, store, DIM_PROCEDURE)).select(
         "procedure_id", "procedure_code", *PROCEDURE_ATTRIBUTES)
     care_all = upsert_care_types(star.care_types)
     new_care = care_all.join(star.care_types.select("care_type_id"), "care_type_id", "left_anti")
@@ -595,7 +651,11 @@ def incremental_load(
     require_valid(batch_star, references, repeated=False)
     # Every pending landed file is committed, header-only ones included.
     files = landed_files(pending).checkpoint(eager=True)
-    _write_batch(frames, store, files, run_id, "append", new_fac, new_proc, new_care, last_visit=last_visit)
+    columns = ["facility_id", "facility_code", *FACILITY_ATTRIBUTES], ["procedure_id", "procedure_code", *PROCEDURE_ATTRIBUTES]
+    members = Star(
+        star.facilities.select(*columns[0]).unionByName(new_fac), star.procedures.select(*columns[1]).unionByName(new_proc), care_all, facts
+    )
+    _write_batch(frames, store, files, run_id, "append", new_fac, new_proc, new_care, last_visit=last_visit, members=members)
 
     return (
         read_store_table(spark, store, FACT_VISIT)
@@ -626,6 +686,8 @@ def create_store(star: Star, ledger: DataFrame, store: str) -> None:
             "line_no", F.lit(None).cast("long")
         )
     write(visits, FACT_VISIT, "period")
+    once = Star(star.facilities, star.procedures, star.care_types, distinct_visits(visits))
+    write(file_totals(once, "file_name"), SUMMARY)
     write(ledger.select("file_name", "committed_at", "run_id"), LEDGER)
     for table in (QUARANTINE, MEMBER_GAPS, MALFORMED):
         write(spark.createDataFrame([], EMPTY_SCHEMAS[table]).drop(RUN), table)

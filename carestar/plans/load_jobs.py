@@ -26,6 +26,13 @@ def load_star(spark: SparkSession, folder: str) -> DataFrame:
     return load.load_star(spark, read_table(spark, folder, "extract_lines"), store)
 
 
+def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the landed extract; returns the summary kept beside its facts, from which every dashboard choice is answered."""
+    store = new_work_dir(spark, "summary")
+    load.load_star(spark, read_table(spark, folder, "extract_lines"), store)
+    return load.read_summary(spark, store)
+
+
 def csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh load of the landed CSV files, malformed lines set aside; returns the loaded visits."""
     files = read_table(spark, folder, "csv_files")
@@ -47,6 +54,13 @@ def star_repair(spark: SparkSession, folder: str) -> DataFrame:
     return load.repair_store(read_stored_star(spark, folder), new_work_dir(spark, "repair"))
 
 
+def set_aside_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that a repair takes out of the stored star, with the rule each breaks, read from the repaired store."""
+    store = new_work_dir(spark, "repair")
+    load.repair_store(read_stored_star(spark, folder), store)
+    return spark.read.parquet(os.path.join(store, load.SET_ASIDE)).select("table_name", "row_id", "reason")
+
+
 def files_by_name(extract: DataFrame) -> DataFrame:
     """Every landed file with its position in file-name order, built on the cluster."""
     names = extract.select("file_name").distinct()

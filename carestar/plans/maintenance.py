@@ -1,4 +1,4 @@
-"""Care of a store over the years: compaction, taking back a bad run, rebuilding a lost store.
+"""Care of a store over the years: compaction, corrected files, taking back a bad run, rebuilding a lost store.
 
 Each job changes what readers see with one commit row, as the loads do (see
 :mod:`carestar.plans.load`). Replaced files stay in the store's folders for readers still at
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carestar.operators.audits import reconciliation
 from carestar.operators.dimensions import max_id
 from carestar.operators.quality import member_gaps, require_valid
+from carestar.operators.star import file_totals
 from carestar.plans import load
 from carestar.sources.extract import landed_files
 from carestar.sources.tables import Star
@@ -31,7 +32,8 @@ def compact_store(spark: SparkSession, store: str, run_id: str | None = None) ->
     if runs.filter("holds_facts").limit(2).count() < 2:
         return
     run_id = run_id or load.new_run_id("compaction")
-    facts = load.read_store_table(spark, store, load.FACT_VISIT, runs).withColumn(load.RUN, F.lit(run_id))
+    # Facts that a correction took out move too, since the correction may still be taken back.
+    facts = load.read_store_table(spark, store, load.FACT_VISIT, runs, with_removed=True).withColumn(load.RUN, F.lit(run_id))
     part = F.floor(F.col("visit_id") / load.VISITS_PER_FILE)
     # Files of one source file's facts lie together, so that its lines are found by their statistics.
     placed = facts.repartition("period", part).sortWithinPartitions("period", "file_name", "line_no")
@@ -44,29 +46,66 @@ def rollback_run(spark: SparkSession, store: str, run_id: str) -> bool:
 
     Its facts, its ledger entries and its members that no other fact uses go, in one commit.
     Members that later facts use stay with their ids and names. Ids are never given twice.
+    Taking a correction back brings the earlier delivery of its files back; if a member would
+    then be stored twice, the check before the commit fails and nothing changes.
     """
     runs = load.committed_runs(spark, store)
     if runs.filter((F.col(load.RUN) == run_id) & ~F.col("compacts")).isEmpty():
         return False
     new_run = load.new_run_id("rollback")
     tables = (load.DIM_FACILITY, load.DIM_PROCEDURE, load.DIM_CARE_TYPE)
-    facts = load.read_store_table(spark, store, load.FACT_VISIT, runs).filter(F.col("loaded_by") != run_id)
+    rest = runs.filter(F.col(load.RUN) != run_id)
+    facts = load.read_store_table(spark, store, load.FACT_VISIT, rest)
     left = []
     for table in tables:
         key = load.STORE_TABLES[table]
-        members = load.read_store_table(spark, store, table, runs)
-        of_run = members.filter(F.col(load.RUN) == run_id)
+        of_run = load.read_store_table(spark, store, table, runs).filter(F.col(load.RUN) == run_id)
         if table != load.DIM_CARE_TYPE:
             of_run = of_run.join(facts.select(key).distinct(), key, "left_semi")
         # Written before the commit, and checkpointed since they come from the same table.
         kept = of_run.withColumn(load.RUN, F.lit(new_run)).checkpoint()
-        left.append(members.filter(F.col(load.RUN) != run_id).unionByName(kept))
+        left.append(load.read_store_table(spark, store, table, rest).unionByName(kept))
         kept.write.mode("append").partitionBy(load.RUN).parquet(os.path.join(store, table))
     require_valid(Star(*left, facts), repeated=False)
     load._commit(spark, store, new_run, "append", load.last_visit_id(spark, store, runs), replaces=[run_id])
     return True
 
 
+def correct_files(spark: SparkSession, extract: DataFrame, store: str, run_id: str | None = None) -> DataFrame:
+    """Replace the facts of files that were delivered again, in one commit; returns their new facts.
+
+    ``extract`` holds the corrected files whole. Their old facts and quarantined lines go, and
+    with them the facilities and procedures that no other fact uses. The new lines load as in
+    :func:`carestar.plans.load.incremental_load`. Facts of other files are neither changed
+    nor rewritten. Raises ``ValueError`` if the old facts do not name their files.
+    """
+    run_id = run_id or load.new_run_id("correction")
+    runs = load.committed_runs(spark, store)
+    files = extract.select("file_name").distinct()
+    ledger = load.read_store_table(spark, store, load.LEDGER, runs).join(files, "file_name", "left_semi")
+    delivered = ledger.select("file_name", F.col(load.RUN).alias("loaded_by")).distinct().checkpoint()
+    star = load.read_store_star(spark, store)
+    of_runs = star.visits.join(delivered.select("loaded_by").distinct(), "loaded_by", "left_semi")
+    if not of_runs.filter("file_name is null").isEmpty():
+        raise ValueError("facts of the corrected files do not name the file they came from")
+    old = star.visits.join(delivered, ["file_name", "loaded_by"], "left_semi")
+    others = star.visits.join(delivered, ["file_name", "loaded_by"], "left_anti")
+    nothing = F.lit(None)
+    removed = delivered.select(nothing.cast("string").alias("table_name"), "file_name", nothing.cast("long").alias("row_id"), F.col("loaded_by").alias("written_by"))
+    left = []
+    for members, table in ((star.facilities, load.DIM_FACILITY), (star.procedures, load.DIM_PROCEDURE)):
+        key = load.STORE_TABLES[table]
+        touched = old.select(key).distinct()
+        used = others.join(touched, key, "left_semi").select(key).distinct()
+        unused = members.join(touched.join(used, key, "left_anti"), key, "left_semi").checkpoint()
+        left.append(members.join(unused.select(key), key, "left_anti"))
+        row = [F.lit(table).alias("table_name"), nothing.cast("string").alias("file_name"), F.col(key).alias("row_id"), F.col(load.RUN).alias("written_by")]
+        removed = removed.unionByName(unused.select(*row))
+    # Takes effect with the commit row that the load writes last.
+    removed.withColumn(load.RUN, F.lit(run_id)).write.mode("append").partitionBy(load.RUN).parquet(os.path.join(store, load.REMOVED))
+    return load.load_batch(spark, extract, Star(*left, star.care_types, others), store, run_id)
+
+
 def first_runs(ledger: DataFrame) -> DataFrame:
     """The run that first committed each file, and when; entries without a time or label count last."""
     entry = F.struct(F.col("committed_at").isNull(), "committed_at", F.col("run_id").isNull(), "run_id")
@@ -98,6 +137,8 @@ def restore_store(spark: SparkSession, extract: DataFrame, ledger: DataFrame, st
             key = load.STORE_TABLES[table]
             write(members.join(facts.groupBy(key).agg(F.min_by(load.RUN, "visit_id").alias(load.RUN)), key), table)
         write(frames.care_types.withColumn(load.RUN, F.lit(restored)), load.DIM_CARE_TYPE)
+        named = Star(frames.facilities, frames.procedures, frames.care_types, facts)
+        write(file_totals(named, "file_name", load.RUN), load.SUMMARY)
         write(load.quarantine_rows(lines).join(owners, "file_name"), load.QUARANTINE)
         write(reconciliation(lines, landed_files(landed)).join(owners, "file_name"), load.LOAD_REPORT)
         write(member_gaps(frames.star()).withColumn(load.RUN, F.lit(restored)), load.MEMBER_GAPS)
@@ -124,7 +165,7 @@ def replaced_folders(spark: SparkSession, store: str, older_than: str = "7 days"
     commits = load.read_commits(spark, store)
     live = load.committed_runs(spark, store)
     latest = F.lit(commits.agg(F.max(F.when(F.col("compacts") | (F.size("replaces") > 0) | (F.col("generation") > 0), F.col("committed_at")))).first()[0])
-    gone = commits.join(live.select(load.RUN), load.RUN, "left_anti").select(load.RUN, F.explode(F.array(*map(F.lit, [*load.STORE_TABLES, load.QUARANTINE]))).alias("table_name"))
+    gone = commits.join(live.select(load.RUN), load.RUN, "left_anti").select(load.RUN, F.explode(F.array(*map(F.lit, [*load.STORE_TABLES, load.QUARANTINE, load.SUMMARY]))).alias("table_name"))
     moved = live.filter("not holds_facts").select(load.RUN, F.lit(load.FACT_VISIT).alias("table_name"))
     folder = F.concat_ws("/", F.lit(store.rstrip("/")), "table_name", F.concat(F.lit(f"{load.RUN}="), load.RUN))
     listed = gone.unionByName(moved).select("table_name", load.RUN, latest.alias("replaced_at"), folder.alias("folder"))

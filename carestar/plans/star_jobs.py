@@ -429,3 +429,41 @@ JOIN stored_care_types sc USING (care_type_id) JOIN c ON c.code = sc.care_type_c
 WHERE v.visit_id IS NOT NULL AND v.period IS NOT NULL AND v.quantity >= 0
   AND length(rtrim(v.complexity, ' ')) <= 30 AND length(rtrim(v.org_form_code, ' ')) <= 10
 """
+
+# Rows that a repair sets aside, each with the first rule it breaks.
+SET_ASIDE_ROWS_SQL = """
+WITH f AS (
+  SELECT *, CASE WHEN facility_code IS NULL OR facility_name IS NULL THEN 'not_null'
+    WHEN length(rtrim(facility_code, ' ')) > 7 OR length(rtrim(facility_name, ' ')) > 200 THEN 'width' END AS fault
+  FROM stored_facilities),
+p AS (
+  SELECT *, CASE WHEN procedure_code IS NULL OR procedure_name IS NULL OR group_code IS NULL OR group_name IS NULL
+      OR subgroup_code IS NULL THEN 'not_null'
+    WHEN length(rtrim(procedure_code, ' ')) > 10 OR length(rtrim(procedure_name, ' ')) > 250 OR length(rtrim(group_code, ' ')) > 2
+      OR length(rtrim(group_name, ' ')) > 150 OR length(rtrim(subgroup_code, ' ')) > 4 THEN 'width' END AS fault
+  FROM stored_procedures),
+c AS (
+  SELECT *, CASE WHEN care_type_code IS NULL OR care_type_name IS NULL OR category IS NULL THEN 'not_null'
+    WHEN category NOT IN ('Ambulatorial', 'Emergencia') THEN 'domain'
+    WHEN length(rtrim(care_type_code, ' ')) > 2 OR length(rtrim(care_type_name, ' ')) > 100 THEN 'width' END AS fault
+  FROM stored_care_types),
+members AS (
+  SELECT 'stored_facilities' AS table_name, facility_id AS row_id, facility_code AS code, fault FROM f
+  UNION ALL SELECT 'stored_procedures', procedure_id, procedure_code, fault FROM p
+  UNION ALL SELECT 'stored_care_types', care_type_id, care_type_code, fault FROM c),
+kept AS (SELECT table_name, code, min(row_id) AS kept_id FROM members WHERE fault IS NULL GROUP BY ALL),
+homes AS (SELECT m.table_name, m.row_id FROM members m JOIN kept USING (table_name, code)),
+visits AS (
+  SELECT visit_id, CASE
+    WHEN period IS NULL OR facility_id IS NULL OR procedure_id IS NULL OR care_type_id IS NULL OR complexity IS NULL
+      OR org_form_code IS NULL OR quantity IS NULL THEN 'not_null'
+    WHEN facility_id NOT IN (SELECT row_id FROM homes WHERE table_name = 'stored_facilities')
+      OR procedure_id NOT IN (SELECT row_id FROM homes WHERE table_name = 'stored_procedures')
+      OR care_type_id NOT IN (SELECT row_id FROM homes WHERE table_name = 'stored_care_types') THEN 'foreign_key'
+    WHEN quantity < 0 THEN 'domain'
+    WHEN length(rtrim(complexity, ' ')) > 30 OR length(rtrim(org_form_code, ' ')) > 10 THEN 'width' END AS fault
+  FROM (SELECT DISTINCT * FROM stored_visits))
+SELECT table_name, row_id, coalesce(fault, 'unique') AS reason
+FROM members LEFT JOIN kept USING (table_name, code) WHERE fault IS NOT NULL OR row_id <> kept_id
+UNION ALL SELECT 'stored_visits', visit_id, fault FROM visits WHERE fault IS NOT NULL
+"""

@@ -72,6 +72,7 @@ CASES = [
 
 WRITING = [
     (load_jobs.load_star, extract_jobs.LOAD_STAR_SQL),
+    (load_jobs.dashboard_summary, extract_jobs.DASHBOARD_SUMMARY_SQL),
     (load_jobs.listed_file_load, extract_jobs.LISTED_FILE_LOAD_SQL),
     (load_jobs.incremental_load, extract_jobs.INCREMENTAL_LOAD_SQL),
     (load_jobs.load_stream, extract_jobs.LOAD_STREAM_SQL),
@@ -81,6 +82,7 @@ WRITING = [
     (load_jobs.dashboard_snapshot, star_jobs.DASHBOARD_SNAPSHOT_SQL),
     (load_jobs.star_reset, extract_jobs.STAR_RESET_SQL),
     (load_jobs.star_repair, star_jobs.STAR_REPAIR_SQL),
+    (load_jobs.set_aside_rows, star_jobs.SET_ASIDE_ROWS_SQL),
 ]
 
 

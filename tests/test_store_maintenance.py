@@ -107,3 +107,63 @@ def test_restored_store_equals_fresh_load(spark, tmp_path):
     assert maintenance.rollback_run(spark, store, "b")
     assert {r.file_name for r in visits(spark, store)} == {"jan.csv"}
     assert sorted(r.visit_id for r in load.incremental_load(spark, extract, store).collect()) == list(range(9, 16))
+
+
+def corrected_january(extract):
+    """Made-up correction of January: every quantity is 5."""
+    quantity = F.when(F.col("line_no") > 1, F.lit("5")).otherwise(F.col("quantity_raw"))
+    return extract.filter("file_name = 'jan.csv'").withColumn("quantity_raw", quantity)
+
+
+def summary_of(rows):
+    """Count and sum per month, facility, specialty and category, in plain Python."""
+    sums = {}
+    for r in rows:
+        visits_total = sums.setdefault((r.period, r.facility_name, r.specialty, r.category), [0, 0])
+        visits_total[0] += 1
+        visits_total[1] += r.quantity
+    return sorted((*k, *v) for k, v in sums.items())
+
+
+def summary(spark, store):
+    return sorted(map(tuple, load.read_summary(spark, store).collect()))
+
+
+def test_correction_replaces_only_its_file(spark, two_runs):
+    extract, store = two_runs
+    before, reader = visits(spark, store), load.read_store_visits(spark, store)
+    new = maintenance.correct_files(spark, corrected_january(extract), store, run_id="better")
+    after = visits(spark, store)
+    others = [r for r in before if r.file_name != "jan.csv"]
+    january = [r for r in after if r.file_name == "jan.csv"]
+    assert [(r.visit_id, r[1:]) for r in after if r.file_name != "jan.csv"] == [(r.visit_id, r[1:]) for r in others]
+    assert sorted(r.visit_id for r in january) == sorted(r.visit_id for r in new.collect()) == [11, 12, 13]
+    assert {r.quantity for r in january} == {5}
+    assert sorted(reader.collect(), key=str) == before
+    star = load.read_store_star(spark, store)
+    assert {r.facility_code for r in star.facilities.collect()} == {r.facility_code for r in after}
+    assert load.incremental_load(spark, extract, store, partial_files=True).count() == 0
+    assert summary(spark, store) == summary_of(after)
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_correction_twice_and_taken_back(spark, two_runs, compacted):
+    extract, store = two_runs
+    before = visits(spark, store)
+    maintenance.correct_files(spark, corrected_january(extract), store, run_id="better")
+    once = visits(spark, store)
+    maintenance.correct_files(spark, corrected_january(extract), store, run_id="again")
+    assert sorted(r[1:] for r in visits(spark, store)) == sorted(r[1:] for r in once)
+    if compacted:
+        maintenance.compact_store(spark, store)
+    assert maintenance.rollback_run(spark, store, "again") and visits(spark, store) == once
+    assert maintenance.rollback_run(spark, store, "better") and visits(spark, store) == before
+    assert summary(spark, store) == summary_of(before)
+
+
+def test_summary_is_the_same_after_one_or_several_runs(spark, two_runs, tmp_path):
+    extract, store = two_runs
+    load.load_star(spark, extract, str(tmp_path / "at-once"))
+    assert summary(spark, store) == summary(spark, str(tmp_path / "at-once")) == summary_of(visits(spark, store))
+    maintenance.rollback_run(spark, store, "two")
+    assert summary(spark, store) == summary_of(visits(spark, store))
