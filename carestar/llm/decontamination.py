@@ -11,6 +11,8 @@ one regular expression with a lookahead, which costs far less than slicing array
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ UNITS = (
     "year years hz khz mhz ghz v w kw kwh j kj cal kcal pa bar k c f mph kmh kb mb gb tb usd eur gbp dollar dollars euro euros "
     "pound pounds cent cents percent"
 )
+# ASCII punctuation but for $ and %, and control characters, one by one: a pattern tests ranges more slowly.
+MARKS = "".join(rf"\x{ord(c):02X}" for c in [*map(chr, range(32)), *string.punctuation, "\x7F"] if c not in "$%")
 
 
 def plain_text(text: Column) -> Column:
@@ -34,8 +38,7 @@ def plain_text(text: Column) -> Column:
 
     Single spaces are left alone, so that the expression replaces little.
     """
-    mark = r"\x21-\x23\x26-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F\x00-\x1F"
-    spaced = F.regexp_replace(text, rf" ?[{mark}][{mark} ]*+|  ++", " ")
+    spaced = F.regexp_replace(text, rf"[{MARKS} ]{{2,}}+|[{MARKS}]", " ")
     return F.concat(F.lit(" "), F.trim(spaced), F.lit(" "))
 
 
@@ -50,10 +53,13 @@ def template(plain: Column) -> Column:
     return F.regexp_replace(F.lower(typed), rf" # (?:[%°]|{UNITS.replace(' ', '|')})(?= )", " # ~")
 
 
-def windows(words: Column) -> Column:
-    """Every run of five words, in order; none for a shorter text."""
+def windows(words: Column, only: str = "") -> Column:
+    """Every run of five words, in order; none for a shorter text.
+
+    ``only`` is a lookahead that the runs must also pass.
+    """
     word = "[^ ]++"
-    return F.regexp_extract_all(words, F.lit(f" (?=({' '.join([word] * WINDOW_WORDS)}))"), F.lit(1))
+    return F.regexp_extract_all(words, F.lit(f" {only}(?=({' '.join([word] * WINDOW_WORDS)}))"), F.lit(1))
 
 
 def window_key(window: Column, wording: Column) -> Column:
@@ -160,7 +166,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     typed = plain.withColumn("typed", template(F.col("plain")))
     # Runs by their wording matter only where placeholders stand close together.
     dense = F.col("typed").rlike(r" [#@~](?: [^ ]++){0,2}? [#@~](?: [^ ]++){0,2}? [#@~] ")
-    by_wording = F.when(dense, F.transform(windows(F.lower("plain")), lambda w: F.concat(F.lit("="), w))).otherwise(F.array().cast("array<string>"))
+    # A run full of placeholders holds a number or a name, as a unit counts only after a number.
+    valued = windows(F.col("plain"), rf"(?=(?:[^ ]++ ){{0,{WINDOW_WORDS - 1}}}?[$€£\p{{N}}\p{{Lu}}])")
+    by_wording = F.when(dense, F.transform(valued, lambda w: F.concat(F.lit("="), F.lower(w)))).otherwise(F.array().cast("array<string>"))
     # explode_outer: a plain explode would have its input worked out twice.
     runs = typed.select("doc_id", F.explode_outer(F.concat(windows(F.col("typed")), by_wording)).alias("window"))
     hits = runs.select("doc_id", F.xxhash64("window").alias("hash")).join(wanted, "hash")

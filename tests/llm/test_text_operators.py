@@ -246,9 +246,10 @@ def test_leaks_of_short_items_and_of_items_full_of_values(spark):
         (22, "Some lines before.\nname the  largest planet\r\nand after"),
         (23, "Please name the largest planet of all, said Paris to Anna Berta Clara."),
         (24, f"Long text around it: {items[2][1]} {'More words. ' * 50}"),
+        (25, "What is  ,the value\t of  12 34 56 78 90 - 11 13 15 17"),
     ]
     found = find_leaks(documents(spark, texts + ODD_TEXTS), spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(11, 1), (12, 2), (13, 3), (14, 4), (15, 5), (22, 2), (24, 3)]
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(11, 1), (12, 2), (13, 3), (14, 4), (15, 5), (22, 2), (24, 3), (25, 3)]
 
 
 def test_every_verbatim_item_is_found_and_nothing_else(spark):
