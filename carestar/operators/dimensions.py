@@ -2,9 +2,9 @@
 
 A member's attributes come from the first loaded line of its code in load
 order; later renames are ignored (a type-0 slowly changing dimension).
-First lines are found with a grouped ``min`` over ``struct(pos, attributes)``,
-which Spark aggregates partially on each task before the shuffle, so a code
-holding a large share of all lines is no hotter than any other.
+First lines are found per code, attributes and file with a hash aggregate, partially
+on each task before the shuffle, and only these few rows are then compared by position.
+A code holding a large share of all lines is therefore no hotter than any other.
 Surrogate ids continue after the largest stored id, in order of first line.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carestar.operators.ordering import sequence_ids
+from carestar.operators.ordering import POSITION_FIELDS, sequence_ids
 from carestar.schemas import CARE_TYPE_SEED
 
 FACILITY_ATTRIBUTES = ["facility_name"]
@@ -24,13 +24,16 @@ PROCEDURE_ATTRIBUTES = ["procedure_name", "group_code", "group_name", "subgroup_
 
 def first_seen(loaded: DataFrame, key: str, attributes: list[str]) -> DataFrame:
     """One row per code: attributes from its first line, that line's position and its line count."""
-    first = F.min(F.struct(F.col("pos"), *[F.col(a) for a in attributes])).alias("_first")
-    return loaded.groupBy(key).agg(first, F.count(F.lit(1)).alias("lines")).select(
+    per_file = loaded.groupBy(key, *attributes, "batch_key", "file_name").agg(
+        F.min("line_no").alias("line_no"), F.count(F.lit(1)).alias("lines")
+    )
+    first = F.min(F.struct(*POSITION_FIELDS, *attributes)).alias("_first")
+    return per_file.groupBy(key).agg(first, F.sum("lines").alias("lines")).select(
         key,
         *[F.col(f"_first.{a}").alias(a) for a in attributes],
-        F.col("_first.pos.batch_key").alias("batch_key"),
-        F.col("_first.pos.file_name").alias("first_file"),
-        F.col("_first.pos.line_no").alias("first_line"),
+        F.col("_first.batch_key").alias("batch_key"),
+        F.col("_first.file_name").alias("first_file"),
+        F.col("_first.line_no").alias("first_line"),
         "lines",
     )
 
