@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions.parsing import known_care_type
-from carestar.operators.ordering import positions
+from carestar.operators.ordering import POSITION_FIELDS, positions
 from carestar.schemas import RAW_COLUMNS
 
 
@@ -176,16 +176,18 @@ def series_as_of(loaded: DataFrame, cutoff) -> DataFrame:
 def renames(loaded: DataFrame, key: str, name: str) -> DataFrame:
     """Names carried by a code's lines that differ from its first-seen name.
 
-    ``loaded`` holds loaded lines with ``pos``; the first name is the one on
-    the code's first line. Names compare exactly.
+    The first name is the one on the code's first line in load order. Names compare exactly.
     """
-    first = loaded.groupBy(key).agg(F.min(F.struct("pos", F.col(name).alias("n"))).alias("_f")).select(
-        key, F.col("_f.n").alias("first_name")
+    # Few rows are left per file, code and name before positions are compared.
+    per_file = loaded.groupBy(key, F.col(name).alias("other_name"), "batch_key", "file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("period").alias("first_period"), F.min("line_no").alias("line_no")
     )
+    names = per_file.groupBy(key, "other_name").agg(
+        F.sum("lines").alias("lines"), F.min("first_period").alias("first_period"), F.min(F.struct(*POSITION_FIELDS)).alias("pos")
+    )
+    first = F.min(F.struct("pos", "other_name")).over(Window.partitionBy(key))
     return (
-        loaded.groupBy(key, F.col(name).alias("other_name"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.min("period").alias("first_period"))
-        .join(first, key)
+        names.withColumn("first_name", first["other_name"])
         .filter(~F.col("other_name").eqNullSafe(F.col("first_name")))
         .select(key, "other_name", "first_name", "lines", "first_period")
     )
