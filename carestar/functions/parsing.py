@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carestar.functions.text import WHITESPACE_CLASS, strip_ws
+from carestar.functions.text import WHITESPACE, WHITESPACE_CLASS, strip_ws
 from carestar.schemas import AMBULATORY, CARE_TYPE_CODES, CARE_TYPE_SEED, EMERGENCY
 
 # Exactly six ASCII digits, yyyyMM, month 01-12.
@@ -19,8 +19,8 @@ PERIOD_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 # An optional sign followed by ASCII digits (leading zeros allowed).
 QUANTITY_PATTERN = r"^[+-]?[0-9]+\z"
 
-# Seven ASCII digits, one or more whitespace characters, then the name.
-FACILITY_PATTERN = r"(?s)^([0-9]{7})" + WHITESPACE_CLASS + r"+(.*)\z"
+# Seven ASCII digits and a whitespace character. The name follows after all whitespace.
+FACILITY_PATTERN = r"^[0-9]{7}" + WHITESPACE_CLASS
 
 
 def _empty(col: Column) -> Column:
@@ -63,8 +63,7 @@ def quantity_status(quantity_raw: Column) -> Column:
 
 def facility_code(facility_raw: Column) -> Column:
     """The seven-digit code, or null when the field does not split."""
-    code = F.regexp_extract(facility_raw, FACILITY_PATTERN, 1)
-    return F.when(code != F.lit(""), code)
+    return F.when(facility_raw.rlike(FACILITY_PATTERN), F.substring(facility_raw, 1, 7))
 
 
 def facility_parsed(facility_raw: Column) -> Column:
@@ -74,7 +73,8 @@ def facility_parsed(facility_raw: Column) -> Column:
 
 def facility_name(facility_raw: Column) -> Column:
     """Everything after the separating whitespace, untrimmed; null when the field does not split."""
-    return F.when(facility_parsed(facility_raw), F.regexp_extract(facility_raw, FACILITY_PATTERN, 2))
+    rest = F.ltrim(F.substr(facility_raw, F.lit(8)), F.lit(WHITESPACE))
+    return F.when(facility_raw.rlike(FACILITY_PATTERN), rest)
 
 
 def care_category(care_type_code: Column) -> Column:

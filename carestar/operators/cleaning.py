@@ -7,7 +7,7 @@ status; the quarantine rules classify them afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.parsing import (
@@ -42,35 +42,36 @@ def trim_text(lines: DataFrame) -> DataFrame:
     return lines.withColumns({c: strip_ws(F.col(c)) for c in TRIMMED_COLUMNS})
 
 
-def with_clean_values(lines: DataFrame) -> DataFrame:
+def with_clean_values(lines: DataFrame, at_once: bool = False) -> DataFrame:
     """Add parsed, split and trimmed values next to the raw line.
 
     Adds ``raw`` (struct of the twelve landed strings), ``period``,
     ``period_status``, ``quantity``, ``quantity_status``, ``parsed``,
     ``facility_code`` and ``facility_name``; the five trimmed columns replace
     their raw text. Other input columns pass through.
+
+    Spark copies the expressions of a column into every later filter on it. For work with
+    many filters that grows beyond what it can compile; ``at_once`` makes all values once
+    per line instead, also those that nobody reads.
     """
     passthrough = [c for c in lines.columns if c not in RAW_COLUMNS]
-    ym, qty, fac = F.col("year_month"), F.col("quantity_raw"), F.col("facility_raw")
-    return lines.select(
-        *passthrough,
-        F.struct(*RAW_COLUMNS).alias("raw"),
-        parse_period(ym).alias("period"),
-        period_status(ym).alias("period_status"),
-        parse_quantity(qty).alias("quantity"),
-        quantity_status(qty).alias("quantity_status"),
-        facility_code(fac).isNotNull().alias("parsed"),
-        facility_code(fac).alias("facility_code"),
-        facility_name(fac).alias("facility_name"),
-        strip_ws(F.col("complexity")).alias("complexity"),
-        F.col("group_code"),
-        strip_ws(F.col("group_name")).alias("group_name"),
-        F.col("subgroup_code"),
-        F.col("procedure_code"),
-        strip_ws(F.col("procedure_name")).alias("procedure_name"),
-        strip_ws(F.col("care_type_code")).alias("care_type_code"),
-        strip_ws(F.col("org_form_code")).alias("org_form_code"),
-    )
+
+    def clean(raw: Column) -> list[Column]:
+        ym, qty, fac = raw["year_month"], raw["quantity_raw"], raw["facility_raw"]
+        values = {
+            "period": parse_period(ym),
+            "period_status": period_status(ym),
+            "quantity": parse_quantity(qty),
+            "quantity_status": quantity_status(qty),
+            "facility_code": facility_code(fac),
+            "facility_name": facility_name(fac),
+        }
+        values |= {c: strip_ws(raw[c]) if c in TRIMMED_COLUMNS else raw[c] for c in CLEAN_COLUMNS if c not in values}
+        return [value.alias(name) for name, value in values.items()]
+
+    kept = lines.select(*passthrough, F.struct(*RAW_COLUMNS).alias("raw"))
+    values = [F.inline(F.array(F.struct(*clean(F.col("raw")))))] if at_once else clean(F.col("raw"))
+    return kept.select("*", *values).withColumn("parsed", F.col("facility_code").isNotNull())
 
 
 def clean_records(lines: DataFrame) -> DataFrame:

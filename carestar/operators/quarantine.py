@@ -16,10 +16,11 @@ a new procedure code only from a line with a non-empty name of at most 250.
 Lines of a new code that arrive before its first such line are quarantined.
 "New" means absent from the target dimension, which is empty for a fresh load.
 
-The first acceptable line of each code is found with a grouped ``min`` over
-line positions packed into one number (a hash aggregate, partially aggregated
-before the shuffle, so a code holding a third of all lines costs no more than
-any other) and joined back by code.
+A line can only come before the first acceptable line of its code if its own name is
+not acceptable. So the member rule looks at lines with such names alone; all others are
+classified where they are read. First acceptable lines are found with hash aggregates,
+partially before the shuffle, so a code holding a third of all lines costs no more than
+any other.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from carestar.functions.parsing import known_care_type
 from carestar.operators.cleaning import with_clean_values
-from carestar.operators.ordering import positions
+from carestar.operators.ordering import POSITION_FIELDS
 from carestar.schemas import (
     COMPLEXITY_WIDTH,
     FACILITY_NAME_WIDTH,
@@ -48,9 +49,6 @@ REASONS = [
     "bad_member",
 ]
 
-# Position of a line in load order: batch (arrival time or list index), file, line.
-POSITION_FIELDS = ["batch_key", "file_name", "line_no"]
-
 
 def line_rule_reason() -> Column:
     """First failing line rule (all rules but ``bad_member``), over cleaned columns."""
@@ -73,108 +71,66 @@ def line_rule_reason() -> Column:
     )
 
 
-# File rank and line number side by side in one decimal, which orders like the position
-# struct. Both halves hold any long.
-SEQUENCE_TYPE = "decimal(38,0)"
-LINE_DIGITS = 19
-
+def _first_acceptable(candidates: DataFrame, acceptable: dict[str, Column]) -> DataFrame:
+    """Position of the first acceptable line (``first_ok``) of every code of every dimension.
 
-def with_sequence(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Add ``seq``, a number that orders lines like ``pos``.
-
-    Files are ranked once and the rank is joined back; per-code minima over a
-    number then run as hash aggregates, where a minimum over a struct would need
-    sorting. ``files`` (``batch_key``, ``file_name``, repeats allowed) should
-    come straight from the input, where a partial aggregate reduces it to one
-    row per file before any shuffle; by default it is taken from ``lines``.
+    ``acceptable`` has the condition per code column. A ``member`` is the column and a code in it,
+    so that one pass over the lines serves both dimensions.
     """
-    files = (lines if files is None else files).select("batch_key", "file_name").distinct()
-    ranked = positions(files, ["batch_key", "file_name"], "file_rank")
-    high = F.rpad(F.col("file_rank").cast("string"), F.length(F.col("file_rank").cast("string")) + LINE_DIGITS, "0")
-    return lines.join(ranked, ["batch_key", "file_name"]).withColumn(
-        "seq", (high.cast(SEQUENCE_TYPE) + F.col("line_no").cast("decimal(19,0)")).cast(SEQUENCE_TYPE)
-    ).drop("file_rank")
+    members = F.array(*[F.when(ok, F.struct(_member(key).alias("member"))) for key, ok in acceptable.items()])
+    found = candidates.select(*POSITION_FIELDS, F.inline(F.array_compact(members)))
+    per_file = found.groupBy("member", "batch_key", "file_name").agg(F.min("line_no").alias("line_no"))
+    return per_file.groupBy("member").agg(F.min(F.struct(*POSITION_FIELDS)).alias("first_ok"))
 
 
-def _first_acceptable(
-    candidates: DataFrame, key: str, acceptable: Column, known: DataFrame | None, prefix: str
-) -> DataFrame:
-    """Per code: position of its first acceptable line and whether the target dimension has it."""
-    first = candidates.filter(acceptable).groupBy(key).agg(F.min("seq").alias(f"{prefix}_first_ok"))
-    if known is None:
-        return first.withColumn(f"{prefix}_known", F.lit(False))
-    stored = known.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(f"{prefix}_known", F.lit(True))
-    return first.join(stored, key, "full").withColumn(
-        f"{prefix}_known", F.coalesce(F.col(f"{prefix}_known"), F.lit(False))
-    )
+def _member(key: str) -> Column:
+    return F.concat(F.lit(f"{key}="), key)
 
 
 def classify_lines(
     lines: DataFrame,
     facility_dim: DataFrame | None = None,
     procedure_dim: DataFrame | None = None,
+    landed: DataFrame | None = None,
 ) -> DataFrame:
     """Clean and classify data lines.
 
-    ``lines`` holds one copy of each data line with the twelve raw columns,
-    ``file_name``, ``line_no`` and ``batch_key`` (the value that orders files:
-    arrival time, or position in a given list). ``facility_dim`` and
+    ``lines`` holds one copy of each data line with the twelve raw columns, ``file_name``,
+    ``line_no`` and ``batch_key`` (the value that orders files: arrival time, or position in
+    a given list). ``landed`` may give the same lines with their copies, which cost nothing
+    to remove where only first lines are looked for. ``facility_dim`` and
     ``procedure_dim`` are the target dimensions (any frame with
     ``facility_code`` / ``procedure_code``); ``None`` means empty.
 
-    Adds ``pos``, ``reason`` and ``status`` (loaded, dropped, quarantined).
-    """
-    return classify_prepared(prepare_lines(lines), facility_dim, procedure_dim)
-
-
-def prepare_lines(lines: DataFrame) -> DataFrame:
-    """Per-line work of classifying: clean values, line position and first failing line rule."""
-    cleaned = with_clean_values(lines).withColumn("pos", F.struct(*POSITION_FIELDS))
-    return cleaned.withColumn("line_reason", line_rule_reason())
-
-
-def classify_prepared(
-    rules: DataFrame,
-    facility_dim: DataFrame | None = None,
-    procedure_dim: DataFrame | None = None,
-    files: DataFrame | None = None,
-) -> DataFrame:
-    """Apply the member rule to prepared lines (see :func:`prepare_lines`) and set the status.
-
-    ``files`` is as in :func:`with_sequence`.
+    Adds ``reason`` and ``status`` (loaded, dropped, quarantined).
     """
-    rules = with_sequence(rules, files)
-    candidates = rules.filter(F.col("parsed") & F.col("line_reason").isNull())
-
-    fac_ok = F.length("facility_name") <= FACILITY_NAME_WIDTH
-    proc_ok = (
-        F.col("procedure_name").isNotNull()
-        & (F.col("procedure_name") != "")
-        & (F.length("procedure_name") <= PROCEDURE_NAME_WIDTH)
+    rules, every = (
+        with_clean_values(df, at_once=True).withColumn("line_reason", line_rule_reason())
+        for df in (lines, lines if landed is None else landed)
     )
-    fac_first = _first_acceptable(candidates, "facility_code", fac_ok, facility_dim, "fac")
-    proc_first = _first_acceptable(candidates, "procedure_code", proc_ok, procedure_dim, "proc")
-
-    def early(prefix: str) -> Column:
-        first = F.col(f"{prefix}_first_ok")
-        is_new = ~F.coalesce(F.col(f"{prefix}_known"), F.lit(False))
-        return is_new & (first.isNull() | (F.col("seq") < first))
-
-    classified = (
-        rules.join(fac_first, "facility_code", "left")
-        .join(proc_first, "procedure_code", "left")
-        .withColumn(
-            "reason",
-            F.coalesce(
-                F.col("line_reason"),
-                F.when(F.col("parsed") & (early("fac") | early("proc")), F.lit("bad_member")),
-            ),
-        )
-        .withColumn(
-            "status",
-            F.when(F.col("reason").isNotNull(), F.lit("quarantined"))
-            .when(~F.col("parsed"), F.lit("dropped"))
-            .otherwise(F.lit("loaded")),
-        )
+    candidate = F.col("parsed") & F.col("line_reason").isNull()
+    acceptable = {
+        "facility_code": F.length("facility_name") <= FACILITY_NAME_WIDTH,
+        "procedure_code": F.length(F.coalesce("procedure_name", F.lit(""))).between(1, PROCEDURE_NAME_WIDTH),
+    }
+    doubtful = candidate & ~(acceptable["facility_code"] & acceptable["procedure_code"])
+    first = _first_acceptable(every.filter(candidate), acceptable)
+
+    compared, early = rules.filter(doubtful), F.lit(False)
+    for key, known in (("facility_code", facility_dim), ("procedure_code", procedure_dim)):
+        named = first.select(F.col("member").alias(f"{key}_member"), F.col("first_ok").alias(f"{key}_first"))
+        compared = compared.withColumn(f"{key}_member", _member(key)).join(named, f"{key}_member", "left")
+        is_early = F.coalesce(F.struct(*POSITION_FIELDS) < F.col(f"{key}_first"), F.lit(True))
+        if known is not None:
+            stored = known.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(f"{key}_known", F.lit(True))
+            compared = compared.join(stored, key, "left")
+            is_early &= F.col(f"{key}_known").isNull()
+        early |= is_early
+    plain = rules.filter(~doubtful).withColumnRenamed("line_reason", "reason")
+    compared = compared.withColumn("reason", F.when(early, F.lit("bad_member")))
+    return plain.unionByName(compared.select(*plain.columns)).withColumn(
+        "status",
+        F.when(F.col("reason").isNotNull(), F.lit("quarantined"))
+        .when(~F.col("parsed"), F.lit("dropped"))
+        .otherwise(F.lit("loaded")),
     )
-    return classified.drop("line_reason", "fac_first_ok", "fac_known", "proc_first_ok", "proc_known", "seq")

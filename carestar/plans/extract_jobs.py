@@ -28,7 +28,6 @@ from carestar.operators.dimensions import (
     new_members,
 )
 from carestar.operators.facts import key_resolution as _key_resolution
-from carestar.operators.quarantine import classify_prepared
 from carestar.operators.star import visit_summary
 from carestar.plans import load
 from carestar.plans.star_jobs import VISITS_VIEW_SQL
@@ -90,7 +89,7 @@ def trim_text(spark: SparkSession, folder: str) -> DataFrame:
 def clean_records(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned lines whose facility field splits."""
     extract = _extract(spark, folder)
-    ranks = src.file_ranks(extract).select("file_name", "file_rank")
+    ranks = F.broadcast(src.file_ranks(extract).select("file_name", "file_rank"))
     cleaned = src.data_lines(extract, with_clean_values).filter(F.col("parsed"))
     return cleaned.join(ranks, "file_name").select(
         F.col("file_rank").cast("int"), "file_name", "line_no", "period", "facility_code", "facility_name",
@@ -167,9 +166,8 @@ def fact_build(spark: SparkSession, folder: str) -> DataFrame:
 def _loaded_beside(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, DataFrame]:
     """Lines a load takes when only the stored dimension ``table`` exists, and that dimension."""
     stored = read_table(spark, folder, table)
-    extract = _extract(spark, folder)
     known = {"stored_facilities": "facility_dim", "stored_procedures": "procedure_dim"}[table]
-    lines = classify_prepared(load.prepared_arrival_lines(extract), files=load.arrival_files(extract), **{known: stored})
+    lines = load.classified_arrival_lines(_extract(spark, folder), **{known: stored})
     return lines.filter(F.col("status") == "loaded"), stored
 
 

@@ -55,7 +55,7 @@ from carestar.operators.dimensions import (
 )
 from carestar.operators.facts import build_facts, loaded_visits, number_visits
 from carestar.operators.quality import distinct_visits, member_gaps, require_valid
-from carestar.operators.quarantine import classify_prepared, prepare_lines
+from carestar.operators.quarantine import classify_lines
 from carestar.operators.repair import repair_star
 from carestar.operators.star import file_totals
 from carestar.schemas import FACT_COLUMNS, LOADED_VISIT_COLUMNS, RAW_COLUMNS
@@ -229,19 +229,19 @@ def _with_arrival(extract: DataFrame) -> DataFrame:
     return extract.select(*EXTRACT_COLUMNS).withColumn("batch_key", F.col("received_at"))
 
 
-def prepared_arrival_lines(extract: DataFrame) -> DataFrame:
-    """Data lines, one copy each, cleaned and checked against the line rules, in arrival order."""
-    return data_lines(_with_arrival(extract), prepare_lines)
-
+def classified_arrival_lines(
+    extract: DataFrame, facility_dim: DataFrame | None = None, procedure_dim: DataFrame | None = None
+) -> DataFrame:
+    """Every data line in arrival order, one copy each, with its status and reason.
 
-def arrival_files(extract: DataFrame) -> DataFrame:
-    """(batch_key, file_name) of every landed line, straight from the input."""
-    return _with_arrival(extract).select("batch_key", "file_name")
+    The dimensions are those the lines are loaded into; a fresh load has none.
+    """
+    return _classified(_with_arrival(extract), facility_dim, procedure_dim)
 
 
-def classified_arrival_lines(extract: DataFrame) -> DataFrame:
-    """Every data line of a fresh load in arrival order, with its status and reason."""
-    return classify_prepared(prepared_arrival_lines(extract), files=arrival_files(extract))
+def _classified(landed: DataFrame, facility_dim: DataFrame | None = None, procedure_dim: DataFrame | None = None) -> DataFrame:
+    """Landed lines, headers and copies included, as classified data lines; ``batch_key`` orders their files."""
+    return classify_lines(data_lines(landed), facility_dim, procedure_dim, landed.filter("line_no > 1"))
 
 
 @dataclass
@@ -502,9 +502,10 @@ def file_order(spark: SparkSession, file_names: FileList) -> DataFrame:
 
 
 def listed_lines(extract: DataFrame, order: DataFrame) -> DataFrame:
-    """Prepared data lines of the listed files only, ordered by list position."""
-    chosen = extract.select(*EXTRACT_COLUMNS).join(order, "file_name")
-    return data_lines(chosen.withColumnRenamed("list_index", "batch_key"), prepare_lines)
+    """Classified data lines of the listed files only, ordered by list position."""
+    # One row per file.
+    chosen = extract.select(*EXTRACT_COLUMNS).join(F.broadcast(order), "file_name")
+    return _classified(chosen.withColumnRenamed("list_index", "batch_key"))
 
 
 def check_listed_files(extract: DataFrame, order: DataFrame, shown: int = 20) -> None:
@@ -523,9 +524,8 @@ def listed_file_load(
     run_id = run_id or new_run_id("listed")
     order = file_order(spark, file_names)
     check_listed_files(extract, order)
-    listed_files = order.select(F.col("list_index").alias("batch_key"), "file_name")
     files = landed_files(extract.join(order.select("file_name"), "file_name", "left_semi"))
-    _load_fresh(spark, classify_prepared(listed_lines(extract, order), files=listed_files), files, store, run_id)
+    _load_fresh(spark, listed_lines(extract, order), files, store, run_id)
     return read_store_visits(spark, store)
 
 
@@ -601,9 +601,7 @@ def load_batch(spark: SparkSession, pending: DataFrame, star: Star, store: str,
     # The batch is checkpointed (written to the shared checkpoint folder) before
     # anything is appended: appending to a table this job reads would otherwise
     # make Spark recompute the batch against the grown dimensions.
-    lines = for_loading(
-        classify_prepared(prepared_arrival_lines(pending), star.facilities, star.procedures, files=arrival_files(pending))
-    ).checkpoint(eager=True)
+    lines = for_loading(classified_arrival_lines(pending, star.facilities, star.procedures)).checkpoint(eager=True)
     loaded = lines.filter(F.col("status") == "loaded")
     fresh_fac = first_seen(loaded.join(star.facilities.select("facility_code"), "facility_code", "left_anti"),
                            "facility_code", FACILITY_ATTRIBUTES)
