@@ -4,7 +4,8 @@ A landed file may have been delivered more than once; copies of a line are
 identical rows (same file name and line number), so each distinct
 ``(file_name, line_no)`` is kept once. Line 1 of every file is its header.
 Files that hold copies are found with a small aggregate, and only their lines
-are shuffled.
+are shuffled. Tables with one row per landed file are broadcast: Spark cannot tell
+their size beforehand and would shuffle every line to join them.
 """
 
 from __future__ import annotations
@@ -36,30 +37,27 @@ def data_lines(
 ) -> DataFrame:
     """Every data line (line_no > 1) of every distinct file, one copy each.
 
-    ``transform`` is per-line work (parsing, say) applied before copies are
-    removed: it then runs once per landed line, and the deduplication keeps
-    its results, so later filters read stored values instead of re-running it.
+    ``transform`` is per-line work (parsing, say) applied to the lines that are kept.
 
     Copies of a line are identical rows, so keeping one row per ``(file_name,
     line_no)`` is exact. Lines are not shuffled to find copies: each task
-    counts its lines per file and marks their numbers in bitmaps, and a file
+    counts its lines per file and marks their numbers, 64 to a bit mask, and a file
     with more lines than marked numbers holds copies. Only the lines of such
     files are deduplicated; every other line passes straight through.
     """
-    transform = transform or (lambda df: df)
     lines = extract.filter(F.col("line_no") > 1)
-    marked = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")))
-    repeated = (
-        lines.groupBy("file_name", F.bitmap_bucket_number("line_no").alias("bucket"))
+    # A mask is one long, so this is a hash aggregate and sorts nothing.
+    marked = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(line_no & 63))")))
+    repeated = F.broadcast(
+        lines.groupBy("file_name", F.shiftright("line_no", 6).alias("bucket"))
         .agg(F.count(F.lit(1)).alias("lines"), marked.alias("distinct_lines"))
         .filter(F.col("lines") > F.col("distinct_lines"))
         .select("file_name")
         .distinct()
     )
-    prepared = transform(lines)
-    once = prepared.join(repeated, "file_name", "left_anti")
-    copied = prepared.join(repeated, "file_name", "left_semi").dropDuplicates(["file_name", "line_no"])
-    return once.unionByName(copied)
+    copied = lines.join(repeated, "file_name", "left_semi").dropDuplicates(["file_name", "line_no"])
+    once = lines.join(repeated, "file_name", "left_anti").unionByName(copied)
+    return once if transform is None else transform(once)
 
 
 def landed_files(extract: DataFrame) -> DataFrame:
@@ -82,7 +80,7 @@ def file_ranks(extract: DataFrame) -> DataFrame:
 
 def scan(extract: DataFrame) -> DataFrame:
     """The extract as landed: data lines once, twelve raw strings, with file rank."""
-    ranks = file_ranks(extract).select("file_name", "file_rank")
+    ranks = F.broadcast(file_ranks(extract).select("file_name", "file_rank"))
     return data_lines(extract.select(*EXTRACT_COLUMNS)).join(ranks, "file_name").select(
         "file_rank", "file_name", "line_no", "received_at", *RAW_COLUMNS
     )
