@@ -37,13 +37,13 @@ def parse_period(year_month: Column) -> Column:
     )
 
 
-def period_status(year_month: Column) -> Column:
-    """``ok``, ``missing`` (null or empty) or ``invalid``."""
-    return (
-        F.when(_empty(year_month), F.lit("missing"))
-        .when(parse_period(year_month).isNotNull(), F.lit("ok"))
-        .otherwise(F.lit("invalid"))
-    )
+def _status(value: Column, missing: Column) -> Column:
+    return F.when(value.isNotNull(), F.lit("ok")).when(missing, F.lit("missing")).otherwise(F.lit("invalid"))
+
+
+def period_status(year_month: Column, period: Column | None = None) -> Column:
+    """``ok``, ``missing`` (null or empty) or ``invalid``; ``period`` may give the parsed month, to parse it only once."""
+    return _status(parse_period(year_month) if period is None else period, _empty(year_month))
 
 
 def parse_quantity(quantity_raw: Column) -> Column:
@@ -52,13 +52,9 @@ def parse_quantity(quantity_raw: Column) -> Column:
     return F.when(trimmed.rlike(QUANTITY_PATTERN), trimmed.try_cast("int"))
 
 
-def quantity_status(quantity_raw: Column) -> Column:
-    """``ok``, ``missing`` (null or blank) or ``invalid``."""
-    return (
-        F.when(_empty(strip_ws(quantity_raw)), F.lit("missing"))
-        .when(parse_quantity(quantity_raw).isNotNull(), F.lit("ok"))
-        .otherwise(F.lit("invalid"))
-    )
+def quantity_status(quantity_raw: Column, quantity: Column | None = None) -> Column:
+    """``ok``, ``missing`` (null or blank) or ``invalid``; ``quantity`` may give the parsed number, to parse it only once."""
+    return _status(parse_quantity(quantity_raw) if quantity is None else quantity, _empty(strip_ws(quantity_raw)))
 
 
 def facility_code(facility_raw: Column) -> Column:
@@ -71,10 +67,13 @@ def facility_parsed(facility_raw: Column) -> Column:
     return facility_code(facility_raw).isNotNull()
 
 
-def facility_name(facility_raw: Column) -> Column:
-    """Everything after the separating whitespace, untrimmed; null when the field does not split."""
+def facility_name(facility_raw: Column, code: Column | None = None) -> Column:
+    """Everything after the separating whitespace, untrimmed; null when the field does not split.
+
+    ``code`` may give the facility code found before, to match the field only once.
+    """
     rest = F.ltrim(F.substr(facility_raw, F.lit(8)), F.lit(WHITESPACE))
-    return F.when(facility_raw.rlike(FACILITY_PATTERN), rest)
+    return F.when((facility_code(facility_raw) if code is None else code).isNotNull(), rest)
 
 
 def care_category(care_type_code: Column) -> Column:

@@ -52,26 +52,31 @@ def with_clean_values(lines: DataFrame, at_once: bool = False) -> DataFrame:
 
     Spark copies the expressions of a column into every later filter on it. For work with
     many filters that grows beyond what it can compile; ``at_once`` makes all values once
-    per line instead, also those that nobody reads.
+    per line instead, also those that nobody reads. Statuses and the facility name follow from
+    the parsed values, so each text is parsed once.
     """
     passthrough = [c for c in lines.columns if c not in RAW_COLUMNS]
 
     def clean(raw: Column) -> list[Column]:
-        ym, qty, fac = raw["year_month"], raw["quantity_raw"], raw["facility_raw"]
         values = {
-            "period": parse_period(ym),
-            "period_status": period_status(ym),
-            "quantity": parse_quantity(qty),
-            "quantity_status": quantity_status(qty),
-            "facility_code": facility_code(fac),
-            "facility_name": facility_name(fac),
+            "period": parse_period(raw["year_month"]),
+            "quantity": parse_quantity(raw["quantity_raw"]),
+            "facility_code": facility_code(raw["facility_raw"]),
         }
-        values |= {c: strip_ws(raw[c]) if c in TRIMMED_COLUMNS else raw[c] for c in CLEAN_COLUMNS if c not in values}
+        plain = [c for c in CLEAN_COLUMNS if c not in values and c != "facility_name"]
+        values |= {c: strip_ws(raw[c]) if c in TRIMMED_COLUMNS else raw[c] for c in plain}
         return [value.alias(name) for name, value in values.items()]
 
     kept = lines.select(*passthrough, F.struct(*RAW_COLUMNS).alias("raw"))
     values = [F.inline(F.array(F.struct(*clean(F.col("raw")))))] if at_once else clean(F.col("raw"))
-    return kept.select("*", *values).withColumn("parsed", F.col("facility_code").isNotNull())
+    return kept.select("*", *values).withColumns(
+        {
+            "period_status": period_status(F.col("raw.year_month"), F.col("period")),
+            "quantity_status": quantity_status(F.col("raw.quantity_raw"), F.col("quantity")),
+            "facility_name": facility_name(F.col("raw.facility_raw"), F.col("facility_code")),
+            "parsed": F.col("facility_code").isNotNull(),
+        }
+    )
 
 
 def clean_records(lines: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from carestar.operators.ordering import POSITION_FIELDS, sequence_ids
 from carestar.schemas import CARE_TYPE_SEED
+from carestar.session import written_once
 
 FACILITY_ATTRIBUTES = ["facility_name"]
 PROCEDURE_ATTRIBUTES = ["procedure_name", "group_code", "group_name", "subgroup_code"]
@@ -39,8 +40,11 @@ def first_seen(loaded: DataFrame, key: str, attributes: list[str]) -> DataFrame:
 
 
 def number_members(members: DataFrame, id_col: str, start: int | Column = 0) -> DataFrame:
-    """Give members ids start+1, start+2, ... in order of their first line."""
-    return sequence_ids(members, ["batch_key", "first_file"], "first_line", id_col, start=start)
+    """Give members ids start+1, start+2, ... in order of their first line.
+
+    Numbering reads the members twice; the checkpoint keeps that from reading all their lines twice.
+    """
+    return sequence_ids(written_once(members), ["batch_key", "first_file"], "first_line", id_col, start=start)
 
 
 def first_seen_facilities(loaded: DataFrame) -> DataFrame:

@@ -17,10 +17,10 @@ Lines of a new code that arrive before its first such line are quarantined.
 "New" means absent from the target dimension, which is empty for a fresh load.
 
 A line can only come before the first acceptable line of its code if its own name is
-not acceptable. So the member rule looks at lines with such names alone; all others are
-classified where they are read. First acceptable lines are found with hash aggregates,
-partially before the shuffle, so a code holding a third of all lines costs no more than
-any other.
+not acceptable. So the member rule looks at lines with such names alone, picked by their raw
+text before anything is parsed; all others are classified where they are read. First
+acceptable lines are found with hash aggregates, partially before the shuffle, so a code
+holding a third of all lines costs no more than any other.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.parsing import known_care_type
+from carestar.functions.text import strip_ws
 from carestar.operators.cleaning import with_clean_values
 from carestar.operators.ordering import POSITION_FIELDS
 from carestar.schemas import (
@@ -37,6 +38,7 @@ from carestar.schemas import (
     ORG_FORM_WIDTH,
     PROCEDURE_NAME_WIDTH,
 )
+from carestar.session import written_once
 
 REASONS = [
     "bad_month",
@@ -77,12 +79,19 @@ def _first_acceptable(candidates: DataFrame, acceptable: dict[str, Column]) -> D
     ``acceptable`` has the condition per code column. A ``member`` is the column and a code in it,
     so that one pass over the lines serves both dimensions.
     """
-    members = F.array(*[F.when(ok, F.struct(_member(key).alias("member"))) for key, ok in acceptable.items()])
-    found = candidates.select(*POSITION_FIELDS, F.inline(F.array_compact(members)))
+    members = F.array(*[F.when(ok, _member(key)) for key, ok in acceptable.items()])
+    found = candidates.select(*POSITION_FIELDS, F.explode(members).alias("member")).filter("member is not null")
     per_file = found.groupBy("member", "batch_key", "file_name").agg(F.min("line_no").alias("line_no"))
     return per_file.groupBy("member").agg(F.min(F.struct(*POSITION_FIELDS)).alias("first_ok"))
 
 
+def _may_be_doubtful() -> Column:
+    """Whether the raw names of a line can be unacceptable; true for every line where one is."""
+    procedure = F.length(F.coalesce(strip_ws(F.col("procedure_name")), F.lit("")))
+    facility = F.length(F.coalesce("facility_raw", F.lit("")))
+    return ~procedure.between(1, PROCEDURE_NAME_WIDTH) | (facility > FACILITY_NAME_WIDTH)
+
+
 def _member(key: str) -> Column:
     return F.concat(F.lit(f"{key}="), key)
 
@@ -104,9 +113,11 @@ def classify_lines(
 
     Adds ``reason`` and ``status`` (loaded, dropped, quarantined).
     """
-    rules, every = (
-        with_clean_values(df, at_once=True).withColumn("line_reason", line_rule_reason())
-        for df in (lines, lines if landed is None else landed)
+    landed = lines if landed is None else landed
+    # Copies are alike, so the few lines picked here lose theirs without a look at all others.
+    picked = landed.filter(_may_be_doubtful()).dropDuplicates(["file_name", "line_no"])
+    rules, every, suspects = (
+        with_clean_values(df, at_once=True).withColumn("line_reason", line_rule_reason()) for df in (lines, landed, picked)
     )
     candidate = F.col("parsed") & F.col("line_reason").isNull()
     acceptable = {
@@ -114,9 +125,10 @@ def classify_lines(
         "procedure_code": F.length(F.coalesce("procedure_name", F.lit(""))).between(1, PROCEDURE_NAME_WIDTH),
     }
     doubtful = candidate & ~(acceptable["facility_code"] & acceptable["procedure_code"])
-    first = _first_acceptable(every.filter(candidate), acceptable)
+    # One row per code. Lines are often read several times, for members and for facts.
+    first = written_once(_first_acceptable(every.filter(candidate), acceptable))
 
-    compared, early = rules.filter(doubtful), F.lit(False)
+    compared, early = suspects.filter(doubtful), F.lit(False)
     for key, known in (("facility_code", facility_dim), ("procedure_code", procedure_dim)):
         named = first.select(F.col("member").alias(f"{key}_member"), F.col("first_ok").alias(f"{key}_first"))
         compared = compared.withColumn(f"{key}_member", _member(key)).join(named, f"{key}_member", "left")
