@@ -262,14 +262,16 @@ class LoadFrames:
 def build_fresh(lines: DataFrame, spark: SparkSession) -> LoadFrames:
     """Fresh star from classified lines: dimensions numbered from 1, visits from 1."""
     loaded = lines.filter(F.col("status") == "loaded")
-    facilities = number_members(first_seen(loaded, "facility_code", FACILITY_ATTRIBUTES), "facility_id")
-    procedures = number_members(first_seen(loaded, "procedure_code", PROCEDURE_ATTRIBUTES), "procedure_id")
+    facilities = number_members(first_seen(loaded, "facility_code", FACILITY_ATTRIBUTES), "facility_id").select(
+        "facility_id", "facility_code", *FACILITY_ATTRIBUTES)
+    procedures = number_members(first_seen(loaded, "procedure_code", PROCEDURE_ATTRIBUTES), "procedure_id").select(
+        "procedure_id", "procedure_code", *PROCEDURE_ATTRIBUTES)
     numbered = number_visits(loaded)
     facts = build_facts(numbered, facilities, procedures, lineage=True)
     return LoadFrames(
         lines=lines,
-        facilities=facilities.select("facility_id", "facility_code", *FACILITY_ATTRIBUTES),
-        procedures=procedures.select("procedure_id", "procedure_code", *PROCEDURE_ATTRIBUTES),
+        facilities=facilities,
+        procedures=procedures,
         care_types=care_type_seed(spark),
         facts=facts,
         visits=loaded_visits(numbered, facilities, procedures),
@@ -294,10 +296,14 @@ def _materialise(frames: LoadFrames) -> LoadFrames:
     deterministic plan, so a retry yields the same ids.
     """
     level = StorageLevel.MEMORY_AND_DISK
+    facilities, procedures = frames.facilities.persist(level), frames.procedures.persist(level)
+    # Facts are planned once the sizes of both are known, so that small ones are sent to the facts.
+    for members in (facilities, procedures):
+        members.count()
     return LoadFrames(
         lines=frames.lines,
-        facilities=frames.facilities.persist(level),
-        procedures=frames.procedures.persist(level),
+        facilities=facilities,
+        procedures=procedures,
         care_types=frames.care_types,
         facts=frames.facts.persist(level),
         visits=frames.visits,

@@ -1,10 +1,14 @@
-"""How often lines are parsed and read on their way into members and facts."""
+"""How often lines are parsed and read on their way into members, facts and summaries."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from carestar.operators.cleaning import with_clean_values
 from carestar.operators.dimensions import first_seen_facilities
+from carestar.operators.star import file_totals
 from carestar.schemas import RAW_COLUMNS
+from carestar.sources.tables import STORED_VISITS_SCHEMA, Star
 
 
 def optimized(df) -> str:
@@ -25,3 +29,18 @@ def test_numbering_members_reads_no_lines(spark, tmp_path):
     assert "parquet" not in optimized(members)
     found = members.select("facility_id", "facility_code", "facility_name", "lines").collect()
     assert sorted(map(tuple, found)) == [(1, "0000001", "A", 1), (2, "0000002", "B", 2)]
+
+
+def test_file_totals_sum_facts_by_specialty(spark):
+    month = dt.date(2024, 1, 1)
+    visits = [(1, month, 1, 1, 1, "x", "y", 2), (2, month, 1, 2, 1, "x", "y", 3), (3, month, 2, 1, 1, "x", "y", 4), (4, month, 2, 9, 1, "x", "y", 5)]
+    star = Star(
+        spark.createDataFrame([(1, "0000001", "A"), (2, "0000002", "A")], "facility_id long, facility_code string, facility_name string"),
+        spark.createDataFrame([(1, "p", "P", "S"), (2, "q", "Q", "S")], "procedure_id long, procedure_code string, procedure_name string, group_name string"),
+        spark.createDataFrame([(1, "01", "Eletivo", "Ambulatorial")], "care_type_id long, care_type_code string, care_type_name string, category string"),
+        spark.createDataFrame(visits, STORED_VISITS_SCHEMA),
+    )
+    totals = file_totals(star)
+    grouped = [line for line in optimized(totals).splitlines() if "Aggregate [" in line]
+    assert grouped and not any("procedure_id" in line for line in grouped)
+    assert [tuple(r) for r in totals.collect()] == [(month, "A", "S", "Ambulatorial", 3, 9)]
