@@ -14,7 +14,6 @@ switch is.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,9 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Characters that count as parts of words in patterns but are no letters, such as fractions and Roman numerals.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
+# Letters, and the few characters that patterns count as parts of words too, such as fractions and Roman numerals.
+LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 FEATURE_SLOTS = 1 << 16
 LEXICON_WORDS = 2000
@@ -45,6 +43,14 @@ class LanguageModel:
     transitions: np.ndarray  # language before x language after
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in ``text``, in lower case."""
+    words = LETTERS.findall(text.lower())
+    if "".join(words).isalpha():
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+
+
 def word_features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """Feature slots of all words, end to end, and each word's first place among them.
 
@@ -128,7 +134,7 @@ def train(
     pieces: list[tuple[int, list[str]]] = []
     languages = tuple(sorted(set(labels)))
     for text, label in zip(texts, labels, strict=True):
-        words = WORD.findall(text.lower())
+        words = words_of(text)
         starts = np.arange(0, len(words), piece_words)
         wanted = -(-words_per_text // piece_words)
         if len(starts) > wanted:
@@ -197,7 +203,7 @@ def label_texts(texts: list[str | None], model: LanguageModel) -> np.ndarray:
 
     for i, text in enumerate(texts):
         for line in (text or "").splitlines():
-            words = WORD.findall(line.lower())
+            words = words_of(line)
             if words:
                 lines.append(words)
                 owners.append(i)

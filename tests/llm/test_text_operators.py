@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import timeit
 from collections import Counter
 from hashlib import sha256
 
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 
 from carestar.llm.decontamination import find_leaks, without_leaks
-from carestar.llm.language import forward_backward, identify_languages, in_known_languages, label_texts, train
+from carestar.llm.language import forward_backward, identify_languages, in_known_languages, label_texts, train, words_of
 from carestar.llm.licenses import find_licenses, license_summary
 from carestar.llm.mixing import mix_sources, mixed_documents
 from carestar.llm.quality import score_quality
@@ -41,6 +42,14 @@ def test_languages_of_unseen_and_switching_text(spark):
     assert abs(shares[0] - 0.5) < 0.15
 
 
+def test_words_are_runs_of_letters_and_quickly_found():
+    assert words_of("Über_DAS 12½ Haus²tür Ⅷ, это текст!") == ["über", "das", "haus", "tür", "это", "текст"]
+    assert words_of("½ ² 7") == words_of("") == []
+    text = " ".join(sentences(GERMAN, 2000, 4))
+    split, found = (min(timeit.repeat(f, number=1, repeat=5)) for f in (lambda: re.findall(r"\w+", text), lambda: words_of(text)))
+    assert found < 5 * split
+
+
 def test_texts_stay_if_no_language_is_known(spark):
     docs = documents(spark, [(10, "Ein Satz"), (11, "это текст"), *ODD_TEXTS])
     kept = [r.doc_id for r in in_known_languages(docs, docs).collect()]
