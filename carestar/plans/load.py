@@ -530,7 +530,7 @@ def listed_file_load(
     run_id = run_id or new_run_id("listed")
     order = file_order(spark, file_names)
     check_listed_files(extract, order)
-    files = landed_files(extract.join(order.select("file_name"), "file_name", "left_semi"))
+    files = landed_files(extract.join(F.broadcast(order.select("file_name")), "file_name", "left_semi"))
     _load_fresh(spark, listed_lines(extract, order), files, store, run_id)
     return read_store_visits(spark, store)
 
@@ -624,7 +624,8 @@ def load_batch(spark: SparkSession, pending: DataFrame, star: Star, store: str,
         new_fac.select("facility_id", "facility_code")), "facility_code", "facility_id")
     proc_ids = resolve_ids(star.procedures.select("procedure_id", "procedure_code").unionByName(
         new_proc.select("procedure_id", "procedure_code")), "procedure_code", "procedure_id")
-    care_ids = resolve_ids(care_all, "care_type_code", "care_type_id")
+    # A handful of codes. Spark cannot tell and would deal all lines into that many parts.
+    care_ids = F.broadcast(resolve_ids(care_all, "care_type_code", "care_type_id"))
 
     last_visit = last_visit_id(spark, store, committed_runs(spark, store))
     numbered = number_visits(loaded, start=last_visit)

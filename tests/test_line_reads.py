@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from carestar.operators.cleaning import with_clean_values
 from carestar.operators.dimensions import first_seen_facilities
+from carestar.operators.quality import StarValidationError, check_foreign_keys, missing_keys, require_valid
 from carestar.operators.star import file_totals
 from carestar.schemas import RAW_COLUMNS
 from carestar.sources.tables import STORED_VISITS_SCHEMA, Star
@@ -31,16 +34,42 @@ def test_numbering_members_reads_no_lines(spark, tmp_path):
     assert sorted(map(tuple, found)) == [(1, "0000001", "A", 1), (2, "0000002", "B", 2)]
 
 
-def test_file_totals_sum_facts_by_specialty(spark):
-    month = dt.date(2024, 1, 1)
-    visits = [(1, month, 1, 1, 1, "x", "y", 2), (2, month, 1, 2, 1, "x", "y", 3), (3, month, 2, 1, 1, "x", "y", 4), (4, month, 2, 9, 1, "x", "y", 5)]
-    star = Star(
+def small_star(spark, visits) -> Star:
+    return Star(
         spark.createDataFrame([(1, "0000001", "A"), (2, "0000002", "A")], "facility_id long, facility_code string, facility_name string"),
-        spark.createDataFrame([(1, "p", "P", "S"), (2, "q", "Q", "S")], "procedure_id long, procedure_code string, procedure_name string, group_name string"),
+        spark.createDataFrame(
+            [(1, "p", "P", "1", "S", "2"), (2, "q", "Q", "1", "S", "2")],
+            "procedure_id long, procedure_code string, procedure_name string, group_code string, group_name string, subgroup_code string",
+        ),
         spark.createDataFrame([(1, "01", "Eletivo", "Ambulatorial")], "care_type_id long, care_type_code string, care_type_name string, category string"),
         spark.createDataFrame(visits, STORED_VISITS_SCHEMA),
     )
-    totals = file_totals(star)
+
+
+def test_file_totals_sum_facts_by_specialty(spark):
+    month = dt.date(2024, 1, 1)
+    visits = [(1, month, 1, 1, 1, "x", "y", 2), (2, month, 1, 2, 1, "x", "y", 3), (3, month, 2, 1, 1, "x", "y", 4), (4, month, 2, 9, 1, "x", "y", 5)]
+    totals = file_totals(small_star(spark, visits))
     grouped = [line for line in optimized(totals).splitlines() if "Aggregate [" in line]
     assert grouped and not any("procedure_id" in line for line in grouped)
     assert [tuple(r) for r in totals.collect()] == [(month, "A", "S", "Ambulatorial", 3, 9)]
+
+
+def test_care_types_are_sent_to_the_facts(spark):
+    """Dealing facts by care type would leave most of them to one task."""
+    plan = optimized(file_totals(small_star(spark, [])))
+    (join,) = [line for line in plan.splitlines() if "Join" in line and "care_type_id" in line]
+    assert "strategy=broadcast" in join
+
+
+def test_gate_looks_up_keys_not_facts(spark):
+    month = dt.date(2024, 1, 1)
+    keys = [(1, 1, 1), (7, 1, 1), (7, 9, 1), (None, 1, 8)]
+    visits = [(i, month, *key, "x", "y", 2) for i, key in enumerate(keys)]
+    star = small_star(spark, visits + visits[1:2])
+    found = {tuple(r) for r in missing_keys(star).collect()}
+    assert found == {("facility_id", 7, 2), ("procedure_id", 9, 1), ("care_type_id", 8, 1)}
+    assert check_foreign_keys(star).count() == 4
+    assert not any("Join" in line and "visit_id" in line for line in optimized(missing_keys(star)).splitlines())
+    with pytest.raises(StarValidationError, match="'foreign_key', 4"):
+        require_valid(star)
