@@ -81,11 +81,12 @@ def correct_files(spark: SparkSession, extract: DataFrame, store: str, run_id: s
     """
     run_id = run_id or load.new_run_id("correction")
     runs = load.committed_runs(spark, store)
-    files = extract.select("file_name").distinct()
+    files = F.broadcast(extract.select("file_name").distinct())
     ledger = load.read_store_table(spark, store, load.LEDGER, runs).join(files, "file_name", "left_semi")
-    delivered = ledger.select("file_name", F.col(load.RUN).alias("loaded_by")).distinct().checkpoint()
+    # One row per corrected file and run.
+    delivered = F.broadcast(ledger.select("file_name", F.col(load.RUN).alias("loaded_by")).distinct().checkpoint())
     star = load.read_store_star(spark, store)
-    of_runs = star.visits.join(delivered.select("loaded_by").distinct(), "loaded_by", "left_semi")
+    of_runs = star.visits.join(delivered.select("loaded_by"), "loaded_by", "left_semi")
     if not of_runs.filter("file_name is null").isEmpty():
         raise ValueError("facts of the corrected files do not name the file they came from")
     old = star.visits.join(delivered, ["file_name", "loaded_by"], "left_semi")
@@ -96,7 +97,8 @@ def correct_files(spark: SparkSession, extract: DataFrame, store: str, run_id: s
     for members, table in ((star.facilities, load.DIM_FACILITY), (star.procedures, load.DIM_PROCEDURE)):
         key = load.STORE_TABLES[table]
         touched = old.select(key).distinct()
-        used = others.join(touched, key, "left_semi").select(key).distinct()
+        # Ids are made distinct where facts are read, so that no join sees the facts.
+        used = others.select(key).distinct()
         unused = members.join(touched.join(used, key, "left_anti"), key, "left_semi").checkpoint()
         left.append(members.join(unused.select(key), key, "left_anti"))
         row = [F.lit(table).alias("table_name"), nothing.cast("string").alias("file_name"), F.col(key).alias("row_id"), F.col(load.RUN).alias("written_by")]
