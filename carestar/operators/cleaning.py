@@ -57,7 +57,11 @@ def with_clean_values(lines: DataFrame, at_once: bool = False) -> DataFrame:
     """
     passthrough = [c for c in lines.columns if c not in RAW_COLUMNS]
 
-    def clean(raw: Column) -> list[Column]:
+    # Kept as columns until the end, so that texts nobody asks for are not read.
+    texts = {c: f"_{c}" for c in RAW_COLUMNS}
+    raw = {c: F.col(text) for c, text in texts.items()}
+
+    def clean() -> list[Column]:
         values = {
             "period": parse_period(raw["year_month"]),
             "quantity": parse_quantity(raw["quantity_raw"]),
@@ -67,16 +71,17 @@ def with_clean_values(lines: DataFrame, at_once: bool = False) -> DataFrame:
         values |= {c: strip_ws(raw[c]) if c in TRIMMED_COLUMNS else raw[c] for c in plain}
         return [value.alias(name) for name, value in values.items()]
 
-    kept = lines.select(*passthrough, F.struct(*RAW_COLUMNS).alias("raw"))
-    values = [F.inline(F.array(F.struct(*clean(F.col("raw")))))] if at_once else clean(F.col("raw"))
+    kept = lines.select(*passthrough, *[F.col(c).alias(text) for c, text in texts.items()])
+    values = [F.inline(F.array(F.struct(*clean())))] if at_once else clean()
     return kept.select("*", *values).withColumns(
         {
-            "period_status": period_status(F.col("raw.year_month"), F.col("period")),
-            "quantity_status": quantity_status(F.col("raw.quantity_raw"), F.col("quantity")),
-            "facility_name": facility_name(F.col("raw.facility_raw"), F.col("facility_code")),
+            "raw": F.struct(*[text.alias(c) for c, text in raw.items()]),
+            "period_status": period_status(raw["year_month"], F.col("period")),
+            "quantity_status": quantity_status(raw["quantity_raw"], F.col("quantity")),
+            "facility_name": facility_name(raw["facility_raw"], F.col("facility_code")),
             "parsed": F.col("facility_code").isNotNull(),
         }
-    )
+    ).drop(*texts.values())
 
 
 def clean_records(lines: DataFrame) -> DataFrame:

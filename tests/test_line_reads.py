@@ -24,6 +24,25 @@ def test_each_text_is_matched_once(spark):
     assert optimized(with_clean_values(lines, at_once=True)).count("RLIKE") == 3
 
 
+def planned(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def write_lines(spark, path: str):
+    """Two loadable lines of one file and its header, all made up for the test."""
+    line = dict.fromkeys(RAW_COLUMNS, "x") | {"year_month": "202401", "facility_raw": "0000001 A", "quantity_raw": " 2 ", "care_type_code": "01"}
+    rows = [("a.csv", n, dt.datetime(2024, 2, 1), *line.values()) for n in (1, 2, 3)]
+    columns = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    spark.createDataFrame(rows, f"file_name string, line_no long, received_at timestamp, {columns}").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_only_texts_asked_for_are_read(spark, tmp_path):
+    months = with_clean_values(write_lines(spark, str(tmp_path / "lines"))).select("raw.year_month", "period", "period_status")
+    assert "ReadSchema: struct<year_month:string>" in planned(months)
+    assert [tuple(r) for r in months.distinct().collect()] == [("202401", dt.date(2024, 1, 1), "ok")]
+
+
 def test_numbering_members_reads_no_lines(spark, tmp_path):
     path = str(tmp_path / "loaded")
     rows = [("0000002", "B", 1, "a.csv", 3), ("0000001", "A", 1, "a.csv", 2), ("0000002", "C", 2, "b.csv", 2)]
