@@ -59,6 +59,7 @@ from carestar.operators.quarantine import classify_lines
 from carestar.operators.repair import repair_star
 from carestar.operators.star import file_totals
 from carestar.schemas import FACT_COLUMNS, LOADED_VISIT_COLUMNS, RAW_COLUMNS
+from carestar.session import kept_lines
 from carestar.sources.extract import EXTRACT_COLUMNS, data_lines, landed_files
 from carestar.sources.tables import Star
 
@@ -604,10 +605,10 @@ def _last_member(spark: SparkSession, store: str, table: str) -> int:
 
 def load_batch(spark: SparkSession, pending: DataFrame, star: Star, store: str, run_id: str) -> DataFrame:
     """Load all ``pending`` lines on top of the members of ``star``, as :func:`incremental_load` describes."""
-    # The batch is checkpointed (written to the shared checkpoint folder) before
+    # The batch is written to the shared checkpoint folder before
     # anything is appended: appending to a table this job reads would otherwise
     # make Spark recompute the batch against the grown dimensions.
-    lines = for_loading(classified_arrival_lines(pending, star.facilities, star.procedures)).checkpoint(eager=True)
+    lines = kept_lines(for_loading(classified_arrival_lines(pending, star.facilities, star.procedures)))
     loaded = lines.filter(F.col("status") == "loaded")
     fresh_fac = first_seen(loaded.join(star.facilities.select("facility_code"), "facility_code", "left_anti"),
                            "facility_code", FACILITY_ATTRIBUTES)
@@ -642,7 +643,7 @@ def load_batch(spark: SparkSession, pending: DataFrame, star: Star, store: str,
     new_proc = new_proc.checkpoint(eager=True)
     new_care = new_care.checkpoint(eager=True)
     care_all = care_all.checkpoint(eager=True)
-    facts = facts.checkpoint(eager=True)
+    facts = kept_lines(facts)
     frames = LoadFrames(lines=lines, facilities=new_fac, procedures=new_proc, care_types=new_care,
                         facts=facts, visits=facts)
     # The batch is gated on its own rows; keys may point at stored members.

@@ -10,6 +10,7 @@ from carestar.operators.cleaning import with_clean_values
 from carestar.operators.dimensions import first_seen_facilities
 from carestar.operators.quality import StarValidationError, check_foreign_keys, missing_keys, require_valid
 from carestar.operators.star import file_totals
+from carestar.plans import load
 from carestar.schemas import RAW_COLUMNS
 from carestar.sources.tables import STORED_VISITS_SCHEMA, Star
 
@@ -43,6 +44,13 @@ def test_only_texts_asked_for_are_read(spark, tmp_path):
     assert [tuple(r) for r in months.distinct().collect()] == [("202401", dt.date(2024, 1, 1), "ok")]
 
 
+def test_loads_keep_lines_as_columns(spark, tmp_path):
+    """Cached or checkpointed rows would take several times the room of the landed lines."""
+    lines = load.kept_lines(load.for_loading(load.classified_arrival_lines(write_lines(spark, str(tmp_path / "lines")))))
+    assert "FileScan parquet" in planned(lines)
+    assert sorted(r.line_no for r in lines.collect()) == [2, 3]
+
+
 def test_numbering_members_reads_no_lines(spark, tmp_path):
     path = str(tmp_path / "loaded")
     rows = [("0000002", "B", 1, "a.csv", 3), ("0000001", "A", 1, "a.csv", 2), ("0000002", "C", 2, "b.csv", 2)]
