@@ -280,7 +280,7 @@ def build_fresh(lines: DataFrame, spark: SparkSession) -> LoadFrames:
 
 
 def for_loading(lines: DataFrame) -> DataFrame:
-    """Classified lines trimmed to what a load reads, before they are cached.
+    """Classified lines trimmed to what a load reads, before they are kept.
 
     The raw text is only written out for quarantined lines, so other lines
     drop it; parse statuses are already folded into ``status``.
@@ -291,9 +291,9 @@ def for_loading(lines: DataFrame) -> DataFrame:
 
 
 def _materialise(frames: LoadFrames) -> LoadFrames:
-    """Persist the built star so that validation and writing share one computation.
+    """Work the star out once, so that validation and writing share one computation.
 
-    Persisted blocks lost with an executor are recomputed from the same
+    Persisted members lost with an executor are recomputed from the same
     deterministic plan, so a retry yields the same ids.
     """
     level = StorageLevel.MEMORY_AND_DISK
@@ -306,13 +306,13 @@ def _materialise(frames: LoadFrames) -> LoadFrames:
         facilities=facilities,
         procedures=procedures,
         care_types=frames.care_types,
-        facts=frames.facts.persist(level),
+        facts=kept_lines(frames.facts),
         visits=frames.visits,
     )
 
 
 def _release(frames: LoadFrames) -> None:
-    for df in (frames.facts, frames.facilities, frames.procedures, frames.lines):
+    for df in (frames.facilities, frames.procedures):
         df.unpersist()
 
 
@@ -420,7 +420,7 @@ def _load_fresh(
     The store must be new, unless the run ``restarts`` an existing one in place of all its earlier runs.
     """
     mode = "append" if restarts else "errorifexists"
-    frames = _materialise(build_fresh(for_loading(classified).persist(StorageLevel.MEMORY_AND_DISK), spark))
+    frames = _materialise(build_fresh(kept_lines(for_loading(classified)), spark))
     try:
         require_valid(frames.star(), repeated=False)
         _write_batch(

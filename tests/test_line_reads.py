@@ -44,11 +44,14 @@ def test_only_texts_asked_for_are_read(spark, tmp_path):
     assert [tuple(r) for r in months.distinct().collect()] == [("202401", dt.date(2024, 1, 1), "ok")]
 
 
-def test_loads_keep_lines_as_columns(spark, tmp_path):
+def test_loads_keep_lines_and_facts_as_columns(spark, tmp_path):
     """Cached or checkpointed rows would take several times the room of the landed lines."""
     lines = load.kept_lines(load.for_loading(load.classified_arrival_lines(write_lines(spark, str(tmp_path / "lines")))))
-    assert "FileScan parquet" in planned(lines)
-    assert sorted(r.line_no for r in lines.collect()) == [2, 3]
+    frames = load._materialise(load.build_fresh(lines, spark))
+    for kept in (lines, frames.facts):
+        assert "FileScan parquet" in planned(kept) and "InMemoryTableScan" not in planned(kept)
+    assert sorted(r.visit_id for r in frames.facts.collect()) == [1, 2]
+    load._release(frames)
 
 
 def test_numbering_members_reads_no_lines(spark, tmp_path):
