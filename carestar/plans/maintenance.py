@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from carestar.operators.dimensions import max_id
 from carestar.operators.quality import member_gaps, require_valid
 from carestar.operators.star import file_totals
 from carestar.plans import load
+from carestar.session import kept_lines
 from carestar.sources.extract import landed_files
 from carestar.sources.tables import Star
 
@@ -121,9 +121,10 @@ def restore_store(spark: SparkSession, extract: DataFrame, ledger: DataFrame, st
     and report is then filed under the run that first committed its file. A file committed
     again later added nothing. Runs and files that brought no lines stay in the ledger.
     """
-    owners = first_runs(ledger).drop("committed_at")
-    landed = extract.join(owners.select("file_name"), "file_name", "left_semi")
-    lines = load.for_loading(load.classified_arrival_lines(landed)).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per file.
+    owners = F.broadcast(first_runs(ledger).drop("committed_at"))
+    landed = extract.join(F.broadcast(owners.select("file_name")), "file_name", "left_semi")
+    lines = kept_lines(load.for_loading(load.classified_arrival_lines(landed)))
     frames = load._materialise(load.build_fresh(lines, spark))
     restored = load.new_run_id("restored")
 
@@ -132,7 +133,7 @@ def restore_store(spark: SparkSession, extract: DataFrame, ledger: DataFrame, st
 
     try:
         require_valid(frames.star(), repeated=False)
-        facts = frames.facts.join(owners, "file_name").persist(StorageLevel.MEMORY_AND_DISK)
+        facts = frames.facts.join(owners, "file_name")
         part = F.floor(F.col("visit_id") / load.VISITS_PER_FILE)
         write(facts.repartition(load.RUN, "period", part).sortWithinPartitions(load.RUN, "period"), load.FACT_VISIT, "period")
         for members, table in ((frames.facilities, load.DIM_FACILITY), (frames.procedures, load.DIM_PROCEDURE)):
@@ -152,7 +153,6 @@ def restore_store(spark: SparkSession, extract: DataFrame, ledger: DataFrame, st
         nothing = [F.array().cast("array<string>").alias("replaces"), F.lit(0).cast("long").alias("generation"), F.lit(0).cast("long").alias("sequence")]
         commits = runs.select(load.RUN, "committed_at", *nothing, F.lit(False).alias("compacts"), last)
         commits.coalesce(1).write.mode("errorifexists").parquet(os.path.join(store, load.COMMITS))
-        facts.unpersist()
     finally:
         load._release(frames)
 
