@@ -114,6 +114,15 @@ def first_runs(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("file_name").agg(F.min(entry).alias("first")).select("file_name", "first.committed_at", F.col("first.run_id").alias(load.RUN))
 
 
+def first_users(facts: DataFrame, key: str) -> DataFrame:
+    """The run of the first visit of each member.
+
+    Labels are compared once facts are down to a row per member and run, so that no fact is sorted.
+    """
+    per_run = facts.groupBy(key, load.RUN).agg(F.min("visit_id").alias("visit_id"))
+    return per_run.groupBy(key).agg(F.min_by(load.RUN, "visit_id").alias(load.RUN))
+
+
 def restore_store(spark: SparkSession, extract: DataFrame, ledger: DataFrame, store: str) -> None:
     """Rebuild a lost store from its ledger and the landed files, with its run history.
 
@@ -138,7 +147,7 @@ def restore_store(spark: SparkSession, extract: DataFrame, ledger: DataFrame, st
         write(facts.repartition(load.RUN, "period", part).sortWithinPartitions(load.RUN, "period"), load.FACT_VISIT, "period")
         for members, table in ((frames.facilities, load.DIM_FACILITY), (frames.procedures, load.DIM_PROCEDURE)):
             key = load.STORE_TABLES[table]
-            write(members.join(facts.groupBy(key).agg(F.min_by(load.RUN, "visit_id").alias(load.RUN)), key), table)
+            write(members.join(first_users(facts, key), key), table)
         write(frames.care_types.withColumn(load.RUN, F.lit(restored)), load.DIM_CARE_TYPE)
         named = Star(frames.facilities, frames.procedures, frames.care_types, facts)
         write(file_totals(named, "file_name", load.RUN), load.SUMMARY)

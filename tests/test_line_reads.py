@@ -11,6 +11,7 @@ from carestar.operators.dimensions import first_seen_facilities
 from carestar.operators.quality import StarValidationError, check_foreign_keys, missing_keys, require_valid
 from carestar.operators.star import file_totals
 from carestar.plans import load
+from carestar.plans.maintenance import first_users
 from carestar.schemas import RAW_COLUMNS
 from carestar.sources.tables import STORED_VISITS_SCHEMA, Star
 
@@ -54,6 +55,14 @@ def test_loads_keep_lines_and_facts_as_columns(spark, tmp_path):
     load._release(frames)
 
 
+def test_first_runs_of_members_are_found_without_sorting_facts(spark):
+    facts = spark.createDataFrame([(1, 3, "b"), (1, 2, "c"), (1, 4, "a"), (2, 5, None), (2, 6, "a")], "facility_id long, visit_id long, load_run string")
+    found = first_users(facts, "facility_id")
+    assert {tuple(r) for r in found.collect()} == {(1, "c"), (2, None)}
+    # The aggregate nearest to the facts is the last in the plan.
+    assert [line for line in planned(found).splitlines() if "Aggregate" in line][-1].split("- ")[-1].startswith("HashAggregate")
+
+
 def test_numbering_members_reads_no_lines(spark, tmp_path):
     path = str(tmp_path / "loaded")
     rows = [("0000002", "B", 1, "a.csv", 3), ("0000001", "A", 1, "a.csv", 2), ("0000002", "C", 2, "b.csv", 2)]
